@@ -1,0 +1,79 @@
+"""Folders on whichever file system Spark is configured for, and shared scratch space."""
+
+import re
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that the catalog and every executor take it the same way."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is, or has somewhere under it, a file that Spark would read."""
+    file_system, location = _resolve(spark, path)
+
+    def search(place) -> bool:
+        visible = (entry for entry in file_system.listStatus(place) if entry.getPath().getName()[0] not in "._")
+        return any(entry.isFile() or search(entry.getPath()) for entry in visible)
+
+    return file_system.exists(location) and search(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` that a Spark write has completed."""
+    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="scopeline-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _application_folder(application_id: str, root: str) -> str:
+    path = f"{root.rstrip('/')}/scopeline-{application_id}-{uuid4().hex[:8]}"
+    file_system, location = _resolve(SparkSession.active(), path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    parent = _application_folder(spark.sparkContext.applicationId, _shared_root(spark))
+    return f"{parent}/{purpose}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space and read them back.
+
+    This cuts the lineage, survives the loss of any executor, pins values that would differ
+    between two evaluations, and tells the planner the true size of the result.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
