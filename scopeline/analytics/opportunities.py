@@ -22,7 +22,7 @@ _PORTFOLIO_LEVELS = {
 def risk_opportunities(risks: DataFrame, opportunities: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> DataFrame:
     """Every hotspot with each of its opportunities; one without any keeps a row of its own."""
     critical = hotspots(risks, threshold).select("risk_id", *COMPANY_YEAR, "stage", "risk_type", "inherent_score")
-    measures = opportunities.where(F.col("risk_id").isNotNull()).select(
+    measures = opportunities.select(
         "risk_id",
         "opp_id",
         "opp_name",

@@ -1,4 +1,4 @@
-"""Strict reading of CSV fields and of the numbers in them.
+"""Strict reading of CSV fields and of the numbers in them. The functions take column names.
 
 Spark's CSV reader repairs broken quoting and its casts accept ``NaN`` or ``1d``. Deliveries
 must be refused for such things, so fields are checked against patterns before they are cast.
@@ -7,8 +7,6 @@ must be refused for such things, so fields are checked against patterns before t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scopeline.functions.columns import ColumnOrName, as_column
-
 # One RFC 4180 field. Possessive repeats keep matching linear however long the text is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -17,30 +15,35 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def split_fields(line: ColumnOrName) -> Column:
+def split_fields(line: str) -> Column:
     """A record's fields, still in their quotes; null if its quoting is broken."""
-    text = as_column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted_fields)
+    return F.expr(f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'{_RECORD}' THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1)
+        END
+    """)
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> Column:
     """The text of one of the ``split_fields``; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.expr(f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+             ELSE {field}
+        END
+    """)
 
 
-def is_integer(text: ColumnOrName) -> Column:
+def is_integer(text: str) -> Column:
     """True for an optional sign and ASCII digits, of any length."""
-    return as_column(text).rlike(_INTEGER)
+    return F.col(text).rlike(_INTEGER)
 
 
-def typed_value(text: ColumnOrName, kind: str) -> Column:
+def typed_value(text: str, kind: str) -> Column:
     """``text`` as a value of the declared type; null if it is not a finite number of that type."""
-    value = as_column(text)
     if kind == "string":
-        return value
-    number = value.try_cast(kind)
+        return F.col(text)
     if kind == "double":
-        return F.when(value.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
-    return F.when(is_integer(value), number)
+        number = f"try_cast({text} AS double)"
+        return F.expr(f"if(abs({number}) < double('inf') AND {text} RLIKE r'{_DECIMAL}', {number}, NULL)")
+    return F.expr(f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS {kind}), NULL)")

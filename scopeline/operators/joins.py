@@ -49,6 +49,7 @@ def lookup(
 
 def attach_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one parent may own a large part of all children."""
+    children = children.dropna(subset=list(keys))
     salted = None if _fits_one_task(children) else _salt_hot_keys(children, parents, keys)
     if salted is None:
         return join_on(parents, children, keys, "left")

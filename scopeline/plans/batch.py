@@ -15,6 +15,7 @@ from scopeline.functions.emissions import contract_breaks
 from scopeline.plans.loads import store_records
 from scopeline.plans.publishing import export_master, publish_summary
 from scopeline.quality.gate import gate_report
+from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery
 from scopeline.sources.folders import materialize
 from scopeline.sources.parquet import literal_table
@@ -76,16 +77,17 @@ class BatchJob:
 
     def run(self, max_steps: int | None = None) -> BatchResult:
         """Run the steps, or only the first ``max_steps`` of them, and store the run report."""
-        done = list(islice(self._steps(), max_steps))
+        done = list(islice(self._steps(self.tables[:max_steps]), max_steps))
         planned = [*(f"load_{table.name}" for table in self.tables), *_CHECKS, "export", "summary"]
         steps = done + [Step(name, "not_run") for name in planned[len(done) :]]
         records = [{"step_no": number, **step._asdict()} for number, step in enumerate(steps, start=1)]
         report = literal_table(self.warehouse.spark, RUN_REPORT, records)
         return BatchResult(steps, publish(report, f"{self.output_dir}/{RUN_REPORT.name}"))
 
-    def _steps(self) -> Iterator[Step]:
+    def _steps(self, tables: Sequence[Table]) -> Iterator[Step]:
         self.warehouse.create()
-        for step in self._gated_loads() if self.validation == Validation.STRICT else self._direct_loads():
+        loads = self._gated_loads if self.validation == Validation.STRICT else self._direct_loads
+        for step in loads(tables):
             yield step
             if step.status == "failed":
                 return
@@ -96,34 +98,38 @@ class BatchJob:
         yield Step("export", "ok", master.count())
         yield Step("summary", "ok", publish_summary(emissions, self.output_dir).count())
 
-    def _direct_loads(self) -> Iterator[Step]:
-        for table in self.tables:
+    def _direct_loads(self, tables: Sequence[Table]) -> Iterator[Step]:
+        def load(table: Table) -> Step:
             if self._already_stands(table):
-                yield _load_step(table, self.warehouse.read(table).count())
-                continue
+                return _load_step(table, self.warehouse.read(table).count())
             checked = table == SCOPE_EMISSIONS and self.validation == Validation.QUARANTINE
             judged = self.delivery.judge(table, contract_breaks() if checked else None)
-            yield _load_step(table, store_records(self.warehouse, table, judged, run_id=self.run_id))
+            return _load_step(table, self._store(table, judged))
+
+        yield from concurrently(self.warehouse.spark, load, tables)
         yield from (Step(check, "skipped") for check in _CHECKS)
 
-    def _gated_loads(self) -> Iterator[Step]:
+    def _gated_loads(self, tables: Sequence[Table]) -> Iterator[Step]:
         """Judge everything, check the emissions that would stand, and only then store anything."""
-        pending = []
-        emissions = self.warehouse.read(SCOPE_EMISSIONS)
-        for table in self.tables:
+        pending: dict[str, DataFrame | None] = {}
+
+        def judge(table: Table) -> Step:
             if self._already_stands(table):
-                yield _load_step(table, self.warehouse.read(table).count())
-                continue
-            judged = self.delivery.judge(table)
-            pending.append((table, judged))
-            if judged is not None and table == SCOPE_EMISSIONS:
-                emissions = accepted(judged)
-            yield _load_step(table, None if judged is None else accepted(judged).count())
+                return _load_step(table, self.warehouse.read(table).count())
+            judged = pending[table.name] = self.delivery.judge(table)
+            return _load_step(table, None if judged is None else accepted(judged).count())
+
+        yield from concurrently(self.warehouse.spark, judge, tables)
+        delivered = pending.get(SCOPE_EMISSIONS.name)
+        emissions = self.warehouse.read(SCOPE_EMISSIONS) if delivered is None else accepted(delivered)
         violations = {f"check_{row.rule}": row.violations for row in gate_report(emissions).collect()}
         for check in _CHECKS:
             yield Step(check, "failed" if violations[check] else "ok", violations[check])
-        for table, judged in pending:
-            store_records(self.warehouse, table, judged, run_id=self.run_id)
+        unstored = [table for table in tables if table.name in pending]
+        concurrently(self.warehouse.spark, lambda table: self._store(table, pending[table.name]), unstored)
+
+    def _store(self, table: Table, judged: DataFrame | None) -> int | None:
+        return store_records(self.warehouse, table, judged, run_id=self.run_id)
 
     def _already_stands(self, table: Table) -> bool:
         return self.run_id is not None and self.warehouse.written_by(table) == self.run_id

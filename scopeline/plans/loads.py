@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.operators.unions import stack
+from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery, with_ids
 from scopeline.sources.grids import judge_grid_files
 from scopeline.sources.records import accepted, rejected
@@ -19,10 +20,8 @@ log = logging.getLogger(__name__)
 
 def fill(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Warehouse:
     """Store each of the tables, given by name, that the warehouse has never held."""
-    declared = {table.name: table for table in STAR_SCHEMA}
-    for name, rows in tables.items():
-        if not warehouse.is_filled(declared[name]):
-            warehouse.replace(declared[name], rows)
+    missing = [table for table in STAR_SCHEMA if table.name in tables and not warehouse.is_filled(table)]
+    concurrently(warehouse.spark, lambda table: warehouse.replace(table, tables[table.name]), missing)
     return warehouse
 
 
@@ -85,7 +84,7 @@ def full_reload(warehouse: Warehouse, delivery: Delivery, tables: Sequence[Table
             F.max(year).alias("max_year"),
         )
 
-    return stack(map(reload, tables))
+    return stack(concurrently(warehouse.spark, reload, tables))
 
 
 def load_risk_grids(delivery: Delivery, output_dir: str) -> DataFrame | None:

@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.analytics.grids import STAGES, cluster_hotspots, repeated_cells, risk_heatmap
+from scopeline.analytics.grids import STAGES, cluster_hotspots, repeated_cells, risk_heatmap, stages_in
 from scopeline.analytics.opportunities import quantify_register
 from scopeline.analytics.scores import composite_check
 from scopeline.analytics.shares import latest_scope_breakdown
 from scopeline.operators.unions import stack
-from scopeline.sources.versions import publish
+from scopeline.plans.loads import load_risk_grids
+from scopeline.session import concurrently
+from scopeline.sources.delivery import Delivery, with_ids
+from scopeline.sources.parquet import no_rows
+from scopeline.sources.records import accepted, rejected
+from scopeline.sources.versions import publish, publish_all
+from scopeline.tables import PILLAR_SCORE, RISK_CELLS, RISK_REGISTER, SCOPE_EMISSIONS, Table
 
 
 def run_risk_scoring(
@@ -27,29 +33,53 @@ def run_risk_scoring(
     and ``headline``. What was left out for repeated cells is listed in ``refused_grids`` and
     ``refused_tickers``. The headline is computed from the outputs as written.
     """
-
-    def output(name: str, rows: DataFrame) -> DataFrame:
-        return publish(rows, f"{output_dir}/{name}")
-
-    hotspots = output("hotspots", cluster_hotspots(cells))
-    heatmap = output("heatmap", risk_heatmap(cells, stages))
-    composites = output("composites", composite_check(scores))
-    breakdown = output("scope_breakdown", latest_scope_breakdown(emissions))
-    entries = output("register", quantify_register(register))
-    output("refused_grids", repeated_cells(cells))
-    output("refused_tickers", breakdown.where("refused").select("ticker"))
+    spark = cells.sparkSession
+    analysis = {
+        "hotspots": cluster_hotspots(cells),
+        "heatmap": risk_heatmap(cells, stages),
+        "refused_grids": repeated_cells(cells),
+        "composites": composite_check(scores),
+        "scope_breakdown": latest_scope_breakdown(emissions),
+        "register": quantify_register(register),
+    }
+    written = publish_all(spark, analysis, output_dir)
+    breakdown = written["scope_breakdown"]
 
     figures = stack(
         [
             cells.agg(F.count("*").alias("cells")),
-            hotspots.agg(F.count("*").alias("hotspots")),
-            heatmap.agg(F.count("*").alias("heatmap_rows")),
-            composites.agg(
+            written["hotspots"].agg(F.count("*").alias("hotspots")),
+            written["heatmap"].agg(F.count("*").alias("heatmap_rows")),
+            written["composites"].agg(
                 F.count("composite_check").alias("composites"), F.avg("composite_check").alias("avg_composite")
             ),
             emissions.agg(F.max("reporting_year").alias("latest_year")),
             breakdown.agg(F.avg("scope3_pct").alias("avg_scope3_pct")),
-            entries.agg(F.count("*").alias("register_entries")),
+            written["register"].agg(F.count("*").alias("register_entries")),
         ]
     )
-    return output("headline", figures.agg(*(F.max(name).alias(name) for name in figures.columns)))
+    summaries = {
+        "refused_tickers": breakdown.where("refused").select("ticker"),
+        "headline": figures.agg(*(F.max(name).alias(name) for name in figures.columns)),
+    }
+    return publish_all(spark, summaries, output_dir)["headline"]
+
+
+def score_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
+    """Run the analysis straight from delivered CSV files, with no warehouse in between.
+
+    The heat map gets a column for every stage that the grids use. A dataset without files
+    counts as empty, and refused records go to ``quarantine``.
+    """
+    spark = delivery.spark
+
+    def read(table: Table) -> DataFrame:
+        if table == RISK_CELLS:
+            rows = load_risk_grids(delivery, output_dir)
+        elif (rows := delivery.judge(table)) is not None:
+            publish(rejected(rows), f"{output_dir}/quarantine/{table.name}")
+            rows = with_ids(accepted(rows), table)
+        return no_rows(spark, table.ddl) if rows is None else rows.select(*table.columns)
+
+    cells, *others = concurrently(spark, read, (RISK_CELLS, PILLAR_SCORE, SCOPE_EMISSIONS, RISK_REGISTER))
+    return run_risk_scoring(cells, *others, output_dir, stages_in(cells))

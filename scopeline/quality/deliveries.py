@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scopeline.functions.fields import field_text, is_integer, split_fields, typed_value
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
+from scopeline.session import concurrently
 from scopeline.sources.archive import dataset_lines
 from scopeline.sources.lines import is_record
 from scopeline.sources.records import accepted, judge_archive, rejected
@@ -19,9 +20,11 @@ _INFERRED_TYPES = ("unknown", "integer", "double", "string")
 
 def reject_report(archive: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Every record that loading would refuse, with its reason and its text."""
-    return stack(
-        rejected(judge_archive(archive, table)).select(F.lit(table.name).alias("dataset"), "*") for table in tables
-    )
+
+    def refused(table: Table) -> DataFrame:
+        return rejected(judge_archive(archive, table)).select(F.lit(table.name).alias("dataset"), "*")
+
+    return stack(concurrently(archive.sparkSession, refused, tables))
 
 
 def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame:
@@ -32,13 +35,13 @@ def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame
     widths = headers.select(*file, F.array_size(split_fields("line")).alias("width"))
 
     text = F.col("text")
-    breadth = F.when(text.isNull(), 0).when(is_integer(text), 1).when(typed_value(text, "double").isNotNull(), 2)
+    breadth = F.when(text.isNull(), 0).when(is_integer("text"), 1).when(typed_value("text", "double").isNotNull(), 2)
     whole_record = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     observed = (
         lookup(lines.where(is_record()), widths, file)
         .withColumn("fields", split_fields("line"))
         .select(*file, F.posexplode(whole_record).alias("place", "field"))
-        .withColumn("text", field_text(F.col("field")))
+        .withColumn("text", field_text("field"))
         .groupBy(*file, "place")
         .agg(
             F.max(breadth.otherwise(3)).alias("breadth"),
@@ -53,7 +56,7 @@ def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame
         .select(
             *file,
             (F.col("place") + 1).alias("column_no"),
-            field_text(F.col("name")).alias("column_name"),
+            field_text("name").alias("column_name"),
             F.get(F.lit(list(_INFERRED_TYPES)), "breadth").alias("inferred_type"),
             "filled_fields",
             "empty_fields",
@@ -85,4 +88,4 @@ def reload_diff(archive: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
             )
         )
 
-    return stack(compare(table) for table in STAR_SCHEMA if table.name in stored)
+    return stack(concurrently(archive.sparkSession, compare, [table for table in STAR_SCHEMA if table.name in stored]))

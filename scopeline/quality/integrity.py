@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scopeline.functions.columns import fan_out
+from scopeline.functions.vocabulary import fold
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
 from scopeline.tables import (
@@ -15,6 +17,7 @@ from scopeline.tables import (
     PILLAR_SCORE,
     RISK_MATRIX,
     SCOPE_EMISSIONS,
+    STAR_SCHEMA,
     SUPPLIER_AUDIT,
     Table,
 )
@@ -31,6 +34,30 @@ GRAINS = (
 )
 
 
+def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count what a database would have refused: nulls in required columns and repeated keys.
+
+    For a key, ``violations`` is the number of rows that would have to go to make it unique.
+    """
+
+    def check(table: Table) -> DataFrame:
+        required = list(dict.fromkeys((table.key, *table.required)))
+        counts = tables[table.name].agg(
+            F.count("*").alias("_rows"),
+            F.count_distinct(table.key).alias("_keys"),
+            *(F.count(name).alias(name) for name in required),
+        )
+        rules = [("unique", table.key, F.col(table.key) - F.col("_keys"))]
+        rules += [("not_null", name, F.col("_rows") - F.col(name)) for name in required]
+        findings = [
+            {"rule": rule, "column_name": name, "rows_checked": F.col("_rows"), "violations": violations}
+            for rule, name, violations in rules
+        ]
+        return counts.select(F.lit(table.name).alias("table_name"), fan_out(findings))
+
+    return stack(check(table) for table in STAR_SCHEMA if table.name in tables)
+
+
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each link that has a value but no parent."""
 
@@ -46,6 +73,28 @@ def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(orphans(child, parent) for child, parent in LINKS)
 
 
+def ticker_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each unknown ticker in the fact tables, with the company that it probably means.
+
+    A company is a candidate if its ticker differs only in ASCII case and outer spaces. It is
+    suggested only if it is the sole one.
+    """
+    known = tables[COMPANY.name].select("ticker")
+    uses = stack(tables[table.name].select(F.lit(table.name).alias("table_name"), "ticker") for table in FACT_TABLES)
+    unknown = (
+        uses.where(F.col("ticker").isNotNull())
+        .groupBy("table_name", "ticker")
+        .agg(F.count("*").alias("row_count"))
+        .join(known, "ticker", "left_anti")
+        .withColumn("spelling", fold("ticker"))
+    )
+    spellings = known.groupBy(fold("ticker").alias("spelling")).agg(
+        F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("ticker")).alias("suggested_ticker")
+    )
+    repairs = lookup(unknown, spellings, ["spelling"], "left").fillna({"candidates": 0})
+    return repairs.select("table_name", "ticker", "row_count", "candidates", "suggested_ticker")
+
+
 def repeated_grains(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Grain values held by several rows. ``versions`` is 1 where the rows are plain copies."""
 

@@ -12,6 +12,7 @@ from scopeline.tables import (
     FACT_TABLES,
     PILLAR_SCORE,
     SCOPE_EMISSIONS,
+    STAR_SCHEMA,
     SUPPLIER_AUDIT,
 )
 
@@ -21,6 +22,16 @@ def emissions_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.gate_report(read_table(spark, data_dir, SCOPE_EMISSIONS))
 
 
+def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in required columns and repeated keys in each table of the star schema."""
+    return integrity.constraint_report(tables_by_name(spark, data_dir, STAR_SCHEMA))
+
+
+def ticker_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown tickers in the fact tables, each with the company that it probably means."""
+    return integrity.ticker_repairs(tables_by_name(spark, data_dir, (COMPANY, *FACT_TABLES)))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose link to a company or a risk points at nothing."""
     return integrity.orphan_references(tables_by_name(spark, data_dir, (COMPANY, *FACT_TABLES)))

@@ -1,8 +1,10 @@
 """Spark sessions, and the settings that the library reads from them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The most rows of one key or group that a single task is asked to take.
@@ -44,3 +46,13 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def concurrently[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle.
+
+    All of them run to their end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

@@ -35,6 +35,9 @@ def unpack(archive: DataFrame, datasets: Sequence[str], folder: str) -> str:
 
     blanks = F.col("place") - F.lag("place", 1, 0).over(Window.partitionBy(*piece).orderBy("place")) - 1
     text = F.concat(F.repeat(F.lit("\n"), blanks.cast("int")), "line")
-    files = headers.unionByName(records).withColumn("text", text).sortWithinPartitions(*piece, "place")
+    # The number of tasks is fixed, since opening many files is work that their size does not show.
+    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = headers.unionByName(records).repartition(tasks, *piece)
+    files = pieces.withColumn("text", text).sortWithinPartitions(*piece, "place")
     files.select(*piece, "text").write.option("maxRecordsPerFile", 0).partitionBy(*piece).text(folder)
     return folder

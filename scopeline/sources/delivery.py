@@ -21,20 +21,22 @@ class Delivery:
 
     A dataset is ``<name>.csv``, the folder ``<name>`` or the folder ``dataset=<name>`` inside
     ``folder``, unless ``names`` gives another file or folder name for it. With
-    ``supplied_ids``, headers may name the id column, which links between tables need.
+    ``supplied_ids``, headers may name the id column, which links between tables need. With
+    ``multiline``, quoted fields may hold line breaks, at the price of one task per file.
     """
 
     spark: SparkSession
     folder: str
     names: Mapping[str, str] = field(default_factory=dict)
     supplied_ids: bool = False
+    multiline: bool = False
 
     def scan(self, dataset: str) -> DataFrame | None:
         """The dataset's lines, or ``None`` if it has no file."""
         usual = (f"{dataset}.csv", dataset, f"dataset={dataset}")
         for name in [self.names[dataset]] if dataset in self.names else usual:
             if holds_files(self.spark, path := f"{self.folder}/{name}"):
-                return scan_files(self.spark, path)
+                return scan_files(self.spark, path, multiline=self.multiline)
         return None
 
     def judge(self, table: Table, rules: Rules | None = None) -> DataFrame | None:
@@ -76,6 +78,6 @@ def with_ids(records: DataFrame, table: Table, *, dense: bool = False) -> DataFr
         supplied = F.col(table.key).isNotNull()
         fresh = with_dense_ids(records.where(~supplied).drop(table.key), table, highest_id(records, table))
         return records.where(supplied).unionByName(fresh)
-    if dense or not records.where(~F.col("file_id").between(0, _IDS_PER_FILE)).isEmpty():
+    if dense or records.agg(F.bool_or(~F.col("file_id").between(0, _IDS_PER_FILE))).first()[0]:
         return with_dense_ids(records, table)
     return records.withColumn(table.key, F.col("file_id") * _IDS_PER_FILE + F.col("line_no"))

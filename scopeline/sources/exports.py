@@ -15,24 +15,25 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\r\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
-    """Export ``rows`` in their order, with nulls as empty fields, and return where they lie.
+    """Export ``rows`` in their order, with CRLF line ends and empty fields for nulls; returns their folder.
 
     A CSV file with quoted line breaks cannot be split by its readers, so parts are kept short.
     """
     spark = rows.sparkSession
-    writer = rows.write.format("csv").options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_task(spark))
-    return VersionedFolder(spark, folder).add(writer).path
+    options = {**_CSV_DIALECT, "lineSep": "\r\n", "emptyValue": "", "maxRecordsPerFile": rows_per_task(spark)}
+    return VersionedFolder(spark, folder).add(rows.write.format("csv").options(**options)).path
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The current export in ``folder``. Empty text reads back as null."""
+    # The writer spells a line feed inside quotes as CRLF too. The reader undoes that only if
+    # it is left to detect the line ends, so ``lineSep`` must not be given here.
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(VersionedFolder(spark, folder).current_path())
 

@@ -21,15 +21,16 @@ def judge_grid_files(scanned: DataFrame) -> DataFrame:
     The score in the file is typed by hand and goes stale, so it is always computed afresh.
     """
     texts = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(GRID_COLUMNS)}
-    ratings = {name: typed_value(texts[name], "int") for name in _RATINGS}
+    ratings = {name: typed_value(name, "int") for name in _RATINGS}
     reasons = {
         "ragged": F.array_size("_fields") < len(GRID_COLUMNS),
-        "bad_number": any_of(F.col(name).isNull() & texts[name].isNotNull() for name in _RATINGS),
+        "bad_number": any_of(F.col(name).isNotNull() & rating.isNull() for name, rating in ratings.items()),
     }
     judged = (
         scanned.withColumn("_fields", F.split("line", ",", len(GRID_COLUMNS)))
-        .withColumns(texts | ratings)
-        .withColumns({"inherent_score": inherent_score(), "reason": first_that_holds(reasons)})
+        .withColumns(texts)
+        .withColumns({**ratings, "reason": first_that_holds(reasons)})
+        .withColumn("inherent_score", inherent_score())
         .drop("_fields")
     )
     return number_lines(judged).where(is_record()).select("source_file", *POSITION, *GRID_COLUMNS, "reason", "line")

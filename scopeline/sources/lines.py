@@ -16,6 +16,9 @@ from scopeline.operators.ordering import numbered
 from scopeline.session import session_defaults
 from scopeline.sources.folders import materialize
 
+# A line whose quoted parts may hold line breaks, after the byte order mark that a file may have.
+_QUOTED_LINE = r'(?:\A\uFEFF)?+((?:"[^"]*+"|[^\r\n])*+)(?:\r\n?|\n|\z)'
+
 
 def is_record() -> Column:
     """True for the lines after the header that are neither null nor empty."""
@@ -38,10 +41,17 @@ def with_read_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_read_order", F.monotonically_increasing_id())
 
 
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or a folder of files, ready for ``first_lines`` and ``number_lines``."""
+def scan_files(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """The lines of a file or a folder of files, ready for ``first_lines`` and ``number_lines``.
+
+    With ``multiline``, a line break between quotes does not end a line. Such files cannot be
+    split, so each must fit in a task's memory.
+    """
     with session_defaults(spark, listing_settings(spark)):
-        lines = with_read_order(_with_origin(spark.read.text(path)))
+        lines = _with_origin(spark.read.text(path, wholetext=multiline))
+        if multiline:
+            lines = lines.withColumn("line", F.explode(F.regexp_extract_all("line", F.lit(_QUOTED_LINE), 1)))
+        lines = with_read_order(lines)
         if "file_id" not in lines.columns:
             files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"))
             lines = lookup(lines, numbered(files, ["source_file"], "file_id"), ["source_file"])
@@ -73,12 +83,18 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     )
 
 
-def first_lines(scanned: DataFrame) -> DataFrame:
-    """Each scanned file's header, as ``source_file`` and ``line``."""
-    # Every file's lines are read in order by one task, which keeps only the first of them.
-    in_file = Window.partitionBy("source_file").orderBy("_read_order")
-    ranked = scanned.where(F.col("_split") == 0).withColumn("_place", F.row_number().over(in_file))
-    return ranked.where(F.col("_place") == 1).select("source_file", "line")
+def first_lines(scanned: DataFrame, plausible: Column) -> DataFrame:
+    """Each scanned file's first ``line``, or null if that is not ``plausible`` as a header.
+
+    Blanking all other lines first lets a hash aggregate do the work, with no sort of the text.
+    """
+    return (
+        scanned.where(F.col("_split") == 0)
+        .groupBy("source_file", F.when(plausible, F.col("line")).alias("line"))
+        .agg(F.min("_read_order").alias("first"))
+        .groupBy("source_file")
+        .agg(F.min_by("line", "first").alias("line"))
+    )
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -96,5 +112,5 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
     place = F.col("_read_order") + F.col("_shift")
     line_no = F.when(place == 1, place).otherwise(place + F.col("line_offset")).cast("int")
-    located = lookup(stored, shifts, ["source_file", "_split"]).withColumn("line_no", line_no)
+    located = lookup(stored, shifts, ["source_file", "_split"], "left").withColumn("line_no", line_no)
     return located.drop("line_offset", "_split", "_read_order", "_shift")

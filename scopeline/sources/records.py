@@ -45,7 +45,8 @@ def judge_archive(archive: DataFrame, table: Table, rules: Rules | None = None)
 
 def judge_lines(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
     """Every scanned line, judged on its own; ``is_record`` is false for headers and blanks."""
-    judged = _judge(scanned.withColumn("_filled", F.col("line") != ""), first_lines(scanned), table, rules)
+    headers = first_lines(scanned, _names_only(table.content))
+    judged = _judge(scanned.withColumn("_filled", F.col("line") != ""), headers, table, rules)
     return number_lines(judged).withColumn("is_record", F.col("_filled") & (F.col("line_no") > 1)).drop("_filled")
 
 
@@ -61,29 +62,29 @@ def accepted(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """What a sender needs to fix each refused record: where it is, why, and its text."""
     columns = [name for name in ("source_file", *POSITION, "reason", "line") if name in judged.columns]
-    return judged.where(F.col("reason").isNotNull()).select(*columns)
+    # Refused records are few and far between; without this each task would write a tiny file.
+    return judged.where(F.col("reason").isNotNull()).select(*columns).hint("rebalance")
 
 
 def _judge(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | None) -> DataFrame:
     file_key = [name for name in headers.columns if name != "line"]
-    columns = {name: table.columns[name] for name in table.content}
-    texts = {name: F.col(f"_text_{name}") for name in columns}
-    places = {name: F.col("_places")[index] for index, name in enumerate(columns)}
+    columns = table.content
 
-    values = {name: typed_value(texts[name], kind) for name, kind in columns.items()}
+    values = {name: typed_value(f"_text_{name}", table.columns[name]) for name in columns}
     for name, default in table.defaults.items():
-        values[name] = F.when(places[name] < 0, default).otherwise(values[name])
-    numeric = [name for name, kind in columns.items() if kind != "string"]
+        values[name] = F.when(F.col(f"_place_{name}") < 0, default).otherwise(values[name])
+    numeric = [name for name in columns if table.columns[name] != "string"]
     reasons = {
-        "bad_header": F.col("_width").isNull(),
+        "bad_header": F.isnull("_width"),
         "ragged": ~F.array_size("_fields").eqNullSafe(F.col("_width")),
-        "bad_number": any_of(F.col(name).isNull() & texts[name].isNotNull() for name in numeric),
-        "missing_value": any_of(F.col(name).isNull() for name in table.required),
+        "bad_number": any_of(F.expr(f"{name} IS NULL AND _text_{name} IS NOT NULL") for name in numeric),
+        "missing_value": any_of(map(F.isnull, table.required)),
     }
     judged = (
-        lookup(lines, _layouts(headers, list(columns)), file_key, "left")
+        lookup(lines, _layouts(headers, columns), file_key, "left")
         .withColumn("_fields", split_fields("line"))
-        .withColumns({f"_text_{name}": field_text(F.get("_fields", place)) for name, place in places.items()})
+        .selectExpr("*", *(f"get(_fields, _place_{name}) AS _field_{name}" for name in columns))
+        .withColumns({f"_text_{name}": field_text(f"_field_{name}") for name in columns})
         .withColumns(values)
         .select(*lines.columns, *columns, first_that_holds({**reasons, **(rules or {})}).alias("reason"))
     )
@@ -93,17 +94,23 @@ def _judge(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | No
     return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
+def _names_only(columns: list[str]) -> Column:
+    """True for a line that holds nothing but names of the columns, quoted or not."""
+    bare = f"(?:{'|'.join(columns)})"
+    name = f'(?:{bare}|"{bare}")'
+    return F.col("line").rlike(rf"\A(?:{name},)*+{name}\z")
+
+
 def _layouts(headers: DataFrame, columns: list[str]) -> DataFrame:
     """For each valid header, its width and each column's place in it, -1 where it is absent."""
-    known = F.lit(columns)
-    named = headers.withColumn("_names", F.transform(split_fields("line"), field_text)).drop("line")
-    placed = named.withColumns(
-        {
-            "_width": F.array_size("_names"),
-            "_places": F.transform(known, lambda name: F.array_position("_names", name).cast("int") - 1),
-        }
+    places = [f"int(array_position(_names, '{name}')) - 1 AS _place_{name}" for name in columns]
+    return (
+        headers.where(_names_only(columns))
+        .withColumn("_names", F.split(F.replace("line", F.lit('"')), ","))
+        .where("_names = array_distinct(_names)")
+        .selectExpr("*", "array_size(_names) AS _width", *places)
+        .drop("line", "_names")
     )
-    return placed.where(F.array_size(F.array_intersect("_names", known)) == F.col("_width")).drop("_names")
 
 
 def _refuse_repeated_keys(judged: DataFrame, table: Table) -> DataFrame:

@@ -6,12 +6,14 @@ put its ``_SUCCESS`` marker there. Nothing is ever deleted. A folder has one wri
 """
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from scopeline.session import concurrently
 from scopeline.sources.folders import finished_subfolders
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}(?:-(?P<label>[\w.-]+))?", re.ASCII)
@@ -64,6 +66,12 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(version.path)
 
 
+def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], parent: str) -> dict[str, DataFrame]:
+    """Publish several tables at once, each in the subfolder of its name, and return them as stored."""
+    stored = concurrently(spark, lambda name: publish(tables[name], f"{parent}/{name}"), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The table that was last published in ``folder``."""
     return spark.read.parquet(VersionedFolder(spark, folder).current_path())

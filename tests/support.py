@@ -44,10 +44,12 @@ def frame(spark, schema: Table | str, rows):
 
 
 def add_file(data_dir, table: Table, rows) -> None:
-    """Add one more Parquet file to a table's folder."""
+    """Add one more Parquet file to a table's folder, where a running stream sees it only when whole."""
     folder = Path(data_dir, f"{table.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_files(folder, files: dict[str, str]) -> str:
