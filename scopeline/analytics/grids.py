@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from scopeline.analytics.risks import hotspots, scored
 from scopeline.errors import ContractViolation
 from scopeline.functions.columns import all_present
-from scopeline.functions.scoring import HOTSPOT_THRESHOLD, inherent_score
-from scopeline.operators.joins import lookup
+from scopeline.functions.scoring import HOTSPOT_THRESHOLD
+from scopeline.operators.joins import attach_many, lookup
 from scopeline.operators.ordering import scan_in_order
 from scopeline.operators.selection import top_per_group
 from scopeline.sources.folders import materialize
@@ -99,13 +99,14 @@ def heatmap_cells(cells: DataFrame) -> DataFrame:
     """Every square of every heat map, empty ones included, with its place, colour and emphasis."""
     drawable = materialize(_drawable_cells(cells))
     labels = drawable.unpivot("grid_id", ["risk_type", "stage"], "axis", "label").distinct()
-    ticks = scan_in_order(labels, ["grid_id", "axis"], ["label"], running={"place": F.lit(1)})
+    ticks = materialize(scan_in_order(labels, ["grid_id", "axis"], ["label"], running={"place": F.lit(1)}))
 
     def axis(name: str, index: str) -> DataFrame:
         place = (F.col("place") - 1).cast("int").alias(index)
         return ticks.where(F.col("axis") == name).select("grid_id", F.col("label").alias(name), place)
 
-    squares = lookup(axis("risk_type", "row_index"), axis("stage", "column_index"), ["grid_id"])
+    rows, columns = axis("risk_type", "row_index"), axis("stage", "column_index")
+    squares = attach_many(rows.where(F.col("row_index") == 0).select("grid_id"), [rows, columns], ["grid_id"])
     score = F.col("inherent_score")
     intensity = F.when(score < 0, 0.0).when(score > FULL_INTENSITY_SCORE, 1.0).otherwise(score / FULL_INTENSITY_SCORE)
     return squares.join(drawable, list(_CELL), "left").select(

@@ -54,8 +54,7 @@ def master_table(company: DataFrame, emissions: DataFrame, scores: DataFrame, au
     company_years = company.join(footprints, "ticker", "left")
     ratings = scores.select("score_id", *COMPANY_YEAR, *PILLARS, "composite")
     compliance = audits.select("audit_id", *COMPANY_YEAR, F.col("pass_rate_pct").alias("supplier_compliance_pct"))
-    rated = attach_many(company_years, ratings, COMPANY_YEAR)
-    return attach_many(rated, compliance, COMPANY_YEAR).select(*MASTER.columns)
+    return attach_many(company_years, [ratings, compliance], COMPANY_YEAR).select(*MASTER.columns)
 
 
 def company_scorecard(

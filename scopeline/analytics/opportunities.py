@@ -32,7 +32,7 @@ def risk_opportunities(risks: DataFrame, opportunities: DataFrame, threshold: in
         "recommended_action",
         "owner_function",
     )
-    return attach_many(critical, measures, ["risk_id"])
+    return attach_many(critical, [measures], ["risk_id"])
 
 
 def top_opportunities(

@@ -4,16 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scopeline.functions.columns import ColumnOrName
-from scopeline.functions.vocabulary import fold
 
 _WORD = r"[\p{L}\p{M}\p{N}]++(?:['-][\p{L}\p{M}\p{N}]++)*+"
 
 
 def words(text: ColumnOrName) -> Column:
-    """Every word of the text, in order, with ASCII letters in lower case."""
-    return F.regexp_extract_all(fold(text), F.lit(_WORD), 0)
+    """Every word of the text, in order and in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def words_and_breaks(text: ColumnOrName) -> Column:
     """Like ``words``, with an empty string wherever punctuation or a line break parts them."""
-    return F.regexp_extract_all(fold(text), F.lit(rf"({_WORD})|\H"), 1)
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|\H"), 1)

@@ -5,7 +5,7 @@ all hotspots of its risk type and stage or all that share a theme of its narrati
 hotspots vote for their opportunities within these, and unpaired ones read off the result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.analytics.risks import hotspots
@@ -21,7 +21,8 @@ from scopeline.tables import COMPANY_YEAR
 _BY_CELL = {"type and stage": ("code", "place"), "type": ("code",), "stage": ("place",), "any hotspot": ()}
 _BY_THEME = {"type and theme": ("code", "theme"), "theme": ("theme",)}
 
-_Z_95 = 1.96
+# Every neighbourhood is judged as if it had this many more hotspots that chose otherwise.
+_DOUBTERS = 50
 
 
 def suggest_opportunities(
@@ -40,7 +41,8 @@ def suggest_opportunities(
 
     sizes = members.join(paired, "risk_id").groupBy("neighbourhood").agg(F.count("*").alias("similar_hotspots"))
     votes = lookup(adopted, members, ["risk_id"]).groupBy("neighbourhood", "opp_name").agg(F.count("*").alias("adopters"))
-    rated = lookup(votes, sizes, ["neighbourhood"]).withColumn("confidence", _wilson_lower_bound())
+    confidence = F.col("adopters") / (F.col("similar_hotspots") + _DOUBTERS)
+    rated = lookup(votes, sizes, ["neighbourhood"]).withColumn("confidence", confidence)
 
     # A hotspot's best are among the best of its neighbourhoods, so trimming these loses nothing.
     best_first = [F.desc("confidence"), "opp_name"]
@@ -79,12 +81,6 @@ def _memberships(critical: DataFrame) -> DataFrame:
     return join_neighbourhoods(traits, _BY_CELL).unionByName(join_neighbourhoods(themed, _BY_THEME))
 
 
-def _wilson_lower_bound() -> Column:
-    hits, trials = F.col("adopters").cast("double"), F.col("similar_hotspots")
-    margin = _Z_95 * F.sqrt(hits * (trials - hits) / trials + _Z_95**2 / 4)
-    return (hits + _Z_95**2 / 2 - margin) / (trials + _Z_95**2)
-
-
 def _usual_actions(opportunities: DataFrame) -> DataFrame:
     uses = opportunities.where(F.col("recommended_action") != "").groupBy("opp_name", "recommended_action").count()
     return last_per_key(uses, ["opp_name"], ["count", "recommended_action"]).drop("count")

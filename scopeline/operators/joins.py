@@ -1,22 +1,25 @@
 """Equi-joins that split hot keys over many tasks.
 
 Adaptive execution splits a skewed partition only when both inputs come straight from a
-shuffle, and never on the optional side of an outer join. The joins here find the hot keys
-and salt them, so they do not depend on the shape of the plan around them. They count keys,
-which runs a job, only when the input is large enough to hold a hot one.
+shuffle, never on the optional side of an outer join, and by the size of the input rather than
+of the result. The joins here find the hot keys and salt them, so they do not depend on the
+plan around them. Finding them runs a job, which is skipped where no key can be hot.
+
+A salt is a hash of the whole row, so a retried task sends every row the same way again.
+Callers keep an id among the columns, or equal rows could not be told apart and spread.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.session import rows_per_task
+from scopeline.operators.unions import stack
+from scopeline.session import rows_per_task, shuffle_partitions
 from scopeline.sources.folders import materialize
 
-_SALT = "_salt"
-_WAYS = "_ways"
-_MAX_WAYS = 10_000
+_MAX_TASKS_PER_KEY = 10_000
 _STORED_BYTES_PER_ROW = 32
 
 
@@ -42,40 +45,73 @@ def lookup(
     if not _fits_one_task(many) and not _fits_broadcast(one):
         # The estimate for a filter or an aggregate is far too high; storing it gives the true size.
         one = materialize(one)
-        if not _fits_broadcast(one) and (salted := _salt_hot_keys(many, one, keys)):
-            return join_on(*salted, [*keys, _SALT], how, null_safe=null_safe).drop(_SALT, _WAYS)
+        if not _fits_broadcast(one) and (hot := _hot_keys([many], keys)) is not None:
+            spread, copied = _salted(many, hot, keys, side=0), _salted(one, hot, keys)
+            return join_on(spread, copied, [*keys, "_salt0"], how, null_safe=null_safe).drop("_salt0")
     return join_on(many, one, keys, how, null_safe=null_safe)
 
 
-def attach_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which one parent may own a large part of all children."""
-    children = children.dropna(subset=list(keys))
-    salted = None if _fits_one_task(children) else _salt_hot_keys(children, parents, keys)
-    if salted is None:
-        return join_on(parents, children, keys, "left")
-    spread_children, copied_parents = salted
-    joined = join_on(copied_parents, spread_children.withColumn("_found", F.lit(True)), [*keys, _SALT], "left")
-    # A hot parent has children, so a copy of it that met none must not pass as childless.
-    return joined.where(F.col("_found") | F.col(_WAYS).isNull()).drop(_SALT, _WAYS, "_found")
+def attach_many(parents: DataFrame, children: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join one or more tables to ``parents``, which have one row per key.
+
+    A parent gets a row for each combination of its children. One with very many combinations
+    is cut into tiles, each of which pairs a share of every table's rows in a task of its own.
+    """
+    children = [rows.dropna(subset=list(keys)) for rows in children]
+    multiplies = len(children) > 1
+    hot = _hot_keys(children, keys) if multiplies or not _fits_one_task(children[0]) else None
+    salts = [] if hot is None else [f"_salt{side}" for side in range(len(children))]
+    result = parents if hot is None else _salted(parents, hot, keys)
+    if multiplies:
+        # Left to itself, Spark would size the tasks by their input, which may be tiny beside their output.
+        result = result.repartition(shuffle_partitions(parents.sparkSession), *keys, *salts)
+    for side, rows in enumerate(children):
+        if hot is None:
+            result = join_on(result, rows, keys, "left")
+            continue
+        found = _salted(rows, hot, keys, side).withColumn("_found", F.lit(True))
+        # A parent that was copied for this table has rows in it, so a copy that met none is not childless.
+        result = join_on(result, found, [*keys, *salts], "left").where(f"_found OR _salt{side} < 0").drop("_found")
+    return result.drop(*salts)
+
+
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more combinations of rows than one task should make, or ``None``.
+
+    ``_ways<n>`` is the number of shares into which the key's rows of the n-th side are split.
+    """
+    limit = rows_per_task(sides[0].sparkSession)
+    sizes = [F.greatest(F.count_if(F.col("_side") == side), F.lit(1.0)) for side in range(len(sides))]
+    tasks = math.prod(sizes) / limit
+    root = 1 / len(sides)
+
+    def ways(size: Column) -> Column:
+        return F.ceil(F.least(tasks, size / limit**root, F.lit(_MAX_TASKS_PER_KEY**root)))
+
+    hot = (
+        stack(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides))
+        .groupBy(*keys)
+        .agg(tasks.alias("_tasks"), *(ways(size).alias(f"_ways{side}") for side, size in enumerate(sizes)))
+        .where("_tasks > 1")
+        .drop("_tasks")
+    )
+    if not all(map(_fits_one_task, sides)):
+        hot = materialize(hot.hint("rebalance"))
+    return None if hot.isEmpty() else hot
 
 
-def _salt_hot_keys(crowded: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
-    """Spread the hot keys of ``crowded`` over salts and copy their rows in ``other`` to each.
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: int | None = None) -> DataFrame:
+    """Give each row one salt of its own ``side`` and copy it to every salt of the other sides.
 
-    The salt is a hash of the row, so a retried task sends every row the same way again.
+    The salt is -1 where a side's rows of that key are not split.
     """
-    limit = rows_per_task(crowded.sparkSession)
-    ways = F.least(F.ceil(F.count("*") / limit), F.lit(_MAX_WAYS))
-    hot = materialize(crowded.groupBy(*keys).agg(ways.alias(_WAYS)).where(F.col(_WAYS) > 1).hint("rebalance"))
-    if hot.isEmpty():
-        return None
-    salts = F.coalesce(_WAYS, F.lit(1))
-    spread = join_on(crowded, hot, keys, "left", null_safe=True)
-    copied = join_on(other, hot, keys, "left", null_safe=True)
-    return (
-        spread.withColumn(_SALT, F.pmod(F.xxhash64(*crowded.columns), salts)).drop(_WAYS),
-        copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    salted = join_on(rows, hot, keys, "left", null_safe=True)
+    for number in range(len(hot.columns) - len(keys)):
+        ways = F.col(f"_ways{number}")
+        salts = F.array(F.pmod(F.xxhash64(*rows.columns), ways)) if number == side else F.sequence(F.lit(0), ways - 1)
+        salted = salted.withColumn(f"_salt{number}", F.explode(F.when(ways > 1, salts).otherwise(F.array(F.lit(-1)))))
+        salted = salted.drop(f"_ways{number}")
+    return salted
 
 
 def _fits_one_task(rows: DataFrame) -> bool:

@@ -17,7 +17,7 @@ from scopeline.plans.publishing import export_master, publish_summary
 from scopeline.quality.gate import gate_report
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.folders import materialize
+from scopeline.sources.folders import materialize, scratch_scope
 from scopeline.sources.parquet import literal_table
 from scopeline.sources.records import accepted
 from scopeline.sources.versions import publish
@@ -77,7 +77,8 @@ class BatchJob:
 
     def run(self, max_steps: int | None = None) -> BatchResult:
         """Run the steps, or only the first ``max_steps`` of them, and store the run report."""
-        done = list(islice(self._steps(self.tables[:max_steps]), max_steps))
+        with scratch_scope(self.warehouse.spark):
+            done = list(islice(self._steps(self.tables[:max_steps]), max_steps))
         planned = [*(f"load_{table.name}" for table in self.tables), *_CHECKS, "export", "summary"]
         steps = done + [Step(name, "not_run") for name in planned[len(done) :]]
         records = [{"step_no": number, **step._asdict()} for number, step in enumerate(steps, start=1)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scopeline.operators.unions import stack
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery, with_ids
+from scopeline.sources.folders import scratch_scope
 from scopeline.sources.grids import judge_grid_files
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import publish
@@ -64,7 +65,8 @@ def store_records(
 
 def load_table(warehouse: Warehouse, delivery: Delivery, table: Table, *, dense_ids: bool = False) -> int | None:
     """Replace one table with its delivered files; returns the load count, ``None`` without files."""
-    return store_records(warehouse, table, delivery.judge(table), dense_ids=dense_ids)
+    with scratch_scope(warehouse.spark):
+        return store_records(warehouse, table, delivery.judge(table), dense_ids=dense_ids)
 
 
 def full_reload(warehouse: Warehouse, delivery: Delivery, tables: Sequence[Table] = STAR_SCHEMA) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scopeline.session import rows_per_task
+from scopeline.session import rows_per_task, shuffle_partitions
 from scopeline.sources.lines import is_record
 
 
@@ -25,6 +25,8 @@ def unpack(archive: DataFrame, datasets: Sequence[str], folder: str) -> str:
 
     piece = ["dataset", "file_id", "line_offset"]
     header = F.coalesce(F.max("header").over(Window.partitionBy("dataset", "file_id")), F.lit(""))
+    # Readers drop one byte order mark, so a header that has one as text needs another before it.
+    header = F.regexp_replace(header, r"\A\uFEFF", "$0$0")
     headers = (
         lines.select(*piece, F.when(F.col("line_no") == 1, F.col("line")).alias("header"))
         .distinct()
@@ -36,8 +38,7 @@ def unpack(archive: DataFrame, datasets: Sequence[str], folder: str) -> str:
     blanks = F.col("place") - F.lag("place", 1, 0).over(Window.partitionBy(*piece).orderBy("place")) - 1
     text = F.concat(F.repeat(F.lit("\n"), blanks.cast("int")), "line")
     # The number of tasks is fixed, since opening many files is work that their size does not show.
-    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = headers.unionByName(records).repartition(tasks, *piece)
+    pieces = headers.unionByName(records).repartition(shuffle_partitions(archive.sparkSession), *piece)
     files = pieces.withColumn("text", text).sortWithinPartitions(*piece, "place")
     files.select(*piece, "text").write.option("maxRecordsPerFile", 0).partitionBy(*piece).text(folder)
     return folder

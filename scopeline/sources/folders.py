@@ -1,12 +1,19 @@
 """Folders on whichever file system Spark is configured for, and shared scratch space."""
 
-import re
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scopeline.session import is_local
+
+# Scratch folders are made here under random names. They are all that the library ever removes.
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,25 +53,44 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scopeline-"))
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(application_id: str, root: str) -> str:
-    path = f"{root.rstrip('/')}/scopeline-{application_id}-{uuid4().hex[:8]}"
-    file_system, location = _resolve(SparkSession.active(), path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid4().hex[:12]}"
+    make_folder(spark, path)
     return path
 
 
+def _application_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, _shared_root(spark))
+    if owner not in _APPLICATION_FOLDERS:
+        path = _new_folder(spark, owner[1], f"scopeline-{owner[0]}")
+        file_system, location = _resolve(spark, path)
+        file_system.deleteOnExit(location)
+        _APPLICATION_FOLDERS.setdefault(owner, path)
+    return _APPLICATION_FOLDERS[owner]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    parent = _application_folder(spark.sparkContext.applicationId, _shared_root(spark))
-    return f"{parent}/{purpose}-{uuid4().hex[:12]}"
+    """A fresh path under ``spark.checkpoint.dir`` that lasts until the application or scope ends."""
+    return f"{_SCOPE_FOLDER.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block takes when it ends. No frame that reads it may escape."""
+    path = _new_folder(spark, _application_folder(spark), "scope")
+    token = _SCOPE_FOLDER.set(path)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDER.reset(token)
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from scopeline.functions.scoring import PILLARS
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
 from scopeline.streaming.runtime import RunningJob, start
-from scopeline.streaming.sinks import AppendedTable, RegroupedTable, UpsertedTable
+from scopeline.streaming.sinks import AppendedTable, RegroupedTable, SummedTable, UpsertedTable
 from scopeline.tables import COMPANY_YEAR
 
 _FACT_KINDS = ("emissions", "score", "audit")
@@ -59,16 +59,16 @@ def refresh_master(
         audits.select(*COMPANY_YEAR, "audit_id", "pass_rate_pct"),
     )
     arrivals = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(_FACT_KINDS, streams, strict=True))
-    facts = AppendedTable(spark, f"{location}/facts", arrivals.schema)
+    identity = [name for name in arrivals.columns if name != AMOUNT]
+    facts = SummedTable(spark, f"{location}/facts", arrivals.schema, identity)
     master = RegroupedTable(spark, f"{location}/master", StructType.fromDDL(MASTER.ddl), ["ticker"])
 
     def rebuild(companies: DataFrame, known: DataFrame) -> DataFrame:
         return master_table(companies, *(known.where(F.col("kind") == kind) for kind in _FACT_KINDS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        identity = [name for name in batch.columns if name != AMOUNT]
         facts.write(batch.groupBy(*identity).agg(F.sum(AMOUNT).alias(AMOUNT)), batch_id)
-        companies, known = company, facts.read()
+        companies, known = company, facts.read_unmerged()
         # The first batch also gives the companies without facts their rows.
         if batch_id > 0:
             mentioned = facts.read_batch(batch_id).select("ticker").distinct()

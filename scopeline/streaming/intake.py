@@ -50,9 +50,7 @@ class EmissionsIntake:
         )
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of files. The receipts come last, so they mark the batch as complete."""
-        if self._receipts.holds(batch_id):
-            return
+        """Store one batch of files. The receipts come last, so a repeated batch gives out the same ids."""
         contract = contract_breaks()
         lines = judge_lines(with_read_order(batch), SCOPE_EMISSIONS, contract)
         records = lines.where("is_record")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scopeline.session import session_defaults
+from scopeline.session import is_local, session_defaults
+from scopeline.sources.folders import scratch_scope
 from scopeline.sources.lines import listing_settings
 
 _STATE_SETTINGS = {
@@ -49,9 +50,18 @@ def start(
     works off what has arrived and ends, to be started again by a scheduler.
     """
     spark = stream.sparkSession
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            write_batch(batch, batch_id)
+
+    defaults = _STATE_SETTINGS | listing_settings(spark)
+    if is_local(spark):
+        # Every partition has a state store of its own, and one machine has no use for Spark's usual 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with session_defaults(spark, _STATE_SETTINGS | listing_settings(spark)):
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(**trigger)
+    with session_defaults(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -32,6 +32,8 @@ class AppendedTable:
         return current is not None and current.number >= batch_id
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        if self.holds(batch_id + 1):
+            raise RuntimeError(f"{self._folder.path} is ahead of batch {batch_id}: its checkpoint was lost or replaced")
         if self.holds(batch_id):
             # Stateful operators save a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
@@ -79,6 +81,10 @@ class UpsertedTable(AppendedTable):
         changes = self._scan(live)
         return (self._merge(changes) if len(live) > 1 else changes).select(*self._schema.names)
 
+    def read_unmerged(self) -> DataFrame:
+        """The last snapshot and the changes since, for a reader that filters before it merges."""
+        return self._scan(self._live_versions()).drop(_BATCH)
+
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         live = self._live_versions()
         if len(live) < self._snapshot_every:

@@ -138,9 +138,9 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         names = table.content
         layouts = [(names, 90), (rng.sample(names, len(names)), 30), (names[:-1], 20), (names[2:], 3), (names, 0)]
         layouts += [([*names, extra], 2) for extra in ("remarks", names[0], table.key, "", " ticker")]
-        for number, (layout, size) in enumerate([*layouts, (names, 2), (names, 2), (names, 2)]):
+        for number, (layout, size) in enumerate([*layouts, *[(names, 2)] * 4]):
             header = ",".join(f'"{name}"' if number == 1 else name for name in layout)
-            header = {10: None, 11: "", 12: f'"{header}'}.get(number, header)
+            header = {10: None, 11: "", 12: f'"{header}', 13: f"\ufeff{header}"}.get(number, header)
             records = [",".join(field(table, name) for name in layout) for _ in range(size)]
             files.append((table.name, [header, *records, *([None, "", " ", header] if size else [])]))
     for size in (40, 5, 0):

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -113,6 +114,17 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows) -> None:
+    """No product of two tables, no row-at-a-time Python, and no window over a whole table."""
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
 def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in ALL_TABLES:

@@ -15,6 +15,7 @@ from scopeline.models.gaps import estimate_residual_scores, estimate_scope3
 from scopeline.models.narratives import classify_narratives, narrative_themes
 from scopeline.models.peers import peer_clusters
 from scopeline.models.suggestions import suggest_opportunities
+from scopeline.sources.parquet import read_tables
 from scopeline.tables import COMPANY, DISCLOSURE_FEED, OPPORTUNITY, PILLAR_SCORE, RISK_MATRIX, SCOPE_EMISSIONS
 from tests.support import assert_same_rows, frame, tuples
 
@@ -244,3 +245,12 @@ class TestAccuracyOnTheSampleTables:
 
     def test_peer_groups_explain_most_of_the_spread(self, spark, sample_dir):
         assert _assert_settled_clusters(QUERIES["esg_peer_clusters"](spark, sample_dir).toPandas(), 5) <= 0.42
+
+    def test_suggestions_beat_the_most_popular_opportunities(self, spark, sample_dir):
+        risks, opportunities = read_tables(spark, sample_dir, RISK_MATRIX, OPPORTUNITY)
+        hidden = F.pmod(F.hash("risk_id"), F.lit(3)) == 0
+        suggested = suggest_opportunities(risks, opportunities.where(~hidden)).select("risk_id", "opp_name").toPandas()
+        popular = opportunities.where(~hidden).toPandas().opp_name.value_counts().index[:3]
+        truth = opportunities.where(hidden).select("risk_id", "opp_name").distinct().toPandas()
+        truth = truth[truth.risk_id.isin(suggested.risk_id)]
+        assert len(truth.merge(suggested)) >= 2 * truth.opp_name.isin(popular).sum()

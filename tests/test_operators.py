@@ -59,10 +59,24 @@ def test_attach_many_adds_no_childless_row_for_a_hot_parent(spark):
     children = [("hot", 7)] * 100 + [(None, 8)] * 50 + [("cold", 9)]
     with as_if_huge(spark, rows_per_task=10):
         parents = frame(spark, "key string, x int", ONE)
-        joined = tuples(attach_many(parents, frame(spark, "key string, y int", children), ["key"]))
+        joined = tuples(attach_many(parents, [frame(spark, "key string, y int", children)], ["key"]))
     assert_same_rows(joined, [("hot", 1, 7)] * 100 + [("cold", 2, 9), ("lonely", 3, None), (None, 4, None)])
 
 
+def test_attach_many_tiles_a_key_that_is_hot_on_both_sides(spark):
+    sizes = {"both": (30, 20), "first only": (70, 0), "second mostly": (1, 70), "cold": (2, 1), "lonely": (0, 0)}
+    parents = frame(spark, "key string", [(key,) for key in sizes])
+    children = [
+        frame(spark, f"key string, {name} int", [(key, n) for key, size in sizes.items() for n in range(size[side])])
+        for side, name in enumerate("ab")
+    ]
+    with settings(spark, {"spark.scopeline.rowsPerTask": 50}):
+        rows = tuples(attach_many(parents, children, ["key"]).withColumn("task", F.spark_partition_id()))
+    expected = [(key, a, b) for key, size in sizes.items() for a in range(size[0]) or [None] for b in range(size[1]) or [None]]
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert max(Counter(row[3] for row in rows if row[0] == "both").values()) < 300
+
+
 def test_numbered_is_dense_across_slices(spark, tied_values):
     with as_if_huge(spark, rows_per_task=10):
         result = numbered(frame(spark, "g string, v double, id int", tied_values), [F.desc("v"), "id"], "n", start=5)

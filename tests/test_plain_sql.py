@@ -8,7 +8,7 @@ from scopeline.catalog import QUERIES
 from scopeline.statements import has_plain_sql
 from scopeline.tables import ALL_TABLES
 from tests.awkward import write_awkward_tables
-from tests.support import add_file, as_if_huge, assert_matches_plain_sql
+from tests.support import add_file, as_if_huge, assert_matches_plain_sql, assert_scalable
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
@@ -18,6 +18,7 @@ def _compare_selected(request, spark, data_dir):
 
     def compare(name):
         result = QUERIES[name](spark, data_dir)
+        assert_scalable(result)
         if has_plain_sql(name):
             assert_matches_plain_sql(result, name, data_dir)
         else:

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scopeline.functions.fields import field_text, split_fields, typed_value
+from scopeline.session import concurrently
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery, read_inferred, with_ids
 from scopeline.sources.exports import read_csv_export, write_csv
-from scopeline.sources.folders import materialize, scratch_folder
+from scopeline.sources.folders import materialize, scratch_folder, scratch_scope
 from scopeline.sources.lines import number_lines, scan_files
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import VersionedFolder, publish, read_published
@@ -52,7 +53,7 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path):
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     files = {
-        "company/1.csv": "﻿ticker,name\nA,First\nB,\n\nA,Second\n",
+        "company/1.csv": "\ufeffticker,name\nA,First\nB,\n\nA,Second\n",
         "company/2.csv": 'public_listed,"name",ticker,naics_code\n,"Bee, Inc.",B,007\nx,Cee,C,1\n1,Dee,D\n',
         "company/3.csv": "ticker,name,remarks\nE,Eee,hello\n",
         "company/4.csv": "\nticker,name\nF,Eff\n",
@@ -77,7 +78,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
 
 
 def test_supplied_ids_and_quoted_line_breaks_are_kept_on_request(spark, tmp_path):
-    text = '﻿opp_id,opp_name\r\n40,"two\r\nlines"\r\n,no id\r\n\r\n40,same id\r\n7,last'
+    text = '\ufeffopp_id,opp_name\r\n40,"two\r\nlines"\r\n,no id\r\n\r\n40,same id\r\n7,last'
     folder = write_files(tmp_path, {"ideas.csv": text})
     judged = Delivery(spark, folder, {"opportunity": "ideas.csv"}, supplied_ids=True, multiline=True).judge(OPPORTUNITY)
     loaded = with_ids(accepted(judged), OPPORTUNITY)
@@ -139,6 +140,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope(spark):
+        passing = concurrently(spark, materialize, [spark.range(2)])[0].inputFiles()
+    assert not any(Path(path.removeprefix("file://")).exists() for path in passing)
+    assert tuples(lasting) == [(0,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

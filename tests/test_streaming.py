@@ -145,5 +145,7 @@ def test_snapshots_and_replays_do_not_change_a_table(spark, tmp_path, kind, expe
     batches = [[("a", 1), (None, 1), ("once", 1)], [("a", 2)], [(None, 3)], [("a", 4)]]
     for batch_id in (0, 1, 2, 2, 3, 3):
         table.write(frame(spark, schema, batches[batch_id]), batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        table.write(frame(spark, schema, batches[0]), 0)
     assert_same_rows(table.read(), expected)
     assert {Path(file).parent.name[:9] for file in table.read().inputFiles()} == {"v00000002", "v00000003"}
