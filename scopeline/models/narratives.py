@@ -18,10 +18,10 @@ from scopeline.sources.folders import materialize
 
 _WORD_BUCKETS = 2**16
 
-# A theme is mentioned under one risk type at least this often, this many times as often as
-# chance would have it, and by a margin of this many standard deviations.
+# A theme is mentioned under one risk type at least this often, at this many times the odds
+# that chance would give, and by a margin of this many standard deviations.
 _MIN_MENTIONS = 3
-_MIN_LIFT = 1.5
+_MIN_ODDS_RATIO = 3.0
 _MIN_Z_SCORE = 3.0
 
 
@@ -67,11 +67,15 @@ def theme_mentions(risks: DataFrame) -> DataFrame:
 
     seen, chance = F.col("seen"), F.col("code_mentions") / everything
     # The window sees one row for each of the five codes.
-    expected = F.sum(seen).over(Window.partitionBy("theme")) * chance
+    anywhere = F.sum(seen).over(Window.partitionBy("theme"))
+    evidence = {
+        "is_strong": seen * (1 - chance) >= _MIN_ODDS_RATIO * (anywhere - seen) * chance,
+        "z_score": F.try_divide(seen - anywhere * chance, F.sqrt(anywhere * chance * (1 - chance))),
+    }
     candidates = (
         lookup(counts, chances, ["risk_code"])
-        .withColumns({"lift": seen / expected, "z_score": F.try_divide(seen - expected, F.sqrt(expected * (1 - chance)))})
-        .where((seen >= _MIN_MENTIONS) & (F.col("lift") >= _MIN_LIFT) & (F.col("z_score") >= _MIN_Z_SCORE))
+        .withColumns(evidence)
+        .where((seen >= _MIN_MENTIONS) & F.col("is_strong") & (F.col("z_score") >= _MIN_Z_SCORE))
     )
     themes = last_per_key(candidates.select("theme", "risk_code", "z_score"), ["theme"], ["z_score", "risk_code"])
     return lookup(mentions.drop("risk_code"), themes.drop("z_score"), ["theme"])

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from scopeline.operators.unions import stack
 from scopeline.session import rows_per_task, shuffle_partitions
 from scopeline.sources.folders import materialize
+from scopeline.sources.sizes import fits_broadcast, fits_one_task
 
 _MAX_TASKS_PER_KEY = 10_000
-_STORED_BYTES_PER_ROW = 32
 
 
 def join_on(
@@ -42,10 +42,10 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``one`` is broadcast only
     if its size is within the session's threshold; beyond it the hot keys are salted.
     """
-    if not _fits_one_task(many) and not _fits_broadcast(one):
+    if not fits_one_task(many) and not fits_broadcast(one):
         # The estimate for a filter or an aggregate is far too high; storing it gives the true size.
         one = materialize(one)
-        if not _fits_broadcast(one) and (hot := _hot_keys([many], keys)) is not None:
+        if not fits_broadcast(one) and (hot := _hot_keys([many], keys)) is not None:
             spread, copied = _salted(many, hot, keys, side=0), _salted(one, hot, keys)
             return join_on(spread, copied, [*keys, "_salt0"], how, null_safe=null_safe).drop("_salt0")
     return join_on(many, one, keys, how, null_safe=null_safe)
@@ -59,7 +59,7 @@ def attach_many(parents: DataFrame, children: Sequence[DataFrame], keys: Sequenc
     """
     children = [rows.dropna(subset=list(keys)) for rows in children]
     multiplies = len(children) > 1
-    hot = _hot_keys(children, keys) if multiplies or not _fits_one_task(children[0]) else None
+    hot = _hot_keys(children, keys) if multiplies or not fits_one_task(children[0]) else None
     salts = [] if hot is None else [f"_salt{side}" for side in range(len(children))]
     result = parents if hot is None else _salted(parents, hot, keys)
     if multiplies:
@@ -95,7 +95,7 @@ def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | No
         .where("_tasks > 1")
         .drop("_tasks")
     )
-    if not all(map(_fits_one_task, sides)):
+    if not all(map(fits_one_task, sides)):
         hot = materialize(hot.hint("rebalance"))
     return None if hot.isEmpty() else hot
 
@@ -112,14 +112,3 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], side: int | No
         salted = salted.withColumn(f"_salt{number}", F.explode(F.when(ways > 1, salts).otherwise(F.array(F.lit(-1)))))
         salted = salted.drop(f"_ways{number}")
     return salted
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-    return stored_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scopeline.functions.columns import ColumnOrName
-from scopeline.operators.joins import join_on, lookup
+from scopeline.operators.joins import lookup
 from scopeline.sources.folders import materialize
 
 _GROUP = "_group"
@@ -35,6 +35,14 @@ def _sum_of_earlier_slices(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def _outermost_groups(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group, the only two that can go on in another slice."""
+    if not by:
+        return sliced
+    borders = sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias("_first"), F.max(_GROUP).alias("_last"))
+    return sliced.join(F.broadcast(borders), _SLICE).where(F.col(_GROUP).isin(F.col("_first"), F.col("_last")))
+
+
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps. ``order`` must leave no ties."""
     sliced = _sliced(rows, (), order)
@@ -81,14 +89,13 @@ def scan_in_order(
         results[name] = F.coalesce(F.lead(value).over(piece), f"_carry_{name}")
 
     cut_groups = (
-        sliced.groupBy(_GROUP, _SLICE)
+        _outermost_groups(sliced, by)
+        .groupBy(_GROUP, _SLICE)
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
-        .withColumn("_pieces", F.count("*").over(pieces))
-        .where(F.col("_pieces") > 1)
         .select(_GROUP, _SLICE, *(carry.alias(f"_carry_{name}") for name, carry in carries.items()))
     )
-    # Only a slice's first and last group can be cut: at most two rows per shuffle partition.
-    carried = join_on(sliced, F.broadcast(cut_groups), [_GROUP, _SLICE], "left")
+    # At most two rows per shuffle partition, so its size does not depend on the data.
+    carried = sliced.join(F.broadcast(cut_groups), [_GROUP, _SLICE], "left")
     return carried.select(*rows.columns, *(result.alias(name) for name, result in results.items()))
 
 

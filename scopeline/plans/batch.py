@@ -133,7 +133,7 @@ class BatchJob:
         return store_records(self.warehouse, table, judged, run_id=self.run_id)
 
     def _already_stands(self, table: Table) -> bool:
-        return self.run_id is not None and self.warehouse.written_by(table) == self.run_id
+        return self.run_id is not None and self.warehouse.was_written_by(table, self.run_id)
 
 
 def _load_step(table: Table, loaded: int | None) -> Step:

@@ -27,20 +27,22 @@ def merge_rules() -> Rules:
 def merge_emissions(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
     """Let each delivered ticker, year and scope replace the stored lines of that group.
 
-    ``judged`` are emissions records judged under ``merge_rules``. Lines that stay keep their
-    ids, and so does a group that is delivered just as it is stored. Returns each group of the
-    merged table with its ``action``: kept, inserted or replaced.
+    ``judged`` are emissions records judged under ``merge_rules``. Only the years in which
+    something changes are rewritten. Lines that stay keep their ids, and so does a group that is
+    delivered just as it is stored. Returns each group of the merged table with its ``action``:
+    kept, inserted or replaced.
     """
     table = SCOPE_EMISSIONS
     stored, delivered = warehouse.read(table, with_origin=True), accepted(judged)
-    groups = materialize(_delivered_groups(stored, delivered))
+    groups = materialize(_delivered_groups(stored.where(F.col("reporting_year").isin(_years(delivered))), delivered))
     changed = groups.where("changed").select(*_GROUP)
-    kept = lookup(stored, changed, _GROUP, "left_anti")
+    years = _years(changed)
+    kept = lookup(stored.where(F.col("reporting_year").isin(years)), changed, _GROUP, "left_anti")
     fresh = with_dense_ids(lookup(delivered, changed, _GROUP, "left_semi"), table, after=highest_id(stored, table))
 
     warehouse.quarantine(table, rejected(judged))
     return (
-        warehouse.replace(table, kept.unionByName(fresh))
+        warehouse.replace_years(table, kept.unionByName(fresh), years)
         .groupBy(*_GROUP)
         .agg(F.count("*").alias("row_count"), F.sum(AMOUNT).alias(AMOUNT))
         .join(groups.drop("changed"), _GROUP, "left")
@@ -48,6 +50,11 @@ def merge_emissions(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
     )
 
 
+def _years(delivered: DataFrame) -> list[int]:
+    """The years that occur, of which the contract allows sixteen."""
+    return delivered.agg(F.collect_set("reporting_year")).first()[0]
+
+
 def _delivered_groups(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Each delivered group with its ``action`` and whether its lines have ``changed``."""
     content = SCOPE_EMISSIONS.content

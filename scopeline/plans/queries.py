@@ -15,7 +15,7 @@ from scopeline.analytics.opportunities import quantify_register
 from scopeline.analytics.risks import scored
 from scopeline.plans import ingest, loads, merges, publishing
 from scopeline.plans.batch import BatchJob, Validation
-from scopeline.plans.risk_scoring import run_risk_scoring
+from scopeline.plans.risk_scoring import run_risk_scoring, score_delivery
 from scopeline.quality.deliveries import reject_report
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery
@@ -155,6 +155,12 @@ def risk_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_risk_scoring(*inputs, _output(spark, output_dir))
 
 
+def delivery_risk_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the risk-scoring analysis of the delivered files, before they are loaded anywhere."""
+    delivery = _delivery(spark, data_dir, (RISK_CELLS, PILLAR_SCORE, SCOPE_EMISSIONS))
+    return score_delivery(delivery, _output(spark, output_dir)).drop("register_entries")
+
+
 def disclosure_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the providers' site disclosures into emission facts per company, year and scope."""
     feed, factors = read_tables(spark, data_dir, DISCLOSURE_FEED, UNIT_FACTOR)

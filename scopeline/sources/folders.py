@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` that a Spark write has completed."""
-    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
+def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """What matches a glob pattern, as paths without their scheme."""
+    file_system, location = _resolve(spark, pattern)
+    return [PurePosixPath(match.getPath().toUri().getPath()) for match in file_system.globStatus(location) or ()]
 
 
 def _shared_root(spark: SparkSession) -> str:

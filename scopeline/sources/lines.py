@@ -15,6 +15,7 @@ from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import numbered
 from scopeline.session import session_defaults
 from scopeline.sources.folders import materialize
+from scopeline.sources.parquet import file_stream
 
 # A line whose quoted parts may hold line breaks, after the byte order mark that a file may have.
 _QUOTED_LINE = r'(?:\A\uFEFF)?+((?:"[^"]*+"|[^\r\n])*+)(?:\r\n?|\n|\z)'
@@ -67,14 +68,12 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     A stream cannot know a path's place among files yet to come, so a file that no folder
     numbers gets a hash of its path for an id.
     """
-    # A file that is moved in keeps its date, and must not be passed over for looking old.
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
     def folder_number(name: str) -> Column:
         return F.regexp_extract("source_file", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
     with session_defaults(spark, listing_settings(spark)):
-        lines = _with_origin(spark.readStream.options(**options).text(folder))
+        lines = _with_origin(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
     return lines.withColumns(
         {
             "file_id": F.coalesce(folder_number("file_id"), F.xxhash64("source_file")),

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from scopeline.functions.columns import fan_out
@@ -22,11 +23,15 @@ def tables_by_name(spark: SparkSession, data_dir: str, tables: Iterable[Table])
     return {table.name: read_table(spark, data_dir, table) for table in tables}
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every new file, even one that was moved in with an old date."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
     """The table as a stream of the files it has now and those that are added later."""
     # A streaming source takes a lone file only through a pattern, hence the braces.
-    pattern = f"{data_dir}/{{{table.name}}}.parquet"
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(table.ddl).parquet(f"{data_dir}/{{{table.name}}}.parquet")
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:

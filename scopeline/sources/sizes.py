@@ -1,0 +1,20 @@
+"""Size checks that read the planner's statistics and run no job."""
+
+from pyspark.sql import DataFrame
+
+from scopeline.session import rows_per_task
+
+_STORED_BYTES_PER_ROW = 32
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` are computed from is no more than one task's worth."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    return stored_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows ``rows`` to be within the session's broadcast threshold."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()

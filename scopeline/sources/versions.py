@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from scopeline.session import concurrently
-from scopeline.sources.folders import finished_subfolders
+from scopeline.sources.folders import matching_paths
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}(?:-(?P<label>[\w.-]+))?", re.ASCII)
 
@@ -32,7 +32,8 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        names = map(_VERSION_NAME.fullmatch, finished_subfolders(self.spark, self.path))
+        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        names = (_VERSION_NAME.fullmatch(marker.parent.name) for marker in markers)
         return sorted(Version(int(name["number"]), f"{self.path}/{name[0]}", name["label"]) for name in names if name)
 
     def current(self) -> Version | None:

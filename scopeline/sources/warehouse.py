@@ -1,16 +1,27 @@
-"""The star schema as Parquet tables and SQL views in Spark's catalog."""
+"""The star schema as Parquet tables and SQL views in Spark's catalog.
+
+A yearly table has a folder for each contract year and one for all other years. A scan for one
+year then skips the other years' files by their footers, and a merge rewrites only its years.
+"""
 
 import hashlib
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scopeline.functions.emissions import CONTRACT_YEARS, valid_year
 from scopeline.functions.scoring import HOTSPOT_THRESHOLD, PILLAR_WEIGHTS, inherent_score
-from scopeline.sources.folders import make_folder, qualified
+from scopeline.sources.folders import make_folder, matching_paths, qualified
 from scopeline.sources.parquet import literal_table, no_rows
+from scopeline.sources.sizes import fits_one_task
 from scopeline.sources.versions import VersionedFolder, publish, read_published
 from scopeline.tables import RISK_MATRIX, SASB_WEIGHTS, STAR_SCHEMA, Table
 
+# The label of a version that holds some years and leaves the others to earlier versions.
+_SOME_YEARS = "years"
+
 _WEIGHT_RATIONALES = {
     "E": "Making active ingredients takes much energy, water and solvent",
     "S": "Patients and workers bear the cost of unsafe or scarce medicines",
@@ -73,13 +84,12 @@ class Warehouse:
         """Create the tables and views that are missing and seed the weights if they never were."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.location})
         for table in STAR_SCHEMA:
-            current = self._folder(table).current()
-            path = current.path if current else f"{self._folder(table).path}/empty"
-            if current is None:
-                make_folder(self.spark, path)
-            if not self._repoint(table, path):
-                definition = f"{self.sql_name(table.name)} ({_stored_ddl(table)}) USING parquet"
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :path", {"path": path})
+            if not self._repoint(table):
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.sql_name(table.name)} ({_stored_ddl(table)}) "
+                    "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path",
+                    {"path": self._catalog_location(table)},
+                )
         for name, query in VIEWS.items():
             text = query.format(database=self.database, threshold=HOTSPOT_THRESHOLD)
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(name)} AS {text}")
@@ -95,10 +105,10 @@ class Warehouse:
         """Whether the table was ever written, even with no rows."""
         return self._folder(table).current() is not None
 
-    def written_by(self, table: Table) -> str | None:
-        """The id of the run that wrote the table's current rows, if that run had one."""
+    def was_written_by(self, table: Table, run_id: str) -> bool:
+        """Whether the table's current rows are those that the given run wrote."""
         current = self._folder(table).current()
-        return current.label if current else None
+        return current is not None and current.label == f"run-{run_id}"
 
     def read(self, table: Table, *, with_origin: bool = False) -> DataFrame:
         """The table as it is now; later replacements do not change the returned frame.
@@ -106,24 +116,18 @@ class Warehouse:
         ``with_origin`` adds the ``file_id`` and ``line_no`` that rows loaded from files came from.
         """
         ddl = ("file_id bigint, line_no int, " if with_origin else "") + _stored_ddl(table)
-        current = self._folder(table).current()
-        return self.spark.read.schema(ddl).parquet(current.path) if current else no_rows(self.spark, ddl)
+        files = self._current_files(table)
+        return self.spark.read.schema(ddl).parquet(files, recursiveFileLookup=True) if files else no_rows(self.spark, ddl)
 
     def replace(self, table: Table, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Make ``rows`` the table's contents and return them as stored.
+        """Make ``rows`` the table's contents and return them as stored."""
+        return self._write(table, rows, run_id and f"run-{run_id}")
 
-        Facts are sorted by year within each file, so that a scan for one year skips the rest.
-        """
-        if table.name == RISK_MATRIX.name:
-            rows = rows.withColumn("inherent_score", inherent_score())
-        origin = [name for name in ("file_id", "line_no") if name in rows.columns]
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _stored_columns(table).items()]
-        rows = rows.selectExpr(*typed, *origin)
-        if "reporting_year" in table.columns:
-            rows = rows.sortWithinPartitions("reporting_year")
-        version = self._folder(table).add(rows.write.format("parquet"), label=run_id)
-        self._repoint(table, version.path)
-        return self.spark.read.schema(_stored_ddl(table)).parquet(version.path)
+    def replace_years(self, table: Table, rows: DataFrame, years: Collection[int]) -> DataFrame:
+        """Replace those of the contract ``years`` that ``rows`` has any row of; returns the whole table."""
+        if not all(CONTRACT_YEARS[0] <= year <= CONTRACT_YEARS[1] for year in years):
+            raise ValueError("years outside the contract share a folder and cannot be replaced singly")
+        return self._write(table, rows.where(F.col("reporting_year").isin(list(years))), _SOME_YEARS)
 
     def quarantine(self, table: Table, rows: DataFrame) -> DataFrame:
         """Keep the records that the table's latest load refused."""
@@ -135,10 +139,47 @@ class Warehouse:
     def _folder(self, table: Table) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{table.name}")
 
-    def _repoint(self, table: Table, path: str) -> bool:
-        """Point the catalog's table at ``path``; false if the catalog has no such table."""
+    def _write(self, table: Table, rows: DataFrame, label: str | None) -> DataFrame:
+        if table.name == RISK_MATRIX.name:
+            rows = rows.withColumn("inherent_score", inherent_score())
+        origin = [name for name in ("file_id", "line_no") if name in rows.columns]
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _stored_columns(table).items()]
+        rows = rows.selectExpr(*typed, *origin)
+        folders = []
+        if "reporting_year" in table.columns:
+            rows = rows.withColumn("year", F.when(valid_year(), F.col("reporting_year").cast("string")).otherwise("other"))
+            folders = ["year"]
+        if fits_one_task(rows):
+            # A small table is gathered into a few files; a large one is not worth a shuffle.
+            rows = rows.hint("rebalance", *folders)
+        self._folder(table).add(rows.write.format("parquet").partitionBy(*folders), label=label)
+        self._repoint(table)
+        return self.read(table)
+
+    def _current_files(self, table: Table) -> str | None:
+        """The folder of the table's rows or, after a merge, a pattern of each year's newest folder."""
+        folder = self._folder(table)
+        versions = folder.versions()
+        if not versions or versions[-1].label != _SOME_YEARS:
+            return versions[-1].path if versions else None
+        newest = {}
+        for version in reversed(versions):
+            for year in matching_paths(self.spark, f"{version.path}/year=*"):
+                newest.setdefault(year.name, f"{year.parent.name}/{year.name}")
+            if version.label != _SOME_YEARS:
+                break
+        return f"{folder.path}/{{{','.join(newest.values())}}}" if newest else versions[-1].path
+
+    def _catalog_location(self, table: Table) -> str:
+        files = self._current_files(table)
+        if files is None:
+            make_folder(self.spark, files := f"{self._folder(table).path}/empty")
+        return files
+
+    def _repoint(self, table: Table) -> bool:
+        """Point the catalog's table at its current files; false if the catalog has no such table."""
         name = self.sql_name(table.name)
         if not self.spark.catalog.tableExists(name):
             return False
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": self._catalog_location(table)})
         return True

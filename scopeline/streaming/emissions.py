@@ -76,6 +76,6 @@ def refresh_master(
         master.write(rebuild(companies, known), batch_id)
 
     def read() -> DataFrame:
-        return master.read() if master.holds(0) else rebuild(company, facts.read())
+        return master.read() if master.last_batch() >= 0 else rebuild(company, facts.read())
 
     return RunningJob([start(arrivals, apply, f"{location}/checkpoints/master", every)], read)

@@ -27,14 +27,16 @@ class AppendedTable:
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
 
-    def holds(self, batch_id: int) -> bool:
+    def last_batch(self) -> int:
+        """The id of the last batch that was stored, or -1."""
         current = self._folder.current()
-        return current is not None and current.number >= batch_id
+        return current.number if current else -1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if self.holds(batch_id + 1):
+        last_batch = self.last_batch()
+        if last_batch > batch_id:
             raise RuntimeError(f"{self._folder.path} is ahead of batch {batch_id}: its checkpoint was lost or replaced")
-        if self.holds(batch_id):
+        if last_batch == batch_id:
             # Stateful operators save a batch's state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:

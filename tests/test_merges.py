@@ -3,7 +3,7 @@
 from datetime import UTC, datetime
 
 from scopeline.plans.ingest import conform_risks, convert_units, ingest_disclosures
-from scopeline.plans.loads import fill
+from scopeline.plans.loads import fill, set_up
 from scopeline.plans.merges import merge_emissions, merge_rules, upsert_companies
 from scopeline.sources.records import judge_archive
 from scopeline.sources.versions import read_published
@@ -18,15 +18,20 @@ def _archive(spark, table, lines):
 
 def test_merging_twice_leaves_the_same_rows_and_ids(spark, tmp_path):
     stored = [(10, "A", 2023, 1, 1.0), (11, "A", 2023, 1, 2.0), (5, "A", 2023, 2, 4.0), (6, None, 0, 9, 8.0)]
-    warehouse = fill(Warehouse(spark, str(tmp_path)), {"scope_emissions": frame(spark, SCOPE_EMISSIONS, stored)})
+    stored += [(7, "A", 2020, 1, 3.0)]
+    warehouse = set_up(Warehouse(spark, str(tmp_path)), {"scope_emissions": frame(spark, SCOPE_EMISSIONS, stored)})
     lines = ["ticker,reporting_year,scope,co2e_mt_million", "A,2023,1,7", "B,2024,3,1", "B,2024,3,1", ",2024,3,1"]
     judged = judge_archive(_archive(spark, SCOPE_EMISSIONS, lines), SCOPE_EMISSIONS, merge_rules())
     merged = [*stored[2:], (12, "A", 2023, 1, 7.0), (13, "B", 2024, 3, 1.0), (14, "B", 2024, 3, 1.0)]
 
     for new_group in ("inserted", "replaced"):
-        actions = tuples(merge_emissions(warehouse, judged), "ticker", "scope", "action")
-        assert_same_rows(actions, [("A", 1, "replaced"), ("A", 2, "kept"), (None, 9, "kept"), ("B", 3, new_group)])
+        actions = tuples(merge_emissions(warehouse, judged), "reporting_year", "scope", "action")
+        kept = [(2023, 2, "kept"), (0, 9, "kept"), (2020, 1, "kept")]
+        assert_same_rows(actions, [*kept, (2023, 1, "replaced"), (2024, 3, new_group)])
         assert_same_rows([row[:5] for row in tuples(warehouse.read(SCOPE_EMISSIONS))], merged)
+        assert_same_rows([row[:5] for row in tuples(spark.table(warehouse.sql_name("scope_emissions")))], merged)
+    rewritten = sorted(path.name for path in tmp_path.glob("scope_emissions/*-years/year=*"))
+    assert rewritten == ["year=2023", "year=2024"]
     assert tuples(warehouse.read_quarantine(SCOPE_EMISSIONS), "line_no", "reason") == [(5, "no_ticker")]
 
 
