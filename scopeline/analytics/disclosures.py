@@ -111,7 +111,8 @@ def footprint_as_known(feed: DataFrame, factors: DataFrame) -> DataFrame:
 def provider_disagreement(feed: DataFrame, factors: DataFrame, tolerance_pct: float = 5.0) -> DataFrame:
     """Figures whose providers' latest values lie more than ``tolerance_pct`` apart."""
     filings = feed.where(all_present(*FIGURE)).select(*FIGURE, "provider", *FILING_ORDER, "amount", "unit", "withdrawn")
-    stated = last_per_key(filings, [*FIGURE, "provider"], FILING_ORDER).where(~F.col("withdrawn") & (F.col("amount") > 0))
+    last_filings = last_per_key(filings, [*FIGURE, "provider"], FILING_ORDER)
+    stated = last_filings.where(~F.col("withdrawn") & (F.col("amount") > 0))
     return (
         in_million_tonnes(stated, factors)
         .groupBy(*FIGURE)

@@ -39,11 +39,14 @@ MASTER = Table(
 _NOISE = 1e-14
 
 
-def master_table(company: DataFrame, emissions: DataFrame, scores: DataFrame, audits: DataFrame) -> DataFrame:
+def master_table(
+    company: DataFrame, emissions: DataFrame, scores: DataFrame, audits: DataFrame, *, with_ids: bool = False
+) -> DataFrame:
     """The wide company-by-year table for reporting tools, in no particular order.
 
     A company has a row for each year with emissions, or a single row without a year. Totals
-    need all three scopes. Several ratings or audits in one year give a row per combination.
+    need all three scopes. Several ratings or audits in one year give a row per combination;
+    ``with_ids`` adds the ``score_id`` and ``audit_id`` that tell those rows apart.
     """
     footprints = (
         emissions.groupBy(*COMPANY_YEAR)
@@ -54,7 +57,8 @@ def master_table(company: DataFrame, emissions: DataFrame, scores: DataFrame, au
     company_years = company.join(footprints, "ticker", "left")
     ratings = scores.select("score_id", *COMPANY_YEAR, *PILLARS, "composite")
     compliance = audits.select("audit_id", *COMPANY_YEAR, F.col("pass_rate_pct").alias("supplier_compliance_pct"))
-    return attach_many(company_years, [ratings, compliance], COMPANY_YEAR).select(*MASTER.columns)
+    ids = ["score_id", "audit_id"] if with_ids else []
+    return attach_many(company_years, [ratings, compliance], COMPANY_YEAR).select(*MASTER.columns, *ids)
 
 
 def company_scorecard(

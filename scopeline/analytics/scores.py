@@ -53,7 +53,9 @@ def peer_benchmark(company: DataFrame, scores: DataFrame) -> DataFrame:
     standing = materialize(
         last_per_key(rated, COMPANY_YEAR, ["score_id"]).join(company.select("ticker", "naics_code"), "ticker")
     )
-    industries = standing.groupBy(*peer_group).agg(F.count("*").alias("peers"), F.avg("composite").alias("industry_avg"))
+    industries = standing.groupBy(*peer_group).agg(
+        F.count("*").alias("peers"), F.avg("composite").alias("industry_avg")
+    )
     years = standing.groupBy("reporting_year").agg(F.avg("composite").alias("overall_avg"))
     ranked = with_rank(standing, peer_group, "composite", "industry_rank")
     return lookup(ranked, industries.join(years, "reporting_year"), peer_group, null_safe=True).select(

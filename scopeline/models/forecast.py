@@ -23,6 +23,7 @@ def forecast_hotspots(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> D
     """
     score, year = F.col("inherent_score"), F.col("reporting_year")
     history = Window.partitionBy(*COMPANY_CELL).orderBy(year)
+    next_score = F.when(F.lead(year).over(history) - 1 == year, F.lead(score).over(history))
     cells = materialize(
         scored(risks)
         .where(all_present("ticker", "inherent_score"))
@@ -30,7 +31,7 @@ def forecast_hotspots(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> D
         .agg(F.max(score).alias("inherent_score"))
         .withColumns(
             {
-                "hot_next_year": F.when(F.lead(year).over(history) - 1 == year, F.lead(score).over(history) >= threshold),
+                "hot_next_year": next_score >= threshold,
                 "usual_score": F.rint(F.avg(score).over(history)),
                 "hot_share": F.avg((score >= threshold).cast("int")).over(history),
                 "years_seen": F.count("*").over(history),

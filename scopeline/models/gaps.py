@@ -90,7 +90,8 @@ def estimate_residual_scores(risks: DataFrame) -> DataFrame:
 
     overall = pairs.agg(F.sum("residual_score") / F.greatest(F.sum("exposure"), F.lit(1.0))).scalar()
     stages = pairs.groupBy("stage").agg(*sums).select("stage", drawn_towards(overall).alias("stage_share"))
-    shares = lookup(pairs, stages, ["stage"]).select("stage", "code", drawn_towards(F.col("stage_share")).alias("share"))
+    pair_share = drawn_towards(F.col("stage_share")).alias("share")
+    shares = lookup(pairs, stages, ["stage"]).select("stage", "code", pair_share)
     estimate = F.col("exposure") * F.coalesce("share", "stage_share", overall)
     return lookup(lookup(rows, shares, ["stage", "code"], "left"), stages, ["stage"], "left").select(
         "risk_id",

@@ -61,7 +61,8 @@ def theme_mentions(risks: DataFrame) -> DataFrame:
             "risk_id", "risk_code", F.explode("phrases").alias("theme")
         )
     )
-    counts = mentions.where(F.col("risk_code").isNotNull()).groupBy("theme", "risk_code").agg(F.count("*").alias("seen"))
+    coded = mentions.where(F.col("risk_code").isNotNull())
+    counts = coded.groupBy("theme", "risk_code").agg(F.count("*").alias("seen"))
     everything = counts.agg(F.sum("seen")).scalar()
     chances = counts.groupBy("risk_code").agg(F.sum("seen").alias("code_mentions"))
 

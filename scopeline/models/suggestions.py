@@ -40,7 +40,8 @@ def suggest_opportunities(
     paired = opportunities.select("risk_id").distinct()
 
     sizes = members.join(paired, "risk_id").groupBy("neighbourhood").agg(F.count("*").alias("similar_hotspots"))
-    votes = lookup(adopted, members, ["risk_id"]).groupBy("neighbourhood", "opp_name").agg(F.count("*").alias("adopters"))
+    ballots = lookup(adopted, members, ["risk_id"])
+    votes = ballots.groupBy("neighbourhood", "opp_name").agg(F.count("*").alias("adopters"))
     confidence = F.col("adopters") / (F.col("similar_hotspots") + _DOUBTERS)
     rated = lookup(votes, sizes, ["neighbourhood"]).withColumn("confidence", confidence)
 

@@ -1,6 +1,5 @@
 """The batch job: delivered CSV files to warehouse tables, the master export and the summary."""
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -9,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from scopeline.analytics.master import master_table
 from scopeline.errors import ContractViolation
 from scopeline.functions.emissions import contract_breaks
 from scopeline.plans.loads import store_records
@@ -17,15 +15,13 @@ from scopeline.plans.publishing import export_master, publish_summary
 from scopeline.quality.gate import gate_report
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.folders import materialize, scratch_scope
+from scopeline.sources.folders import scratch_scope
 from scopeline.sources.parquet import literal_table
 from scopeline.sources.records import accepted
 from scopeline.sources.versions import publish
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import BATCH_TABLES, SCOPE_EMISSIONS, Table
 
-log = logging.getLogger(__name__)
-
 RUN_REPORT = Table("run_report", {"step_no": "int", "step": "string", "status": "string", "row_count": "bigint"})
 
 _CHECKS = ("check_scope", "check_year")
@@ -93,10 +89,7 @@ class BatchJob:
             if step.status == "failed":
                 return
         company, scores, emissions, audits = map(self.warehouse.read, BATCH_TABLES)
-        # Stored first, because sorting samples its input and would run the joins twice.
-        master = materialize(master_table(company, emissions, scores, audits))
-        log.info("master export: %s", export_master(master, self.output_dir))
-        yield Step("export", "ok", master.count())
+        yield Step("export", "ok", export_master(company, emissions, scores, audits, self.output_dir))
         yield Step("summary", "ok", publish_summary(emissions, self.output_dir).count())
 
     def _direct_loads(self, tables: Sequence[Table]) -> Iterator[Step]:

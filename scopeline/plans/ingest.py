@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scopeline.analytics.disclosures import emission_facts, judge_disclosures, standing_figures
 from scopeline.quality.conformance import conform_risk_types, normalize_units, unknown_units
-from scopeline.sources.versions import publish
+from scopeline.sources.versions import publish, publish_all
 
 
 def ingest_disclosures(feed: DataFrame, factors: DataFrame, output_dir: str) -> DataFrame:
@@ -16,8 +16,8 @@ def ingest_disclosures(feed: DataFrame, factors: DataFrame, output_dir: str) ->
     """
     judged = judge_disclosures(feed, factors)
     unusable = judged.where(F.col("reason").isNotNull()).select(*feed.columns, "reason").distinct()
-    publish(unusable, f"{output_dir}/quarantine/disclosure_feed")
-    standing = publish(standing_figures(judged), f"{output_dir}/standing_disclosures")
+    outputs = {"quarantine/disclosure_feed": unusable, "standing_disclosures": standing_figures(judged)}
+    standing = publish_all(feed.sparkSession, outputs, output_dir)["standing_disclosures"]
     return publish(emission_facts(standing), f"{output_dir}/emission_facts")
 
 
@@ -35,7 +35,9 @@ def conform_risks(risks: DataFrame, output_dir: str) -> DataFrame:
     """
     conformed = conform_risk_types(risks)
     known = F.col("risk_code").isNotNull()
-    coded = conformed.where(known).withColumn("risk_type", F.col("risk_code"))
-    publish(conformed.where(~known).select(*risks.columns), f"{output_dir}/quarantine/unknown_risk_types")
-    publish(coded.select(*risks.columns), f"{output_dir}/conformed_risks")
+    outputs = {
+        "conformed_risks": conformed.where(known).withColumn("risk_type", F.col("risk_code")).select(*risks.columns),
+        "quarantine/unknown_risk_types": conformed.where(~known).select(*risks.columns).hint("rebalance"),
+    }
+    publish_all(risks.sparkSession, outputs, output_dir)
     return conformed.select("risk_id", "risk_type", "risk_code", "status")

@@ -1,18 +1,30 @@
 """The two files that leave the warehouse: the master export and the Scope 3 summary."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopeline.analytics.master import MASTER
+from scopeline.analytics.master import MASTER, master_table
 from scopeline.analytics.shares import scope3_ranking
 from scopeline.sources.exports import read_csv_export, write_csv, write_text
+from scopeline.sources.folders import materialize
 from scopeline.sources.versions import publish, read_published
 from scopeline.tables import COMPANY_YEAR
 
+log = logging.getLogger(__name__)
+
 
-def export_master(master: DataFrame, output_dir: str) -> str:
-    """Replace the CSV export with ``master``, ordered by ticker and year; returns its folder."""
-    return write_csv(master.orderBy(*COMPANY_YEAR), f"{output_dir}/master")
+def export_master(
+    company: DataFrame, emissions: DataFrame, scores: DataFrame, audits: DataFrame, output_dir: str
+) -> int:
+    """Replace the CSV export of the master table, ordered by ticker and year; returns its row count."""
+    # Stored first, because sorting samples its input and would run the joins twice.
+    master = materialize(master_table(company, emissions, scores, audits, with_ids=True))
+    # The ids fix the order of a company-year's rows and let the sort split a very large one.
+    ordered = master.orderBy(*COMPANY_YEAR, "score_id", "audit_id").select(*MASTER.columns)
+    log.info("master export: %s", write_csv(ordered, f"{output_dir}/master"))
+    return master.count()
 
 
 def read_master_export(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -23,7 +35,7 @@ def publish_summary(emissions: DataFrame, output_dir: str) -> DataFrame:
     """Publish the latest year's Scope 3 ranking as a table and as a text report; returns the table."""
     ranking = publish(scope3_ranking(emissions), f"{output_dir}/scope3_summary")
     lines = ranking.where(F.col("line").isNotNull()).orderBy("position").select("line")
-    write_text(lines, f"{output_dir}/scope3_report")
+    log.info("Scope 3 report: %s", write_text(lines, f"{output_dir}/scope3_report"))
     return ranking
 
 

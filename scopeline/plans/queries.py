@@ -10,7 +10,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from scopeline.analytics import disclosures, grids
-from scopeline.analytics.master import master_table
 from scopeline.analytics.opportunities import quantify_register
 from scopeline.analytics.risks import scored
 from scopeline.plans import ingest, loads, merges, publishing
@@ -58,7 +57,8 @@ def _delivery(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> De
 
 def _batch_job(spark: SparkSession, data_dir: str, output_dir: str | None, validation: Validation) -> BatchJob:
     output = _output(spark, output_dir)
-    return BatchJob(_delivery(spark, data_dir, BATCH_TABLES), _warehouse(spark, output), output, validation, uuid4().hex)
+    delivery = _delivery(spark, data_dir, BATCH_TABLES)
+    return BatchJob(delivery, _warehouse(spark, output), output, validation, run_id=uuid4().hex)
 
 
 def esg_batch_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,8 +138,8 @@ def company_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def master_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the wide company-by-year table as CSV and return the export."""
     output = _output(spark, output_dir)
-    master = master_table(*read_tables(spark, data_dir, COMPANY, SCOPE_EMISSIONS, PILLAR_SCORE, SUPPLIER_AUDIT))
-    publishing.export_master(master, output)
+    tables = read_tables(spark, data_dir, COMPANY, SCOPE_EMISSIONS, PILLAR_SCORE, SUPPLIER_AUDIT)
+    publishing.export_master(*tables, output)
     return publishing.read_master_export(spark, output)
 
 

@@ -59,7 +59,9 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def concurrently[Item, Result](spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle.
 
     All of them run to their end; then the first failure, if any, is raised.

@@ -3,6 +3,8 @@
 Every file has its own header, and a rejected record is reported by file and line, so files
 are read as text rather than through one CSV schema. A long file is still split over many
 tasks: lines are counted per split, and the counts are turned into line numbers afterwards.
+Headers and counts are joined back on numbers rather than paths, which keeps them small enough
+to broadcast even for a very large delivery.
 
 Files are numbered in the order of their paths, unless folders named ``file_id=<n>`` number
 them. A file may come in pieces, ``file_id=<n>/line_offset=<k>/``, that each repeat the header.
@@ -17,6 +19,8 @@ from scopeline.session import session_defaults
 from scopeline.sources.folders import materialize
 from scopeline.sources.parquet import file_stream
 
+_PIECE = ("file_id", "line_offset")
+
 # A line whose quoted parts may hold line breaks, after the byte order mark that a file may have.
 _QUOTED_LINE = r'(?:\A\uFEFF)?+((?:"[^"]*+"|[^\r\n])*+)(?:\r\n?|\n|\z)'
 
@@ -54,12 +58,18 @@ def scan_files(spark: SparkSession, path: str, *, multiline: bool = False) -> Da
             lines = lines.withColumn("line", F.explode(F.regexp_extract_all("line", F.lit(_QUOTED_LINE), 1)))
         lines = with_read_order(lines)
         if "file_id" not in lines.columns:
-            files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"))
-            lines = lookup(lines, numbered(files, ["source_file"], "file_id"), ["source_file"])
-    line_offset = F.col("line_offset") if "line_offset" in lines.columns else F.lit(0)
-    return lines.select(
-        F.col("file_id").cast("bigint"), "source_file", line_offset.alias("line_offset"), "_split", "_read_order", "line"
-    )
+            lines = _numbered_by_path(lines, path)
+    if "line_offset" not in lines.columns:
+        lines = lines.withColumn("line_offset", F.lit(0))
+    return lines.select(F.col("file_id").cast("bigint"), "line_offset", "source_file", "_split", "_read_order", "line")
+
+
+def _numbered_by_path(lines: DataFrame, path: str) -> DataFrame:
+    # Asked for nothing but paths, this source lists the files without opening them.
+    files = lines.sparkSession.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS source_file")
+    path_hash = F.xxhash64("source_file").alias("_path_hash")
+    numbers = numbered(files, ["source_file"], "file_id").select(path_hash, "file_id")
+    return lookup(lines.select("*", path_hash), numbers, ["_path_hash"])
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -83,16 +93,19 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 
 def first_lines(scanned: DataFrame, plausible: Column) -> DataFrame:
-    """Each scanned file's first ``line``, or null if that is not ``plausible`` as a header.
+    """Each scanned piece's first ``line``, or null if that is not ``plausible`` as a header.
 
     Blanking all other lines first lets a hash aggregate do the work, with no sort of the text.
+    Two files under one number would garble each other's line numbers, so they fail the job.
     """
+    clash = F.raise_error(F.concat(F.lit("another file has the same number as "), F.min("source_file")))
+    header = F.when(F.min("source_file") == F.max("source_file"), F.min_by("line", "first")).otherwise(clash)
     return (
         scanned.where(F.col("_split") == 0)
-        .groupBy("source_file", F.when(plausible, F.col("line")).alias("line"))
+        .groupBy(*_PIECE, "source_file", F.when(plausible, F.col("line")).alias("line"))
         .agg(F.min("_read_order").alias("first"))
-        .groupBy("source_file")
-        .agg(F.min_by("line", "first").alias("line"))
+        .groupBy(*_PIECE)
+        .agg(header.alias("line"))
     )
 
 
@@ -102,14 +115,15 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     No line may have been filtered out yet, since each one counts towards the next one's number.
     """
     stored = materialize(scanned)
-    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    split = [*_PIECE, "_split"]
+    earlier = Window.partitionBy(*_PIECE).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    shifts = (
-        stored.groupBy("source_file", "_split")
+    shifts = materialize(
+        stored.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("_read_order").alias("first"))
-        .select("source_file", "_split", (lines_before - F.col("first") + 1).alias("_shift"))
+        .select(*split, (lines_before - F.col("first") + 1).alias("_shift"))
     )
     place = F.col("_read_order") + F.col("_shift")
     line_no = F.when(place == 1, place).otherwise(place + F.col("line_offset")).cast("int")
-    located = lookup(stored, shifts, ["source_file", "_split"], "left").withColumn("line_no", line_no)
+    located = lookup(stored, shifts, split, "left").withColumn("line_no", line_no)
     return located.drop("line_offset", "_split", "_read_order", "_shift")

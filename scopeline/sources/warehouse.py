@@ -117,7 +117,9 @@ class Warehouse:
         """
         ddl = ("file_id bigint, line_no int, " if with_origin else "") + _stored_ddl(table)
         files = self._current_files(table)
-        return self.spark.read.schema(ddl).parquet(files, recursiveFileLookup=True) if files else no_rows(self.spark, ddl)
+        if files is None:
+            return no_rows(self.spark, ddl)
+        return self.spark.read.schema(ddl).parquet(files, recursiveFileLookup=True)
 
     def replace(self, table: Table, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Make ``rows`` the table's contents and return them as stored."""
@@ -147,8 +149,8 @@ class Warehouse:
         rows = rows.selectExpr(*typed, *origin)
         folders = []
         if "reporting_year" in table.columns:
-            rows = rows.withColumn("year", F.when(valid_year(), F.col("reporting_year").cast("string")).otherwise("other"))
-            folders = ["year"]
+            year = F.when(valid_year(), F.col("reporting_year").cast("string")).otherwise("other")
+            rows, folders = rows.withColumn("year", year), ["year"]
         if fits_one_task(rows):
             # A small table is gathered into a few files; a large one is not worth a shuffle.
             rows = rows.hint("rebalance", *folders)

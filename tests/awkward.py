@@ -13,15 +13,21 @@ from scopeline.analytics.grids import STAGES
 from tests.support import add_file
 
 _COMPANIES = ["HOT", "hot", "LONGTICKER", "É1", "𝒜b", "ﬀ", *(f"T{number}" for number in range(22))]
-_TEXTS = [None, "", " padded ", 'say "when"', "a, b", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "#1", "Żółć 🌱"]
-_ASSURANCE = [None, "", "  ", "Third-party", " third-PARTY ", "Third-party", "Management estimate", "Synthesized", "so-so"]
+_TEXTS = [
+    None, "", " padded ", 'say "when"', "a, b", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "#1", "Żółć 🌱"
+]
+_ASSURANCE = [
+    None, "", "  ", "Third-party", " third-PARTY ", "Third-party", "Management estimate", "Synthesized", "so-so"
+]
 _RISK_TYPES = ["env", "carbon", "social", "gov", "op", " Environmental", "GOVERNANCE", "", "socİal"]
 _YEARS = [0, 2014, 2015, 2019, 2020, 2020, 2021, 2022, 2023, 2023, 2024, 2024, 2024]
 _FIGURES_IN_TEXT = [
     *(None, "", "none", "−17%", "5–9%", "12.5 % or 3.25%", "7.% off", "€4M", "$5m", "$5 M", "$.5M", "١٢%"),
     *("$750K", "$3-8M and $1B", "$1.5–2.5B", "$4—6M", "$2-M or $9K"),
 ]
-_NUMBERS = ["", '""', " 7 ", "+2", '"3"', "007", "2.", ".5", "1e2", "-0.0", "1e999", "NaN", '"1,204"', "1d", "0x1F", " "]
+_NUMBERS = [
+    "", '""', " 7 ", "+2", '"3"', "007", "2.", ".5", "1e2", "-0.0", "1e999", "NaN", '"1,204"', "1d", "0x1F", " "
+]
 _NUMBERS += ["2147483648", "٣", "\t2", "2 "]
 _FIELDS = ["plain", "", '""', '"a, b"', '"say ""when"""', '""""', " padded ", "Żółć", "x\u0085y", "back\\"]
 _BROKEN_FIELDS = ['"open', 'in"side', '"a"b', ' "late"', "one,more"]
@@ -54,7 +60,9 @@ def write_awkward_tables(data_dir, seed: int = 1) -> str:
 
     def emission():
         amount = pick([0.0, 0.0, -0.125, 4000.0, *[eighths / 8 for eighths in range(1, 40)]])
-        return (ticker(), pick(_YEARS), pick([0, 4, *[1, 2, 3] * 7]), amount, pick([None, "plain"]), pick([None, 0, 1, 2]))
+        return (
+            ticker(), pick(_YEARS), pick([0, 4, *[1, 2, 3] * 7]), amount, pick([None, "plain"]), pick([None, 0, 1, 2])
+        )
 
     def audit():
         counts = [pick([None, 0, 4, 10]) for _ in range(3)]
@@ -67,7 +75,9 @@ def write_awkward_tables(data_dir, seed: int = 1) -> str:
     def opportunity():
         link = 1 if rng.random() < 0.35 else pick([None, 9999, *range(1, 120)])
         worth = (pick([None, "High", "high", "Low"]), pick([None, -2.5, 0.0, 1.0, 1.0, 7.5]), pick([None, 0.0, 12.0]))
-        return (ticker(), link, pick(_TEXTS[1:]), *worth, pick([None, "TCFD", ""]), pick(_TEXTS), pick([None, "Legal", ""]))
+        return (
+            ticker(), link, pick(_TEXTS[1:]), *worth, pick([None, "TCFD", ""]), pick(_TEXTS), pick([None, "Legal", ""])
+        )
 
     def entry():
         return (pick(_TEXTS), pick([None, "Physical"]), pick(_TEXTS), pick(_FIGURES_IN_TEXT), pick(_TEXTS))
@@ -113,7 +123,9 @@ def _disclosures(rng: random.Random) -> list[tuple]:
     for number in rng.sample(range(1000), 300):
         figure = (pick(["A", "A", "a", None]), pick([1, 1, 2, 2, None]), pick([None, 2014, *[2015, 2030] * 3]))
         figure = ("HOT", 1, 2022, 3) if rng.random() < 0.35 else (*figure, pick([None, 4, *[1, 2, 3] * 3]))
-        amount = (pick([None, 0.0, -1.0, *[8.0, 8.25, 64.0] * 2]), pick([None, "mt", "none", "minus", *["Mt", " MT "] * 4]))
+        amount = (
+            pick([None, 0.0, -1.0, *[8.0, 8.25, 64.0] * 2]), pick([None, "mt", "none", "minus", *["Mt", " MT "] * 4])
+        )
         filed = quarter_start + timedelta(days=pick([0, 0, 1, 91, 500]), microseconds=pick([-1, 0]))
         received = filed + timedelta(days=pick([0, 0, 1, 120]), microseconds=pick([0, 1]))
         rows.append((number, pick("pqP"), *figure, *amount, pick(_ASSURANCE), rng.random() < 0.15, filed, received))
@@ -145,8 +157,12 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
             files.append((table.name, [header, *records, *([None, "", " ", header] if size else [])]))
     for size in (40, 5, 0):
         ratings = [*"12345" * 4, "70000", *_NUMBERS]
-        cells = [[pick(_FIELDS[:3]), "Carbon", pick(ratings), pick(ratings), "stale", pick(_FIELDS)] for _ in range(size)]
-        files.append(("risk_cells", [pick([None, "header"]), *(",".join(cell[: pick([4, 6, 6, 6])]) for cell in cells)]))
+        cells = [
+            [pick(_FIELDS[:3]), "Carbon", pick(ratings), pick(ratings), "stale", pick(_FIELDS)] for _ in range(size)
+        ]
+        files.append(
+            ("risk_cells", [pick([None, "header"]), *(",".join(cell[: pick([4, 6, 6, 6])]) for cell in cells)])
+        )
     files.append(("unheard_of", ["a,b", "1,2"]))
 
     rows = []

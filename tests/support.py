@@ -44,6 +44,11 @@ def frame(spark, schema: Table | str, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def numbered_frame(spark, table: Table, rows):
+    """A frame of rows that are given without their id, which counts from 1."""
+    return frame(spark, table, [(number, *row) for number, row in enumerate(rows, start=1)])
+
+
 def add_file(data_dir, table: Table, rows) -> None:
     """Add one more Parquet file to a table's folder, where a running stream sees it only when whole."""
     folder = Path(data_dir, f"{table.name}.parquet")
@@ -142,5 +147,6 @@ def _with_plain_instants(rows) -> list[tuple]:
 def assert_matches_plain_sql(result, name: str, data_dir) -> None:
     """The result has the columns, types and rows of the query's plain SQL statement."""
     expected = open_tables(data_dir).sql(plain_sql(name))
-    assert result.dtypes == [(column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+    assert result.columns == list(expected.columns)
+    assert [kind for _, kind in result.dtypes] == [_SPARK_TYPES[str(kind)] for kind in expected.types]
     assert_same_rows(_with_plain_instants(result.collect()), _with_plain_instants(expected.fetchall()))

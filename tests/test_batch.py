@@ -39,15 +39,21 @@ def _job(spark, tmp_path, files, **options) -> BatchJob:
 
 
 def _text(spark, folder) -> str:
-    return "".join(part.read_bytes().decode() for part in part_files(VersionedFolder(spark, str(folder)).current_path()))
+    return "".join(
+        part.read_bytes().decode() for part in part_files(VersionedFolder(spark, str(folder)).current_path())
+    )
 
 
 def _writes(job: BatchJob) -> list[int]:
-    return [len(VersionedFolder(job.warehouse.spark, f"{job.warehouse.location}/{t.name}").versions()) for t in BATCH_TABLES]
+    return [
+        len(VersionedFolder(job.warehouse.spark, f"{job.warehouse.location}/{t.name}").versions()) for t in BATCH_TABLES
+    ]
 
 
 def test_a_crashed_run_resumes_and_a_rerun_changes_nothing(spark, tmp_path, monkeypatch):
-    job = _job(spark, tmp_path, FILES | {"scope_emissions.csv": EMISSIONS + BAD_SCOPE + BAD_YEAR + "A,soon,1,1\n"}, run_id="r1")
+    job = _job(
+        spark, tmp_path, FILES | {"scope_emissions.csv": EMISSIONS + BAD_SCOPE + BAD_YEAR + "A,soon,1,1\n"}, run_id="r1"
+    )
     store = Warehouse.replace
 
     def crash_on_emissions(warehouse, table, *args):
@@ -81,7 +87,9 @@ def test_a_strict_run_publishes_only_what_keeps_the_contract(spark, tmp_path):
     passed.raise_for_failure()
     assert [(step.status, step.row_count) for step in passed.steps] == [("ok", n) for n in (3, 1, 5, 2, 0, 0, 4, 2)]
 
-    stopped = _job(spark, tmp_path, {"scope_emissions.csv": EMISSIONS + BAD_YEAR * 2}, validation=Validation.STRICT).run()
+    stopped = _job(
+        spark, tmp_path, {"scope_emissions.csv": EMISSIONS + BAD_YEAR * 2}, validation=Validation.STRICT
+    ).run()
     assert [step.status for step in stopped.steps[:5]] == ["skipped", "skipped", "ok", "skipped", "ok"]
     assert stopped.steps[5:] == [Step("check_year", "failed", 2), Step("export", "not_run"), Step("summary", "not_run")]
     with pytest.raises(ContractViolation, match="'year' is broken 2"):
@@ -98,7 +106,9 @@ def test_the_command_line_can_switch_validation(spark, tmp_path, capsys):
     assert main([*command, "strict"]) == 1
     assert "failed" in capsys.readouterr().out
     assert main([*command, "off"]) == 0
-    assert_same_rows(tuples(read_summary(spark, str(tmp_path / "out")), "ticker", "pct_scope3"), [("A", 37.5), ("B", 100.0)])
+    assert_same_rows(
+        tuples(read_summary(spark, str(tmp_path / "out")), "ticker", "pct_scope3"), [("A", 37.5), ("B", 100.0)]
+    )
 
 
 def test_a_header_empties_a_table_and_a_missing_file_spares_it(spark, tmp_path, caplog):
@@ -135,7 +145,9 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
 
     assert_same_rows(published("headline"), [(4, 2, 1, 1, 63.0, 2023, 75.0, 0)])
     assert tuples(published("hotspots"), "stage", "inherent_score") == [("Shipping", 25), ("Mix & Mill", 20)]
-    assert published("heatmap").first().asDict() == {"grid_id": 1, "risk_type": "Carbon", "mix_mill": 20, "shipping": 25}
+    assert published("heatmap").first().asDict() == {
+        "grid_id": 1, "risk_type": "Carbon", "mix_mill": 20, "shipping": 25
+    }
     assert ('dust, "fumes", noise',) in tuples(published("risk_cells"), "narrative")
     assert tuples(published("refused_grids")) == [(2, "Social", "Shipping", 2)]
     assert tuples(published("refused_tickers")) == [("B",)]

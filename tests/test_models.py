@@ -17,17 +17,13 @@ from scopeline.models.peers import peer_clusters
 from scopeline.models.suggestions import suggest_opportunities
 from scopeline.sources.parquet import read_tables
 from scopeline.tables import COMPANY, DISCLOSURE_FEED, OPPORTUNITY, PILLAR_SCORE, RISK_MATRIX, SCOPE_EMISSIONS
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, numbered_frame, tuples
 
 # Made-up findings for each risk type, and stock wording that says nothing about the type.
 FINDINGS = {"env": ["oily runoff", "solvent in the brook"], "gov": ["forged permits"], "op": ["jammed conveyor belts"]}
 OPENERS = ["Inspectors noticed", "Our agent describes", "Neighbours allege", "Visitors recall", "Staff mention"]
 
 
-def _numbered(spark, table, rows):
-    return frame(spark, table, [(number, *row) for number, row in enumerate(rows, start=1)])
-
-
 @pytest.mark.parametrize("max_direct_sources", [64, 0], ids=["direct", "iterative"])
 def test_consensus_is_the_least_squares_solution(spark, max_direct_sources):
     rng = random.Random(4)
@@ -37,11 +33,13 @@ def test_consensus_is_the_least_squares_solution(spark, max_direct_sources):
     ignored = [(None, 2020, "a", 1.0), ("X", 2020, None, 1.0), ("X", 2020, "a", None)]
     cells, sources = sorted({row[:2] for row in ratings}), sorted({row[2] for row in ratings})
     design = [[row[:2] == cell for cell in cells] + [row[2] == source for source in sources] for row in ratings]
-    zero_sums = [[0] * len(cells) + [s in linked for s in sources] for linked in ({"a", "b", "c"}, {"x", "y"}, {"alone"})]
+    zero_sums = [
+        [0] * len(cells) + [s in linked for s in sources] for linked in ({"a", "b", "c"}, {"x", "y"}, {"alone"})
+    ]
     solution = np.linalg.lstsq(np.array(design + zero_sums, float), [row[3] for row in ratings] + [0] * 3)[0].tolist()
 
     rows = [(ticker, year, None, None, None, points, source) for ticker, year, source, points in ratings + ignored]
-    fitted = fit_consensus(_numbered(spark, PILLAR_SCORE, rows), max_direct_sources)
+    fitted = fit_consensus(numbered_frame(spark, PILLAR_SCORE, rows), max_direct_sources)
     levels = tuples(fitted.scores, "ticker", "reporting_year", "consensus")
     assert_same_rows(levels, [(*cell, level) for cell, level in zip(cells, solution)])
     assert_same_rows(fitted.offsets, list(zip(sources, solution[len(cells) :])))
@@ -58,7 +56,7 @@ def test_scope3_estimates_recover_each_industrys_ratio(spark):
             lines += {0: [], 1: [(ticker, year, 3, -1)]}.get(n, [(ticker, year, 3, truth[ticker, year])])
     lines += [("T5", 2024, 1, 1), ("T5", 2024, 2, 0), ("T5", 2031, 1, 1), ("T5", 2031, 2, 1), (None, 2023, 1, 1)]
 
-    result = estimate_scope3(_numbered(spark, SCOPE_EMISSIONS, lines), frame(spark, COMPANY, company)).collect()
+    result = estimate_scope3(numbered_frame(spark, SCOPE_EMISSIONS, lines), frame(spark, COMPANY, company)).collect()
     assert {(row.ticker, row.reporting_year) for row in result} == truth.keys()
     for row in result:
         assert row.split == ("gap" if row.ticker in ("T0", "T1") else "test" if row.reporting_year == 2023 else "train")
@@ -68,8 +66,10 @@ def test_scope3_estimates_recover_each_industrys_ratio(spark):
 def test_residual_estimates_fall_back_for_unseen_stages(spark):
     history = [("A", 2022, stage, "env", 4, 5, residual) for stage, residual in (("Tight", 5), ("Loose", 15))] * 100
     latest = [("A", 2023, " tight", "Environmental", 2, 5, 999), (None, 2023, "Loose", "?", 2, 5, None)]
-    latest += [("A", 2023, "New", "env", 2, 5, None), ("A", 2023, "Tight", "env", -1, 5, 0), ("A", 2023, "x", "op", None, 1)]
-    result = estimate_residual_scores(_numbered(spark, RISK_MATRIX, history + latest)).where("risk_id > 200")
+    latest += [
+        ("A", 2023, "New", "env", 2, 5, None), ("A", 2023, "Tight", "env", -1, 5, 0), ("A", 2023, "x", "op", None, 1)
+    ]
+    result = estimate_residual_scores(numbered_frame(spark, RISK_MATRIX, history + latest)).where("risk_id > 200")
     splits, estimates = zip(*tuples(result.orderBy("risk_id"), "split", "estimated_residual"))
     assert splits == ("test", "gap", "gap", "test")
     assert estimates == pytest.approx([2.5, 7.5, 5.0, 0.0], abs=0.05)
@@ -81,7 +81,9 @@ def test_a_forecast_never_looks_at_later_years(spark):
     past += [("GAP", 2020, "s", "op", 5, 5), ("GAP", 2020, "s", "op", 1, 1), ("GAP", 2022, "s", "op", 5, None)]
 
     def forecast(last_impact):
-        risks = _numbered(spark, RISK_MATRIX, past + [(f"T{n}", 2023, "s", "op", 5, last_impact) for n in range(40)])
+        risks = numbered_frame(
+            spark, RISK_MATRIX, past + [(f"T{n}", 2023, "s", "op", 5, last_impact) for n in range(40)]
+        )
         return tuples(forecast_hotspots(risks).where("reporting_year < 2023").drop("hot_next_year"))
 
     calm = forecast(1)
@@ -90,16 +92,18 @@ def test_a_forecast_never_looks_at_later_years(spark):
 
 
 def test_models_give_null_without_earlier_years(spark):
-    risks = _numbered(spark, RISK_MATRIX, [("A", 2023, "s", "env", 4, 5, 9, "text")])
-    emissions = _numbered(spark, SCOPE_EMISSIONS, [("A", 2023, scope, 1) for scope in (1, 2, 3)])
+    risks = numbered_frame(spark, RISK_MATRIX, [("A", 2023, "s", "env", 4, 5, 9, "text")])
+    emissions = numbered_frame(spark, SCOPE_EMISSIONS, [("A", 2023, scope, 1) for scope in (1, 2, 3)])
     results = [estimate_residual_scores(risks), forecast_hotspots(risks), classify_narratives(risks)]
     for result in [*results, estimate_scope3(emissions, frame(spark, COMPANY, [("A", "Acme")]))]:
         assert [row[-1] for row in result.collect()] == [None]
 
 
 def test_models_cope_with_a_single_training_row(spark):
-    risks = _numbered(spark, RISK_MATRIX, [("A", year, "s", "gov", 1, 1, 1, "?") for year in (2021, 2022, 2023)])
-    emissions = _numbered(spark, SCOPE_EMISSIONS, [("A", year, scope, 1) for year in (2022, 2023) for scope in (1, 2, 3)])
+    risks = numbered_frame(spark, RISK_MATRIX, [("A", year, "s", "gov", 1, 1, 1, "?") for year in (2021, 2022, 2023)])
+    emissions = numbered_frame(
+        spark, SCOPE_EMISSIONS, [("A", year, scope, 1) for year in (2022, 2023) for scope in (1, 2, 3)]
+    )
     assert {row.probability for row in forecast_hotspots(risks).collect()} == {0.0}
     assert {row.predicted_type for row in classify_narratives(risks).collect()} == {"gov"}
     estimates = estimate_scope3(emissions, frame(spark, COMPANY, [("A", "Acme")]))
@@ -120,7 +124,7 @@ def narrated():
 def test_the_classifier_reads_a_narrative_to_its_end(spark, narrated):
     odd = ["Staff mention. " * 1500 + "FORGED Permits", "ξένο κείμενο", " ", "", None]
     rows = narrated + [("A", 2024, "s", "Governance", 1, 1, None, text) for text in odd]
-    result = classify_narratives(_numbered(spark, RISK_MATRIX, rows)).orderBy("risk_id").collect()
+    result = classify_narratives(numbered_frame(spark, RISK_MATRIX, rows)).orderBy("risk_id").collect()
     assert len(result) == len(narrated) + 3
     assert all(row.predicted_type == row.label for row in result if row.split == "test")
     assert result[-3][1:] == ("unlabelled", None, "gov")
@@ -128,9 +132,11 @@ def test_the_classifier_reads_a_narrative_to_its_end(spark, narrated):
 
 
 def test_themes_are_the_findings_and_not_the_stock_wording(spark, narrated):
-    others = [("A", 2024, "s", "gov", 5, 5, None, text) for text in (None, "", "?!", "no news. " * 999 + "Forged permits")]
+    others = [
+        ("A", 2024, "s", "gov", 5, 5, None, text) for text in (None, "", "?!", "no news. " * 999 + "Forged permits")
+    ]
     others += [("A", 2024, "s", "gov", 1, 1, None, "forged permits")]
-    themes = narrative_themes(_numbered(spark, RISK_MATRIX, narrated + others)).where("reporting_year = 2024")
+    themes = narrative_themes(numbered_frame(spark, RISK_MATRIX, narrated + others)).where("reporting_year = 2024")
     expected = [("oily runoff", "env", 5), ("solvent brook", "env", 5), ("forged permits", "gov", 6)]
     expected += [("jammed conveyor belts", "op", 5)]
     found = tuples(themes, "theme", "risk_code", "hotspots", "weight_pct")
@@ -140,10 +146,14 @@ def test_themes_are_the_findings_and_not_the_stock_wording(spark, narrated):
 def test_suggestions_recover_held_out_opportunities(spark, narrated):
     remedies = [f"fix {row[-1].split()[-1]}" for row in narrated]
     held_out = range(61, len(narrated) + 1)
-    known = [("A", n, remedy, None, None, None, None, f"go and {remedy}") for n, remedy in enumerate(remedies[:60], start=1)]
+    known = [
+        ("A", n, remedy, None, None, None, None, f"go and {remedy}") for n, remedy in enumerate(remedies[:60], start=1)
+    ]
     known += [("A", None, "unlinked"), ("A", 999, "unlinked"), *known[:1] * 30]
     strangers = [(None, 2024, "new stage", "?", 5, 5, None, None), ("A", 2024, "s", "env", 1, 1, None, "oily runoff")]
-    risks, opportunities = _numbered(spark, RISK_MATRIX, narrated + strangers), _numbered(spark, OPPORTUNITY, known)
+    risks, opportunities = numbered_frame(
+        spark, RISK_MATRIX, narrated + strangers
+    ), numbered_frame(spark, OPPORTUNITY, known)
 
     result = suggest_opportunities(risks, opportunities, count=2).collect()
     assert sorted((row.risk_id, row.position) for row in result) == [(n, p) for n in (*held_out, 81) for p in (1, 2)]
@@ -168,7 +178,7 @@ def _assert_settled_clusters(clusters, groups: int) -> float:
 def test_every_peer_group_is_used_despite_one_dominant_profile(spark, profiles):
     rows = [(f"T{n}", 2024, 50 + 0.01 * n * (n < profiles), 50, 50) for n in range(200)]
     rows += [(None, 2024, 1, 1, 1), ("T0", 2024, None, 1, 1), ("EARLIER", 2023, 1, 1, 1)]
-    clusters = peer_clusters(_numbered(spark, PILLAR_SCORE, rows)).toPandas()
+    clusters = peer_clusters(numbered_frame(spark, PILLAR_SCORE, rows)).toPandas()
     assert len(clusters) == 200
     _assert_settled_clusters(clusters, min(profiles, 5))
 
@@ -176,7 +186,7 @@ def test_every_peer_group_is_used_despite_one_dominant_profile(spark, profiles):
 def test_quantiles_are_within_a_percent_of_rank(spark):
     lines = [(f"T{n}", 2023, scope, amount) for n in range(1, 401) for scope, amount in ((3, n), (1, 400 - n))]
     lines += [(None, 2023, 3, 1), ("ZERO", 2023, 3, 0), ("ONLY", 2022, 1, 5), ("ZERO", 2021, 3, 0)]
-    result = share_quantiles(_numbered(spark, SCOPE_EMISSIONS, lines)).collect()
+    result = share_quantiles(numbered_frame(spark, SCOPE_EMISSIONS, lines)).collect()
     assert len(result) == 10
     for row in result:
         expected = (400, pytest.approx(row.percentile, abs=1)) if row.reporting_year == 2023 else (1, 0.0)
@@ -202,12 +212,14 @@ def test_coverage_estimates_are_within_five_percent(spark):
 def test_the_sample_is_fair_and_depends_only_on_rows_and_seed(spark):
     lines = [("A", 2015 + n % 4, 1 + n % 3, 1, None, [0, None, 2][n % 5 % 3]) for n in range(2400)]
     lines += [(None, 2030, 1, 1, None, 0), ("A", 2030, 1, 1, None, 1), ("A", 2031, 1, 1), ("A", 2030, 4, 1)]
-    emissions = _numbered(spark, SCOPE_EMISSIONS, lines)
+    emissions = numbered_frame(spark, SCOPE_EMISSIONS, lines)
     sample = verification_sample(emissions).collect()
     assert len({row.em_id for row in sample}) == len({row[:3] for row in sample}) == 12 * 25 + 1
     assert {(row.population, row.draw_no) for row in sample} == {(1, 1), *((200, n) for n in range(1, 26))}
     assert 0.4 < np.mean([row.em_id / 2400 for row in sample]) < 0.6
-    assert set(verification_sample(emissions.repartition(5).sortWithinPartitions(F.desc("em_id"))).collect()) == set(sample)
+    assert set(
+        verification_sample(emissions.repartition(5).sortWithinPartitions(F.desc("em_id"))).collect()
+    ) == set(sample)
     assert len({row.em_id for row in verification_sample(emissions, seed=1).collect()} & {r.em_id for r in sample}) < 80
 
 

@@ -39,7 +39,9 @@ def tied_values():
 
 def test_lookup_spreads_a_hot_key_over_all_tasks(spark):
     with as_if_huge(spark, rows_per_task=10):
-        joined = lookup(frame(spark, "key string, id int", MANY), frame(spark, "key string, x int", ONE), ["key"], "left")
+        joined = lookup(
+            frame(spark, "key string, id int", MANY), frame(spark, "key string, x int", ONE), ["key"], "left"
+        )
         rows = tuples(joined.withColumn("task", F.spark_partition_id()))
     assert_same_rows([row[:3] for row in rows], [(key, number, dict(ONE[:3]).get(key)) for key, number in MANY])
     for key in ("hot", None):
@@ -72,7 +74,9 @@ def test_attach_many_tiles_a_key_that_is_hot_on_both_sides(spark):
     ]
     with settings(spark, {"spark.scopeline.rowsPerTask": 50}):
         rows = tuples(attach_many(parents, children, ["key"]).withColumn("task", F.spark_partition_id()))
-    expected = [(key, a, b) for key, size in sizes.items() for a in range(size[0]) or [None] for b in range(size[1]) or [None]]
+    expected = [
+        (key, a, b) for key, size in sizes.items() for a in range(size[0]) or [None] for b in range(size[1]) or [None]
+    ]
     assert_same_rows([row[:3] for row in rows], expected)
     assert max(Counter(row[3] for row in rows if row[0] == "both").values()) < 300
 
@@ -92,7 +96,9 @@ def test_scan_carries_over_the_borders_of_slices(spark, tied_values):
     for group, members in _by_group(tied_values).items():
         values, ids = zip(*sorted(members), strict=True)
         following = [*ids[1:], None]
-        expected += [(group, *row, sum(values), after) for *row, after in zip(values, ids, accumulate(values), following)]
+        expected += [
+            (group, *row, sum(values), after) for *row, after in zip(values, ids, accumulate(values), following)
+        ]
     assert_same_rows(result, expected)
 
 

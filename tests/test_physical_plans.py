@@ -20,13 +20,16 @@ def test_the_share_is_one_shuffle_of_partial_sums_over_four_columns(plan):
     assert "ReadSchema: struct<ticker:string,reporting_year:int,scope:int,co2e_mt_million:double>" in text
 
 
-@pytest.mark.parametrize("name", ["latest_scope_breakdown", "latest_composite", "company_scorecard", "top_opportunities"])
+@pytest.mark.parametrize(
+    "name", ["latest_scope_breakdown", "latest_composite", "company_scorecard", "top_opportunities"]
+)
 def test_the_latest_year_reaches_the_scan(plan, name):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(reporting_year,ScalarSubquery", plan(name))
 
 
 @pytest.mark.parametrize(
-    "name", ["company_top_risks", "hotspot_concentration", "risk_grid_preview", "top_opportunities", "verification_sample"]
+    "name",
+    ["company_top_risks", "hotspot_concentration", "risk_grid_preview", "top_opportunities", "verification_sample"],
 )
 def test_top_lists_are_trimmed_before_the_shuffle(plan, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan(name))

@@ -19,7 +19,7 @@ from scopeline.tables import (
     SCOPE_EMISSIONS,
     SUPPLIER_AUDIT,
 )
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, numbered_frame, tuples
 
 # Per ticker: its (scope, amount) lines, then total and share in the master table, the share
 # view and the latest-year breakdown. An empty result means that the ticker has no row there.
@@ -37,14 +37,10 @@ SHARE_CASES = {
 }
 
 
-def _numbered(spark, table, rows):
-    return frame(spark, table, [(number, *row) for number, row in enumerate(rows, start=1)])
-
-
 @pytest.fixture(scope="module")
 def emissions(spark):
     lines = [(t, 2022 if t == "OLD" else 2023, *line) for t, case in SHARE_CASES.items() for line in case[0]]
-    return _numbered(spark, SCOPE_EMISSIONS, lines)
+    return numbered_frame(spark, SCOPE_EMISSIONS, lines)
 
 
 def _expected_shares(report: int):
@@ -76,21 +72,23 @@ def test_report_lines_pad_but_never_cut(emissions):
 
 
 def test_mean_of_shares_is_not_the_share_of_sums(spark):
-    lines = _numbered(spark, SCOPE_EMISSIONS, [("BIG", 2023, 3, 1990), ("SMALL", 2023, 1, 5), ("SMALL", 2023, 3, 5)])
+    lines = numbered_frame(
+        spark, SCOPE_EMISSIONS, [("BIG", 2023, 3, 1990), ("SMALL", 2023, 1, 5), ("SMALL", 2023, 3, 5)]
+    )
     assert tuples(shares.cluster_scope3_average(lines)) == [(2023, 2, 0, 75.0)]
     assert tuples(shares.cluster_footprint(lines), "scope3_pct", "total_text") == [(99.75, "2,000.00")]
 
 
 def test_master_rows_multiply_and_follow_the_emission_years(spark, emissions):
-    ratings = _numbered(spark, PILLAR_SCORE, [("FULL", 2023, 1, 1, 1, points) for points in (10, 20)])
-    audits = _numbered(spark, SUPPLIER_AUDIT, [("FULL", 2023, 80), ("FULL", 2023, 90), ("FULL", 2021, 70)])
+    ratings = numbered_frame(spark, PILLAR_SCORE, [("FULL", 2023, 1, 1, 1, points) for points in (10, 20)])
+    audits = numbered_frame(spark, SUPPLIER_AUDIT, [("FULL", 2023, 80), ("FULL", 2023, 90), ("FULL", 2021, 70)])
     master = master_table(frame(spark, COMPANY, [("FULL", "name")]), emissions, ratings, audits)
     combinations = [(2023, points, rate) for points in (10.0, 20.0) for rate in (80.0, 90.0)]
     assert_same_rows(tuples(master, "reporting_year", "composite", "supplier_compliance_pct"), combinations)
 
 
 def test_the_stored_composite_is_shown_beside_the_recomputed_one(spark):
-    ratings = _numbered(spark, PILLAR_SCORE, [("A", 2023, 70, 61, 50, stored) for stored in (61.9, 62.0, None)])
+    ratings = numbered_frame(spark, PILLAR_SCORE, [("A", 2023, 70, 61, 50, stored) for stored in (61.9, 62.0, None)])
     checked = tuples(scores.composite_check(ratings), "composite", "composite_check", "disagrees")
     assert_same_rows(checked, [(61.9, 61.85, False), (62.0, 61.85, True), (None, 61.85, None)])
     incomplete = scores.weights_from(frame(spark, SASB_WEIGHTS, [("E", 0.5), ("S", 0.5)]))
@@ -98,7 +96,9 @@ def test_the_stored_composite_is_shown_beside_the_recomputed_one(spark):
 
 
 def test_the_gate_names_the_first_broken_rule(spark):
-    lines = _numbered(spark, SCOPE_EMISSIONS, [("A", year, 1, 1) for year in (2014, 2015, 2030, 2031)] + [("A", 2020, 0, 1)])
+    lines = numbered_frame(
+        spark, SCOPE_EMISSIONS, [("A", year, 1, 1) for year in (2014, 2015, 2030, 2031)] + [("A", 2020, 0, 1)]
+    )
     for rows, rule, count in ((lines, "scope", 1), (lines.where("scope = 1"), "year", 2)):
         with pytest.raises(ContractViolation) as refusal:
             pass_gate(rows)
@@ -116,7 +116,7 @@ def test_constraints_catch_nulls_and_repeated_keys(spark):
 @pytest.fixture(scope="module")
 def assessed(spark):
     ratings = [("A", 4, 4), ("A", 3, 6), ("B", 5, 5), (None, 4, 5), ("B", 5, None)]
-    return _numbered(spark, RISK_MATRIX, [(ticker, 2023, "s", "env", *rating) for ticker, *rating in ratings])
+    return numbered_frame(spark, RISK_MATRIX, [(ticker, 2023, "s", "env", *rating) for ticker, *rating in ratings])
 
 
 def test_hotspots_start_at_the_threshold_and_come_worst_first(assessed):
@@ -136,7 +136,9 @@ def test_either_risk_filter_can_be_left_off(spark, assessed):
 
 
 def test_a_heat_map_refuses_a_grid_with_a_repeated_cell(spark):
-    rows = [(1, 1, "Fill & Pack", "Carbon", 4, 5), (1, 2, "fill pack", "Carbon", 5, 5), (1, 3, "fill pack", "Social", 1, 2)]
+    rows = [
+        (1, 1, "Fill & Pack", "Carbon", 4, 5), (1, 2, "fill pack", "Carbon", 5, 5), (1, 3, "fill pack", "Social", 1, 2)
+    ]
     cells = frame(spark, RISK_CELLS, [*rows, (0, 1, "fill pack", "Social", 4, 5), (0, 2, "fill pack", "Social", 4, 5)])
     heatmap = grids.risk_heatmap(cells, grids.stages_in(cells))
     assert heatmap.columns == ["grid_id", "risk_type", "fill_pack", "fill_pack_2"]

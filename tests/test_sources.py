@@ -36,7 +36,9 @@ def test_fields_follow_rfc_4180(spark):
 def test_numbers_are_read_strictly(spark):
     expected = [(" +7 ", 7, 7.0), ("007", 7, 7.0), ("2147483648", None, 2147483648.0), ("1.", None, 1.0)]
     expected += [("-.5E1", None, -5.0)]
-    expected += [(text, None, None) for text in ("NaN", "inf", "1e999", "1,204", "1d", "0x1F", "\t2", "2\u0085", "٣", " ")]
+    expected += [
+        (text, None, None) for text in ("NaN", "inf", "1e999", "1,204", "1d", "0x1F", "\t2", "2\u0085", "٣", " ")
+    ]
     texts = frame(spark, "text string", [row[:1] for row in expected])
     assert tuples(texts.select("text", typed_value("text", "int"), typed_value("text", "double"))) == expected
 
@@ -86,6 +88,12 @@ def test_supplied_ids_and_quoted_line_breaks_are_kept_on_request(spark, tmp_path
     assert tuples(rejected(judged), "line_no", "reason") == [(5, "repeated_key")]
 
 
+def test_two_files_under_one_number_are_refused(spark, tmp_path):
+    folder = write_files(tmp_path, {f"company/file_id=1/{name}.csv": "ticker,name\nA,Acme\n" for name in "ab"})
+    with pytest.raises(Exception, match="another file has the same number"):
+        Delivery(spark, folder).judge(COMPANY)
+
+
 def test_a_folder_without_visible_files_is_no_delivery(spark, tmp_path):
     folder = write_files(tmp_path, {"company/_SUCCESS": "", "company/sub/.hidden": "x"})
     assert Delivery(spark, folder).judge(COMPANY) is None
@@ -128,7 +136,9 @@ def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):
     folder = str(tmp_path)
     publish(spark.range(3), folder)
     with pytest.raises(Exception, match="disk on fire"):
-        publish(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk on fire"))), folder)
+        publish(
+            spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("disk on fire"))), folder
+        )
     assert_same_rows(read_published(spark, folder), [(0,), (1,), (2,)])
     publish(spark.range(1), folder)
     assert tuples(read_published(spark, folder)) == [(0,)]
@@ -160,7 +170,9 @@ def test_views_follow_reloads_and_outlive_the_catalog(spark, tmp_path):
     assert_same_rows(tuples(warehouse.read(SASB_WEIGHTS), "pillar", "weight"), [("E", 0.4), ("S", 0.35), ("G", 0.25)])
 
     warehouse.replace(COMPANY, frame(spark, COMPANY, [("A", "Acme", "Town")]))
-    warehouse.replace(PILLAR_SCORE, frame(spark, PILLAR_SCORE, [(1, "A", 2022, 1, 1, 1, 5), (2, "A", 2023, 1, 1, 1, 6)]))
+    warehouse.replace(
+        PILLAR_SCORE, frame(spark, PILLAR_SCORE, [(1, "A", 2022, 1, 1, 1, 5), (2, "A", 2023, 1, 1, 1, 6)])
+    )
     warehouse.replace(SCOPE_EMISSIONS, frame(spark, SCOPE_EMISSIONS, [(1, "A", 2023, 3, 6), (2, "A", 2023, 1, 2)]))
     assert tuples(spark.table("first_life.v_scope3_share")) == [("A", 2023, 6.0, 8.0, 75.0)]
     warehouse.replace(SCOPE_EMISSIONS, frame(spark, SCOPE_EMISSIONS, [(1, "A", 2024, 1, 0)]))
@@ -171,5 +183,7 @@ def test_views_follow_reloads_and_outlive_the_catalog(spark, tmp_path):
 
     Warehouse(spark, str(tmp_path), "second_life").create().create()
     assert tuples(spark.table("second_life.v_latest_composite")) == [("Acme", "Town", 6.0, 2023)]
-    assert tuples(spark.table("second_life.v_top_hotspots"), "risk_type", "inherent_score") == [("gov", 25), ("env", 20)]
+    assert tuples(
+        spark.table("second_life.v_top_hotspots"), "risk_type", "inherent_score"
+    ) == [("gov", 25), ("env", 20)]
     assert tuples(spark.table("second_life.sasb_weights")) == [("E", 1.0, None)]
