@@ -17,10 +17,13 @@ SERIES = ("ticker", "scope")
 MIN_SERIES_YEARS = 3
 
 
+def _usable_lines(emissions: DataFrame) -> DataFrame:
+    return emissions.where(F.col("ticker").isNotNull() & valid_scope() & valid_year())
+
+
 def yearly_series(emissions: DataFrame) -> DataFrame:
     """``co2e`` per ticker, scope and year, from the rows that name a ticker and keep the contract."""
-    usable = emissions.where(F.col("ticker").isNotNull() & valid_scope() & valid_year())
-    return usable.groupBy(*SERIES, "reporting_year").agg(F.sum(AMOUNT).alias("co2e"))
+    return _usable_lines(emissions).groupBy(*SERIES, "reporting_year").agg(F.sum(AMOUNT).alias("co2e"))
 
 
 def emissions_trend(emissions: DataFrame) -> DataFrame:
@@ -71,16 +74,17 @@ def emissions_trajectory_fit(emissions: DataFrame, horizon: int = 2030) -> DataF
 
 def footprint_change_bridge(emissions: DataFrame) -> DataFrame:
     """Split each year's change into like-for-like change and companies that joined or left."""
-    year, co2e, nothing = F.col("reporting_year"), F.col("co2e"), F.lit(None).cast("double")
+    year, co2e, nothing = F.col("reporting_year"), F.col(AMOUNT), F.lit(None).cast("double")
+    # Each line also counts as the next year's prior amount, so one aggregate pairs the years.
     both_roles = [
         {"reporting_year": year, "now": co2e, "prior": nothing},
         {"reporting_year": year + 1, "now": nothing, "prior": co2e},
     ]
     steps = (
-        yearly_series(emissions)
+        _usable_lines(emissions)
         .select(*SERIES, fan_out(both_roles))
         .groupBy(*SERIES, "reporting_year")
-        .agg(F.max("now").alias("now"), F.max("prior").alias("prior"))
+        .agg(F.sum("now").alias("now"), F.sum("prior").alias("prior"))
     )
     continuing = all_present("now", "prior")
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from scopeline.catalog import QUERIES
 from scopeline.plans.batch import BatchJob, Validation
+from scopeline.plans.publishing import read_summary
 from scopeline.plans.risk_scoring import score_delivery
 from scopeline.session import build_session
 from scopeline.sources.delivery import Delivery
@@ -16,6 +17,8 @@ from scopeline.sources.versions import publish
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import BATCH_TABLES, STAR_SCHEMA
 
+_SHOWN_LINES = 20
+
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -31,7 +34,11 @@ def _batch(args: argparse.Namespace) -> int:
     tables = STAR_SCHEMA if args.all_tables else BATCH_TABLES
     result = BatchJob(_delivery(args), warehouse, args.output, args.validation, args.run_id, tables).run()
     result.report.orderBy("step_no").show(truncate=False)
-    return int(any(step.status == "failed" for step in result.steps))
+    if any(step.status == "failed" for step in result.steps):
+        return 1
+    leaders = read_summary(_session(), args.output).dropna(subset="line").orderBy("position").take(_SHOWN_LINES)
+    print("Highest Scope 3 shares in the latest year:", *(row.line for row in leaders), sep="\n")
+    return 0
 
 
 def _risk_scoring(args: argparse.Namespace) -> int:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.operators.unions import stack
-from scopeline.session import rows_per_task, shuffle_partitions
+from scopeline.session import rows_per_task
 from scopeline.sources.folders import materialize
-from scopeline.sources.sizes import fits_broadcast, fits_one_task
+from scopeline.sources.sizes import fits_broadcast, fits_one_task, task_count
 
 _MAX_TASKS_PER_KEY = 10_000
 
@@ -64,7 +64,7 @@ def attach_many(parents: DataFrame, children: Sequence[DataFrame], keys: Sequenc
     result = parents if hot is None else _salted(parents, hot, keys)
     if multiplies:
         # Left to itself, Spark would size the tasks by their input, which may be tiny beside their output.
-        result = result.repartition(shuffle_partitions(parents.sparkSession), *keys, *salts)
+        result = result.repartition(task_count(parents, *children), *keys, *salts)
     for side, rows in enumerate(children):
         if hot is None:
             result = join_on(result, rows, keys, "left")

@@ -13,7 +13,8 @@ from scopeline.sources.folders import scratch_scope
 from scopeline.sources.grids import judge_grid_files
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import publish
-from scopeline.sources.warehouse import VIEWS, Warehouse
+from scopeline.sources.views import VIEWS
+from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import RISK_CELLS, STAR_SCHEMA, Table
 
 log = logging.getLogger(__name__)

@@ -52,25 +52,22 @@ def master_dropped_rows(company: DataFrame, emissions: DataFrame, scores: DataFr
 
 def reporting_gaps(company: DataFrame, emissions: DataFrame, years: int = 5) -> DataFrame:
     """The scope figures missing from each company's last ``years`` years, as a chase list."""
-    # Of the years before the trajectory only the last matters, so they share one slot per scope.
-    age = F.least(latest_year(emissions).cast("bigint") - F.col("reporting_year"), F.lit(years))
-    reported = (
-        emissions.where(valid_scope())
-        .withColumn("age", age)
-        .groupBy("ticker", "scope", "age")
-        .agg(F.max("reporting_year").alias("year"))
-        .groupBy("ticker")
-        .agg(F.collect_list(F.struct("scope", "year")).alias("reported"))
-    )
-    year = F.col("reporting_year")
-    up_to_year = F.filter("reported", lambda figure: (figure["scope"] == F.col("scope")) & (figure["year"] <= year))
+    slots = {f"last_{scope}_{age}": (scope, age) for scope in SCOPES for age in range(years)}
+    # For each scope and trajectory year, the last year reported up to it: that year itself, or a gap.
+    last_reported = [
+        F.max(F.when((F.col("scope") == scope) & (F.col("age") >= age), F.col("reporting_year"))).alias(slot)
+        for slot, (scope, age) in slots.items()
+    ]
+    aged = emissions.withColumn("age", latest_year(emissions).cast("bigint") - F.col("reporting_year"))
+    due = [
+        {"reporting_year": F.col("end_year") - age, "scope": scope, "last_reported_year": F.col(slot)}
+        for slot, (scope, age) in slots.items()
+    ]
     return (
-        company.select("ticker", latest_year(emissions).alias("last_year"))
-        .join(reported, "ticker", "left")
-        .withColumn("reporting_year", F.explode(F.sequence(F.col("last_year") - (years - 1), "last_year")))
-        .withColumn("scope", F.explode(F.lit(list(SCOPES))))
-        .select(*COMPANY_YEAR, "scope", F.array_max(up_to_year["year"]).alias("last_reported_year"))
-        .where(~F.col("last_reported_year").eqNullSafe(year))
+        company.select("ticker", latest_year(emissions).alias("end_year"))
+        .join(aged.groupBy("ticker").agg(*last_reported), "ticker", "left")
+        .select("ticker", fan_out(due))
+        .where("last_reported_year IS DISTINCT FROM reporting_year")
     )
 
 

@@ -1,6 +1,6 @@
 """Keys, links and grains, which Parquet cannot enforce. The functions take tables by name."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from scopeline.tables import (
     Table,
 )
 
-# Each child table with a parent whose key it holds in a column of the same name.
-LINKS = (*((child, COMPANY) for child in FACT_TABLES), (OPPORTUNITY, RISK_MATRIX))
+# Each parent table with the tables that hold its key in a column of the same name.
+LINKS = ((COMPANY, FACT_TABLES), (RISK_MATRIX, (OPPORTUNITY,)))
 
 # The columns that are meant to identify one row of each yearly table.
 GRAINS = (
@@ -58,19 +58,31 @@ def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(check(table) for table in STAR_SCHEMA if table.name in tables)
 
 
+def _links(tables: Mapping[str, DataFrame], parent: Table, children: Sequence[Table]) -> DataFrame:
+    links = stack(
+        tables[child.name].select(F.lit(child.name).alias("table_name"), F.col(child.key).alias("row_id"), parent.key)
+        for child in children
+    )
+    return links.where(F.col(parent.key).isNotNull())
+
+
 def orphan_references(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each link that has a value but no parent."""
+    """One row for each link that has a value but no parent.
+
+    Only distinct values meet the parent. The few that are missing then pick out their rows.
+    """
 
-    def orphans(child: Table, parent: Table) -> DataFrame:
-        links = tables[child.name].select(child.key, parent.key).where(F.col(parent.key).isNotNull())
-        return lookup(links, tables[parent.name].select(parent.key), [parent.key], "left_anti").select(
-            F.lit(child.name).alias("table_name"),
+    def orphans(parent: Table, children: Sequence[Table]) -> DataFrame:
+        links = _links(tables, parent, children)
+        missing = links.select(parent.key).distinct().join(tables[parent.name], parent.key, "left_anti")
+        return lookup(links, missing, [parent.key], "left_semi").select(
+            "table_name",
             F.lit(parent.key).alias("link_column"),
-            F.col(child.key).alias("row_id"),
+            "row_id",
             F.col(parent.key).cast("string").alias("missing_value"),
         )
 
-    return stack(orphans(child, parent) for child, parent in LINKS)
+    return stack(orphans(parent, children) for parent, children in LINKS)
 
 
 def ticker_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,9 +92,8 @@ def ticker_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
     suggested only if it is the sole one.
     """
     known = tables[COMPANY.name].select("ticker")
-    uses = stack(tables[table.name].select(F.lit(table.name).alias("table_name"), "ticker") for table in FACT_TABLES)
     unknown = (
-        uses.where(F.col("ticker").isNotNull())
+        _links(tables, COMPANY, FACT_TABLES)
         .groupBy("table_name", "ticker")
         .agg(F.count("*").alias("row_count"))
         .join(known, "ticker", "left_anti")

@@ -37,10 +37,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scopeline.session import rows_per_task, shuffle_partitions
+from scopeline.session import rows_per_task
 from scopeline.sources.lines import is_record
+from scopeline.sources.sizes import task_count
 
 
 def dataset_lines(archive: DataFrame, *datasets: str) -> DataFrame:
@@ -38,7 +39,7 @@ def unpack(archive: DataFrame, datasets: Sequence[str], folder: str) -> str:
     blanks = F.col("place") - F.lag("place", 1, 0).over(Window.partitionBy(*piece).orderBy("place")) - 1
     text = F.concat(F.repeat(F.lit("\n"), blanks.cast("int")), "line")
     # The number of tasks is fixed, since opening many files is work that their size does not show.
-    pieces = headers.unionByName(records).repartition(shuffle_partitions(archive.sparkSession), *piece)
+    pieces = headers.unionByName(records).repartition(task_count(archive), *piece)
     files = pieces.withColumn("text", text).sortWithinPartitions(*piece, "place")
     files.select(*piece, "text").write.option("maxRecordsPerFile", 0).partitionBy(*piece).text(folder)
     return folder

@@ -18,3 +18,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark knows ``rows`` to be within the session's broadcast threshold."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks to ask for where the size of the ``inputs`` understates the work on them."""
+    spark = inputs[0].sparkSession
+    if all(map(fits_one_task, inputs)):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopeline.functions.emissions import CONTRACT_YEARS, valid_year
-from scopeline.functions.scoring import HOTSPOT_THRESHOLD, PILLAR_WEIGHTS, inherent_score
+from scopeline.functions.scoring import PILLAR_WEIGHTS, inherent_score
 from scopeline.sources.folders import make_folder, matching_paths, qualified
 from scopeline.sources.parquet import literal_table, no_rows
 from scopeline.sources.sizes import fits_one_task
 from scopeline.sources.versions import VersionedFolder, publish, read_published
+from scopeline.sources.views import create_views
 from scopeline.tables import RISK_MATRIX, SASB_WEIGHTS, STAR_SCHEMA, Table
 
 # The label of a version that holds some years and leaves the others to earlier versions.
@@ -28,30 +29,6 @@ _WEIGHT_RATIONALES = {
     "G": "Trials, purchasing and suppliers all rest on honest records",
 }
 
-# The views name their tables, not files, so they follow every reload.
-VIEWS = {
-    "v_latest_composite": """
-        WITH newest AS (
-            SELECT ticker, composite, reporting_year FROM {database}.pillar_score
-            WHERE reporting_year = (SELECT max(reporting_year) FROM {database}.pillar_score)
-        )
-        SELECT name, hq_city, composite, reporting_year FROM newest JOIN {database}.company USING (ticker)
-    """,
-    "v_scope3_share": """
-        SELECT *, try_divide(scope3, total) * 100 AS scope3_pct
-        FROM (
-            SELECT ticker, reporting_year,
-                   coalesce(sum(co2e_mt_million) FILTER (WHERE scope = 3), 0) AS scope3,
-                   sum(co2e_mt_million) AS total
-            FROM {database}.scope_emissions GROUP BY ALL
-        )
-    """,
-    "v_top_hotspots": """
-        SELECT ticker, stage, risk_type, inherent_score, narrative FROM {database}.risk_matrix
-        WHERE inherent_score >= {threshold} ORDER BY inherent_score DESC, risk_id
-    """,
-}
-
 
 def _stored_columns(table: Table) -> dict[str, str]:
     """A table's declared columns; risks also store their inherent score, after the impact."""
@@ -90,9 +67,7 @@ class Warehouse:
                     "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path",
                     {"path": self._catalog_location(table)},
                 )
-        for name, query in VIEWS.items():
-            text = query.format(database=self.database, threshold=HOTSPOT_THRESHOLD)
-            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(name)} AS {text}")
+        create_views(self.spark, self.database)
         if not self.is_filled(SASB_WEIGHTS):
             seeds = [{"pillar": p, "weight": w, "rationale": _WEIGHT_RATIONALES[p]} for p, w in PILLAR_WEIGHTS.items()]
             self.replace(SASB_WEIGHTS, literal_table(self.spark, SASB_WEIGHTS, seeds))

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import last_per_key
+from scopeline.sources.folders import materialize
 from scopeline.sources.parquet import no_rows
 from scopeline.sources.versions import Version, VersionedFolder
 
@@ -46,6 +47,7 @@ class AppendedTable:
         return self._scan(self._folder.versions()).drop(_BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
+        """What was stored for one batch."""
         return self._scan([version for version in self._folder.versions() if version.number == batch_id]).drop(_BATCH)
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
@@ -67,8 +69,8 @@ class AppendedTable:
 class UpsertedTable(AppendedTable):
     """One row per key: that of the last batch which had the key.
 
-    A batch writes only its changes, and readers merge them. So that they never merge many,
-    every ``snapshot_every``-th batch writes the whole table instead.
+    A batch writes only its changes, and readers apply them to the last snapshot. So that there
+    are never many, every ``snapshot_every``-th batch writes a new snapshot instead.
     """
 
     def __init__(
@@ -80,11 +82,12 @@ class UpsertedTable(AppendedTable):
 
     def read(self) -> DataFrame:
         live = self._live_versions()
-        changes = self._scan(live)
-        return (self._merge(changes) if len(live) > 1 else changes).select(*self._schema.names)
+        if len(live) <= 1:
+            return self._scan(live).drop(_BATCH)
+        return self._apply(self._scan(live[:1]), self._scan(live[1:]))
 
     def read_unmerged(self) -> DataFrame:
-        """The last snapshot and the changes since, for a reader that filters before it merges."""
+        """The last snapshot and the changes since, for a reader that merges them itself."""
         return self._scan(self._live_versions()).drop(_BATCH)
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
@@ -92,28 +95,37 @@ class UpsertedTable(AppendedTable):
         if len(live) < self._snapshot_every:
             self._store(rows, batch_id)
         else:
-            self._store(self._merge(self._tagged(rows, batch_id).unionByName(self._scan(live))), batch_id, _SNAPSHOT)
+            changes = materialize(self._tagged(rows, batch_id)).unionByName(self._scan(live[1:]))
+            self._store(self._apply(self._scan(live[:1]), changes), batch_id, _SNAPSHOT)
 
     def _live_versions(self) -> list[Version]:
         versions = self._folder.versions()
         since = max((version.number for version in versions if version.label == _SNAPSHOT), default=0)
         return [version for version in versions if version.number >= since]
 
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self._keys, [_BATCH])
+    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """Merge only the keys that changed; the rest of the snapshot passes through as it is."""
+        changed = changes.select(*self._keys).distinct().withColumn("_changed", F.lit(True))
+        marked = lookup(snapshot, changed, self._keys, "left", null_safe=True)
+        merged = self._merge(marked.where("_changed").drop("_changed").unionByName(changes))
+        columns = self._schema.names
+        return marked.where("_changed IS NULL").select(*columns).unionByName(merged.select(*columns))
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self._keys, [_BATCH])
 
 
 class RegroupedTable(UpsertedTable):
     """Any number of rows per key: all those of the last batch which had the key."""
 
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH))
-        return lookup(changes, newest, [*self._keys, _BATCH], "left_semi", null_safe=True)
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self._keys).agg(F.max(_BATCH).alias(_BATCH))
+        return lookup(rows, newest, [*self._keys, _BATCH], "left_semi", null_safe=True)
 
 
 class SummedTable(UpsertedTable):
     """One row per key, whose other columns add up what all batches counted for it."""
 
-    def _merge(self, changes: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame) -> DataFrame:
         counters = [name for name in self._schema.names if name not in self._keys]
-        return changes.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in counters))
+        return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in counters))

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from scopeline.catalog import QUERIES
 from scopeline.cli import main
 from scopeline.errors import ContractViolation
 from scopeline.plans.batch import BatchJob, Step, Validation
@@ -13,7 +14,7 @@ from scopeline.sources.delivery import Delivery
 from scopeline.sources.versions import VersionedFolder, read_published
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import BATCH_TABLES, COMPANY, PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT
-from tests.support import assert_same_rows, frame, part_files, tuples, write_files
+from tests.support import assert_matches_plain_sql, assert_same_rows, frame, part_files, tuples, write_files
 
 EMISSIONS = "ticker,reporting_year,scope,co2e_mt_million\nB,2023,3,4\nA,2023,1,1\nA,2023,2,1\nA,2023,3,6\nA,2022,3,5\n"
 BAD_SCOPE, BAD_YEAR = "A,2023,4,8\n", "A,2031,3,1\n"
@@ -106,6 +107,7 @@ def test_the_command_line_can_switch_validation(spark, tmp_path, capsys):
     assert main([*command, "strict"]) == 1
     assert "failed" in capsys.readouterr().out
     assert main([*command, "off"]) == 0
+    assert capsys.readouterr().out.endswith("  B      100.0%\n  A       37.5%\n")
     assert_same_rows(
         tuples(read_summary(spark, str(tmp_path / "out")), "ticker", "pct_scope3"), [("A", 37.5), ("B", 100.0)]
     )
@@ -152,3 +154,11 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
     assert tuples(published("refused_grids")) == [(2, "Social", "Shipping", 2)]
     assert tuples(published("refused_tickers")) == [("B",)]
     assert tuples(published("quarantine/risk_cells"), "line", "reason") == [("cut,short", "ragged")]
+
+
+def test_any_listed_query_can_be_published_from_the_command_line(spark, sample_dir, tmp_path, capsys):
+    assert main(["list"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    assert main(["query", "risk_heatmap", "--tables", sample_dir, "--output", str(tmp_path)]) == 0
+    assert_matches_plain_sql(read_published(spark, f"{tmp_path}/results/risk_heatmap"), "risk_heatmap", sample_dir)
+    assert read_published(spark, f"{tmp_path}/refused_grids").columns == ["grid_id", "risk_type", "stage", "copies"]

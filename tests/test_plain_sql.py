@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from scopeline.catalog import QUERIES
+from scopeline.sources.parquet import tables_by_name
+from scopeline.sources.views import VIEWS, register_views
 from scopeline.statements import has_plain_sql
-from scopeline.tables import ALL_TABLES
+from scopeline.tables import ALL_TABLES, STAR_SCHEMA
 from tests.awkward import write_awkward_tables
 from tests.support import add_file, as_if_huge, assert_matches_plain_sql, assert_scalable
 
@@ -61,3 +63,9 @@ def test_awkward_tables_with_hot_keys_split(name, on_awkward):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(name, on_empty):
     on_empty[name].result()
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_each_view_returns_what_the_query_of_its_name_does(spark, sample_dir, view):
+    register_views(spark, tables_by_name(spark, sample_dir, STAR_SCHEMA))
+    assert_matches_plain_sql(spark.table(view), view.removeprefix("v_"), sample_dir)
