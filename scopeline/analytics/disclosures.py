@@ -15,7 +15,7 @@ from scopeline.functions.vocabulary import assurance_tag
 from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import scan_in_order
 from scopeline.operators.selection import last_per_key
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 FIGURE = ("ticker", "facility_id", "reporting_year", "scope")

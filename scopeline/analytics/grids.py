@@ -17,7 +17,7 @@ from scopeline.functions.scoring import HOTSPOT_THRESHOLD
 from scopeline.operators.joins import attach_many, lookup
 from scopeline.operators.ordering import scan_in_order
 from scopeline.operators.selection import top_per_group
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 
 # The supply-chain stages that get a heat-map column by default, sorted by name.
 STAGES = ("Bulk Synthesis", "Chilled Freight", "Dose Making", "Feedstock Buying", "Fill & Pack", "Final Handover")

@@ -10,7 +10,7 @@ from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import group_medians
 from scopeline.operators.selection import in_latest_year
 from scopeline.operators.subtotals import subtotals
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 _ROLLUP_LEVELS = {

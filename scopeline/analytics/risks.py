@@ -10,6 +10,7 @@ from scopeline.functions.percentages import percent
 from scopeline.functions.scoring import HOTSPOT_THRESHOLD, RISK_SCALE, inherent_score, is_hotspot
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import latest_year, top_per_group
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 COMPANY_CELL = ("ticker", "stage", "risk_type")
@@ -112,7 +113,7 @@ def likelihood_impact_matrix(risks: DataFrame, threshold: int = HOTSPOT_THRESHOL
 def stage_risk_profile(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> DataFrame:
     """Each stage's share of the year's risk, and how much of it controls take away."""
     assessed = F.col("residual_score").isNotNull()
-    stages = (
+    stages = materialize(
         scored(risks.where(all_present("likelihood", "impact")))
         .groupBy("reporting_year", "stage")
         .agg(
@@ -124,15 +125,16 @@ def stage_risk_profile(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) ->
             F.sum("residual_score").alias("after_controls"),
         )
     )
-    year_sum = F.sum("inherent_sum").over(Window.partitionBy("reporting_year"))
+    # Stages are free text, so a year may have too many of them for a window.
+    years = stages.groupBy("reporting_year").agg(F.sum("inherent_sum").alias("year_sum"))
     removed = F.col("before_controls") - F.col("after_controls")
-    return stages.select(
+    return lookup(stages, years, ["reporting_year"]).select(
         "reporting_year",
         "stage",
         "risks",
         "hotspots",
         "inherent_sum",
-        percent("inherent_sum", year_sum).alias("share_pct"),
+        percent("inherent_sum", "year_sum").alias("share_pct"),
         "assessed",
         percent(removed, "before_controls").alias("control_effect_pct"),
     )

@@ -11,7 +11,7 @@ from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import with_rank
 from scopeline.operators.pareto import with_pareto_tier
 from scopeline.operators.selection import in_latest_year, last_per_key
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 # Stored composites have one decimal, so rounding explains a difference of up to 0.05.

@@ -11,7 +11,7 @@ from scopeline.analytics.risks import COMPANY_CELL, scored
 from scopeline.functions.columns import all_present
 from scopeline.functions.scoring import HOTSPOT_THRESHOLD
 from scopeline.operators.selection import latest_year
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 
 _FEATURES = ["inherent_score", "usual_score", "hot_share", "years_seen"]
 

@@ -12,7 +12,7 @@ from scopeline.functions.scoring import inherent_score
 from scopeline.functions.vocabulary import fold, risk_code
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import latest_year
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 _COMPANY_CATEGORIES = ["naics_code", "hq_state", "sbti_validated", "public_listed"]

@@ -14,7 +14,7 @@ from scopeline.functions.words import words
 from scopeline.operators.joins import lookup
 from scopeline.operators.phrases import phrase_mentions
 from scopeline.operators.selection import last_per_key, latest_year
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 
 _WORD_BUCKETS = 2**16
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scopeline.analytics.scores import latest_profiles
 from scopeline.functions.scoring import PILLARS
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 
 type Centre = list[float]
 
@@ -49,6 +49,8 @@ def _nearest(centres: list[Centre]) -> Column:
 def _settle(profiles: DataFrame, centres: list[Centre], groups: int) -> list[Centre]:
     """Go on with k-means until no group is empty and no centre moves, which fitting does not promise."""
     while True:
+        # Ties go to the lower number, so the centres must already be in their final order.
+        centres = sorted(centres, key=sum)
         assigned = profiles.withColumn("nearest", _nearest(centres))
         means = dict(assigned.groupBy("nearest.peer_group").agg(F.array(*map(F.avg, PILLARS))).collect())
         if len(means) < groups:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scopeline.models import consensus, forecast, gaps, narratives, peers, suggestions
-from scopeline.sources.folders import scratch_folder
+from scopeline.scratch import scratch_folder
 from scopeline.sources.parquet import read_table, read_tables
 from scopeline.sources.versions import publish
 from scopeline.tables import COMPANY, OPPORTUNITY, PILLAR_SCORE, RISK_MATRIX, SCOPE_EMISSIONS

@@ -14,7 +14,7 @@ from scopeline.functions.vocabulary import fold, risk_code
 from scopeline.models.narratives import theme_mentions
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import last_per_key, top_per_group
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 # The traits that the members of each kind of neighbourhood share.
@@ -35,23 +35,25 @@ def suggest_opportunities(
     cautious estimate of that share, so a close but tiny neighbourhood does not win by luck.
     """
     critical = hotspots(risks, threshold)
-    members = materialize(_memberships(critical))
-    adopted = opportunities.select("risk_id", "opp_name").distinct()
-    paired = opportunities.select("risk_id").distinct()
+    paired = opportunities.select("risk_id", F.lit(True).alias("paired")).distinct()
+    members = materialize(_memberships(critical).join(paired, "risk_id", "left"))
+    voters = members.where("paired")
 
-    sizes = members.join(paired, "risk_id").groupBy("neighbourhood").agg(F.count("*").alias("similar_hotspots"))
-    ballots = lookup(adopted, members, ["risk_id"])
+    sizes = voters.groupBy("neighbourhood").agg(F.count("*").alias("similar_hotspots"))
+    ballots = lookup(opportunities.select("risk_id", "opp_name").distinct(), voters, ["risk_id"])
     votes = ballots.groupBy("neighbourhood", "opp_name").agg(F.count("*").alias("adopters"))
     confidence = F.col("adopters") / (F.col("similar_hotspots") + _DOUBTERS)
     rated = lookup(votes, sizes, ["neighbourhood"]).withColumn("confidence", confidence)
 
     # A hotspot's best are among the best of its neighbourhoods, so trimming these loses nothing.
     best_first = [F.desc("confidence"), "opp_name"]
-    shortlists = top_per_group(rated, ["neighbourhood"], best_first, count).drop("position")
-    offers = lookup(members.join(paired, "risk_id", "left_anti"), shortlists, ["neighbourhood"])
+    leaders = materialize(top_per_group(rated, ["neighbourhood"], best_first, count).drop("position"))
+    shortlists = lookup(leaders, _usual_actions(opportunities), ["opp_name"], "left")
+    # A hotspot has only a few offers, so the three steps after this can share one shuffle.
+    offers = lookup(members.where("paired IS NULL"), shortlists, ["neighbourhood"]).repartition("risk_id")
     distinct_offers = last_per_key(offers, ["risk_id", "opp_name"], ["confidence", "neighbourhood"])
-    chosen = top_per_group(distinct_offers, ["risk_id"], best_first, count).join(critical, "risk_id")
-    return lookup(chosen, _usual_actions(opportunities), ["opp_name"], "left").select(
+    chosen = top_per_group(distinct_offers, ["risk_id"], best_first, count)
+    return chosen.join(critical, "risk_id").select(
         "risk_id",
         *COMPANY_YEAR,
         "stage",

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
+from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
-from scopeline.sources.folders import materialize
 
 _SUMMARY = {"size": "bigint", "kept": "bigint", "rounds": "int", "mean": "double", "highest": "double"}
 

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scopeline.operators.sizes import fits_broadcast, fits_one_task, task_count
 from scopeline.operators.unions import stack
+from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
-from scopeline.sources.folders import materialize
-from scopeline.sources.sizes import fits_broadcast, fits_one_task, task_count
 
 _MAX_TASKS_PER_KEY = 10_000
 

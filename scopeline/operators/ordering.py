@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scopeline.functions.columns import ColumnOrName
 from scopeline.operators.joins import lookup
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 
 _GROUP = "_group"
 _SLICE = "_slice"

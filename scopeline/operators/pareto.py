@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import scan_in_order
 from scopeline.operators.unions import stack
+from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
-from scopeline.sources.folders import materialize
 
 # The sweeps travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from scopeline.functions.words import words_and_breaks
 from scopeline.operators.joins import lookup
-from scopeline.sources.folders import materialize
+from scopeline.scratch import materialize
 
 
 def phrase_mentions(texts: DataFrame, key: str, text: str, cohesion: float = 0.3, min_count: int = 3) -> DataFrame:

@@ -13,9 +13,9 @@ from scopeline.functions.emissions import contract_breaks
 from scopeline.plans.loads import store_records
 from scopeline.plans.publishing import export_master, publish_summary
 from scopeline.quality.gate import gate_report
+from scopeline.scratch import scratch_scope
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.folders import scratch_scope
 from scopeline.sources.parquet import literal_table
 from scopeline.sources.records import accepted
 from scopeline.sources.versions import publish

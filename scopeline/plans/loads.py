@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.operators.unions import stack
+from scopeline.scratch import scratch_scope
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery, with_ids
-from scopeline.sources.folders import scratch_scope
 from scopeline.sources.grids import judge_grid_files
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import publish

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from scopeline.functions.emissions import AMOUNT, contract_breaks
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
+from scopeline.scratch import materialize
 from scopeline.sources.delivery import highest_id, with_dense_ids
-from scopeline.sources.folders import materialize
 from scopeline.sources.records import Rules, accepted, rejected
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import COMPANY, COMPANY_YEAR, SCOPE_EMISSIONS

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scopeline.analytics.master import MASTER, master_table
 from scopeline.analytics.shares import scope3_ranking
+from scopeline.scratch import materialize
 from scopeline.sources.exports import read_csv_export, write_csv, write_text
-from scopeline.sources.folders import materialize
 from scopeline.sources.versions import publish, read_published
 from scopeline.tables import COMPANY_YEAR
 

@@ -16,9 +16,9 @@ from scopeline.plans import ingest, loads, merges, publishing
 from scopeline.plans.batch import BatchJob, Validation
 from scopeline.plans.risk_scoring import run_risk_scoring, score_delivery
 from scopeline.quality.deliveries import reject_report
+from scopeline.scratch import scratch_folder
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.folders import scratch_folder
 from scopeline.sources.grids import GRID_COLUMNS
 from scopeline.sources.parquet import no_rows, read_table, read_tables, tables_by_name
 from scopeline.sources.records import judge_archive

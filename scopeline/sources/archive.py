@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scopeline.operators.sizes import task_count
 from scopeline.session import rows_per_task
 from scopeline.sources.lines import is_record
-from scopeline.sources.sizes import task_count
 
 
 def dataset_lines(archive: DataFrame, *datasets: str) -> DataFrame:

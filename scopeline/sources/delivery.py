@@ -6,8 +6,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scopeline.folders import holds_files
 from scopeline.operators.ordering import numbered
-from scopeline.sources.folders import holds_files
 from scopeline.sources.lines import scan_files
 from scopeline.sources.records import POSITION, Rules, judge_files
 from scopeline.tables import Table

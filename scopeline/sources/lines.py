@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import numbered
+from scopeline.scratch import materialize
 from scopeline.session import session_defaults
-from scopeline.sources.folders import materialize
 from scopeline.sources.parquet import file_stream
 
 _PIECE = ("file_id", "line_offset")

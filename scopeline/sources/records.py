@@ -1,7 +1,7 @@
 """CSV lines as typed records, each with the reason why it is refused, if it is.
 
 *Judged records* have ``file_id``, ``line_no``, the table's columns, ``reason`` (null when
-accepted) and, when refused, the original ``line``. The reasons, first one first:
+accepted) and, when refused, the original ``line``. The reason is the first that applies of:
 
 ``bad_header``
     The header is missing, repeats a name or names something that is not a column.
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from scopeline.functions.columns import any_of, first_that_holds
 from scopeline.functions.fields import field_text, split_fields, typed_value
 from scopeline.operators.joins import lookup
+from scopeline.scratch import materialize
 from scopeline.sources.archive import dataset_lines
-from scopeline.sources.folders import materialize
 from scopeline.sources.lines import first_lines, is_record, number_lines
 from scopeline.tables import Table
 

@@ -13,8 +13,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from scopeline.folders import matching_paths
 from scopeline.session import concurrently
-from scopeline.sources.folders import matching_paths
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}(?:-(?P<label>[\w.-]+))?", re.ASCII)
 

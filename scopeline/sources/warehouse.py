@@ -1,25 +1,28 @@
 """The star schema as Parquet tables and SQL views in Spark's catalog.
 
-A yearly table has a folder for each contract year and one for all other years. A scan for one
-year then skips the other years' files by their footers, and a merge rewrites only its years.
+A yearly table has a folder for each year. A scan for one year then skips the other years' files
+by their footers, and a merge rewrites only its years.
 """
 
 import hashlib
 import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopeline.functions.emissions import CONTRACT_YEARS, valid_year
+from scopeline.folders import make_folder, matching_paths, qualified
 from scopeline.functions.scoring import PILLAR_WEIGHTS, inherent_score
-from scopeline.sources.folders import make_folder, matching_paths, qualified
+from scopeline.operators.sizes import fits_one_task
 from scopeline.sources.parquet import literal_table, no_rows
-from scopeline.sources.sizes import fits_one_task
 from scopeline.sources.versions import VersionedFolder, publish, read_published
 from scopeline.sources.views import create_views
 from scopeline.tables import RISK_MATRIX, SASB_WEIGHTS, STAR_SCHEMA, Table
 
+# Years outside this range are slips. They share one folder, so that they cannot make millions.
+_FIRST_YEAR, _LAST_YEAR = 2000, 2099
+
 # The label of a version that holds some years and leaves the others to earlier versions.
 _SOME_YEARS = "years"
 
@@ -56,6 +59,10 @@ class Warehouse:
         self.database = database or f"esg_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"a database name may hold only ASCII letters, digits and '_': {database!r}")
+        if spark.catalog.databaseExists(self.database):
+            registered = unquote(spark.catalog.getDatabase(self.database).locationUri)
+            if qualified(spark, registered) != self.location:
+                raise ValueError(f"the database {self.database} already belongs to {registered}")
 
     def create(self) -> "Warehouse":
         """Create the tables and views that are missing and seed the weights if they never were."""
@@ -101,9 +108,9 @@ class Warehouse:
         return self._write(table, rows, run_id and f"run-{run_id}")
 
     def replace_years(self, table: Table, rows: DataFrame, years: Collection[int]) -> DataFrame:
-        """Replace those of the contract ``years`` that ``rows`` has any row of; returns the whole table."""
-        if not all(CONTRACT_YEARS[0] <= year <= CONTRACT_YEARS[1] for year in years):
-            raise ValueError("years outside the contract share a folder and cannot be replaced singly")
+        """Replace those of ``years`` that ``rows`` has any row of; returns the whole table."""
+        if not all(_FIRST_YEAR <= year <= _LAST_YEAR for year in years):
+            raise ValueError(f"only the years {_FIRST_YEAR} to {_LAST_YEAR} can be replaced singly")
         return self._write(table, rows.where(F.col("reporting_year").isin(list(years))), _SOME_YEARS)
 
     def quarantine(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -124,8 +131,9 @@ class Warehouse:
         rows = rows.selectExpr(*typed, *origin)
         folders = []
         if "reporting_year" in table.columns:
-            year = F.when(valid_year(), F.col("reporting_year").cast("string")).otherwise("other")
-            rows, folders = rows.withColumn("year", year), ["year"]
+            year = F.col("reporting_year")
+            folder = F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year.cast("string")).otherwise("other")
+            rows, folders = rows.withColumn("year", folder), ["year"]
         if fits_one_task(rows):
             # A small table is gathered into a few files; a large one is not worth a shuffle.
             rows = rows.hint("rebalance", *folders)

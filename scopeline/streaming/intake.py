@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scopeline.folders import make_folder
 from scopeline.functions.emissions import AMOUNT, contract_breaks
 from scopeline.operators.unions import stack
 from scopeline.sources.delivery import with_dense_ids
-from scopeline.sources.folders import make_folder
 from scopeline.sources.lines import stream_files, with_read_order
 from scopeline.sources.records import accepted, judge_lines, rejected
 from scopeline.streaming.runtime import RunningJob, start

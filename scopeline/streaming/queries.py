@@ -6,8 +6,8 @@ again with the same folder, a job takes up only the files that were added to its
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scopeline.scratch import scratch_folder
 from scopeline.sources.archive import unpack
-from scopeline.sources.folders import scratch_folder
 from scopeline.sources.parquet import read_table, stream_table
 from scopeline.streaming import alerts, disclosures, emissions
 from scopeline.streaming.intake import EmissionsIntake

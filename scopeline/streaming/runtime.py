@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scopeline.scratch import scratch_scope
 from scopeline.session import is_local, session_defaults
-from scopeline.sources.folders import scratch_scope
 from scopeline.sources.lines import listing_settings
 
 _STATE_SETTINGS = {

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scopeline.functions.fields import field_text, split_fields, typed_value
+from scopeline.scratch import materialize, scratch_folder, scratch_scope
 from scopeline.session import concurrently
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery, read_inferred, with_ids
 from scopeline.sources.exports import read_csv_export, write_csv
-from scopeline.sources.folders import materialize, scratch_folder, scratch_scope
 from scopeline.sources.lines import number_lines, scan_files
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import VersionedFolder, publish, read_published
@@ -164,6 +164,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
+def test_a_warehouse_does_not_take_over_another_database(spark, tmp_path):
+    Warehouse(spark, f"{tmp_path}/100% ours", "taken").create()
+    Warehouse(spark, f"{tmp_path}/100% ours/", "taken")
+    with pytest.raises(ValueError, match="already belongs"):
+        Warehouse(spark, f"{tmp_path}/theirs", "taken")
+
+
+def test_years_that_share_a_folder_are_not_replaced_singly(spark, tmp_path):
+    with pytest.raises(ValueError, match="replaced singly"):
+        Warehouse(spark, str(tmp_path)).replace_years(SCOPE_EMISSIONS, frame(spark, SCOPE_EMISSIONS, []), [0])
+
+
 def test_views_follow_reloads_and_outlive_the_catalog(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "first_life").create()
     assert spark.table("first_life.v_scope3_share").isEmpty()
