@@ -22,17 +22,21 @@ FIGURE = ("ticker", "facility_id", "reporting_year", "scope")
 FILING_ORDER = ("filed_at", "disclosure_id")
 
 
-def in_million_tonnes(feed: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add each row's unit ``factor`` and converted amount; both are null for an unknown unit.
+def with_factor(feed: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add the ``factor`` of each row's unit, null for an unknown one.
 
     Case matters in a unit: ``Mt`` is a million times ``MT``.
     """
     known = factors.select(F.col("unit").alias("_unit"), "factor")
-    converted = lookup(feed.withColumn("_unit", F.trim("unit")), known, ["_unit"], "left").drop("_unit")
-    return converted.withColumn(AMOUNT, F.col("amount") * F.col("factor"))
+    return lookup(feed.withColumn("_unit", F.trim("unit")), known, ["_unit"], "left").drop("_unit")
+
+
+def in_million_tonnes(feed: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add each row's ``factor`` and converted amount."""
+    return with_factor(feed, factors).withColumn(AMOUNT, F.col("amount") * F.col("factor"))
 
 
-def judge_disclosures(feed: DataFrame, factors: DataFrame) -> DataFrame:
+def screen_disclosures(feed: DataFrame, factors: DataFrame) -> DataFrame:
     """The converted feed with the ``reason`` why a row cannot be used, null if it can.
 
     A withdrawal needs no amount or unit.
@@ -48,9 +52,9 @@ def judge_disclosures(feed: DataFrame, factors: DataFrame) -> DataFrame:
     return in_million_tonnes(feed, factors).withColumn("reason", first_that_holds(reasons))
 
 
-def standing_figures(judged: DataFrame) -> DataFrame:
+def standing_figures(screened: DataFrame) -> DataFrame:
     """Each figure's last usable filing, unless that is a withdrawal."""
-    usable = judged.where(F.col("reason").isNull())
+    usable = screened.where(F.col("reason").isNull())
     filings = usable.select(*FIGURE, *FILING_ORDER, "provider", AMOUNT, "assurance", "withdrawn")
     standing = last_per_key(filings, FIGURE, FILING_ORDER).where(~F.col("withdrawn")).drop("withdrawn")
     return standing.withColumn("assurance", assurance_tag())
@@ -87,7 +91,7 @@ def footprint_as_known(feed: DataFrame, factors: DataFrame) -> DataFrame:
     A figure is reduced to one row per quarter in which something about it arrived. The spans
     between those quarters are summed first and only then spread over the quarters they cover.
     """
-    usable = judge_disclosures(feed, factors).where(F.col("reason").isNull())
+    usable = screen_disclosures(feed, factors).where(F.col("reason").isNull())
     filing = F.struct(*FILING_ORDER, "withdrawn", AMOUNT)
     over_time = Window.partitionBy(*FIGURE).orderBy("known_from")
     spans = materialize(

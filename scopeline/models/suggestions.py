@@ -21,7 +21,7 @@ from scopeline.tables import COMPANY_YEAR
 _BY_CELL = {"type and stage": ("code", "place"), "type": ("code",), "stage": ("place",), "any hotspot": ()}
 _BY_THEME = {"type and theme": ("code", "theme"), "theme": ("theme",)}
 
-# Every neighbourhood is judged as if it had this many more hotspots that chose otherwise.
+# Every neighbourhood is counted as if it had this many more hotspots that chose otherwise.
 _DOUBTERS = 50
 
 

@@ -97,23 +97,23 @@ class BatchJob:
             if self._already_stands(table):
                 return _load_step(table, self.warehouse.read(table).count())
             checked = table == SCOPE_EMISSIONS and self.validation == Validation.QUARANTINE
-            judged = self.delivery.judge(table, contract_breaks() if checked else None)
-            return _load_step(table, self._store(table, judged))
+            screened = self.delivery.screen(table, contract_breaks() if checked else None)
+            return _load_step(table, self._store(table, screened))
 
         yield from concurrently(self.warehouse.spark, load, tables)
         yield from (Step(check, "skipped") for check in _CHECKS)
 
     def _gated_loads(self, tables: Sequence[Table]) -> Iterator[Step]:
-        """Judge everything, check the emissions that would stand, and only then store anything."""
+        """Screen everything, check the emissions that would stand, and only then store anything."""
         pending: dict[str, DataFrame | None] = {}
 
-        def judge(table: Table) -> Step:
+        def screen(table: Table) -> Step:
             if self._already_stands(table):
                 return _load_step(table, self.warehouse.read(table).count())
-            judged = pending[table.name] = self.delivery.judge(table)
-            return _load_step(table, None if judged is None else accepted(judged).count())
+            screened = pending[table.name] = self.delivery.screen(table)
+            return _load_step(table, None if screened is None else accepted(screened).count())
 
-        yield from concurrently(self.warehouse.spark, judge, tables)
+        yield from concurrently(self.warehouse.spark, screen, tables)
         delivered = pending.get(SCOPE_EMISSIONS.name)
         emissions = self.warehouse.read(SCOPE_EMISSIONS) if delivered is None else accepted(delivered)
         violations = {f"check_{row.rule}": row.violations for row in gate_report(emissions).collect()}
@@ -122,8 +122,8 @@ class BatchJob:
         unstored = [table for table in tables if table.name in pending]
         concurrently(self.warehouse.spark, lambda table: self._store(table, pending[table.name]), unstored)
 
-    def _store(self, table: Table, judged: DataFrame | None) -> int | None:
-        return store_records(self.warehouse, table, judged, run_id=self.run_id)
+    def _store(self, table: Table, screened: DataFrame | None) -> int | None:
+        return store_records(self.warehouse, table, screened, run_id=self.run_id)
 
     def _already_stands(self, table: Table) -> bool:
         return self.run_id is not None and self.warehouse.was_written_by(table, self.run_id)

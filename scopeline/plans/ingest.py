@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.analytics.disclosures import emission_facts, judge_disclosures, standing_figures
+from scopeline.analytics.disclosures import emission_facts, screen_disclosures, standing_figures
 from scopeline.quality.conformance import conform_risk_types, normalize_units, unknown_units
 from scopeline.sources.versions import publish, publish_all
 
@@ -14,9 +14,9 @@ def ingest_disclosures(feed: DataFrame, factors: DataFrame, output_dir: str) ->
     ``standing_disclosures`` names the filings behind each fact row, and ``quarantine`` holds
     each unusable disclosure once, with the reason.
     """
-    judged = judge_disclosures(feed, factors)
-    unusable = judged.where(F.col("reason").isNotNull()).select(*feed.columns, "reason").distinct()
-    outputs = {"quarantine/disclosure_feed": unusable, "standing_disclosures": standing_figures(judged)}
+    screened = screen_disclosures(feed, factors)
+    unusable = screened.where(F.col("reason").isNotNull()).select(*feed.columns, "reason").distinct()
+    outputs = {"quarantine/disclosure_feed": unusable, "standing_disclosures": standing_figures(screened)}
     standing = publish_all(feed.sparkSession, outputs, output_dir)["standing_disclosures"]
     return publish(emission_facts(standing), f"{output_dir}/emission_facts")
 

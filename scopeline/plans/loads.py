@@ -10,7 +10,7 @@ from scopeline.operators.unions import stack
 from scopeline.scratch import scratch_scope
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery, with_ids
-from scopeline.sources.grids import judge_grid_files
+from scopeline.sources.grids import screen_grid_files
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import publish
 from scopeline.sources.views import VIEWS
@@ -48,18 +48,23 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def store_records(
-    warehouse: Warehouse, table: Table, judged: DataFrame | None, *, dense_ids: bool = False, run_id: str | None = None
+    warehouse: Warehouse,
+    table: Table,
+    screened: DataFrame | None,
+    *,
+    dense_ids: bool = False,
+    run_id: str | None = None,
 ) -> int | None:
     """Replace a table with its accepted records, quarantine the others and return the load count.
 
     Without a delivery the table keeps its rows and the count is ``None``. The table is written
     last, so once it stands, the whole load does.
     """
-    if judged is None:
+    if screened is None:
         log.warning("%s: no file was delivered, so the table is left as it is", table.name)
         return None
-    warehouse.quarantine(table, rejected(judged))
-    loaded = warehouse.replace(table, with_ids(accepted(judged), table, dense=dense_ids), run_id).count()
+    warehouse.quarantine(table, rejected(screened))
+    loaded = warehouse.replace(table, with_ids(accepted(screened), table, dense=dense_ids), run_id).count()
     log.info("%s: loaded %d rows", table.name, loaded)
     return loaded
 
@@ -67,7 +72,7 @@ def store_records(
 def load_table(warehouse: Warehouse, delivery: Delivery, table: Table, *, dense_ids: bool = False) -> int | None:
     """Replace one table with its delivered files; returns the load count, ``None`` without files."""
     with scratch_scope(warehouse.spark):
-        return store_records(warehouse, table, delivery.judge(table), dense_ids=dense_ids)
+        return store_records(warehouse, table, delivery.screen(table), dense_ids=dense_ids)
 
 
 def full_reload(warehouse: Warehouse, delivery: Delivery, tables: Sequence[Table] = STAR_SCHEMA) -> DataFrame:
@@ -99,9 +104,9 @@ def load_risk_grids(delivery: Delivery, output_dir: str) -> DataFrame | None:
     if scanned is None:
         log.warning("%s: no file was delivered, so the table is left as it is", RISK_CELLS.name)
         return None
-    judged = judge_grid_files(scanned)
-    publish(rejected(judged), f"{output_dir}/quarantine/{RISK_CELLS.name}")
-    grids = accepted(judged).withColumnsRenamed({"file_id": "grid_id", "line_no": "cell_no"})
+    screened = screen_grid_files(scanned)
+    publish(rejected(screened), f"{output_dir}/quarantine/{RISK_CELLS.name}")
+    grids = accepted(screened).withColumnsRenamed({"file_id": "grid_id", "line_no": "cell_no"})
     cells = publish(grids, f"{output_dir}/{RISK_CELLS.name}")
     log.info("%s: loaded %d cells", RISK_CELLS.name, cells.count())
     return cells

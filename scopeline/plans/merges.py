@@ -24,23 +24,23 @@ def merge_rules() -> Rules:
     return {"no_ticker": F.col("ticker").isNull(), **contract_breaks()}
 
 
-def merge_emissions(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+def merge_emissions(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     """Let each delivered ticker, year and scope replace the stored lines of that group.
 
-    ``judged`` are emissions records judged under ``merge_rules``. Only the years in which
+    ``screened`` are emissions records screened under ``merge_rules``. Only the years in which
     something changes are rewritten. Lines that stay keep their ids, and so does a group that is
     delivered just as it is stored. Returns each group of the merged table with its ``action``:
     kept, inserted or replaced.
     """
     table = SCOPE_EMISSIONS
-    stored, delivered = warehouse.read(table, with_origin=True), accepted(judged)
+    stored, delivered = warehouse.read(table, with_origin=True), accepted(screened)
     groups = materialize(_delivered_groups(stored.where(F.col("reporting_year").isin(_years(delivered))), delivered))
     changed = groups.where("changed").select(*_GROUP)
     years = _years(changed)
     kept = lookup(stored.where(F.col("reporting_year").isin(years)), changed, _GROUP, "left_anti")
     fresh = with_dense_ids(lookup(delivered, changed, _GROUP, "left_semi"), table, after=highest_id(stored, table))
 
-    warehouse.quarantine(table, rejected(judged))
+    warehouse.quarantine(table, rejected(screened))
     return (
         warehouse.replace_years(table, kept.unionByName(fresh), years)
         .groupBy(*_GROUP)
@@ -72,14 +72,14 @@ def _delivered_groups(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def upsert_companies(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+def upsert_companies(warehouse: Warehouse, screened: DataFrame) -> DataFrame:
     """Let each accepted company record replace the stored row of its ticker, or be added.
 
     Returns the resulting table with an ``action``: kept, inserted, unchanged or updated.
     """
     details = [name for name in COMPANY.columns if name != "ticker"]
     stored = warehouse.read(COMPANY).select("ticker", F.struct(*details).alias("old"))
-    delivered = accepted(judged).select("ticker", F.struct(*details).alias("new"))
+    delivered = accepted(screened).select("ticker", F.struct(*details).alias("new"))
     old, new = F.col("old"), F.col("new")
     action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged")
     result = materialize(
@@ -87,6 +87,6 @@ def upsert_companies(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
         .select("ticker", F.coalesce(new, old).alias("row"), action.otherwise("updated").alias("action"))
         .select("ticker", "row.*", "action")
     )
-    warehouse.quarantine(COMPANY, rejected(judged))
+    warehouse.quarantine(COMPANY, rejected(screened))
     warehouse.replace(COMPANY, result)
     return result

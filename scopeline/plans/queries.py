@@ -21,7 +21,7 @@ from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery
 from scopeline.sources.grids import GRID_COLUMNS
 from scopeline.sources.parquet import no_rows, read_table, read_tables, tables_by_name
-from scopeline.sources.records import judge_archive
+from scopeline.sources.records import screen_archive
 from scopeline.sources.versions import publish
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import (
@@ -125,14 +125,14 @@ def risk_grid_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def emissions_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered emissions into the stored ones and tell what became of each group."""
     warehouse = loads.fill(_warehouse(spark, output_dir), tables_by_name(spark, data_dir, [SCOPE_EMISSIONS]))
-    judged = judge_archive(read_table(spark, data_dir, CSV_LINE), SCOPE_EMISSIONS, merges.merge_rules())
-    return merges.merge_emissions(warehouse, judged)
+    screened = screen_archive(read_table(spark, data_dir, CSV_LINE), SCOPE_EMISSIONS, merges.merge_rules())
+    return merges.merge_emissions(warehouse, screened)
 
 
 def company_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the delivered companies into the stored ones and tell which are new or changed."""
     warehouse = loads.fill(_warehouse(spark, output_dir), tables_by_name(spark, data_dir, [COMPANY]))
-    return merges.upsert_companies(warehouse, judge_archive(read_table(spark, data_dir, CSV_LINE), COMPANY))
+    return merges.upsert_companies(warehouse, screen_archive(read_table(spark, data_dir, CSV_LINE), COMPANY))
 
 
 def master_table_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The risk-scoring analysis: every table that the quarterly risk review works from."""
+"""The risk-scoring analysis: every table that quarterly risk planning works from."""
 
 from collections.abc import Sequence
 
@@ -76,7 +76,7 @@ def score_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
     def read(table: Table) -> DataFrame:
         if table == RISK_CELLS:
             rows = load_risk_grids(delivery, output_dir)
-        elif (rows := delivery.judge(table)) is not None:
+        elif (rows := delivery.screen(table)) is not None:
             publish(rejected(rows), f"{output_dir}/quarantine/{table.name}")
             rows = with_ids(accepted(rows), table)
         return no_rows(spark, table.ddl) if rows is None else rows.select(*table.columns)

@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 same AS (FROM new_company INTERSECT FROM company)
 SELECT *, CASE WHEN ticker IN (SELECT ticker FROM same) THEN 'unchanged'
                WHEN ticker IN (SELECT ticker FROM company) THEN 'updated' ELSE 'inserted' END AS action

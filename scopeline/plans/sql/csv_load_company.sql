@@ -1,4 +1,4 @@
 WITH
--- include: judged_records
+-- include: screened_records
 loaded AS (FROM new_company)
 FROM loaded

@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 loaded AS (
     SELECT file_id, line_no, row_number() OVER (ORDER BY file_id, line_no) AS em_id, * EXCLUDE (file_id, line_no)
     FROM new_emissions

@@ -1,4 +1,4 @@
 WITH
--- include: judged_records
-refused AS (FROM judged WHERE reason IS NOT NULL)
+-- include: screened_records
+refused AS (FROM screened WHERE reason IS NOT NULL)
 SELECT dataset, file_id, line_no, reason, line FROM refused

@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 risk_cells AS (
     SELECT file_id AS grid_id, * FROM (
 -- include: risk_grid_load

@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 sides AS (
     SELECT ticker, reporting_year, scope, co2e_mt_million, false AS delivered FROM scope_emissions
     UNION ALL

@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 companies AS (FROM new_company),
 emissions AS (FROM new_emissions),
 scores AS (FROM new_scores),
@@ -8,7 +8,7 @@ audits AS (FROM new_audits),
 loads AS (
     SELECT step_no, 'load_' || name AS step,
            if(name IN (SELECT dataset FROM csv_line), 'ok', 'skipped') AS status,
-           (SELECT count(*) FROM judged WHERE dataset = name AND reason IS NULL) AS row_count
+           (SELECT count(*) FROM screened WHERE dataset = name AND reason IS NULL) AS row_count
     FROM (VALUES (1, 'company'), (2, 'pillar_score'), (3, 'scope_emissions'), (4, 'supplier_audit')) t(step_no, name)
 ),
 steps AS (

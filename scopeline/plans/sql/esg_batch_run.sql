@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 companies AS (FROM new_company),
 emissions AS (FROM valid_emissions),
 scores AS (FROM new_scores),

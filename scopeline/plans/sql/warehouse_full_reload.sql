@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 stored(table_name, size, min_year, max_year) AS (
     SELECT 'company', count(*), NULL, NULL FROM company
     UNION ALL SELECT 'pillar_score', count(*), min(reporting_year), max(reporting_year) FROM pillar_score
@@ -11,7 +11,7 @@ stored(table_name, size, min_year, max_year) AS (
 ),
 loaded(table_name, size, min_year, max_year) AS (
     SELECT dataset, count(*), min(v['reporting_year']::INTEGER), max(v['reporting_year']::INTEGER)
-    FROM judged WHERE reason IS NULL GROUP BY ALL
+    FROM screened WHERE reason IS NULL GROUP BY ALL
 )
 SELECT table_name, if(delivered, 'replaced', 'skipped') AS status, s.size AS rows_before,
        coalesce(l.size, 0) AS rows_loaded, if(delivered, rows_loaded, s.size) AS rows_after,

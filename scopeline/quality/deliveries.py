@@ -11,7 +11,7 @@ from scopeline.operators.unions import stack
 from scopeline.session import concurrently
 from scopeline.sources.archive import dataset_lines
 from scopeline.sources.lines import is_record
-from scopeline.sources.records import accepted, judge_archive, rejected
+from scopeline.sources.records import accepted, screen_archive, rejected
 from scopeline.tables import STAR_SCHEMA, Table
 
 # From narrowest to widest: a column takes the widest type among its fields.
@@ -22,7 +22,7 @@ def reject_report(archive: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Every record that loading would refuse, with its reason and its text."""
 
     def refused(table: Table) -> DataFrame:
-        return rejected(judge_archive(archive, table)).select(F.lit(table.name).alias("dataset"), "*")
+        return rejected(screen_archive(archive, table)).select(F.lit(table.name).alias("dataset"), "*")
 
     return stack(concurrently(archive.sparkSession, refused, tables))
 
@@ -74,7 +74,7 @@ def reload_diff(archive: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
     def compare(table: Table) -> DataFrame:
         is_delivered = dataset_lines(archive, table.name).exists()
         before = stored[table.name].where(is_delivered).select(*table.content, F.lit(True).alias("is_stored"))
-        after = accepted(judge_archive(archive, table)).select(*table.content, F.lit(False).alias("is_stored"))
+        after = accepted(screen_archive(archive, table)).select(*table.content, F.lit(False).alias("is_stored"))
         unchanged = F.least("stored", "delivered")
         return (
             before.unionByName(after)

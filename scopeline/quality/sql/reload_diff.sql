@@ -1,5 +1,5 @@
 WITH
--- include: judged_records
+-- include: screened_records
 sides(table_name, reporting_year, content, is_stored) AS (
     SELECT 'pillar_score', reporting_year, dense_rank() OVER (
                ORDER BY ticker, pillar_e, pillar_s, pillar_g, composite, source, assurance), score_id IS NOT NULL

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scopeline.folders import holds_files
 from scopeline.operators.ordering import numbered
 from scopeline.sources.lines import scan_files
-from scopeline.sources.records import POSITION, Rules, judge_files
+from scopeline.sources.records import POSITION, Rules, screen_files
 from scopeline.tables import Table
 
 _IDS_PER_FILE = 2**31
@@ -17,7 +17,7 @@ _IDS_PER_FILE = 2**31
 
 @dataclass(frozen=True)
 class Delivery:
-    """Finds and judges each dataset's files.
+    """Finds and screens each dataset's files.
 
     A dataset is ``<name>.csv``, the folder ``<name>`` or the folder ``dataset=<name>`` inside
     ``folder``, unless ``names`` gives another file or folder name for it. With
@@ -39,12 +39,12 @@ class Delivery:
                 return scan_files(self.spark, path, multiline=self.multiline)
         return None
 
-    def judge(self, table: Table, rules: Rules | None = None) -> DataFrame | None:
-        """The table's judged records, or ``None`` if it has no file."""
+    def screen(self, table: Table, rules: Rules | None = None) -> DataFrame | None:
+        """The table's screened records, or ``None`` if it has no file."""
         scanned = self.scan(table.name)
         if scanned is None:
             return None
-        return judge_files(scanned, replace(table, surrogate=False) if self.supplied_ids else table, rules)
+        return screen_files(scanned, replace(table, surrogate=False) if self.supplied_ids else table, rules)
 
 
 def read_inferred(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:

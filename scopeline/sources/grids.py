@@ -14,8 +14,8 @@ GRID_COLUMNS = ("stage", "risk_type", "likelihood", "impact", "inherent_score",
 _RATINGS = ("likelihood", "impact")
 
 
-def judge_grid_files(scanned: DataFrame) -> DataFrame:
-    """The judged records of scanned grid files.
+def screen_grid_files(scanned: DataFrame) -> DataFrame:
+    """The screened records of scanned grid files.
 
     Only the first five commas separate fields, so a narrative keeps its commas and quotes.
     The score in the file is typed by hand and goes stale, so it is always computed afresh.
@@ -26,11 +26,11 @@ def judge_grid_files(scanned: DataFrame) -> DataFrame:
         "ragged": F.array_size("_fields") < len(GRID_COLUMNS),
         "bad_number": any_of(F.col(name).isNotNull() & rating.isNull() for name, rating in ratings.items()),
     }
-    judged = (
+    screened = (
         scanned.withColumn("_fields", F.split("line", ",", len(GRID_COLUMNS)))
         .withColumns(texts)
         .withColumns({**ratings, "reason": first_that_holds(reasons)})
         .withColumn("inherent_score", inherent_score())
         .drop("_fields")
     )
-    return number_lines(judged).where(is_record()).select("source_file", *POSITION, *GRID_COLUMNS, "reason", "line")
+    return number_lines(screened).where(is_record()).select("source_file", *POSITION, *GRID_COLUMNS, "reason", "line")

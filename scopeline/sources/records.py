@@ -1,6 +1,6 @@
 """CSV lines as typed records, each with the reason why it is refused, if it is.
 
-*Judged records* have ``file_id``, ``line_no``, the table's columns, ``reason`` (null when
+*Screened records* have ``file_id``, ``line_no``, the table's columns, ``reason`` (null when
 accepted) and, when refused, the original ``line``. The reason is the first that applies of:
 
 ``bad_header``
@@ -35,38 +35,38 @@ POSITION = ("file_id", "line_no")
 type Rules = Mapping[str, Column]
 
 
-def judge_archive(archive: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
-    """The judged records of one table's dataset in a line archive."""
+def screen_archive(archive: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
+    """The screened records of one table's dataset in a line archive."""
     lines = dataset_lines(archive, table.name).drop("dataset")
     headers = lines.where(F.col("line_no") == 1).select("file_id", "line")
-    judged = _judge(lines.where(is_record()), headers, table, rules)
-    return _refuse_repeated_keys(materialize(judged), table)
+    screened = _screen(lines.where(is_record()), headers, table, rules)
+    return _refuse_repeated_keys(materialize(screened), table)
 
 
-def judge_lines(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
-    """Every scanned line, judged on its own; ``is_record`` is false for headers and blanks."""
+def screen_lines(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
+    """Every scanned line, screened on its own; ``is_record`` is false for headers and blanks."""
     headers = first_lines(scanned, _names_only(table.content))
-    judged = _judge(scanned.withColumn("_filled", F.col("line") != ""), headers, table, rules)
-    return number_lines(judged).withColumn("is_record", F.col("_filled") & (F.col("line_no") > 1)).drop("_filled")
+    screened = _screen(scanned.withColumn("_filled", F.col("line") != ""), headers, table, rules)
+    return number_lines(screened).withColumn("is_record", F.col("_filled") & (F.col("line_no") > 1)).drop("_filled")
 
 
-def judge_files(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
-    """The judged records of scanned files, which also name their ``source_file``."""
-    return _refuse_repeated_keys(judge_lines(scanned, table, rules).where("is_record").drop("is_record"), table)
+def screen_files(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
+    """The screened records of scanned files, which also name their ``source_file``."""
+    return _refuse_repeated_keys(screen_lines(scanned, table, rules).where("is_record").drop("is_record"), table)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).drop("reason", "line", "source_file")
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNull()).drop("reason", "line", "source_file")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(screened: DataFrame) -> DataFrame:
     """What a sender needs to fix each refused record: where it is, why, and its text."""
-    columns = [name for name in ("source_file", *POSITION, "reason", "line") if name in judged.columns]
+    columns = [name for name in ("source_file", *POSITION, "reason", "line") if name in screened.columns]
     # Refused records are few and far between; without this each task would write a tiny file.
-    return judged.where(F.col("reason").isNotNull()).select(*columns).hint("rebalance")
+    return screened.where(F.col("reason").isNotNull()).select(*columns).hint("rebalance")
 
 
-def _judge(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | None) -> DataFrame:
+def _screen(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | None) -> DataFrame:
     file_key = [name for name in headers.columns if name != "line"]
     columns = table.content
 
@@ -80,7 +80,7 @@ def _judge(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | No
         "bad_number": any_of(F.expr(f"{name} IS NULL AND _text_{name} IS NOT NULL") for name in numeric),
         "missing_value": any_of(map(F.isnull, table.required)),
     }
-    judged = (
+    screened = (
         lookup(lines, _layouts(headers, columns), file_key, "left")
         .withColumn("_fields", split_fields("line"))
         .selectExpr("*", *(f"get(_fields, _place_{name}) AS _field_{name}" for name in columns))
@@ -89,9 +89,9 @@ def _judge(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | No
         .select(*lines.columns, *columns, first_that_holds({**reasons, **(rules or {})}).alias("reason"))
     )
     if table.key in columns:
-        return judged
+        return screened
     # Nothing can refuse these records any more, so their text need not be stored beside their values.
-    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return screened.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def _names_only(columns: list[str]) -> Column:
@@ -113,15 +113,15 @@ def _layouts(headers: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _refuse_repeated_keys(judged: DataFrame, table: Table) -> DataFrame:
+def _refuse_repeated_keys(screened: DataFrame, table: Table) -> DataFrame:
     if table.key not in table.content:
-        return judged
+        return screened
     position = F.struct(*POSITION)
     repeated = (
-        accepted(judged)
+        accepted(screened)
         .groupBy(table.key)
         .agg(F.min(position).alias("_first"), F.count("*").alias("_records"))
         .where(F.col("_records") > 1)
     )
     reason = F.coalesce("reason", F.when(position > F.col("_first"), "repeated_key"))
-    return lookup(judged, repeated, [table.key], "left").withColumn("reason", reason).select(*judged.columns)
+    return lookup(screened, repeated, [table.key], "left").withColumn("reason", reason).select(*screened.columns)

@@ -41,7 +41,7 @@ record_values AS (
            count(field) FILTER (WHERE required) AS required_values
     FROM named_fields GROUP BY ALL
 ),
-judged_alone AS (
+screened_alone AS (
     SELECT dataset, file_id, line_no, line, v,
            CASE WHEN coalesce(h.is_bad, true) THEN 'bad_header'
                 WHEN len(fields) IS DISTINCT FROM h.width THEN 'ragged'
@@ -54,11 +54,11 @@ judged_alone AS (
     LEFT JOIN record_values USING (dataset, file_id, line_no)
     WHERE line_no > 1
 ),
-judged AS (
+screened AS (
     SELECT * REPLACE (coalesce(reason, CASE WHEN dataset = 'company'
         AND row_number() OVER (PARTITION BY dataset, reason, v['ticker'] ORDER BY file_id, line_no) > 1
         THEN 'repeated_key' END) AS reason)
-    FROM judged_alone
+    FROM screened_alone
 ),
 new_company AS (
     SELECT v['ticker'] AS ticker, v['name'] AS name, v['hq_city'] AS hq_city, v['hq_state'] AS hq_state,
@@ -66,14 +66,14 @@ new_company AS (
            if(map_contains(v, 'sbti_validated'), try_cast(v['sbti_validated'] AS INTEGER), 0) AS sbti_validated,
            try_cast(v['revenue_usd_bn'] AS DOUBLE) AS revenue_usd_bn, try_cast(v['employees'] AS INTEGER) AS employees,
            if(map_contains(v, 'public_listed'), try_cast(v['public_listed'] AS INTEGER), 1) AS public_listed
-    FROM judged WHERE dataset = 'company' AND reason IS NULL
+    FROM screened WHERE dataset = 'company' AND reason IS NULL
 ),
 new_scores AS (
     SELECT v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
            try_cast(v['pillar_e'] AS DOUBLE) AS pillar_e, try_cast(v['pillar_s'] AS DOUBLE) AS pillar_s,
            try_cast(v['pillar_g'] AS DOUBLE) AS pillar_g, try_cast(v['composite'] AS DOUBLE) AS composite,
            v['source'] AS source, v['assurance'] AS assurance
-    FROM judged WHERE dataset = 'pillar_score' AND reason IS NULL
+    FROM screened WHERE dataset = 'pillar_score' AND reason IS NULL
 ),
 new_emissions AS (
     SELECT file_id, line_no, v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
@@ -81,7 +81,7 @@ new_emissions AS (
            v['source_disclosure'] AS source_disclosure,
            if(map_contains(v, 'third_party_verified'), try_cast(v['third_party_verified'] AS INTEGER), 0)
                AS third_party_verified
-    FROM judged WHERE dataset = 'scope_emissions' AND reason IS NULL
+    FROM screened WHERE dataset = 'scope_emissions' AND reason IS NULL
 ),
 valid_emissions AS (FROM new_emissions WHERE scope BETWEEN 1 AND 3 AND reporting_year BETWEEN 2015 AND 2030),
 new_audits AS (
@@ -90,5 +90,5 @@ new_audits AS (
            try_cast(v['suppliers_total'] AS INTEGER) AS suppliers_total,
            try_cast(v['suppliers_flagged_high_risk'] AS INTEGER) AS suppliers_flagged_high_risk,
            try_cast(v['suppliers_remediated'] AS INTEGER) AS suppliers_remediated
-    FROM judged WHERE dataset = 'supplier_audit' AND reason IS NULL
+    FROM screened WHERE dataset = 'supplier_audit' AND reason IS NULL
 ),

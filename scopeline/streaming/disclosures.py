@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.analytics.disclosures import FIGURE, FILING_ORDER, in_million_tonnes
+from scopeline.analytics.disclosures import FIGURE, FILING_ORDER, with_factor
 from scopeline.functions.columns import all_present
 from scopeline.functions.emissions import SCOPES, contract_breaks, valid_scope
 from scopeline.functions.periods import SECONDS_PER_DAY, utc_date
@@ -44,14 +44,13 @@ def monitor_contracts(feed: DataFrame, factors: DataFrame, location: str, every:
     day = ["provider", "filing_day"]
     late = F.unix_micros("received_at") - F.unix_micros("filed_at") > _LATE_AFTER_MICROS
     flagged = feed.withColumns({"filing_day": utc_date("filed_at"), **contract_breaks(), "late": late})
-    filings = first_arrivals(
-        flagged.select("disclosure_id", *day, "bad_scope", "bad_year", "late", "withdrawn", "amount", "unit")
-    )
+    kept = ["disclosure_id", *day, "bad_scope", "bad_year", "late", "withdrawn", "unit"]
+    filings = first_arrivals(flagged.select(*kept))
 
     def count(new_filings: DataFrame) -> DataFrame:
         findings = [F.count_if(name).alias(name) for name in ("bad_scope", "bad_year", "bad_unit", "late")]
         return (
-            in_million_tonnes(new_filings, factors)
+            with_factor(new_filings, factors)
             .withColumn("bad_unit", ~F.col("withdrawn") & F.col("factor").isNull())
             .groupBy(*day)
             .agg(F.count("*").alias("filings"), *findings)

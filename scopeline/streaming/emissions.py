@@ -21,10 +21,10 @@ _FACT_KINDS = ("emissions", "score", "audit")
 def track_scope3_share(emissions: DataFrame, location: str, every: str | None = None) -> RunningJob:
     """Keep each ticker's yearly Scope 3 share, and quarantine rows that break the contract."""
     spark = emissions.sparkSession
-    judged = emissions.withColumn("reason", first_that_holds(contract_breaks()))
-    broken = judged.where(F.col("reason").isNotNull())
+    screened = emissions.withColumn("reason", first_that_holds(contract_breaks()))
+    broken = screened.where(F.col("reason").isNotNull())
     shares = (
-        judged.where(F.col("reason").isNull())
+        screened.where(F.col("reason").isNull())
         .groupBy(*COMPANY_YEAR)
         .agg(F.count("*").alias("row_count"), *share_sums())
         .withColumn("scope3_pct", percent("scope3", "total"))

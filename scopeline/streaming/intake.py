@@ -9,7 +9,7 @@ from scopeline.functions.emissions import AMOUNT, contract_breaks
 from scopeline.operators.unions import stack
 from scopeline.sources.delivery import with_dense_ids
 from scopeline.sources.lines import stream_files, with_read_order
-from scopeline.sources.records import accepted, judge_lines, rejected
+from scopeline.sources.records import accepted, screen_lines, rejected
 from scopeline.streaming.runtime import RunningJob, start
 from scopeline.streaming.sinks import AppendedTable, SummedTable
 from scopeline.tables import SCOPE_EMISSIONS
@@ -52,7 +52,7 @@ class EmissionsIntake:
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of files. The receipts come last, so a repeated batch gives out the same ids."""
         contract = contract_breaks()
-        lines = judge_lines(with_read_order(batch), SCOPE_EMISSIONS, contract)
+        lines = screen_lines(with_read_order(batch), SCOPE_EMISSIONS, contract)
         records = lines.where("is_record")
         ids_used = self._receipts.read().agg(F.expr("sum(records - rejected - out_of_contract)")).first()[0] or 0
         self.emissions.write(with_dense_ids(accepted(records), SCOPE_EMISSIONS, after=ids_used), batch_id)

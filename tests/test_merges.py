@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from scopeline.plans.ingest import conform_risks, convert_units, ingest_disclosures
 from scopeline.plans.loads import fill, set_up
 from scopeline.plans.merges import merge_emissions, merge_rules, upsert_companies
-from scopeline.sources.records import judge_archive
+from scopeline.sources.records import screen_archive
 from scopeline.sources.versions import read_published
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import COMPANY, CSV_LINE, DISCLOSURE_FEED, RISK_MATRIX, SCOPE_EMISSIONS, UNIT_FACTOR
@@ -21,11 +21,11 @@ def test_merging_twice_leaves_the_same_rows_and_ids(spark, tmp_path):
     stored += [(7, "A", 2020, 1, 3.0)]
     warehouse = set_up(Warehouse(spark, str(tmp_path)), {"scope_emissions": frame(spark, SCOPE_EMISSIONS, stored)})
     lines = ["ticker,reporting_year,scope,co2e_mt_million", "A,2023,1,7", "B,2024,3,1", "B,2024,3,1", ",2024,3,1"]
-    judged = judge_archive(_archive(spark, SCOPE_EMISSIONS, lines), SCOPE_EMISSIONS, merge_rules())
+    screened = screen_archive(_archive(spark, SCOPE_EMISSIONS, lines), SCOPE_EMISSIONS, merge_rules())
     merged = [*stored[2:], (12, "A", 2023, 1, 7.0), (13, "B", 2024, 3, 1.0), (14, "B", 2024, 3, 1.0)]
 
     for new_group in ("inserted", "replaced"):
-        actions = tuples(merge_emissions(warehouse, judged), "reporting_year", "scope", "action")
+        actions = tuples(merge_emissions(warehouse, screened), "reporting_year", "scope", "action")
         kept = [(2023, 2, "kept"), (0, 9, "kept"), (2020, 1, "kept")]
         assert_same_rows(actions, [*kept, (2023, 1, "replaced"), (2024, 3, new_group)])
         assert_same_rows([row[:5] for row in tuples(warehouse.read(SCOPE_EMISSIONS))], merged)
@@ -39,10 +39,10 @@ def test_upserting_twice_leaves_the_same_companies(spark, tmp_path):
     stored = [{"ticker": t, "name": "Old", "hq_city": "Town", "sbti_validated": 0, "public_listed": 1} for t in "ABC"]
     warehouse = fill(Warehouse(spark, str(tmp_path)), {"company": frame(spark, COMPANY, stored)})
     lines = ["ticker,name,hq_city", "A,Old,Town", "B,Old,", "D,New,Port", "D,Newer,Port"]
-    judged = judge_archive(_archive(spark, COMPANY, lines), COMPANY)
+    screened = screen_archive(_archive(spark, COMPANY, lines), COMPANY)
 
-    first = tuples(upsert_companies(warehouse, judged).orderBy("ticker"), "action")
-    second = tuples(upsert_companies(warehouse, judged).orderBy("ticker"), "action")
+    first = tuples(upsert_companies(warehouse, screened).orderBy("ticker"), "action")
+    second = tuples(upsert_companies(warehouse, screened).orderBy("ticker"), "action")
     assert first == [("unchanged",), ("updated",), ("kept",), ("inserted",)]
     assert second == [("unchanged",), ("unchanged",), ("kept",), ("unchanged",)]
     cities = tuples(warehouse.read(COMPANY), "ticker", "hq_city")

@@ -60,13 +60,13 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
         "company/3.csv": "ticker,name,remarks\nE,Eee,hello\n",
         "company/4.csv": "\nticker,name\nF,Eff\n",
     }
-    judged = Delivery(spark, write_files(tmp_path, files)).judge(COMPANY)
+    screened = Delivery(spark, write_files(tmp_path, files)).screen(COMPANY)
     assert_same_rows(
-        tuples(accepted(judged), "ticker", "name", "naics_code", "sbti_validated", "public_listed"),
+        tuples(accepted(screened), "ticker", "name", "naics_code", "sbti_validated", "public_listed"),
         [("A", "First", None, 0, 1), ("B", "Bee, Inc.", "007", 0, None)],
     )
     assert_same_rows(
-        tuples(rejected(judged), "file_id", "line_no", "reason", "line"),
+        tuples(rejected(screened), "file_id", "line_no", "reason", "line"),
         [
             (1, 3, "missing_value", "B,"),
             (1, 5, "repeated_key", "A,Second"),
@@ -82,22 +82,23 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
 def test_supplied_ids_and_quoted_line_breaks_are_kept_on_request(spark, tmp_path):
     text = '\ufeffopp_id,opp_name\r\n40,"two\r\nlines"\r\n,no id\r\n\r\n40,same id\r\n7,last'
     folder = write_files(tmp_path, {"ideas.csv": text})
-    judged = Delivery(spark, folder, {"opportunity": "ideas.csv"}, supplied_ids=True, multiline=True).judge(OPPORTUNITY)
-    loaded = with_ids(accepted(judged), OPPORTUNITY)
+    delivery = Delivery(spark, folder, {"opportunity": "ideas.csv"}, supplied_ids=True, multiline=True)
+    screened = delivery.screen(OPPORTUNITY)
+    loaded = with_ids(accepted(screened), OPPORTUNITY)
     assert_same_rows(tuples(loaded, "opp_id", "opp_name"), [(40, "two\r\nlines"), (41, "no id"), (7, "last")])
-    assert tuples(rejected(judged), "line_no", "reason") == [(5, "repeated_key")]
+    assert tuples(rejected(screened), "line_no", "reason") == [(5, "repeated_key")]
 
 
 def test_two_files_under_one_number_are_refused(spark, tmp_path):
     folder = write_files(tmp_path, {f"company/file_id=1/{name}.csv": "ticker,name\nA,Acme\n" for name in "ab"})
     with pytest.raises(Exception, match="another file has the same number"):
-        Delivery(spark, folder).judge(COMPANY)
+        Delivery(spark, folder).screen(COMPANY)
 
 
 def test_a_folder_without_visible_files_is_no_delivery(spark, tmp_path):
     folder = write_files(tmp_path, {"company/_SUCCESS": "", "company/sub/.hidden": "x"})
-    assert Delivery(spark, folder).judge(COMPANY) is None
-    assert Delivery(spark, folder).judge(PILLAR_SCORE) is None
+    assert Delivery(spark, folder).screen(COMPANY) is None
+    assert Delivery(spark, folder).screen(PILLAR_SCORE) is None
 
 
 def test_inferred_read(spark, tmp_path):
