@@ -1,6 +1,6 @@
 """Folders on whichever file system Spark is configured for."""
 
-from pathlib import PurePosixPath
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,7 +34,13 @@ def holds_files(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and search(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
-    """What matches a glob pattern, as paths without their scheme."""
-    file_system, location = resolve(spark, pattern)
-    return [PurePosixPath(match.getPath().toUri().getPath()) for match in file_system.globStatus(location) or ()]
+def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> Iterator[str]:
+    """The names of the folders in ``path``, last first; with ``holding``, of those that have that file.
+
+    Folders are looked into one at a time, so taking only the first few is cheap however many there are.
+    """
+    file_system, pattern = resolve(spark, f"{path}/*")
+    for entry in reversed(file_system.globStatus(pattern) or ()):
+        folder = entry.getPath()
+        if entry.isDirectory() and (holding is None or file_system.exists(folder.suffix(f"/{holding}"))):
+            yield folder.getName()

@@ -6,14 +6,14 @@ put its ``_SUCCESS`` marker there. Nothing is ever deleted. A folder has one wri
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from scopeline.folders import matching_paths
+from scopeline.folders import subfolders
 from scopeline.session import concurrently
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}(?:-(?P<label>[\w.-]+))?", re.ASCII)
@@ -30,14 +30,23 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        names = (_VERSION_NAME.fullmatch(marker.parent.name) for marker in markers)
-        return sorted(Version(int(name["number"]), f"{self.path}/{name[0]}", name["label"]) for name in names if name)
+    def newest_first(self) -> Iterator[Version]:
+        """The complete versions."""
+        for name in map(_VERSION_NAME.fullmatch, subfolders(self.spark, self.path, holding="_SUCCESS")):
+            if name:
+                yield Version(int(name["number"]), f"{self.path}/{name[0]}", name["label"])
+
+    def since(self, is_start: Callable[[Version], bool]) -> list[Version]:
+        """The newest version that ``is_start`` and all after it, oldest first; all if none is."""
+        versions = []
+        for version in self.newest_first():
+            versions.append(version)
+            if is_start(version):
+                break
+        return versions[::-1]
 
     def current(self) -> Version | None:
-        return max(self.versions(), default=None)
+        return next(self.newest_first(), None)
 
     def current_path(self) -> str:
         """Where the newest complete version lies."""

@@ -5,6 +5,7 @@ by their footers, and a merge rewrites only its years.
 """
 
 import hashlib
+import posixpath
 import re
 from collections.abc import Collection
 from urllib.parse import unquote
@@ -12,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopeline.folders import make_folder, matching_paths, qualified
+from scopeline.folders import make_folder, qualified, subfolders
 from scopeline.functions.scoring import PILLAR_WEIGHTS, inherent_score
 from scopeline.operators.sizes import fits_one_task
 from scopeline.sources.parquet import literal_table, no_rows
@@ -144,16 +145,12 @@ class Warehouse:
     def _current_files(self, table: Table) -> str | None:
         """The folder of the table's rows or, after a merge, a pattern of each year's newest folder."""
         folder = self._folder(table)
-        versions = folder.versions()
-        if not versions or versions[-1].label != _SOME_YEARS:
-            return versions[-1].path if versions else None
-        newest = {}
-        for version in reversed(versions):
-            for year in matching_paths(self.spark, f"{version.path}/year=*"):
-                newest.setdefault(year.name, f"{year.parent.name}/{year.name}")
-            if version.label != _SOME_YEARS:
-                break
-        return f"{folder.path}/{{{','.join(newest.values())}}}" if newest else versions[-1].path
+        versions = folder.since(lambda version: version.label != _SOME_YEARS)
+        if len(versions) <= 1:
+            return versions[0].path if versions else None
+        newest = {year: version.path for version in versions for year in subfolders(self.spark, version.path)}
+        choices = ",".join(f"{posixpath.basename(path)}/{year}" for year, path in newest.items())
+        return f"{folder.path}/{{{choices}}}" if newest else versions[-1].path
 
     def _catalog_location(self, table: Table) -> str:
         files = self._current_files(table)

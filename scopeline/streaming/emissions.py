@@ -71,7 +71,7 @@ def refresh_master(
         companies, known = company, facts.read_unmerged()
         # The first batch also gives the companies without facts their rows.
         if batch_id > 0:
-            mentioned = facts.read_batch(batch_id).select("ticker").distinct()
+            mentioned = facts.read_last_batch().select("ticker").distinct()
             companies, known = (lookup(rows, mentioned, ["ticker"], "left_semi") for rows in (companies, known))
         master.write(rebuild(companies, known), batch_id)
 

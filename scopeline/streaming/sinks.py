@@ -44,11 +44,11 @@ class AppendedTable:
             self._add(rows, batch_id)
 
     def read(self) -> DataFrame:
-        return self._scan(self._folder.versions()).drop(_BATCH)
+        return self._scan(list(self._folder.newest_first())).drop(_BATCH)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """What was stored for one batch."""
-        return self._scan([version for version in self._folder.versions() if version.number == batch_id]).drop(_BATCH)
+    def read_last_batch(self) -> DataFrame:
+        """What was stored for the last batch."""
+        return self._scan([self._folder.current()]).drop(_BATCH)
 
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         self._store(rows, batch_id)
@@ -99,9 +99,7 @@ class UpsertedTable(AppendedTable):
             self._store(self._apply(self._scan(live[:1]), changes), batch_id, _SNAPSHOT)
 
     def _live_versions(self) -> list[Version]:
-        versions = self._folder.versions()
-        since = max((version.number for version in versions if version.label == _SNAPSHOT), default=0)
-        return [version for version in versions if version.number >= since]
+        return self._folder.since(lambda version: version.label == _SNAPSHOT)
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Merge only the keys that changed; the rest of the snapshot passes through as it is."""

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

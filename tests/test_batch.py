@@ -40,15 +40,14 @@ def _job(spark, tmp_path, files, **options) -> BatchJob:
 
 
 def _text(spark, folder) -> str:
-    return "".join(
-        part.read_bytes().decode() for part in part_files(VersionedFolder(spark, str(folder)).current_path())
-    )
+    parts = part_files(VersionedFolder(spark, str(folder)).current_path())
+    return "".join(part.read_bytes().decode() for part in parts)
 
 
 def _writes(job: BatchJob) -> list[int]:
-    return [
-        len(VersionedFolder(job.warehouse.spark, f"{job.warehouse.location}/{t.name}").versions()) for t in BATCH_TABLES
-    ]
+    """How often each of the batch's tables has been written."""
+    folders = [VersionedFolder(job.warehouse.spark, f"{job.warehouse.location}/{table.name}") for table in BATCH_TABLES]
+    return [len(list(folder.newest_first())) for folder in folders]
 
 
 def test_a_crashed_run_resumes_and_a_rerun_changes_nothing(spark, tmp_path, monkeypatch):

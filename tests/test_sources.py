@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,12 +144,23 @@ def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):
     assert_same_rows(read_published(spark, folder), [(0,), (1,), (2,)])
     publish(spark.range(1), folder)
     assert tuples(read_published(spark, folder)) == [(0,)]
-    assert [version.number for version in VersionedFolder(spark, folder).versions()] == [1, 2]
+    assert [version.number for version in VersionedFolder(spark, folder).newest_first()] == [2, 1]
+
+
+def test_versions_are_ordered_by_number_and_need_their_marker(spark, tmp_path):
+    names = ["v00000009-ffffffff/_SUCCESS", "v00000010-00000000-note/_SUCCESS", "v00000002-aaaaaaaa/_SUCCESS"]
+    names += ["v00000011-bbbbbbbb/part-0", "unrelated/_SUCCESS", "v00000012-cccccccc"]
+    folder = VersionedFolder(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    assert [
+        (version.number, version.label) for version in folder.newest_first()
+    ] == [(10, "note"), (9, None), (2, None)]
+    with pytest.raises(FileNotFoundError):
+        VersionedFolder(spark, f"{tmp_path}/never written").current_path()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in materialize(spark.range(1)).inputFiles())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert all(urlparse(shared).path in path for path in materialize(spark.range(1)).inputFiles())
 
 
 def test_a_scope_frees_only_its_own_scratch_space(spark):
