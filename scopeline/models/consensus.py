@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scopeline.functions.columns import all_present
 from scopeline.operators.joins import lookup
 from scopeline.scratch import materialize
-from scopeline.sources.parquet import literal_table
+from scopeline.sources.literals import literal_table
 from scopeline.tables import COMPANY_YEAR, Table
 
 _OFFSETS = Table("source_offsets", {"source": "string", "offset": "double"})

@@ -1,9 +1,8 @@
 """The batch job: delivered CSV files to warehouse tables, the master export and the summary."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from scopeline.quality.gate import gate_report
 from scopeline.scratch import scratch_scope
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.parquet import literal_table
+from scopeline.sources.literals import literal_table
 from scopeline.sources.records import accepted
 from scopeline.sources.versions import publish
 from scopeline.sources.warehouse import Warehouse
@@ -71,63 +70,64 @@ class BatchJob:
     run_id: str | None = None
     tables: Sequence[Table] = BATCH_TABLES
 
-    def run(self, max_steps: int | None = None) -> BatchResult:
-        """Run the steps, or only the first ``max_steps`` of them, and store the run report."""
-        with scratch_scope(self.warehouse.spark):
-            done = list(islice(self._steps(self.tables[:max_steps]), max_steps))
-        planned = [*(f"load_{table.name}" for table in self.tables), *_CHECKS, "export", "summary"]
-        steps = done + [Step(name, "not_run") for name in planned[len(done) :]]
+    def run(self, stop_after: int | None = None) -> BatchResult:
+        """Run the job and store its report. ``stop_after`` ends it once that many tables stand."""
+        spark = self.warehouse.spark
+        planned = [*map(_load_name, self.tables), *_CHECKS, "export", "summary"]
+        with scratch_scope(spark):
+            done = {step.step: step for step in self._steps(self.tables[:stop_after], stop_after is None)}
+        steps = [done.get(name, Step(name, "not_run")) for name in planned]
         records = [{"step_no": number, **step._asdict()} for number, step in enumerate(steps, start=1)]
-        report = literal_table(self.warehouse.spark, RUN_REPORT, records)
-        return BatchResult(steps, publish(report, f"{self.output_dir}/{RUN_REPORT.name}"))
-
-    def _steps(self, tables: Sequence[Table]) -> Iterator[Step]:
-        self.warehouse.create()
-        loads = self._gated_loads if self.validation == Validation.STRICT else self._direct_loads
-        for step in loads(tables):
-            yield step
-            if step.status == "failed":
-                return
-        company, scores, emissions, audits = map(self.warehouse.read, BATCH_TABLES)
-        yield Step("export", "ok", export_master(company, emissions, scores, audits, self.output_dir))
-        yield Step("summary", "ok", publish_summary(emissions, self.output_dir).count())
+        report = publish(literal_table(spark, RUN_REPORT, records), f"{self.output_dir}/{RUN_REPORT.name}")
+        return BatchResult(steps, report)
 
-    def _direct_loads(self, tables: Sequence[Table]) -> Iterator[Step]:
-        def load(table: Table) -> Step:
-            if self._already_stands(table):
-                return _load_step(table, self.warehouse.read(table).count())
-            checked = table == SCOPE_EMISSIONS and self.validation == Validation.QUARANTINE
-            screened = self.delivery.screen(table, contract_breaks() if checked else None)
-            return _load_step(table, self._store(table, screened))
-
-        yield from concurrently(self.warehouse.spark, load, tables)
-        yield from (Step(check, "skipped") for check in _CHECKS)
-
-    def _gated_loads(self, tables: Sequence[Table]) -> Iterator[Step]:
-        """Screen everything, check the emissions that would stand, and only then store anything."""
-        pending: dict[str, DataFrame | None] = {}
-
-        def screen(table: Table) -> Step:
-            if self._already_stands(table):
-                return _load_step(table, self.warehouse.read(table).count())
-            screened = pending[table.name] = self.delivery.screen(table)
-            return _load_step(table, None if screened is None else accepted(screened).count())
-
-        yield from concurrently(self.warehouse.spark, screen, tables)
-        delivered = pending.get(SCOPE_EMISSIONS.name)
-        emissions = self.warehouse.read(SCOPE_EMISSIONS) if delivered is None else accepted(delivered)
-        violations = {f"check_{row.rule}": row.violations for row in gate_report(emissions).collect()}
-        for check in _CHECKS:
-            yield Step(check, "failed" if violations[check] else "ok", violations[check])
-        unstored = [table for table in tables if table.name in pending]
-        concurrently(self.warehouse.spark, lambda table: self._store(table, pending[table.name]), unstored)
+    def _steps(self, tables: Sequence[Table], to_the_end: bool) -> list[Step]:
+        spark = self.warehouse.create().spark
+        due = [table for table in tables if not self._already_stands(table)]
+        screened = dict(zip((table.name for table in due), concurrently(spark, self._screen, due), strict=True))
+        checks = self._check(screened.get(SCOPE_EMISSIONS.name))
+        passed = all(check.status != "failed" for check in checks)
 
-    def _store(self, table: Table, screened: DataFrame | None) -> int | None:
-        return store_records(self.warehouse, table, screened, run_id=self.run_id)
+        def load(table: Table) -> Step:
+            if table not in due:
+                return Step(_load_name(table), "ok", self.warehouse.read(table).count())
+            records = screened[table.name]
+            if passed:
+                loaded = store_records(self.warehouse, table, records, run_id=self.run_id)
+            else:
+                loaded = None if records is None else accepted(records).count()
+            return Step(_load_name(table), "skipped" if loaded is None else "ok", loaded or 0)
+
+        loads = concurrently(spark, load, tables)
+        return [*loads, *checks, *(self._publish() if passed and to_the_end else [])]
 
     def _already_stands(self, table: Table) -> bool:
         return self.run_id is not None and self.warehouse.was_written_by(table, self.run_id)
 
+    def _screen(self, table: Table) -> DataFrame | None:
+        quarantines = table == SCOPE_EMISSIONS and self.validation == Validation.QUARANTINE
+        return self.delivery.screen(table, contract_breaks() if quarantines else None)
+
+    def _check(self, delivered: DataFrame | None) -> list[Step]:
+        """In a strict run, check the emissions that would stand, up to the first rule that they break."""
+        if self.validation != Validation.STRICT:
+            return [Step(name, "skipped") for name in _CHECKS]
+        emissions = self.warehouse.read(SCOPE_EMISSIONS) if delivered is None else accepted(delivered)
+        steps = []
+        for rule in gate_report(emissions).collect():
+            steps.append(Step(f"check_{rule.rule}", "failed" if rule.blocks else "ok", rule.violations))
+            if rule.blocks:
+                break
+        return steps
+
+    def _publish(self) -> list[Step]:
+        company, scores, emissions, audits = map(self.warehouse.read, BATCH_TABLES)
+        outputs = {
+            "export": lambda: export_master(company, emissions, scores, audits, self.output_dir),
+            "summary": lambda: publish_summary(emissions, self.output_dir).count(),
+        }
+        return concurrently(self.warehouse.spark, lambda name: Step(name, "ok", outputs[name]()), outputs)
+
 
-def _load_step(table: Table, loaded: int | None) -> Step:
-    return Step(f"load_{table.name}", "skipped" if loaded is None else "ok", loaded or 0)
+def _load_name(table: Table) -> str:
+    return f"load_{table.name}"

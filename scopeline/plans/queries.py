@@ -20,7 +20,8 @@ from scopeline.scratch import scratch_folder
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery
 from scopeline.sources.grids import GRID_COLUMNS
-from scopeline.sources.parquet import no_rows, read_table, read_tables, tables_by_name
+from scopeline.sources.literals import no_rows
+from scopeline.sources.parquet import read_table, read_tables, tables_by_name
 from scopeline.sources.records import screen_archive
 from scopeline.sources.versions import publish
 from scopeline.sources.warehouse import Warehouse
@@ -76,7 +77,7 @@ def esg_batch_gated_run(spark: SparkSession, data_dir: str, output_dir: str | No
 def esg_batch_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivery in two sittings, stopping after two tables, and return the Scope 3 summary."""
     job = _batch_job(spark, data_dir, output_dir, Validation.QUARANTINE)
-    job.run(max_steps=2)
+    job.run(stop_after=2)
     job.run()
     return publishing.read_summary(spark, job.output_dir).drop("position", "line")
 

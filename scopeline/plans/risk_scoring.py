@@ -13,7 +13,7 @@ from scopeline.operators.unions import stack
 from scopeline.plans.loads import load_risk_grids
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery, with_ids
-from scopeline.sources.parquet import no_rows
+from scopeline.sources.literals import no_rows
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import publish, publish_all
 from scopeline.tables import PILLAR_SCORE, RISK_CELLS, RISK_REGISTER, SCOPE_EMISSIONS, Table

@@ -1,18 +1,21 @@
-"""Declared tables stored as ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
+"""Declared tables in a data folder, where each is ``<table>.parquet``: a file or a folder of files."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from scopeline.functions.columns import fan_out
+from scopeline.folders import exists
+from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    """The table under its declared schema. ``data_dir`` may also be a warehouse's location."""
+    path = f"{data_dir}/{table.name}.parquet"
+    if not exists(spark, path) and (warehouse := Warehouse(spark, data_dir)).has(table):
+        return warehouse.read(table).select(*table.columns)
+    return spark.read.schema(table.ddl).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -32,15 +35,3 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     """The table as a stream of the files it has now and those that are added later."""
     # A streaming source takes a lone file only through a pattern, hence the braces.
     return file_stream(spark, files_per_batch).schema(table.ddl).parquet(f"{data_dir}/{{{table.name}}}.parquet")
-
-
-def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).where("false")
-
-
-def literal_table(spark: SparkSession, table: Table, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few hand-written records, such as seed rows or a register, in a declared schema."""
-    rows = [{name: F.lit(record.get(name)).cast(kind) for name, kind in table.columns.items()} for record in records]
-    return spark.range(1, numPartitions=1).select(fan_out(rows)) if rows else no_rows(spark, table.ddl)

@@ -51,7 +51,7 @@ def screen_lines(scanned: DataFrame, table: Table, rules: Rules | None = None) -
 
 
 def screen_files(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
-    """The screened records of scanned files, which also name their ``source_file``."""
+    """The screened records of scanned files; refused ones also name their ``source_file``."""
     return _refuse_repeated_keys(screen_lines(scanned, table, rules).where("is_record").drop("is_record"), table)
 
 
@@ -90,8 +90,9 @@ def _screen(lines: DataFrame, headers: DataFrame, table: Table, rules: Rules | N
     )
     if table.key in columns:
         return screened
-    # Nothing can refuse these records any more, so their text need not be stored beside their values.
-    return screened.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    # Nothing can refuse these records any more, so only the refused ones need their text and path stored.
+    evidence = [name for name in ("line", "source_file") if name in lines.columns]
+    return screened.withColumns({name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in evidence})
 
 
 def _names_only(columns: list[str]) -> Column:

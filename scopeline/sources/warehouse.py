@@ -13,10 +13,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopeline.folders import make_folder, qualified, subfolders
+from scopeline.folders import exists, make_folder, qualified, subfolders
 from scopeline.functions.scoring import PILLAR_WEIGHTS, inherent_score
 from scopeline.operators.sizes import fits_one_task
-from scopeline.sources.parquet import literal_table, no_rows
+from scopeline.sources.literals import literal_table, no_rows
 from scopeline.sources.versions import VersionedFolder, publish, read_published
 from scopeline.sources.views import create_views
 from scopeline.tables import RISK_MATRIX, SASB_WEIGHTS, STAR_SCHEMA, Table
@@ -84,6 +84,10 @@ class Warehouse:
     def sql_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was created or written here."""
+        return self.is_filled(table) or exists(self.spark, self._empty_folder(table))
+
     def is_filled(self, table: Table) -> bool:
         """Whether the table was ever written, even with no rows."""
         return self._folder(table).current() is not None
@@ -124,6 +128,10 @@ class Warehouse:
     def _folder(self, table: Table) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{table.name}")
 
+    def _empty_folder(self, table: Table) -> str:
+        """Where the catalog points until the table is first written."""
+        return f"{self.location}/{table.name}/empty"
+
     def _write(self, table: Table, rows: DataFrame, label: str | None) -> DataFrame:
         if table.name == RISK_MATRIX.name:
             rows = rows.withColumn("inherent_score", inherent_score())
@@ -155,7 +163,7 @@ class Warehouse:
     def _catalog_location(self, table: Table) -> str:
         files = self._current_files(table)
         if files is None:
-            make_folder(self.spark, files := f"{self._folder(table).path}/empty")
+            make_folder(self.spark, files := self._empty_folder(table))
         return files
 
     def _repoint(self, table: Table) -> bool:

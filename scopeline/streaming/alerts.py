@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scopeline.functions.scoring import HOTSPOT_THRESHOLD, is_hotspot
 from scopeline.operators.joins import lookup
 from scopeline.scratch import materialize
-from scopeline.sources.parquet import no_rows
+from scopeline.sources.literals import no_rows
 from scopeline.streaming.runtime import RunningJob, first_arrivals, start
 from scopeline.streaming.sinks import AppendedTable
 from scopeline.tables import COMPANY_YEAR

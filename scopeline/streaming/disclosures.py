@@ -8,7 +8,7 @@ from scopeline.functions.columns import all_present
 from scopeline.functions.emissions import SCOPES, contract_breaks, valid_scope
 from scopeline.functions.periods import SECONDS_PER_DAY, utc_date
 from scopeline.operators.selection import last_per_key
-from scopeline.sources.parquet import no_rows
+from scopeline.sources.literals import no_rows
 from scopeline.streaming.runtime import RunningJob, first_arrivals, start
 from scopeline.streaming.sinks import AppendedTable, SummedTable, UpsertedTable
 

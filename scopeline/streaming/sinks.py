@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import last_per_key
 from scopeline.scratch import materialize
-from scopeline.sources.parquet import no_rows
+from scopeline.sources.literals import no_rows
 from scopeline.sources.versions import Version, VersionedFolder
 
 _BATCH = "_batch"

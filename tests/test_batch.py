@@ -81,6 +81,13 @@ def test_a_crashed_run_resumes_and_a_rerun_changes_nothing(spark, tmp_path, monk
     assert_same_rows(read_master_export(spark, job.output_dir), export)
 
 
+def test_a_run_can_stop_after_some_tables(spark, tmp_path):
+    job = _job(spark, tmp_path, FILES, run_id="r1")
+    assert [step.status for step in job.run(stop_after=2).steps[:4]] == ["ok", "ok", "not_run", "not_run"]
+    assert _writes(job) == [1, 1, 0, 0]
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["run_report"]
+
+
 def test_a_strict_run_publishes_only_what_keeps_the_contract(spark, tmp_path):
     job = _job(spark, tmp_path, FILES, validation=Validation.STRICT)
     passed = job.run()

@@ -8,7 +8,7 @@ from scopeline.analytics.opportunities import quantify_register
 from scopeline.errors import ContractViolation
 from scopeline.quality.gate import pass_gate
 from scopeline.quality.integrity import constraint_report
-from scopeline.sources.parquet import literal_table
+from scopeline.sources.literals import literal_table
 from scopeline.tables import (
     COMPANY,
     PILLAR_SCORE,

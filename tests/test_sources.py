@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from scopeline.functions.fields import field_text, split_fields, typed_value
@@ -15,6 +16,7 @@ from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery, read_inferred, with_ids
 from scopeline.sources.exports import read_csv_export, write_csv
 from scopeline.sources.lines import number_lines, scan_files
+from scopeline.sources.parquet import read_table
 from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import VersionedFolder, publish, read_published
 from scopeline.sources.warehouse import Warehouse
@@ -177,6 +179,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
+def test_a_warehouse_serves_as_a_data_folder(spark, tmp_path):
+    write_files(tmp_path, {"company/unrelated.txt": ""})
+    with pytest.raises(AnalysisException, match="company.parquet"):
+        read_table(spark, str(tmp_path), COMPANY)
+    warehouse = Warehouse(spark, str(tmp_path)).create()
+    warehouse.replace(RISK_MATRIX, frame(spark, RISK_MATRIX, [(1, "A", 2023, "s", "op")]))
+    assert tuples(read_table(spark, str(tmp_path), RISK_MATRIX)) == [(1, "A", 2023, "s", "op", None, None, None, None)]
+    assert read_table(spark, str(tmp_path), OPPORTUNITY).isEmpty()
+
+
 def test_a_warehouse_does_not_take_over_another_database(spark, tmp_path):
     Warehouse(spark, f"{tmp_path}/100% ours", "taken").create()
     Warehouse(spark, f"{tmp_path}/100% ours/", "taken")
