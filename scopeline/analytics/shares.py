@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.errors import ContractViolation
-from scopeline.functions.emissions import AMOUNT, scope_columns, share_sums
+from scopeline.functions.emissions import AMOUNT, SCOPES, scope_columns, scope_sum_or_zero, share_sums, valid_scope
 from scopeline.functions.figures import grouped_decimal, summary_line
 from scopeline.functions.percentages import percent, rounded_percent
 from scopeline.operators.ordering import numbered, scan_in_order
 from scopeline.operators.selection import in_latest_year
+from scopeline.scratch import materialize
 from scopeline.tables import COMPANY_YEAR
 
 
@@ -41,10 +42,13 @@ def scope_cells(emissions: DataFrame) -> DataFrame:
 
 
 def _latest_breakdown(emissions: DataFrame) -> DataFrame:
+    # Added in a fixed order, so that the share, which rows are sorted by, is the same on a retry.
+    other_scopes = F.sum(F.when(valid_scope(), 0.0).otherwise(F.col(AMOUNT)))
+    total = sum(map(scope_sum_or_zero, SCOPES)) + other_scopes
     pivot = (
         scope_cells(in_latest_year(emissions))
         .groupBy(*COMPANY_YEAR)
-        .agg(*scope_columns(), F.sum(AMOUNT).alias("total"), (F.max("lines") > 1).alias("refused"))
+        .agg(*scope_columns(), total.alias("total"), (F.max("lines") > 1).alias("refused"))
         .withColumn("scope3_pct", percent("scope3", "total"))
     )
     figures = ("scope1", "scope2", "scope3", "total", "scope3_pct")
@@ -86,7 +90,7 @@ def cluster_footprint(emissions: DataFrame) -> DataFrame:
 
 def scope3_concentration_curve(emissions: DataFrame) -> DataFrame:
     """The latest year's Scope 3 emitters from the largest down, with a running share."""
-    tonnage = (
+    tonnage = materialize(
         in_latest_year(emissions)
         .where((F.col("scope") == 3) & F.col("ticker").isNotNull())
         .groupBy("ticker")

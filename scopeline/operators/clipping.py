@@ -23,6 +23,9 @@ _SUMMARY = {"size": "bigint", "kept": "bigint", "rounds": "int", "mean": "double
 # A value that lies exactly on the limit stays, whichever way the arithmetic rounds.
 _SLACK = 1 + 1e-12
 
+# So does one that differs from the mean only in its last bits, as equal sums can.
+_NOISE = 1e-14
+
 
 def clip_outliers(rows: DataFrame, by: Sequence[str], value: str, deviations: float) -> DataFrame:
     """Remove values more than ``deviations`` standard deviations from their group's mean, repeatedly.
@@ -54,8 +57,8 @@ def _clip_in_tasks(values: DataFrame, by: Sequence[str], reach: float) -> DataFr
         while True:
             mean = np.average(value, weights=weight)
             distance = np.abs(value - mean)
-            outside = distance > reach * np.sqrt(np.average(distance**2, weights=weight))
-            if len(value) == 1 or not outside.any():
+            outside = distance > reach * np.sqrt(np.average(distance**2, weights=weight)) + abs(mean) * _NOISE
+            if not outside.any():
                 break
             value, weight, rounds = value[~outside], weight[~outside], rounds + 1
         summary = {"size": size, "kept": weight.sum(), "rounds": np.int32(rounds), "mean": mean, "highest": value.max()}
@@ -75,7 +78,7 @@ def _clip_by_passes(values: DataFrame, groups: DataFrame, by: Sequence[str], rea
     ranges = groups.withColumns({"lowest": F.lit(-np.inf), "highest": F.lit(np.inf)})
     settled = []
     while not ranges.isEmpty():
-        centres = (
+        centres = materialize(
             within(ranges)
             .groupBy(*group)
             .agg(
@@ -89,10 +92,10 @@ def _clip_by_passes(values: DataFrame, groups: DataFrame, by: Sequence[str], rea
         measured = materialize(
             within(centres)
             .groupBy(*group, "mean", "lowest", "highest")
-            .agg(F.sum(weight).alias("kept"), (spread * reach).alias("limit"))
+            .agg(F.sum(weight).alias("kept"), (spread * reach + F.abs(mean) * _NOISE).alias("limit"))
         )
         lowest, highest = F.greatest("lowest", mean - F.col("limit")), F.least("highest", mean + F.col("limit"))
-        narrows = (F.col("lowest") < F.col("highest")) & ((lowest > F.col("lowest")) | (highest < F.col("highest")))
+        narrows = (lowest > F.col("lowest")) | (highest < F.col("highest"))
         settled.append(measured.where(~narrows).withColumn("rounds", F.lit(len(settled))).select(*by, *_SUMMARY))
         ranges = measured.where(narrows).select(*group, lowest.alias("lowest"), highest.alias("highest"))
     return stack(settled)

@@ -73,12 +73,17 @@ def score_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
     """
     spark = delivery.spark
 
-    def read(table: Table) -> DataFrame:
+    def load(table: Table) -> DataFrame | None:
         if table == RISK_CELLS:
-            rows = load_risk_grids(delivery, output_dir)
-        elif (rows := delivery.screen(table)) is not None:
-            publish(rejected(rows), f"{output_dir}/quarantine/{table.name}")
-            rows = with_ids(accepted(rows), table)
+            return load_risk_grids(delivery, output_dir)
+        screened = delivery.screen(table)
+        if screened is None:
+            return None
+        publish(rejected(screened), f"{output_dir}/quarantine/{table.name}")
+        return with_ids(accepted(screened), table)
+
+    def read(table: Table) -> DataFrame:
+        rows = load(table)
         return no_rows(spark, table.ddl) if rows is None else rows.select(*table.columns)
 
     cells, *others = concurrently(spark, read, (RISK_CELLS, PILLAR_SCORE, SCOPE_EMISSIONS, RISK_REGISTER))

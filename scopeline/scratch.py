@@ -66,8 +66,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them back.
 
-    This cuts the lineage, survives the loss of any executor, pins values that would differ
-    between two evaluations, and tells the planner the true size of the result.
+    This cuts the lineage, survives the loss of any executor and tells the planner the true size
+    of the result. It also pins sums of doubles, which must happen before rows are shuffled by
+    one: a task that is run again may add in another order and send a row to another partition.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")

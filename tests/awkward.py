@@ -60,24 +60,23 @@ def write_awkward_tables(data_dir, seed: int = 1) -> str:
 
     def emission():
         amount = pick([0.0, 0.0, -0.125, 4000.0, *[eighths / 8 for eighths in range(1, 40)]])
-        return (
-            ticker(), pick(_YEARS), pick([0, 4, *[1, 2, 3] * 7]), amount, pick([None, "plain"]), pick([None, 0, 1, 2])
-        )
+        evidence = (pick([None, "plain"]), pick([None, 0, 1, 2]))
+        return (ticker(), pick(_YEARS), pick([0, 4, *[1, 2, 3] * 7]), amount, *evidence)
 
     def audit():
         counts = [pick([None, 0, 4, 10]) for _ in range(3)]
         return (ticker(), pick(_YEARS[4:]), pick([None, -1.0, 0.5, 70.0, 80.0, 90.0, 101.0]), *counts)
 
     def risk():
-        assessment = (rating(), rating(), pick([None, 0, 8, 30]), pick(_TEXTS))
-        return (ticker(), pick(_YEARS[5:]), stage(), pick(_RISK_TYPES), *assessment)
+        kind = pick(_RISK_TYPES)
+        narrative = "Oily runoff." if kind == "env" and rng.random() < 0.7 else pick(_TEXTS)
+        return (ticker(), pick(_YEARS[5:]), stage(), kind, rating(), rating(), pick([None, 0, 8, 30]), narrative)
 
     def opportunity():
         link = 1 if rng.random() < 0.35 else pick([None, 9999, *range(1, 120)])
         worth = (pick([None, "High", "high", "Low"]), pick([None, -2.5, 0.0, 1.0, 1.0, 7.5]), pick([None, 0.0, 12.0]))
-        return (
-            ticker(), link, pick(_TEXTS[1:]), *worth, pick([None, "TCFD", ""]), pick(_TEXTS), pick([None, "Legal", ""])
-        )
+        plan = (pick([None, "TCFD", ""]), pick(_TEXTS), pick([None, "Legal", ""]))
+        return (ticker(), link, pick(_TEXTS[1:]), *worth, *plan)
 
     def entry():
         return (pick(_TEXTS), pick([None, "Physical"]), pick(_TEXTS), pick(_FIGURES_IN_TEXT), pick(_TEXTS))

@@ -51,9 +51,8 @@ def _writes(job: BatchJob) -> list[int]:
 
 
 def test_a_crashed_run_resumes_and_a_rerun_changes_nothing(spark, tmp_path, monkeypatch):
-    job = _job(
-        spark, tmp_path, FILES | {"scope_emissions.csv": EMISSIONS + BAD_SCOPE + BAD_YEAR + "A,soon,1,1\n"}, run_id="r1"
-    )
+    faulty = EMISSIONS + BAD_SCOPE + BAD_YEAR + "A,soon,1,1\n"
+    job = _job(spark, tmp_path, FILES | {"scope_emissions.csv": faulty}, run_id="r1")
     store = Warehouse.replace
 
     def crash_on_emissions(warehouse, table, *args):
@@ -94,9 +93,8 @@ def test_a_strict_run_publishes_only_what_keeps_the_contract(spark, tmp_path):
     passed.raise_for_failure()
     assert [(step.status, step.row_count) for step in passed.steps] == [("ok", n) for n in (3, 1, 5, 2, 0, 0, 4, 2)]
 
-    stopped = _job(
-        spark, tmp_path, {"scope_emissions.csv": EMISSIONS + BAD_YEAR * 2}, validation=Validation.STRICT
-    ).run()
+    faulty = {"scope_emissions.csv": EMISSIONS + BAD_YEAR * 2}
+    stopped = _job(spark, tmp_path, faulty, validation=Validation.STRICT).run()
     assert [step.status for step in stopped.steps[:5]] == ["skipped", "skipped", "ok", "skipped", "ok"]
     assert stopped.steps[5:] == [Step("check_year", "failed", 2), Step("export", "not_run"), Step("summary", "not_run")]
     with pytest.raises(ContractViolation, match="'year' is broken 2"):
@@ -153,9 +151,8 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
 
     assert_same_rows(published("headline"), [(4, 2, 1, 1, 63.0, 2023, 75.0, 0)])
     assert tuples(published("hotspots"), "stage", "inherent_score") == [("Shipping", 25), ("Mix & Mill", 20)]
-    assert published("heatmap").first().asDict() == {
-        "grid_id": 1, "risk_type": "Carbon", "mix_mill": 20, "shipping": 25
-    }
+    assert published("heatmap").columns == ["grid_id", "risk_type", "mix_mill", "shipping"]
+    assert tuples(published("heatmap")) == [(1, "Carbon", 20, 25)]
     assert ('dust, "fumes", noise',) in tuples(published("risk_cells"), "narrative")
     assert tuples(published("refused_grids")) == [(2, "Social", "Shipping", 2)]
     assert tuples(published("refused_tickers")) == [("B",)]

@@ -15,9 +15,11 @@ from scopeline.models.gaps import estimate_residual_scores, estimate_scope3
 from scopeline.models.narratives import classify_narratives, narrative_themes
 from scopeline.models.peers import peer_clusters
 from scopeline.models.suggestions import suggest_opportunities
+from scopeline.session import concurrently
 from scopeline.sources.parquet import read_tables
 from scopeline.tables import COMPANY, DISCLOSURE_FEED, OPPORTUNITY, PILLAR_SCORE, RISK_MATRIX, SCOPE_EMISSIONS
-from tests.support import assert_same_rows, frame, numbered_frame, tuples
+from tests.awkward import write_awkward_tables
+from tests.support import as_if_huge, assert_same_rows, frame, numbered_frame, tuples
 
 # Made-up findings for each risk type, and stock wording that says nothing about the type.
 FINDINGS = {"env": ["oily runoff", "solvent in the brook"], "gov": ["forged permits"], "op": ["jammed conveyor belts"]}
@@ -151,9 +153,8 @@ def test_suggestions_recover_held_out_opportunities(spark, narrated):
     ]
     known += [("A", None, "unlinked"), ("A", 999, "unlinked"), *known[:1] * 30]
     strangers = [(None, 2024, "new stage", "?", 5, 5, None, None), ("A", 2024, "s", "env", 1, 1, None, "oily runoff")]
-    risks, opportunities = numbered_frame(
-        spark, RISK_MATRIX, narrated + strangers
-    ), numbered_frame(spark, OPPORTUNITY, known)
+    risks = numbered_frame(spark, RISK_MATRIX, narrated + strangers)
+    opportunities = numbered_frame(spark, OPPORTUNITY, known)
 
     result = suggest_opportunities(risks, opportunities, count=2).collect()
     assert sorted((row.risk_id, row.position) for row in result) == [(n, p) for n in (*held_out, 81) for p in (1, 2)]
@@ -217,10 +218,24 @@ def test_the_sample_is_fair_and_depends_only_on_rows_and_seed(spark):
     assert len({row.em_id for row in sample}) == len({row[:3] for row in sample}) == 12 * 25 + 1
     assert {(row.population, row.draw_no) for row in sample} == {(1, 1), *((200, n) for n in range(1, 26))}
     assert 0.4 < np.mean([row.em_id / 2400 for row in sample]) < 0.6
-    assert set(
-        verification_sample(emissions.repartition(5).sortWithinPartitions(F.desc("em_id"))).collect()
-    ) == set(sample)
-    assert len({row.em_id for row in verification_sample(emissions, seed=1).collect()} & {r.em_id for r in sample}) < 80
+    shuffled = emissions.repartition(5).sortWithinPartitions(F.desc("em_id"))
+    assert set(verification_sample(shuffled).collect()) == set(sample)
+    reseeded = verification_sample(emissions, seed=1).collect()
+    assert len({row.em_id for row in reseeded} & {row.em_id for row in sample}) < 80
+
+
+def test_splitting_hot_keys_changes_no_result(spark, tmp_path):
+    tables = write_awkward_tables(tmp_path)
+    names = ["consensus_score", "residual_score_estimate", "narrative_themes", "opportunity_suggestions"]
+
+    def run_all():
+        return concurrently(spark, lambda name: tuples(QUERIES[name](spark, tables)), names)
+
+    expected = run_all()
+    assert all(expected)
+    with as_if_huge(spark, rows_per_task=20):
+        for split, whole in zip(run_all(), expected, strict=True):
+            assert_same_rows(split, whole)
 
 
 class TestAccuracyOnTheSampleTables:

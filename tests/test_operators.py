@@ -150,6 +150,13 @@ def test_clipping_matches_brute_force(spark, rows_per_task):
         assert_same_rows(clip_outliers(rows, ["g"], "v", 3), [(g, *_clip(values)) for g, values in groups.items()])
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 1000], ids=["by_passes", "in_tasks"])
+def test_the_order_of_a_sum_makes_no_outlier(spark, rows_per_task):
+    rows = frame(spark, "g string, v double", [("g", 0.3 + 0.2 + 0.1)] * 30 + [("g", 0.1 + 0.2 + 0.3)])
+    with settings(spark, {"spark.scopeline.rowsPerTask": rows_per_task}):
+        assert_same_rows(clip_outliers(rows, ["g"], "v", 3), [("g", 31, 31, 0, 0.6, 0.6)])
+
+
 @pytest.mark.parametrize("rows_per_task", [40, 1000], ids=["in_blocks", "one_sweep"])
 def test_pareto_tiers_match_brute_force(spark, rows_per_task):
     rng = random.Random(8)

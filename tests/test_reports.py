@@ -5,6 +5,7 @@ import pytest
 from scopeline.analytics import grids, risks, scores, shares
 from scopeline.analytics.master import master_table
 from scopeline.analytics.opportunities import quantify_register
+from scopeline.analytics.suppliers import supplier_engagement_watchlist
 from scopeline.errors import ContractViolation
 from scopeline.quality.gate import pass_gate
 from scopeline.quality.integrity import constraint_report
@@ -95,6 +96,22 @@ def test_the_stored_composite_is_shown_beside_the_recomputed_one(spark):
     assert set(tuples(scores.composite_check(ratings, incomplete), "composite_check")) == {(None,)}
 
 
+def test_the_watchlist_needs_strict_changes_between_adjacent_years(spark):
+    # Per ticker: (year, Scope 3, pass rate), with the earlier year first.
+    histories = {
+        "WORSE": [(2022, 1, 90), (2023, 2, 80)],
+        "CORRECTED": [(2022, 1, 90), (2023, 1, 80), (2023, 1, None)],
+        "FLAT": [(2022, 2, 90), (2023, 2, 80)],
+        "GAP": [(2021, 1, 90), (2023, 2, 80)],
+    }
+    rows = [(ticker, *year) for ticker, years in histories.items() for year in years]
+    lines = numbered_frame(spark, SCOPE_EMISSIONS, [(ticker, year, 3, amount) for ticker, year, amount, _ in rows])
+    audits = numbered_frame(spark, SUPPLIER_AUDIT, [(ticker, year, rate, 10, 4) for ticker, year, _, rate in rows])
+    company = frame(spark, COMPANY, [(ticker, "name") for ticker in histories])
+    watchlist = supplier_engagement_watchlist(company, lines, audits)
+    assert tuples(watchlist) == [("WORSE", 2023, "name", 2.0, 1.0, 80.0, 90.0, 4)]
+
+
 def test_the_gate_names_the_first_broken_rule(spark):
     lines = numbered_frame(
         spark, SCOPE_EMISSIONS, [("A", year, 1, 1) for year in (2014, 2015, 2030, 2031)] + [("A", 2020, 0, 1)]

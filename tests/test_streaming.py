@@ -83,9 +83,8 @@ def test_a_late_filing_does_not_revive_a_withdrawn_figure(spark, tmp_path):
         return sorted(tuples(job.table(), "facility_id", "disclosure_id"))
 
     add_file(tmp_path, DISCLOSURE_FEED, [filing(1, 1, 2), filing(2, 2, 2), filing(3, None, 2)])
-    job = track_current_figures(
-        stream_table(spark, str(tmp_path), DISCLOSURE_FEED), f"{tmp_path}/out", every="1 second"
-    )
+    feed = stream_table(spark, str(tmp_path), DISCLOSURE_FEED)
+    job = track_current_figures(feed, f"{tmp_path}/out", every="1 second")
     try:
         assert arrive(filing(4, 1, 5, withdrawn=True), filing(5, 2, 5)) == [(2, 5)]
         assert arrive(filing(6, 1, 3), filing(7, 2, 3), filing(3, None, 2)) == [(2, 5)]
@@ -107,9 +106,8 @@ def test_a_rating_waits_for_its_emissions(spark, tmp_path):
 
     def refresh():
         streams = [stream_table(spark, str(tmp_path), table) for table in facts]
-        return tuples(
-            refresh_master(company, *streams, f"{tmp_path}/out").finish(), "ticker", "reporting_year", "composite"
-        )
+        master = refresh_master(company, *streams, f"{tmp_path}/out").finish()
+        return tuples(master, "ticker", "reporting_year", "composite")
 
     add_file(tmp_path, PILLAR_SCORE, [(1, "A", 2023, 1, 1, 1, 70)])
     assert_same_rows(refresh(), [("A", None, None), ("B", None, None)])
