@@ -43,7 +43,7 @@ def _batch(args: argparse.Namespace) -> int:
 
 def _risk_scoring(args: argparse.Namespace) -> int:
     """Write hotspots, heat maps, composites, the scope breakdown and the register from CSV files."""
-    score_delivery(_delivery(args), args.output).show(vertical=True)
+    score_delivery(_delivery(args), args.output, quoted_grids=args.quoted_grids).show(vertical=True)
     return 0
 
 
@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--validation", type=Validation, choices=list(Validation), default=Validation.QUARANTINE)
     batch.add_argument("--run-id", help="give the same id again to resume an interrupted run")
     batch.add_argument("--all-tables", action="store_true", help="also load risks, opportunities and weights")
+    scoring.add_argument("--quoted-grids", action="store_true", help="read risk grids as proper CSV, by header name")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="folder with <table>.parquet inputs")
     return parser

@@ -10,7 +10,7 @@ the solutions, the one whose offsets add up to zero over each set of linked sour
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scopeline.functions.columns import all_present
@@ -20,6 +20,8 @@ from scopeline.sources.literals import literal_table
 from scopeline.tables import COMPANY_YEAR, Table
 
 _OFFSETS = Table("source_offsets", {"source": "string", "offset": "double"})
+
+# Iteration ends when the residual has shrunk by this factor, or is lost in the rounding of the sums.
 _RELATIVE_RESIDUAL = 1e-10
 _ROUNDING = 1e-13
 
@@ -92,7 +94,7 @@ def _solve_iteratively(ratings: DataFrame) -> DataFrame:
     """Conjugate gradients. Started from zero, it never leaves the zero-sum solutions."""
     offset, residual, direction, image = map(F.col, ("offset", "residual", "direction", "leaning"))
 
-    def total(rows: DataFrame, value) -> float:
+    def total(rows: DataFrame, value: Column) -> float:
         return rows.agg(F.sum(value)).first()[0]
 
     start = {"offset": F.lit(0.0), "residual": image, "direction": image}

@@ -95,7 +95,7 @@ def full_reload(warehouse: Warehouse, delivery: Delivery, tables: Sequence[Table
     return stack(concurrently(warehouse.spark, reload, tables))
 
 
-def load_risk_grids(delivery: Delivery, output_dir: str) -> DataFrame | None:
+def load_risk_grids(delivery: Delivery, output_dir: str, *, quoted: bool = False) -> DataFrame | None:
     """Publish the delivered grid files as ``risk_cells``, one grid per file, and return them.
 
     Malformed lines go to ``quarantine``. Without files nothing changes and ``None`` is returned.
@@ -104,7 +104,7 @@ def load_risk_grids(delivery: Delivery, output_dir: str) -> DataFrame | None:
     if scanned is None:
         log.warning("%s: no file was delivered, so the table is left as it is", RISK_CELLS.name)
         return None
-    screened = screen_grid_files(scanned)
+    screened = screen_grid_files(scanned, quoted=quoted)
     publish(rejected(screened), f"{output_dir}/quarantine/{RISK_CELLS.name}")
     grids = accepted(screened).withColumnsRenamed({"file_id": "grid_id", "line_no": "cell_no"})
     cells = publish(grids, f"{output_dir}/{RISK_CELLS.name}")

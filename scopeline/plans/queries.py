@@ -19,7 +19,7 @@ from scopeline.quality.deliveries import reject_report
 from scopeline.scratch import scratch_folder
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.grids import GRID_COLUMNS
+from scopeline.sources.grids import GRID_FILE
 from scopeline.sources.literals import no_rows
 from scopeline.sources.parquet import read_table, read_tables, tables_by_name
 from scopeline.sources.records import screen_archive
@@ -120,7 +120,7 @@ def risk_grid_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     cells = loads.load_risk_grids(_delivery(spark, data_dir, [RISK_CELLS]), _output(spark, output_dir))
     if cells is None:
         cells = scored(no_rows(spark, RISK_CELLS.ddl))
-    return cells.selectExpr("grid_id AS file_id", "cell_no AS line_no", *GRID_COLUMNS)
+    return cells.selectExpr("grid_id AS file_id", "cell_no AS line_no", *GRID_FILE.columns)
 
 
 def emissions_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ def run_risk_scoring(
     return publish_all(spark, summaries, output_dir)["headline"]
 
 
-def score_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
+def score_delivery(delivery: Delivery, output_dir: str, *, quoted_grids: bool = False) -> DataFrame:
     """Run the analysis straight from delivered CSV files, with no warehouse in between.
 
     The heat map gets a column for every stage that the grids use. A dataset without files
@@ -75,7 +75,7 @@ def score_delivery(delivery: Delivery, output_dir: str) -> DataFrame:
 
     def load(table: Table) -> DataFrame | None:
         if table == RISK_CELLS:
-            return load_risk_grids(delivery, output_dir)
+            return load_risk_grids(delivery, output_dir, quoted=quoted_grids)
         screened = delivery.screen(table)
         if screened is None:
             return None

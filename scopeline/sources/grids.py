@@ -1,4 +1,4 @@
-"""Hand-edited risk grid files, whose last column is free text that nobody quotes."""
+"""Risk grid files. Most are edited by hand, with a last column of free text that nobody quotes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,30 +7,46 @@ from scopeline.functions.columns import any_of, first_that_holds
 from scopeline.functions.fields import typed_value
 from scopeline.functions.scoring import inherent_score
 from scopeline.sources.lines import is_record, number_lines
-from scopeline.sources.records import POSITION
+from scopeline.sources.records import POSITION, screen_files
+from scopeline.tables import RISK_CELLS, Table
 
-# The columns of a grid file, by position.
-GRID_COLUMNS = ("stage", "risk_type", "likelihood", "impact", "inherent_score", "narrative")
-_RATINGS = ("likelihood", "impact")
+# The score in a file is typed by hand and goes stale. It may be any text, as it is computed afresh.
+GRID_FILE = Table(
+    RISK_CELLS.name,
+    {
+        "stage": "string",
+        "risk_type": "string",
+        "likelihood": "int",
+        "impact": "int",
+        "inherent_score": "string",
+        "narrative": "string",
+    },
+)
 
 
-def screen_grid_files(scanned: DataFrame) -> DataFrame:
-    """The screened records of scanned grid files.
+def screen_grid_files(scanned: DataFrame, *, quoted: bool = False) -> DataFrame:
+    """The screened and rescored records of scanned grid files.
 
-    Only the first five commas separate fields, so a narrative keeps its commas and quotes.
-    The score in the file is typed by hand and goes stale, so it is always computed afresh.
+    Fields are taken by position and only the first five commas separate them, so a narrative
+    keeps its commas and quotes. ``quoted`` files are proper CSV and are read by header name.
     """
-    texts = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(GRID_COLUMNS)}
-    ratings = {name: typed_value(name, "int") for name in _RATINGS}
+    records = screen_files(scanned, GRID_FILE) if quoted else _screen_by_position(scanned)
+    rescored = records.withColumn("inherent_score", inherent_score())
+    return rescored.select("source_file", *POSITION, *GRID_FILE.columns, "reason", "line")
+
+
+def _screen_by_position(scanned: DataFrame) -> DataFrame:
+    columns = GRID_FILE.columns
+    texts = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(columns)}
+    ratings = {name: typed_value(name, kind) for name, kind in columns.items() if kind != "string"}
     reasons = {
-        "ragged": F.array_size("_fields") < len(GRID_COLUMNS),
+        "ragged": F.array_size("_fields") < len(columns),
         "bad_number": any_of(F.col(name).isNotNull() & rating.isNull() for name, rating in ratings.items()),
     }
     screened = (
-        scanned.withColumn("_fields", F.split("line", ",", len(GRID_COLUMNS)))
+        scanned.withColumn("_fields", F.split("line", ",", len(columns)))
         .withColumns(texts)
         .withColumns({**ratings, "reason": first_that_holds(reasons)})
-        .withColumn("inherent_score", inherent_score())
         .drop("_fields")
     )
-    return number_lines(screened).where(is_record()).select("source_file", *POSITION, *GRID_COLUMNS, "reason", "line")
+    return number_lines(screened).where(is_record())

@@ -142,6 +142,7 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
         "scope_emissions.csv": EMISSIONS + "B,2023,3,4\n",
         "risk_cells/a.csv": header + 'Mix & Mill,Carbon,4,5,1,dust, "fumes", noise\nShipping,Carbon,5,5,,\ncut,short\n',
         "risk_cells/b.csv": header + "Shipping,Social,1,2,2,\n" * 2,
+        "risk_register.csv": 'risk,quantified_value\nDust,"−8% waste, $2–3M"\n',
     }
     output = str(tmp_path / "out")
     assert main(["risk-scoring", "--input", write_files(tmp_path / "in", files), "--output", output]) == 0
@@ -149,7 +150,8 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
     def published(name):
         return read_published(spark, f"{output}/{name}")
 
-    assert_same_rows(published("headline"), [(4, 2, 1, 1, 63.0, 2023, 75.0, 0)])
+    assert_same_rows(published("headline"), [(4, 2, 1, 1, 63.0, 2023, 75.0, 1)])
+    assert tuples(published("register"), "quantified_value", "pct", "usd_m_high") == [("−8% waste, $2–3M", 8.0, 3.0)]
     assert tuples(published("hotspots"), "stage", "inherent_score") == [("Shipping", 25), ("Mix & Mill", 20)]
     assert published("heatmap").columns == ["grid_id", "risk_type", "mix_mill", "shipping"]
     assert tuples(published("heatmap")) == [(1, "Carbon", 20, 25)]

@@ -15,6 +15,7 @@ from scopeline.session import concurrently
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery, read_inferred, with_ids
 from scopeline.sources.exports import read_csv_export, write_csv
+from scopeline.sources.grids import screen_grid_files
 from scopeline.sources.lines import number_lines, scan_files
 from scopeline.sources.parquet import read_table
 from scopeline.sources.records import accepted, rejected
@@ -104,6 +105,19 @@ def test_a_folder_without_visible_files_is_no_delivery(spark, tmp_path):
     assert Delivery(spark, folder).screen(PILLAR_SCORE) is None
 
 
+@pytest.mark.parametrize(
+    ("quoted", "text"),
+    [
+        (False, 'any header\nMilling,Carbon, 4,5,stale,dust, "fumes"\nMilling,Social,four,5,,\n'),
+        (True, 'narrative,impact,likelihood,risk_type,stage\n"dust, ""fumes""",5,4,Carbon,Milling\n,5,four,,\n'),
+    ],
+)
+def test_grid_files_keep_whole_narratives_and_are_rescored(spark, tmp_path, quoted, text):
+    screened = screen_grid_files(scan_files(spark, write_files(tmp_path, {"grid.csv": text})), quoted=quoted)
+    assert tuples(accepted(screened)) == [(1, 2, "Milling", "Carbon", 4, 5, 20, 'dust, "fumes"')]
+    assert tuples(rejected(screened), "line_no", "reason") == [(3, "bad_number")]
+
+
 def test_inferred_read(spark, tmp_path):
     rows = read_inferred(spark, write_files(tmp_path, {"a.csv": 'ticker,e,total\n"A ""1""",85,84.7\n'}))
     assert rows.dtypes == [("ticker", "string"), ("e", "int"), ("total", "double")]
