@@ -1,6 +1,7 @@
 """Reading deliveries and storing results. The corrupted CSV text is made up for these tests."""
 
 import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -25,6 +26,25 @@ from scopeline.tables import COMPANY, CSV_LINE, OPPORTUNITY, PILLAR_SCORE, RISK_
 from tests.support import as_if_huge, assert_same_rows, frame, part_files, settings, tuples, write_files
 
 
+def _all_texts(alphabet: str, longest: int) -> list[str]:
+    return ["".join(letters) for length in range(1, longest + 1) for letters in product(alphabet, repeat=length)]
+
+
+def _strictly_read(line: str) -> list[str | None] | None:
+    """The fields that Python reads, if some way of quoting them properly gives the line back."""
+    fields = next(csv.reader([line]))
+    spellings = [['"' + text.replace('"', '""') + '"', *([] if set(text) & set('",') else [text])] for text in fields]
+    is_proper = any(",".join(choice) == line for choice in product(*spellings))
+    return [text or None for text in fields] if is_proper else None
+
+
+def test_every_short_line_is_split_as_python_would_or_refused(spark):
+    lines = _all_texts('a ,"', 6)
+    fields = frame(spark, "line string", [(line,) for line in lines]).select("line", F.explode(split_fields("line")))
+    expected = [(line, text) for line in lines for text in _strictly_read(line) or ()]
+    assert tuples(fields.select("line", field_text("col"))) == expected
+
+
 def test_fields_follow_rfc_4180(spark):
     long_text = 'a ""b"", ' * 20_000
     expected = {
@@ -150,6 +170,13 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert in_file_order == [str(number) for number in range(13)]
 
 
+def test_every_short_text_survives_an_export_in_any_column(spark, tmp_path):
+    rows = [(text, text, text) for text in _all_texts('a ,"\\\n\r\t#', 4)]
+    exported = frame(spark, "first string, middle string, last string", rows)
+    write_csv(exported, str(tmp_path))
+    assert sorted(tuples(read_csv_export(spark, str(tmp_path), exported.schema)), key=str) == sorted(rows, key=str)
+
+
 def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):
     folder = str(tmp_path)
     publish(spark.range(3), folder)
