@@ -107,6 +107,7 @@ def load_risk_grids(delivery: Delivery, output_dir: str, *, quoted: bool = False
     screened = screen_grid_files(scanned, quoted=quoted)
     publish(rejected(screened), f"{output_dir}/quarantine/{RISK_CELLS.name}")
     grids = accepted(screened).withColumnsRenamed({"file_id": "grid_id", "line_no": "cell_no"})
-    cells = publish(grids, f"{output_dir}/{RISK_CELLS.name}")
+    # Grid files are tiny and many, which the stored table should not inherit.
+    cells = publish(grids.hint("rebalance"), f"{output_dir}/{RISK_CELLS.name}")
     log.info("%s: loaded %d cells", RISK_CELLS.name, cells.count())
     return cells
