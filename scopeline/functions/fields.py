@@ -45,5 +45,6 @@ def typed_value(text: str, kind: str) -> Column:
         return F.col(text)
     if kind == "double":
         number = f"try_cast({text} AS double)"
-        return F.expr(f"if(abs({number}) < double('inf') AND {text} RLIKE r'{_DECIMAL}', {number}, NULL)")
+        # The pattern comes first, because a cast that fails is far slower than a match that does.
+        return F.expr(f"if({text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
     return F.expr(f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS {kind}), NULL)")

@@ -22,17 +22,22 @@ def grouped_decimal(value: ColumnOrName) -> Column:
     return F.format_number(F.round(value, 2), 2)
 
 
+def _captured_number(text: ColumnOrName, pattern: str, group: int) -> Column:
+    # No match gives empty text, and a cast that fails is far slower than one of null.
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("double")
+
+
 def stated_percentage(text: ColumnOrName) -> Column:
     """The first number that is directly followed by a percent sign, without its sign."""
-    return F.regexp_extract(text, _PERCENTAGE, 1).try_cast("double")
+    return _captured_number(text, _PERCENTAGE, 1)
 
 
 def stated_dollar_range(text: ColumnOrName) -> tuple[Column, Column]:
     """Both ends, in millions, of the first phrase like ``$750K``, ``$3-8M`` or ``$1.2B``."""
-    low, high, magnitude = (F.regexp_extract(text, _DOLLARS, group) for group in (1, 2, 3))
+    low, high = (_captured_number(text, _DOLLARS, group) for group in (1, 2))
+    magnitude = F.regexp_extract(text, _DOLLARS, 3)
 
     def in_millions(number: Column) -> Column:
         return F.when(magnitude == "K", number / 1000).when(magnitude == "B", number * 1000).otherwise(number)
 
-    first = low.try_cast("double")
-    return in_millions(first), in_millions(F.coalesce(high.try_cast("double"), first))
+    return in_millions(low), in_millions(F.coalesce(high, low))
