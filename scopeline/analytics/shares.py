@@ -97,10 +97,12 @@ def scope3_concentration_curve(emissions: DataFrame) -> DataFrame:
         .agg(F.sum(AMOUNT).alias("scope3"))
         .where(F.col("scope3") > 0)
     )
+    # Equal amounts can sum to different last bits. At twelve digits they tie, and the ticker decides.
+    size = F.format_string("%.11e", "scope3").cast("double")
     curve = scan_in_order(
-        tonnage,
+        tonnage.withColumn("size", size),
         by=[],
-        order=[F.desc("scope3"), "ticker"],
+        order=[F.desc("size"), "ticker"],
         running={"position": F.lit(1), "so_far": "scope3"},
         totals={"total": "scope3"},
     )

@@ -6,4 +6,4 @@ WITH tonnage AS (
 )
 SELECT *, row_number() OVER w AS position, scope3 / sum(scope3) OVER () * 100 AS share_pct,
        sum(scope3) OVER w / sum(scope3) OVER () * 100 AS cumulative_pct
-FROM tonnage WINDOW w AS (ORDER BY scope3 DESC, ticker)
+FROM tonnage WINDOW w AS (ORDER BY printf('%.11e', scope3)::DOUBLE DESC, ticker)

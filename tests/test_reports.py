@@ -80,6 +80,13 @@ def test_mean_of_shares_is_not_the_share_of_sums(spark):
     assert tuples(shares.cluster_footprint(lines), "scope3_pct", "total_text") == [(99.75, "2,000.00")]
 
 
+def test_equal_tonnages_tie_however_they_were_summed(spark):
+    amounts = [("B", 0.1), ("B", 0.2), ("A", 0.3), ("C", 0.3000000001)]
+    lines = numbered_frame(spark, SCOPE_EMISSIONS, [(ticker, 2023, 3, amount) for ticker, amount in amounts])
+    curve = shares.scope3_concentration_curve(lines)
+    assert_same_rows(tuples(curve, "position", "ticker"), [(1, "C"), (2, "A"), (3, "B")])
+
+
 def test_master_rows_multiply_and_follow_the_emission_years(spark, emissions):
     ratings = numbered_frame(spark, PILLAR_SCORE, [("FULL", 2023, 1, 1, 1, points) for points in (10, 20)])
     audits = numbered_frame(spark, SUPPLIER_AUDIT, [("FULL", 2023, 80), ("FULL", 2023, 90), ("FULL", 2021, 70)])
