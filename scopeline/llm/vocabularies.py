@@ -98,7 +98,8 @@ class ByteLevelVocabulary(Vocabulary):
         )
 
     def strings(self) -> list[bytes]:
-        return [self._tokenizer.decoder.decode([spelling]).encode() for spelling in self._spellings]
+        decoder = tokenizers.decoders.ByteLevel()
+        return [decoder.decode([spelling]).encode() for spelling in self._spellings]
 
     def encode(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A space before an opener starts a token whatever precedes it, so such pre-tokens share a call.
