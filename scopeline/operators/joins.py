@@ -20,8 +20,6 @@ from scopeline.operators.unions import stack
 from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
 
-_MAX_TASKS_PER_KEY = 10_000
-
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
@@ -86,7 +84,7 @@ def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | No
     root = 1 / len(sides)
 
     def ways(size: Column) -> Column:
-        return F.ceil(F.least(tasks, size / limit**root, F.lit(_MAX_TASKS_PER_KEY**root)))
+        return F.ceil(F.least(tasks, size / limit**root))
 
     hot = (
         stack(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in enumerate(sides))

@@ -1,17 +1,59 @@
-"""Size checks that read the planner's statistics and run no job."""
+"""Size checks from the planner's statistics and from Parquet footers, which read no rows."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from scopeline.session import rows_per_task
 
-_STORED_BYTES_PER_ROW = 32
+# Text is stored as it is, so its size is the measure of the work on it. This much counts as a row.
+_TEXT_BYTES_PER_ROW = 32
+# The footers of more files than this are read by tasks rather than one after the other.
+_FOOTERS_IN_TURN = 32
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` are computed from is no more than one task's worth."""
+@lru_cache(maxsize=4096)
+def _rows_in_files(spark: SparkSession, files: tuple[str, ...], stored_bytes: int) -> int:
+    """``stored_bytes`` only keeps files that were rewritten from being taken for the old ones."""
+    if len(files) > _FOOTERS_IN_TURN:
+        return spark.read.schema("nothing int").parquet(*files).count()
+    names = ("java.net.URI", "org.apache.hadoop.fs.Path", "org.apache.parquet.hadoop.util.HadoopInputFile")
+    uri, path, input_file = (getattr(spark._jvm, name) for name in names)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    open_reader, total = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open, 0
+    for file in files:
+        reader = open_reader(input_file.fromPath(path(uri(file)), settings), options)
+        total += reader.getRecordCount()
+        reader.close()
+    return total
+
+
+def _leaves(rows: DataFrame) -> list[tuple[JavaObject, int]]:
+    """The inputs of a plan with their sizes in bytes."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-    return stored_bytes <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return [(leaf, int(leaf.computeStats().sizeInBytes())) for leaf in map(leaves.apply, range(leaves.size()))]
+
+
+def _rows_of(spark: SparkSession, leaf: JavaObject, stored_bytes: int) -> int:
+    if leaf.nodeName() == "LogicalRelation" and leaf.relation().toString() == "parquet":
+        return _rows_in_files(spark, tuple(leaf.relation().inputFiles()), stored_bytes)
+    known = leaf.computeStats().rowCount()
+    return int(known.get()) if known.isDefined() else stored_bytes // _TEXT_BYTES_PER_ROW
+
+
+def stored_rows(stored: DataFrame) -> int:
+    """The number of rows in the Parquet files that ``stored`` reads, whatever it then does with them."""
+    return sum(_rows_of(stored.sparkSession, *leaf) for leaf in _leaves(stored))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` are computed from is one task's worth, in bytes and in rows."""
+    spark, leaves, limit = rows.sparkSession, _leaves(rows), rows_per_task(rows.sparkSession)
+    if sum(stored_bytes for _, stored_bytes in leaves) > limit * _TEXT_BYTES_PER_ROW:
+        return False
+    return sum(_rows_of(spark, *leaf) for leaf in leaves) <= limit
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
