@@ -7,6 +7,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scopeline-"))
-    return context.getCheckpointDir()
+    return _private_root()
+
+
+@cache
+def _private_root() -> str:
+    """For a Spark that runs in one process, and so has no other machine to share with."""
+    return Path(tempfile.mkdtemp(prefix="scopeline-")).as_uri()
 
 
 def _fresh_path(parent: str, purpose: str) -> str:

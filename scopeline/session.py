@@ -1,10 +1,12 @@
 """Spark sessions, and the settings that the library reads from them."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +24,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each session and setting, how many ``session_defaults`` blocks rely on its default just now.
+_DEFAULT_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_DEFAULTS_LOCK = Lock()
+
 
 def build_session(app_name: str = "scopeline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``.
@@ -44,15 +50,25 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, use ``defaults`` for the settings that the session leaves unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    """Within the block, use ``defaults`` for the settings that the session leaves unset.
+
+    Blocks in several threads may overlap. A default stays until the last one that needs it has ended.
+    """
+    with _DEFAULTS_LOCK:
+        borrowed = [name for name in defaults if _DEFAULT_USERS[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            if not _DEFAULT_USERS[spark, name]:
+                spark.conf.set(name, defaults[name])
+            _DEFAULT_USERS[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _DEFAULTS_LOCK:
+            for name in borrowed:
+                _DEFAULT_USERS[spark, name] -= 1
+                if not _DEFAULT_USERS[spark, name]:
+                    del _DEFAULT_USERS[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently[Item, Result](
