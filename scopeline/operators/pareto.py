@@ -4,16 +4,18 @@ In descending order of their coordinates, points can only be beaten by earlier p
 the first coordinate no longer matters. A sweep keeps, for each tier, the staircase that its
 points form in the other two, and finds a new point's tier by bisection over the staircases.
 
-A group with more than ``rowsPerTask`` distinct points is swept in blocks of that size, one
-after the other. Only the corners of a block's staircases matter to later blocks. They stay in
-a table, and are dealt over as many tasks as their number needs.
+Every group is cut into slabs of ``rowsPerTask`` points along the first axis, and again along the
+second. The cells of that grid are swept in diagonal waves. Cells of one wave cannot beat each
+other, so they run side by side, and each hands its two successors only the frontier of all that
+lies before them. A frontier has at most a slab's points and one more per tier. A small group is
+a grid of one cell.
 """
 
 import math
 import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,6 +32,9 @@ from scopeline.session import rows_per_task
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _AXES = ("_x", "_y", "_z")
+_SLABS = ("_x_slab", "_y_slab")
+# The column ``_along`` tells along which axis a frontier point is handed on, and is this for a cell's own.
+_OWN = -1
 
 
 class Staircase:
@@ -49,10 +54,6 @@ class Staircase:
             covered = slice(bisect_left(self._depths, -height), bisect_right(self._reaches, reach))
             self._reaches[covered], self._depths[covered] = [reach], [-height]
 
-    def has_corner(self, reach: float, height: float) -> bool:
-        step = bisect_left(self._reaches, reach)
-        return step < len(self._reaches) and (self._reaches[step], -self._depths[step]) == (reach, height)
-
 
 def with_pareto_tier(rows: DataFrame, by: Sequence[str], axes: Sequence[str]) -> DataFrame:
     """Add ``tier``: 1 if nobody in the row's group beats it, else 1 more than the highest that does.
@@ -60,71 +61,72 @@ def with_pareto_tier(rows: DataFrame, by: Sequence[str], axes: Sequence[str]) ->
     A row beats another if it is at least as high on all three ``axes`` and higher on one. The
     axes must not be null. Null is a group like any other.
     """
-    block_size = rows_per_task(rows.sparkSession)
     # Adding zero turns -0.0 into 0.0, so that equal points are one point.
     placed = materialize(rows.withColumns({name: F.col(axis) + 0.0 for name, axis in zip(_AXES, axes, strict=True)}))
-    points = placed.select(*by, *_AXES).distinct()
-    largest = points.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= block_size:
-        tiers = _sweep(points.withColumn("tier", F.lit(0)), by)
-    else:
-        tiers = _sweep_in_blocks(points, by, block_size, math.ceil(largest / block_size))
-    return lookup(placed, tiers.drop("_corner"), [*by, *_AXES], null_safe=True).drop(*_AXES)
-
-
-def _sweep_in_blocks(points: DataFrame, by: Sequence[str], block_size: int, blocks: int) -> DataFrame:
-    ordered = materialize(scan_in_order(points, by, [F.desc(axis) for axis in _AXES], running={"_place": F.lit(1)}))
-    swept: list[DataFrame] = []
-    for block in range(blocks):
-        members = ordered.where(F.col("_place").between(block * block_size + 1, (block + 1) * block_size))
-        members = members.drop("_place").withColumn("tier", F.lit(0))
-        if swept:
-            members = _inherit_tiers(members, stack(swept).where("_corner").drop("_corner"), by, block_size)
-        swept.append(materialize(_sweep(members, by)))
-    return stack(swept)
-
-
-def _sweep(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    return points.groupBy(*by).applyInArrow(_sweep_block, points.withColumn("_corner", F.lit(True)).schema.toNullable())
-
-
-def _inherit_tiers(members: DataFrame, corners: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
-    """Set each member's ``tier`` to the highest among the earlier blocks' corners that beat it."""
-    hands = math.ceil(corners.groupBy(*by).count().agg(F.max("count")).first()[0] / block_size)
-    dealt = corners.withColumn("_hand", F.pmod(F.hash(*_AXES), F.lit(hands)))
-    copied = members.withColumn("_hand", F.explode(F.sequence(F.lit(0), F.lit(hands - 1))))
-    beaten = dealt.unionByName(copied).groupBy(*by, "_hand").applyInArrow(_highest_above, dealt.schema.toNullable())
-    return beaten.groupBy(*by, *_AXES).agg(F.max("tier").alias("tier"))
-
-
-def _sweep_block(block: pa.Table) -> pa.Table:
-    """Turn each point's inherited tier into its own, and mark the corners of the staircases."""
-    block = block.sort_by([(axis, "descending") for axis in _AXES])
-    ys, zs = block["_y"].to_pylist(), block["_z"].to_pylist()
+    points = materialize(_in_cells(placed.select(*by, *_AXES).distinct(), by))
+    last_wave = points.agg(F.expr("max(_x_slab + _y_slab)")).first()[0] or 0
+    frontiers, tiers = [], []
+    for wave in range(last_wave + 1):
+        cells = stack([points.where(f"_x_slab + _y_slab = {wave}"), *frontiers]).groupBy(*by, *_SLABS)
+        swept = materialize(cells.applyInArrow(_sweep_cell, points.schema))
+        frontiers = [swept.where(F.col("_along") != _OWN)]
+        tiers.append(swept.where(F.col("_along") == _OWN).select(*by, *_AXES, "tier"))
+    return lookup(placed, stack(tiers), [*by, *_AXES], null_safe=True).drop(*_AXES)
+
+
+def _in_cells(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Number the slabs from the highest values. Ties are ordered so that no point precedes one that beats it."""
+    size, one = rows_per_task(points.sparkSession), F.lit(1)
+    x, y, z = map(F.desc, _AXES)
+    points = scan_in_order(points, by, [x, y, z], running={"_x_slab": one}, totals={"_last_slab": one})
+    points = scan_in_order(points, by, [y, x, z], running={"_y_slab": one})
+    slabs = {name: F.expr(f"({name} - 1) DIV {size}") for name in (*_SLABS, "_last_slab")}
+    return points.withColumns({**slabs, "tier": F.lit(0), "_along": F.lit(_OWN)})
+
+
+def _with_highest_cover(points: Iterable[tuple], axis: int) -> Iterator[tuple[tuple, int]]:
+    """Each ``(x, y, z, tier)`` with the highest tier of the others that reach it on ``axis`` and on z."""
+    tier_by_height = Staircase()
+    for point in sorted(points, key=lambda point: (point[axis], *point[2:]), reverse=True):
+        yield point, max(tier_by_height.height(point[2]), 0)
+        tier_by_height.add(*point[2:])
+
+
+def _tiered(inherited: dict[tuple, int]) -> Iterator[tuple]:
+    """Give points their own tiers, knowing the highest tier that beats each from outside the cell."""
     stairs: dict[int, Staircase] = defaultdict(Staircase)
-    tiers, deepest = [], 0
-    for y, z, inherited in zip(ys, zs, block["tier"].to_pylist(), strict=True):
-        candidates = range(inherited + 1, deepest + 1)
-        tier = inherited + 1 + bisect_left(candidates, True, key=lambda t, y=y, z=z: stairs[t].height(y) < z)
+    deepest = 0
+    for (x, y, z, _), above in sorted(inherited.items(), reverse=True):
+        candidates = range(above + 1, deepest + 1)
+        tier = above + 1 + bisect_left(candidates, True, key=lambda t, y=y, z=z: stairs[t].height(y) < z)
         stairs[tier].add(y, z)
-        tiers.append(tier)
         deepest = max(deepest, tier)
-    corners = [stairs[tier].has_corner(y, z) for y, z, tier in zip(ys, zs, tiers, strict=True)]
-    return _with_tiers(block, tiers).append_column("_corner", pa.array(corners))
-
-
-def _highest_above(hand: pa.Table) -> pa.Table:
-    """For each member (tier 0), the highest tier among the corners that cover it."""
-    hand = hand.sort_by([("_y", "descending"), ("tier", "descending")])
-    tier_by_height, members, tiers = Staircase(), [], []
-    for index, (z, tier) in enumerate(zip(hand["_z"].to_pylist(), hand["tier"].to_pylist(), strict=True)):
-        if tier:
-            tier_by_height.add(z, tier)
-        else:
-            members.append(index)
-            tiers.append(max(tier_by_height.height(z), 0))
-    return _with_tiers(hand.take(pa.array(members, pa.int64())), tiers)
-
-
-def _with_tiers(points: pa.Table, tiers: list[int]) -> pa.Table:
-    return points.set_column(points.schema.get_field_index("tier"), "tier", pa.array(tiers, pa.int32()))
+        yield x, y, z, tier
+
+
+def _sweep_cell(cell: pa.Table) -> pa.Table:
+    """A cell's own points with their tiers, and the frontiers for the next cell along either axis."""
+    arrived = defaultdict(list)
+    for along, *point in zip(*cell.select(["_along", *_AXES, "tier"]).to_pydict().values(), strict=True):
+        arrived[along].append(tuple(point))
+    inherited = dict.fromkeys(arrived[_OWN], 0)
+    for along in (0, 1):
+        for point, tier in _with_highest_cover(arrived[along] + arrived[_OWN], 1 - along):
+            if point in inherited:
+                inherited[point] = max(inherited[point], tier)
+    own, place = list(_tiered(inherited)), cell.slice(0, 1).to_pylist()[0]
+
+    results = [_as_rows(own, place | {"_along": _OWN}, cell.schema)]
+    for along, slab in enumerate(_SLABS):
+        if place[slab] < place["_last_slab"]:
+            # Seen from the next slab, all these points are equally far ahead on this axis.
+            ahead = {(*point[:along], math.inf, *point[along + 1 :]) for point in own + arrived[0] + arrived[1]}
+            frontier = [point for point, tier in _with_highest_cover(ahead, 1 - along) if point[3] > tier]
+            results.append(_as_rows(frontier, place | {"_along": along, slab: place[slab] + 1}, cell.schema))
+    return pa.concat_tables(results)
+
+
+def _as_rows(points: list[tuple], shared: dict, schema: pa.Schema) -> pa.Table:
+    columns = {name: [value] * len(points) for name, value in shared.items()}
+    columns |= {name: [point[place] for point in points] for place, name in enumerate((*_AXES, "tier"))}
+    return pa.table(columns, schema)

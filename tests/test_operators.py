@@ -12,11 +12,14 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scopeline.operators import pareto
 from scopeline.operators.clipping import clip_outliers
 from scopeline.operators.joins import attach_many, lookup
 from scopeline.operators.ordering import group_medians, numbered, scan_in_order, with_rank
 from scopeline.operators.pareto import Staircase, with_pareto_tier
 from scopeline.operators.selection import top_per_group
+from scopeline.operators.sizes import fits_one_task, stored_rows
+from scopeline.scratch import materialize
 from tests.support import as_if_huge, assert_same_rows, frame, settings, tuples
 
 MANY = [(key, number) for number, key in enumerate(["hot"] * 200 + [None] * 60 + ["cold", "cold", "stray"])]
@@ -49,6 +52,16 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark):
         assert len(tasks) > 1
 
 
+@pytest.mark.parametrize("files", [2, 40])
+def test_a_narrow_table_is_measured_in_rows_not_bytes(spark, files):
+    narrow = materialize(spark.range(200_000, numPartitions=files).selectExpr("'hot' AS key", "id DIV 1000 AS x"))
+    assert stored_rows(narrow) == 200_000
+    with as_if_huge(spark, rows_per_task=20_000):
+        assert not fits_one_task(narrow)
+        joined = lookup(narrow, frame(spark, "key string, y int", ONE), ["key"])
+        assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_null_safe_lookup_matches_null_keys(spark):
     with as_if_huge(spark, rows_per_task=10):
         many, one = frame(spark, "key string, id int", MANY), frame(spark, "key string, x int", ONE)
@@ -157,12 +170,13 @@ def test_the_order_of_a_sum_makes_no_outlier(spark, rows_per_task):
         assert_same_rows(clip_outliers(rows, ["g"], "v", 3), [("g", 31, 31, 0, 0.6, 0.6)])
 
 
-@pytest.mark.parametrize("rows_per_task", [40, 1000], ids=["in_blocks", "one_sweep"])
+@pytest.mark.parametrize("rows_per_task", [40, 1000], ids=["in_waves", "one_cell"])
 def test_pareto_tiers_match_brute_force(spark, rows_per_task):
     rng = random.Random(8)
     points = [(None, *(float(rng.randrange(6)) for _ in range(3))) for _ in range(200)]
     points += [("chain", float(n), float(n), float(n)) for n in range(50)]
     points += [("wide front", float(n), float(n), float(-n)) for n in range(100)] + [("wide front", -1.0, 0.0, -200.0)]
+    points += [("cloud", rng.random(), rng.random(), rng.random()) for _ in range(190)]
     points += [("zeros", 0.0, 0.0, 0.0), ("zeros", -0.0, 0.0, -0.0)]
     peers = _by_group(points)
 
@@ -176,6 +190,17 @@ def test_pareto_tiers_match_brute_force(spark, rows_per_task):
         assert_same_rows(result, [(*point, tier(point[0], point[1:])) for point in points])
 
 
+def test_the_cells_of_a_large_group_are_swept_side_by_side(spark, monkeypatch):
+    rng, stored = random.Random(9), []
+    monkeypatch.setattr(pareto, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    points = frame(spark, "a double, b double, c double", [[rng.random() for _ in "abc"] for _ in range(300)])
+    with as_if_huge(spark, rows_per_task=75):
+        with_pareto_tier(points, [], "abc")
+    waves = [wave.where("_along < 0") for wave in stored[2:]]
+    assert [wave.select("_x_slab").distinct().count() for wave in waves] == [1, 2, 3, 4, 3, 2, 1]
+    assert waves[3].select("_metadata.file_name").distinct().count() > 1
+
+
 @hypothesis_settings(database=None, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6))), st.integers(0, 7))
 def test_staircase_knows_the_highest_point_within_reach(points, reach):
@@ -183,5 +208,3 @@ def test_staircase_knows_the_highest_point_within_reach(points, reach):
     for point in points:
         staircase.add(*point)
     assert staircase.height(reach) == max((y for x, y in points if x >= reach), default=float("-inf"))
-    for x, y in points:
-        assert staircase.has_corner(x, y) == all((u, v) == (x, y) or u < x or v < y for u, v in points)
