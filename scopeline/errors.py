@@ -8,3 +8,7 @@ class ContractViolation(ValueError):
         super().__init__(f"rule '{rule}' is broken {violations} time(s)")
         self.rule = rule
         self.violations = violations
+
+
+class NoConvergence(ArithmeticError):
+    """An iterative solver has stopped making progress."""

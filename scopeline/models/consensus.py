@@ -5,21 +5,29 @@ Eliminating the levels from the least-squares problem leaves ``L @ offsets = lea
 the Laplacian of the graph that links sources which rate the same company and year, and a
 source's ``leaning`` is how far its ratings lie above their company-years' means in total. Of
 the solutions, the one whose offsets add up to zero over each set of linked sources is taken.
+
+``L`` depends only on who rated together, so the ratings are reduced once to weighted panels of
+raters. Each step of the solver is one aggregate over those. As in Spark's own linear models,
+the driver holds just the coefficients, here one per source.
 """
 
+import json
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scopeline.errors import NoConvergence
 from scopeline.functions.columns import all_present
 from scopeline.operators.joins import lookup
+from scopeline.operators.sizes import stored_rows
 from scopeline.scratch import materialize
-from scopeline.sources.literals import literal_table
-from scopeline.tables import COMPANY_YEAR, Table
-
-_OFFSETS = Table("source_offsets", {"source": "string", "offset": "double"})
+from scopeline.session import rows_per_task
+from scopeline.tables import COMPANY_YEAR
 
 # Iteration ends when the residual has shrunk by this factor, or is lost in the rounding of the sums.
 _RELATIVE_RESIDUAL = 1e-10
@@ -31,20 +39,22 @@ class Consensus(NamedTuple):
     offsets: DataFrame
 
 
-def fit_consensus(scores: DataFrame, max_direct_sources: int = 64) -> Consensus:
-    """Each company-year's consensus score and each source's offset.
-
-    With up to ``max_direct_sources`` sources, one aggregate yields ``L``, a small matrix that is
-    solved directly. With more, ``L`` is never formed and the offsets stay in a table.
-    """
+def fit_consensus(scores: DataFrame) -> Consensus:
+    """Each company-year's consensus score and each source's offset. Raises ``NoConvergence`` on a stall."""
     ratings = materialize(
         scores.where(all_present("ticker", "source", "composite"))
         .groupBy(*COMPANY_YEAR, "source")
         .agg(F.count("*").alias("ratings"), F.sum("composite").alias("points"))
     )
-    sources = sorted(row.source for row in ratings.select("source").distinct().take(max_direct_sources + 1))
-    offsets = _solve_directly(ratings, sources) if len(sources) <= max_direct_sources else _solve_iteratively(ratings)
-    count = F.sum("ratings")
+    sources = _leanings(ratings).toArrow().sort_by("source")
+
+    def per_source(name: str, values: np.ndarray) -> DataFrame:
+        return scores.sparkSession.createDataFrame(pa.table({"source": sources["source"], name: values}))
+
+    panels = _panels(lookup(ratings, per_source("rater", np.arange(len(sources), dtype=np.int32)), ["source"]))
+    noise = _ROUNDING * np.linalg.norm(sources["magnitude"].to_numpy())
+    solution = conjugate_gradients(lambda vector: _laplacian_times(panels, vector), sources["leaning"].to_numpy(), noise)
+    offsets, count = per_source("offset", solution), F.sum("ratings")
     levels = (
         lookup(ratings, offsets, ["source"])
         .groupBy(*COMPANY_YEAR)
@@ -57,57 +67,50 @@ def fit_consensus(scores: DataFrame, max_direct_sources: int = 64) -> Consensus:
     return Consensus(levels, offsets)
 
 
-def _solve_directly(ratings: DataFrame, sources: list[str]) -> DataFrame:
-    if not sources:
-        return literal_table(ratings.sparkSession, _OFFSETS, [])
-    # A company-year has one row per source, and the sources are known to be few.
-    company_year = Window.partitionBy(*COMPANY_YEAR)
-    by_source = F.map_from_entries(F.collect_list(F.struct("source", "ratings")).over(company_year))
-    shared = ratings.withColumns(
-        {
-            "share": F.col("ratings") / F.sum("ratings").over(company_year),
-            "all_points": F.sum("points").over(company_year),
-            "by_source": by_source,
-        }
+def _leanings(ratings: DataFrame) -> DataFrame:
+    means = ratings.groupBy(*COMPANY_YEAR).agg((F.sum("points") / F.sum("ratings")).alias("mean"))
+    sums = [F.expr("sum(points - ratings * mean) AS leaning"), F.expr("sum(abs(points)) AS magnitude")]
+    return lookup(ratings, means, COMPANY_YEAR).groupBy("source").agg(*sums)
+
+
+def _panels(ratings: DataFrame) -> DataFrame:
+    """Each ``panel`` of two or more raters, with its ``size`` in ratings and its ``count`` of company-years."""
+    panels = materialize(
+        ratings.groupBy(*COMPANY_YEAR)
+        .agg(F.sort_array(F.collect_list(F.struct("rater", "ratings"))).alias("panel"), F.sum("ratings").alias("size"))
+        .where(F.size("panel") > 1)
+        .groupBy("panel", "size")
+        .count()
     )
-    ties = [F.sum(F.col("share") * F.try_element_at("by_source", F.lit(source))) for source in sources]
-    leaning = F.sum(F.col("points") - F.col("share") * F.col("all_points"))
-    rows = sorted(shared.groupBy("source").agg(leaning.alias("leaning"), F.array(*ties).alias("ties")).collect())
+    return panels.coalesce(stored_rows(panels) // rows_per_task(panels.sparkSession) + 1)
 
-    weights = np.array([[tie or 0.0 for tie in row.ties] for row in rows])
-    linked = np.linalg.matrix_power(weights > 0, len(sources))
-    np.fill_diagonal(weights, 0.0)
-    laplacian = np.diag(weights.sum(axis=1)) - weights
-    # Adding a block of ones for each linked set makes the matrix regular and the set's sum zero.
-    offsets = np.linalg.solve(laplacian + linked, [row.leaning for row in rows])
-    records = [{"source": source, "offset": float(offset)} for source, offset in zip(sources, offsets, strict=True)]
-    return literal_table(ratings.sparkSession, _OFFSETS, records)
 
+def _laplacian_times(panels: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The leanings that the sources would show if each always gave its entry of ``vector``."""
+    rated = panels.withColumn("given", F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>"))
+    mean = "aggregate(panel, 0D, (points, seat) -> points + seat.ratings * given[seat.rater]) / size AS mean"
+    seats = "transform(panel, seat -> struct(seat.rater, seat.ratings * count AS ratings, given[seat.rater] AS given))"
+    members = rated.selectExpr(mean, f"{seats} AS seats").selectExpr("mean", "inline(seats)")
+    raters, leanings = members.groupBy("rater").agg(F.expr("sum(ratings * (given - mean))")).toArrow().columns
+    return np.bincount(raters.to_numpy(), leanings.to_numpy(), len(vector))
 
-def _leaning(ratings: DataFrame) -> DataFrame:
-    means = ratings.groupBy(*COMPANY_YEAR).agg((F.sum("points") / F.sum("ratings")).alias("mean"))
-    above_mean = F.col("points") - F.col("ratings") * F.col("mean")
-    return lookup(ratings, means, COMPANY_YEAR).groupBy("source").agg(F.sum(above_mean).alias("leaning"))
-
-
-def _solve_iteratively(ratings: DataFrame) -> DataFrame:
-    """Conjugate gradients. Started from zero, it never leaves the zero-sum solutions."""
-    offset, residual, direction, image = map(F.col, ("offset", "residual", "direction", "leaning"))
-
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.agg(F.sum(value)).first()[0]
-
-    start = {"offset": F.lit(0.0), "residual": image, "direction": image}
-    state = materialize(_leaning(ratings).withColumns(start).drop("leaning"))
-    error = total(state, residual**2)
-    magnitude = total(ratings.groupBy("source").agg(F.sum(F.abs("points")).alias("points")), F.col("points") ** 2)
-    goal = max(error * _RELATIVE_RESIDUAL**2, magnitude * _ROUNDING**2)
-    while error > goal:
-        # ``L @ direction`` is the leaning that the sources would show if they rated ``direction``.
-        probes = lookup(ratings, state.select("source", "direction"), ["source"])
-        state = materialize(state.join(_leaning(probes.withColumn("points", F.col("ratings") * direction)), "source"))
-        step = error / total(state, direction * image)
-        state = state.withColumns({"offset": offset + step * direction, "residual": residual - step * image})
-        previous, error = error, total(state, residual**2)
-        state = state.withColumn("direction", residual + error / previous * direction).drop("leaning")
-    return state.select(*_OFFSETS.columns)
+
+def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, noise: float) -> np.ndarray:
+    """The shortest ``x`` for which ``times(x)`` is ``target``, up to ``noise``.
+
+    In exact arithmetic this takes at most a step per unknown. If that many and a few more do not even
+    halve the residual, or a step leads nowhere, the solve has stalled.
+    """
+    solution, residual, direction = np.zeros(len(target)), target, target
+    error = milestone = target @ target
+    goal, idle_steps = max(error * _RELATIVE_RESIDUAL**2, noise**2), 0
+    while not error <= goal < math.inf:
+        image = times(direction)
+        if not 0 < direction @ image < math.inf or idle_steps > len(target) + 10:
+            raise NoConvergence(f"the residual is stuck at {math.sqrt(error):.3g}, above {math.sqrt(goal):.3g}")
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        previous, error = error, residual @ residual
+        direction = residual + error / previous * direction
+        milestone, idle_steps = (error, 0) if 4 * error <= milestone else (milestone, idle_steps + 1)
+    return solution
