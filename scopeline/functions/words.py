@@ -13,6 +13,11 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def words_and_breaks(text: ColumnOrName) -> Column:
-    """Like ``words``, with an empty string wherever punctuation or a line break parts them."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"({_WORD})|\H"), 1)
+def words_and_marks(text: ColumnOrName) -> Column:
+    """Like ``words``, with every punctuation mark and line break among them."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"{_WORD}|\H"), 0)
+
+
+def is_word(token: str) -> Column:
+    """Tells the words from the marks in ``words_and_marks``."""
+    return F.col(token).rlike(_WORD)

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.analytics.risks import hotspots
@@ -12,17 +12,14 @@ from scopeline.functions.scoring import HOTSPOT_THRESHOLD
 from scopeline.functions.vocabulary import RISK_TYPES, risk_code
 from scopeline.functions.words import words
 from scopeline.operators.joins import lookup
-from scopeline.operators.phrases import phrase_mentions
-from scopeline.operators.selection import last_per_key, latest_year
+from scopeline.operators.phrases import phrase_mentions, without_stock_wording
+from scopeline.operators.selection import latest_year
 from scopeline.scratch import materialize
 
 _WORD_BUCKETS = 2**16
 
-# A theme is mentioned under one risk type at least this often, at this many times the odds
-# that chance would give, and by a margin of this many standard deviations.
+# A theme is mentioned in at least this many narratives.
 _MIN_MENTIONS = 3
-_MIN_ODDS_RATIO = 3.0
-_MIN_Z_SCORE = 3.0
 
 
 def classify_narratives(risks: DataFrame) -> DataFrame:
@@ -50,36 +47,23 @@ def classify_narratives(risks: DataFrame) -> DataFrame:
 
 
 def theme_mentions(risks: DataFrame) -> DataFrame:
-    """One row per ``risk_id`` and ``theme`` in its narrative, with the theme's leading ``risk_code``.
+    """One row per ``risk_id`` and ``theme`` in its narrative.
 
-    A theme is a recurring phrase that goes with one type of risk. Stock wording, such as how
-    a finding is introduced, is spread over all types alike and so drops out by itself.
+    A theme is any recurring phrase that is not stock wording. ``risk_code`` is the type of risk under
+    which it is mentioned most, and ``risk_codes`` the number of types under which it is at all.
     """
-    phrases = phrase_mentions(risks, "risk_id", "narrative")
-    mentions = materialize(
-        phrases.join(risks.select("risk_id", risk_code().alias("risk_code")), "risk_id").select(
-            "risk_id", "risk_code", F.explode("phrases").alias("theme")
-        )
+    phrases = without_stock_wording(materialize(phrase_mentions(risks, "risk_id", "narrative")), "risk_id")
+    codes = risks.select("risk_id", risk_code().alias("risk_code"))
+    mentions = materialize(phrases.select("risk_id", F.col("phrase").alias("theme")).distinct().join(codes, "risk_id"))
+    commonest = F.max(F.when(F.col("risk_code").isNotNull(), F.struct("count", "risk_code")))["risk_code"]
+    themes = (
+        mentions.groupBy("theme", "risk_code")
+        .count()
+        .groupBy("theme")
+        .agg(commonest.alias("risk_code"), F.count("risk_code").alias("risk_codes"), F.sum("count").alias("mentions"))
+        .where(F.col("mentions") >= _MIN_MENTIONS)
     )
-    coded = mentions.where(F.col("risk_code").isNotNull())
-    counts = coded.groupBy("theme", "risk_code").agg(F.count("*").alias("seen"))
-    everything = counts.agg(F.sum("seen")).scalar()
-    chances = counts.groupBy("risk_code").agg(F.sum("seen").alias("code_mentions"))
-
-    seen, chance = F.col("seen"), F.col("code_mentions") / everything
-    # The window sees one row for each of the five codes.
-    anywhere = F.sum(seen).over(Window.partitionBy("theme"))
-    evidence = {
-        "is_strong": seen * (1 - chance) >= _MIN_ODDS_RATIO * (anywhere - seen) * chance,
-        "z_score": F.try_divide(seen - anywhere * chance, F.sqrt(anywhere * chance * (1 - chance))),
-    }
-    candidates = (
-        lookup(counts, chances, ["risk_code"])
-        .withColumns(evidence)
-        .where((seen >= _MIN_MENTIONS) & F.col("is_strong") & (F.col("z_score") >= _MIN_Z_SCORE))
-    )
-    themes = last_per_key(candidates.select("theme", "risk_code", "z_score"), ["theme"], ["z_score", "risk_code"])
-    return lookup(mentions.drop("risk_code"), themes.drop("z_score"), ["theme"])
+    return lookup(mentions.drop("risk_code"), themes.drop("mentions"), ["theme"])
 
 
 def narrative_themes(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> DataFrame:
@@ -93,7 +77,7 @@ def narrative_themes(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> Da
     counts = (
         theme_mentions(narrated)
         .join(narrated.select("risk_id", *period), "risk_id")
-        .groupBy("theme", "risk_code", *period)
+        .groupBy("theme", "risk_code", "risk_codes", *period)
         .agg(F.count("*").alias("hotspots"))
     )
     weight = percent("hotspots", "narrated_hotspots").alias("weight_pct")

@@ -1,39 +1,84 @@
-"""Finding the set phrases of a body of texts, without a dictionary."""
+"""Finding the set phrases of a body of texts, and those that are mere stock wording, without a dictionary."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scopeline.functions.words import words_and_breaks
+from scopeline.functions.words import is_word, words_and_marks
 from scopeline.operators.joins import lookup
 from scopeline.scratch import materialize
 
+# Stop words that may stand between a verb and what it reports.
+_LEAD_INS = ("a", "an", "the", "to", "that")
+_SENTENCE_ENDS = (".", "!", "?", "\n")
+
+
+def _content_words(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """The words that are not stop words, each with the ``next`` one in its clause, if any."""
+    word, in_text = F.col("word"), Window.partitionBy(key).orderBy("place")
+    is_stop_word = word.isin(StopWordsRemover.loadDefaultStopWords("english"))
+    breaks = {
+        "sentence": word.isin(*_SENTENCE_ENDS),
+        "clause": ~is_word("word"),
+        "stretch": ~is_word("word") | (is_stop_word & ~word.isin(*_LEAD_INS)),
+    }
+    tokens = texts.select(key, F.posexplode(words_and_marks(text)).alias("place", "word"))
+    numbered = tokens.withColumns({name: F.count_if(parts).over(in_text) for name, parts in breaks.items()})
+    return numbered.where(is_word("word") & ~is_stop_word).withColumns(
+        {
+            "next": F.when(F.lead("clause").over(in_text) == F.col("clause"), F.lead(word).over(in_text)).otherwise(""),
+            "runs_on": F.lead("stretch").over(in_text) == F.col("stretch"),
+        }
+    )
+
 
 def phrase_mentions(texts: DataFrame, key: str, text: str, cohesion: float = 0.3, min_count: int = 3) -> DataFrame:
-    """Cut each text into phrases; returns each ``key`` with the array of its distinct ``phrases``.
+    """Cut each text into phrases. A row has the ``key``, the ``phrase``, and its ``sentence`` and ``clause``.
 
     Stop words are left out. Two neighbouring words belong to one phrase if they are neighbours
     at least ``min_count`` times, and in at least ``cohesion`` of the uses of the rarer of them.
+    A phrase that begins a clause and runs straight into another one ``introduces`` that one.
     """
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
-    content = remover.transform(texts.select(key, words_and_breaks(F.coalesce(text, F.lit(""))).alias("tokens")))
-    followers = F.slice("words", 2, F.array_size("words"))
-    steps = materialize(
-        content.select(key, F.posexplode(F.arrays_zip("words", followers.alias("followers"))).alias("place", "pair"))
-        .select(key, "place", F.col("pair.words").alias("word"), F.coalesce("pair.followers", F.lit("")).alias("next"))
-        .where(F.col("word") != "")
-    )
-
+    steps = materialize(_content_words(texts, key, text))
     pairs = steps.groupBy("word", "next").agg(F.count("*").alias("together"))
     uses = pairs.groupBy("word").agg(F.sum("together").alias("uses"))
     frequent = lookup(pairs.where(F.col("together") >= min_count), uses, ["word"])
     bonds = (
         lookup(frequent, uses.toDF("next", "next_uses"), ["next"])
         .where(F.col("together") >= cohesion * F.least("uses", "next_uses"))
-        .select("word", "next", F.lit(" ").alias("joint"))
+        .select("word", "next", F.lit(True).alias("bound"))
     )
 
-    piece = F.struct("place", F.concat("word", F.coalesce("joint", F.lit("|"))).alias("text"))
-    marked_text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
-    phrases = F.array_remove(F.array_distinct(F.split(marked_text, r"\|")), "")
-    return lookup(steps, bonds, ["word", "next"], "left").groupBy(key).agg(phrases.alias("phrases"))
+    before = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    spelled = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+    phrases = (
+        lookup(steps, bonds, ["word", "next"], "left")
+        .withColumn("number", F.count_if(F.isnull("bound")).over(before))
+        .groupBy(key, "sentence", "clause", "number")
+        .agg(spelled.alias("phrase"), F.max_by("runs_on", "place").alias("runs_on"))
+    )
+    in_text = Window.partitionBy(key).orderBy("number")
+    begins_clause = ~F.lag("clause").over(in_text).eqNullSafe(F.col("clause"))
+    introduces = F.when(begins_clause & F.col("runs_on"), F.lead("phrase").over(in_text))
+    return phrases.select(key, "phrase", "sentence", "clause", introduces.alias("introduces"))
+
+
+def without_stock_wording(mentions: DataFrame, key: str, usually: float = 0.8, variety: int = 3) -> DataFrame:
+    """Stored ``phrase_mentions`` without the phrases that only frame what a sentence has to say.
+
+    An opener, like "auditors note", ``usually`` introduces another phrase, and not always the same one
+    but at least ``variety`` of them. An aside, like "cost unknown", usually stands in a sentence that
+    has an opener, but in another clause.
+    """
+    by_follower = mentions.groupBy("phrase", "introduces").count()
+    introducing = F.sum(F.when(F.col("introduces").isNotNull(), F.col("count"))) / F.sum("count")
+    is_opener = ((introducing >= usually) & (F.count("introduces") >= variety)).alias("opener")
+    marked = lookup(mentions, by_follower.groupBy("phrase").agg(is_opener), ["phrase"])
+
+    def has_opener(part: str) -> Column:
+        return F.max("opener").over(Window.partitionBy(key, part))
+
+    frames = F.col("opener") | (has_opener("sentence") & ~has_opener("clause"))
+    framing = marked.repartition(key).select("phrase", frames.cast("int").alias("frames"))
+    stock = framing.groupBy("phrase").agg(F.avg("frames").alias("frames")).where(F.col("frames") >= usually)
+    return lookup(mentions, stock.select("phrase"), ["phrase"], "left_anti")

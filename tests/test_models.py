@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scopeline.analytics.estimates import reporting_coverage, share_quantiles, verification_sample
 from scopeline.catalog import QUERIES
-from scopeline.models.consensus import fit_consensus
+from scopeline.errors import NoConvergence
+from scopeline.models.consensus import conjugate_gradients, fit_consensus
 from scopeline.models.forecast import forecast_hotspots
 from scopeline.models.gaps import estimate_residual_scores, estimate_scope3
 from scopeline.models.narratives import classify_narratives, narrative_themes
@@ -26,8 +27,7 @@ FINDINGS = {"env": ["oily runoff", "solvent in the brook"], "gov": ["forged perm
 OPENERS = ["Inspectors noticed", "Our agent describes", "Neighbours allege", "Visitors recall", "Staff mention"]
 
 
-@pytest.mark.parametrize("max_direct_sources", [64, 0], ids=["direct", "iterative"])
-def test_consensus_is_the_least_squares_solution(spark, max_direct_sources):
+def test_consensus_is_the_least_squares_solution(spark):
     rng = random.Random(4)
     ratings = [(f"T{n % 9}", 2020 + n % 2, rng.choice("abc"), rng.uniform(40, 90)) for n in range(50)]
     ratings += [("X", 2020, "x", 50.0), ("X", 2020, "y", 60.0), ("X", 2020, "y", 60.0), ("Y", 2020, "y", 10.0)]
@@ -41,12 +41,37 @@ def test_consensus_is_the_least_squares_solution(spark, max_direct_sources):
     solution = np.linalg.lstsq(np.array(design + zero_sums, float), [row[3] for row in ratings] + [0] * 3)[0].tolist()
 
     rows = [(ticker, year, None, None, None, points, source) for ticker, year, source, points in ratings + ignored]
-    fitted = fit_consensus(numbered_frame(spark, PILLAR_SCORE, rows), max_direct_sources)
+    fitted = fit_consensus(numbered_frame(spark, PILLAR_SCORE, rows))
     levels = tuples(fitted.scores, "ticker", "reporting_year", "consensus")
     assert_same_rows(levels, [(*cell, level) for cell, level in zip(cells, solution)])
     assert_same_rows(fitted.offsets, list(zip(sources, solution[len(cells) :])))
 
 
+def test_one_more_rater_costs_about_the_same(spark):
+    def jobs(raters):
+        rng, group = random.Random(raters), f"{raters} raters"
+        seats = [(n, rater) for n in range(200) for rater in rng.sample(range(raters), 20)]
+        rows = [(f"T{n}", 2023, None, None, None, n + rater, f"R{rater}") for n, rater in seats]
+        spark.sparkContext.setJobGroup(group, group)
+        offsets = fit_consensus(numbered_frame(spark, PILLAR_SCORE, rows)).offsets
+        assert_same_rows(offsets.withColumn("offset", F.col("offset") + 1000), expected_offsets(raters))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    def expected_offsets(raters):
+        return [(f"R{rater}", 1000 + rater - (raters - 1) / 2) for rater in range(raters)]
+
+    fewer, more = concurrently(spark, jobs, [64, 65])
+    assert abs(more - fewer) <= 4 and more < 40
+
+
+def test_a_stalled_solve_raises():
+    laplacian = np.array([[1.0, -1.0], [-1.0, 1.0]])
+    assert conjugate_gradients(laplacian.dot, np.array([2.0, -2.0]), 0.0).tolist() == [1.0, -1.0]
+    for matrix, target in [(laplacian, [2.0, 1.0]), (laplacian, [math.nan, 1.0]), ([[1, 9], [-9, 1]], [1.0, 0.0])]:
+        with pytest.raises(NoConvergence):
+            conjugate_gradients(np.array(matrix).dot, np.array(target), 0.0)
+
+
 def test_scope3_estimates_recover_each_industrys_ratio(spark):
     ratios = {"01": 4.0, "02": 20.0}
     company = [(f"T{n}", "name", None, None, f"0{1 + n % 2}", None, [None, -1.0, 3.0][n % 3], 0) for n in range(30)]
@@ -145,6 +170,25 @@ def test_themes_are_the_findings_and_not_the_stock_wording(spark, narrated):
     assert_same_rows(found, [(*row, row[2] / 22 * 100) for row in expected])
 
 
+def _themes(spark, narratives):
+    rows = [("A", 2024, "s", code, 5, 5, None, text) for code, text in narratives]
+    return tuples(narrative_themes(numbered_frame(spark, RISK_MATRIX, rows)), "theme", "risk_codes", "hotspots")
+
+
+def test_a_theme_may_be_shared_by_all_types(spark, narrated):
+    shared = [(code, f"{opener} river flooding.") for code in FINDINGS for opener in OPENERS]
+    shared += [(code, f"River flooding at depot{n}{code}") for code in FINDINGS for n in range(30)]
+    found = _themes(spark, [(row[3], row[-1]) for row in narrated] + shared)
+    single = ["oily runoff", "solvent brook", "forged permits", "jammed conveyor belts"]
+    assert_same_rows(found, [("river flooding", 3, 105), *((theme, 1, 20) for theme in single)])
+
+
+def test_a_single_type_has_themes_and_asides_are_none(spark, narrated):
+    texts = [f"As before, {row[-1][:-1]}; cost unknown." if n % 3 else row[-1] for n, row in enumerate(narrated)]
+    themes = ["oily runoff", "solvent brook", "forged permits", "jammed conveyor belts"]
+    assert_same_rows(_themes(spark, [("env", text) for text in texts]), [(theme, 1, 20) for theme in themes])
+
+
 def test_suggestions_recover_held_out_opportunities(spark, narrated):
     remedies = [f"fix {row[-1].split()[-1]}" for row in narrated]
     held_out = range(61, len(narrated) + 1)
