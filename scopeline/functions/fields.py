@@ -1,4 +1,4 @@
-"""Strict reading of CSV fields and of the numbers in them. The functions take column names.
+"""Strict reading and writing of CSV fields and of the numbers in them.
 
 Spark's CSV reader repairs broken quoting and its casts accept ``NaN`` or ``1d``. Deliveries
 must be refused for such things, so fields are checked against patterns before they are cast.
@@ -10,11 +10,25 @@ from pyspark.sql import functions as F
 # One RFC 4180 field. Possessive repeats keep matching linear however long the text is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# A line whose quoted parts may hold line breaks, after the byte order mark that a file may have.
+_QUOTED_LINE = r'(?!\z)(?:\A﻿)?+((?:"[^"]*+"|[^\r\n"]++|")*+)(?:\r\n?|\n|\z)'
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
+def quoted_field(value: Column) -> Column:
+    """A value as a field: empty if it is null, and in quotes if it holds a comma, a quote or a line break."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+
+
+def split_records(text: str) -> Column:
+    """A whole file's lines, where a line break between quotes does not end one."""
+    return F.regexp_extract_all(text, F.lit(_QUOTED_LINE), 1)
+
+
 def split_fields(line: str) -> Column:
     """A record's fields, still in their quotes; null if its quoting is broken."""
     return F.expr(f"""

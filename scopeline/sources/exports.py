@@ -1,41 +1,69 @@
-"""Files for people and reporting tools: CSV exports and plain-text reports.
+"""Files for people and reporting tools: CSV exports, JSON documents and plain-text reports.
 
 Each export supersedes the one before it, all or nothing. It is a folder of parts whose names
 sort in row order, so no task has to write all of it.
 """
 
+import csv
+import io
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scopeline.folders import resolve
+from scopeline.functions.fields import field_text, quoted_field, split_fields, split_records
 from scopeline.session import rows_per_task
 from scopeline.sources.versions import VersionedFolder
 
-# RFC 4180 in UTF-8, with outer spaces kept.
-_CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# A CSV file with quoted line breaks cannot be split by its readers, so parts are kept short.
+_ROWS_PER_PART = 200_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
-    """Export ``rows`` in their order, with CRLF line ends and empty fields for nulls; returns their folder.
+    """Export ``rows`` in their order as RFC 4180 in UTF-8, with empty fields for nulls; returns their folder.
 
-    A CSV file with quoted line breaks cannot be split by its readers, so parts are kept short.
+    Asked for CRLF line ends, Spark's CSV writer would also rewrite the line feeds inside texts. So the
+    records are spelled by expressions and written as text, with the header before each part's first.
     """
-    spark = rows.sparkSession
-    options = {**_CSV_DIALECT, "lineSep": "\r\n", "emptyValue": "", "maxRecordsPerFile": rows_per_task(spark)}
-    return VersionedFolder(spark, folder).add(rows.write.format("csv").options(**options)).path
+    spark, header = rows.sparkSession, io.StringIO()
+    csv.writer(header).writerow(rows.columns)
+    part_size = min(rows_per_task(spark), _ROWS_PER_PART)
+    # The low 33 bits of this id count the rows of a task.
+    begins_part = F.monotonically_increasing_id() % 2**33 % part_size == 0
+    record = F.concat_ws(",", *(quoted_field(rows[place]) for place in range(len(rows.columns))))
+    # The generator keeps the optimizer from counting the rows of a literal table before they are dealt to tasks.
+    records = rows.select(F.explode(F.array(record)).alias("record"))
+    lines = records.select(F.concat_ws("", F.when(begins_part, header.getvalue()), "record"))
+    writer = lines.write.format("text").options(lineSep="\r\n", maxRecordsPerFile=part_size, compression="none")
+
+    def name_as_csv(version: str) -> None:
+        file_system, pattern = resolve(spark, f"{version}/part-*.txt")
+        for part in file_system.globStatus(pattern):
+            if not part.getLen():
+                with closing(file_system.create(part.getPath())) as empty_part:
+                    empty_part.write(header.getvalue().encode())
+            _, renamed = resolve(spark, f"{part.getPath().toString().removesuffix('.txt')}.csv")
+            if not file_system.rename(part.getPath(), renamed):
+                raise OSError(f"could not write {renamed.toString()}")
+
+    return VersionedFolder(spark, folder).add(writer, finish=name_as_csv).path
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """The current export in ``folder``. Empty text reads back as null."""
-    # The writer spells a line feed inside quotes as CRLF too. The reader undoes that only if
-    # it is left to detect the line ends, so ``lineSep`` must not be given here.
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(VersionedFolder(spark, folder).current_path())
+    """The current export in ``folder``, with the line breaks in its texts intact. Empty text reads back as null."""
+    columns = list(enumerate(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    parts = spark.read.text(VersionedFolder(spark, folder).current_path(), wholetext=True)
+    records = parts.select(F.posexplode(split_records("value")).alias("place", "line")).where("place > 0")
+    fields = records.select(split_fields("line").alias("fields"))
+    fields = fields.selectExpr(*(f"fields[{place}] AS field{place}" for place, _ in columns))
+    return fields.select(*(field_text(f"field{place}").cast(to.dataType).alias(to.name) for place, to in columns))
+
+
+def write_json(documents: DataFrame, folder: str) -> str:
+    """Write each row as a JSON document on a line of its own and return where they lie."""
+    return VersionedFolder(documents.sparkSession, folder).add(documents.write.format("json")).path
 
 
 def write_text(lines: DataFrame, folder: str) -> str:

@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from scopeline.folders import subfolders
+from scopeline.folders import resolve, subfolders
 from scopeline.session import concurrently
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]{8}(?:-(?P<label>[\w.-]+))?", re.ASCII)
@@ -55,8 +55,18 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return current.path
 
-    def add(self, writer: DataFrameWriter, *, number: int | None = None, label: str | None = None) -> Version:
-        """Save a configured writer as a new version, by default the one after the current."""
+    def add(
+        self,
+        writer: DataFrameWriter,
+        *,
+        number: int | None = None,
+        label: str | None = None,
+        finish: Callable[[str], None] | None = None,
+    ) -> Version:
+        """Save a configured writer as a new version, by default the one after the current.
+
+        ``finish`` is called with the version's folder before it counts as complete.
+        """
         if number is None:
             current = self.current()
             number = current.number + 1 if current else 1
@@ -65,7 +75,11 @@ class VersionedFolder:
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only ASCII letters, digits, '_', '.' and '-': {label!r}")
         version = Version(number, f"{self.path}/{name}", label)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finish is None).save(version.path)
+        if finish is not None:
+            finish(version.path)
+            file_system, marker = resolve(self.spark, f"{version.path}/_SUCCESS")
+            file_system.create(marker).close()
         return version
 
 
