@@ -1,14 +1,15 @@
 """The star schema as Parquet tables and SQL views in Spark's catalog.
 
-A yearly table has a folder for each year. A scan for one year then skips the other years' files
-by their footers, and a merge rewrites only its years.
+A yearly table is partitioned by year, so a query for one year opens no other year's files and a
+merge rewrites only its years. Spark puts a partition column last, so in SQL such a table is a view
+with the declared columns over a partitioned table. Redefining the view switches all years at once.
 """
 
 import hashlib
-import posixpath
 import re
 from collections.abc import Collection
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from scopeline.folders import exists, make_folder, qualified, subfolders
 from scopeline.functions.scoring import PILLAR_WEIGHTS, inherent_score
 from scopeline.operators.sizes import fits_one_task
+from scopeline.operators.unions import stack
 from scopeline.sources.literals import literal_table, no_rows
 from scopeline.sources.versions import VersionedFolder, publish, read_published
 from scopeline.sources.views import create_views
@@ -23,6 +25,7 @@ from scopeline.tables import RISK_MATRIX, SASB_WEIGHTS, STAR_SCHEMA, Table
 
 # Years outside this range are slips. They share one folder, so that they cannot make millions.
 _FIRST_YEAR, _LAST_YEAR = 2000, 2099
+_SLIPS = "other"
 
 # The label of a version that holds some years and leaves the others to earlier versions.
 _SOME_YEARS = "years"
@@ -46,6 +49,21 @@ def _stored_ddl(table: Table) -> str:
     return Table(table.name, _stored_columns(table)).ddl
 
 
+def _is_yearly(table: Table) -> bool:
+    return "reporting_year" in table.columns
+
+
+def _yearly_branches(columns: Collection[str]) -> list[tuple[list[str], str]]:
+    """Projections and filters for the folders of single years, and for that of the slips.
+
+    The first takes the year from the folder, which turns a filter on it into partition pruning. The
+    second states what its rows have in common, so that the optimizer can drop it for any other year.
+    """
+    from_folder = [f"try_cast(year AS int) AS {name}" if name == "reporting_year" else name for name in columns]
+    slips = f"year = '{_SLIPS}' AND (reporting_year BETWEEN {_FIRST_YEAR} AND {_LAST_YEAR}) IS NOT TRUE"
+    return [(from_folder, f"year != '{_SLIPS}'"), (list(columns), slips)]
+
+
 class Warehouse:
     """The tables under ``location``, each replaced all or nothing.
 
@@ -69,12 +87,7 @@ class Warehouse:
         """Create the tables and views that are missing and seed the weights if they never were."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.location})
         for table in STAR_SCHEMA:
-            if not self._repoint(table):
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.sql_name(table.name)} ({_stored_ddl(table)}) "
-                    "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path",
-                    {"path": self._catalog_location(table)},
-                )
+            self._register(table)
         create_views(self.spark, self.database)
         if not self.is_filled(SASB_WEIGHTS):
             seeds = [{"pillar": p, "weight": w, "rationale": _WEIGHT_RATIONALES[p]} for p, w in PILLAR_WEIGHTS.items()]
@@ -102,11 +115,19 @@ class Warehouse:
 
         ``with_origin`` adds the ``file_id`` and ``line_no`` that rows loaded from files came from.
         """
-        ddl = ("file_id bigint, line_no int, " if with_origin else "") + _stored_ddl(table)
-        files = self._current_files(table)
-        if files is None:
-            return no_rows(self.spark, ddl)
-        return self.spark.read.schema(ddl).parquet(files, recursiveFileLookup=True)
+        columns = ({"file_id": "bigint", "line_no": "int"} if with_origin else {}) | _stored_columns(table)
+        ddl, parts = Table(table.name, columns).ddl, []
+        if _is_yearly(table):
+            years, branches = self._year_versions(table), _yearly_branches(columns)
+            for version, of_slips in sorted({(version, year == _SLIPS) for year, version in years.items()}):
+                held = [year for year in years if (years[year], year == _SLIPS) == (version, of_slips)]
+                reader = self.spark.read.schema(f"{ddl}, year string").option("basePath", version)
+                shown, condition = branches[of_slips]
+                stored = reader.parquet(*(f"{version}/year={year}" for year in held))
+                parts.append(stored.where(condition).selectExpr(*shown))
+        elif current := self._folder(table).current():
+            parts.append(self.spark.read.schema(ddl).parquet(current.path))
+        return stack(parts) if parts else no_rows(self.spark, ddl)
 
     def replace(self, table: Table, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Make ``rows`` the table's contents and return them as stored."""
@@ -139,37 +160,48 @@ class Warehouse:
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _stored_columns(table).items()]
         rows = rows.selectExpr(*typed, *origin)
         folders = []
-        if "reporting_year" in table.columns:
+        if _is_yearly(table):
             year = F.col("reporting_year")
-            folder = F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year.cast("string")).otherwise("other")
+            folder = F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year.cast("string")).otherwise(_SLIPS)
             rows, folders = rows.withColumn("year", folder), ["year"]
         if fits_one_task(rows):
             # A small table is gathered into a few files; a large one is not worth a shuffle.
             rows = rows.hint("rebalance", *folders)
         self._folder(table).add(rows.write.format("parquet").partitionBy(*folders), label=label)
-        self._repoint(table)
+        if self.spark.catalog.tableExists(self.sql_name(table.name)):
+            self._register(table)
         return self.read(table)
 
-    def _current_files(self, table: Table) -> str | None:
-        """The folder of the table's rows or, after a merge, a pattern of each year's newest folder."""
-        folder = self._folder(table)
-        versions = folder.since(lambda version: version.label != _SOME_YEARS)
-        if len(versions) <= 1:
-            return versions[0].path if versions else None
-        newest = {year: version.path for version in versions for year in subfolders(self.spark, version.path)}
-        choices = ",".join(f"{posixpath.basename(path)}/{year}" for year, path in newest.items())
-        return f"{folder.path}/{{{choices}}}" if newest else versions[-1].path
-
-    def _catalog_location(self, table: Table) -> str:
-        files = self._current_files(table)
-        if files is None:
-            make_folder(self.spark, files := self._empty_folder(table))
-        return files
-
-    def _repoint(self, table: Table) -> bool:
-        """Point the catalog's table at its current files; false if the catalog has no such table."""
-        name = self.sql_name(table.name)
-        if not self.spark.catalog.tableExists(name):
-            return False
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": self._catalog_location(table)})
-        return True
+    def _year_versions(self, table: Table) -> dict[str, str]:
+        """For each year of a yearly table, the version that holds its current rows."""
+        versions = self._folder(table).since(lambda version: version.label != _SOME_YEARS)
+        return {name.removeprefix("year="): path for _, path, _ in versions for name in subfolders(self.spark, path)}
+
+    def _register(self, table: Table) -> None:
+        """Make the table's name in the catalog stand for its current files."""
+        name, current = self.sql_name(table.name), self._folder(table).current()
+        if current is None:
+            make_folder(self.spark, self._empty_folder(table))
+        path = {"path": current.path if current else self._empty_folder(table)}
+        if _is_yearly(table):
+            self._register_years(table, path)
+        elif self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", path)
+        else:
+            self.spark.sql(f"CREATE TABLE {name} ({_stored_ddl(table)}) USING parquet LOCATION :path", path)
+
+    def _register_years(self, table: Table, path: dict[str, str]) -> None:
+        sql, prefix = self.spark.sql, f"{table.name}_by_year_"
+        superseded = sql(f"SHOW TABLES IN {self.database} LIKE '{prefix}*'").collect()
+        store = self.sql_name(prefix + uuid4().hex[:8])
+        layout = f"({_stored_ddl(table)}, year string) USING parquet PARTITIONED BY (year)"
+        sql(f"CREATE TABLE {store} {layout} LOCATION :path", path)
+        if years := self._year_versions(table):
+            partitions = " ".join(f"PARTITION (year = '{year}') LOCATION :at_{year}" for year in years)
+            sql(f"ALTER TABLE {store} ADD {partitions}", {f"at_{year}": f"{years[year]}/year={year}" for year in years})
+        branches = _yearly_branches(_stored_columns(table))
+        query = " UNION ALL ".join(f"SELECT {', '.join(shown)} FROM {store} WHERE {rule}" for shown, rule in branches)
+        sql(f"CREATE OR REPLACE VIEW {self.sql_name(table.name)} AS {query}")
+        # These tables are external, so dropping them touches no file.
+        for earlier in superseded:
+            sql(f"DROP TABLE {self.sql_name(earlier.tableName)}")
