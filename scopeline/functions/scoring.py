@@ -21,6 +21,11 @@ def inherent_score() -> Column:
     return F.try_multiply("likelihood", "impact")
 
 
+def exact_inherent_score() -> Column:
+    """Likelihood times impact in 64 bits, which hold the product of any two ratings."""
+    return F.col("likelihood").cast("bigint") * F.col("impact")
+
+
 def is_hotspot(threshold: int = HOTSPOT_THRESHOLD) -> Column:
     return inherent_score() >= threshold
 

@@ -14,11 +14,12 @@ def dataset_lines(archive: DataFrame, *datasets: str) -> DataFrame:
     return archive.where(F.col("dataset").isin(*datasets))
 
 
-def unpack(archive: DataFrame, datasets: Sequence[str], folder: str) -> str:
+def unpack(archive: DataFrame, datasets: Sequence[str], folder: str, without: DataFrame | None = None) -> str:
     """Restore the files of some datasets under the new folder ``folder`` and return it.
 
     Lines that the archive lacks come back blank, so every record keeps its number. A file
     that is too long for one task is written in pieces that each begin with the header.
+    ``without`` lists pieces to leave out, by ``file_id`` and ``line_offset``.
     """
     piece_size = rows_per_task(archive.sparkSession)
     line_offset = F.floor((F.greatest("line_no", F.lit(2)) - 2) / piece_size) * piece_size
@@ -38,8 +39,11 @@ def unpack(archive: DataFrame, datasets: Sequence[str], folder: str) -> str:
 
     blanks = F.col("place") - F.lag("place", 1, 0).over(Window.partitionBy(*piece).orderBy("place")) - 1
     text = F.concat(F.repeat(F.lit("\n"), blanks.cast("int")), "line")
+    wanted = headers.unionByName(records)
+    if without is not None:
+        wanted = wanted.join(without, without.columns, "left_anti")
     # The number of tasks is fixed, since opening many files is work that their size does not show.
-    pieces = headers.unionByName(records).repartition(task_count(archive), *piece)
+    pieces = wanted.repartition(task_count(archive), *piece)
     files = pieces.withColumn("text", text).sortWithinPartitions(*piece, "place")
     files.select(*piece, "text").write.option("maxRecordsPerFile", 0).partitionBy(*piece).text(folder)
     return folder

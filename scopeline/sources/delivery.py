@@ -1,16 +1,18 @@
 """A delivery: the CSV files that senders drop into one folder."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopeline.folders import holds_files
 from scopeline.operators.ordering import numbered
-from scopeline.sources.lines import scan_files
+from scopeline.operators.unions import stack
+from scopeline.sources.lines import number_lines, scan_files, short_file_id
+from scopeline.sources.literals import no_rows
 from scopeline.sources.records import POSITION, Rules, screen_files
-from scopeline.tables import Table
+from scopeline.tables import CSV_LINE, Table
 
 _IDS_PER_FILE = 2**31
 
@@ -44,7 +46,18 @@ class Delivery:
         scanned = self.scan(table.name)
         if scanned is None:
             return None
-        return screen_files(scanned, replace(table, surrogate=False) if self.supplied_ids else table, rules)
+        return screen_files(scanned, table.with_own_ids() if self.supplied_ids else table, rules)
+
+    def lines(self, datasets: Sequence[str]) -> DataFrame:
+        """The datasets' files in the form of a ``csv_line`` archive, with each line's ``source_file``."""
+        parts = [no_rows(self.spark, f"{CSV_LINE.ddl}, source_file string")]
+        for dataset in datasets:
+            if (scanned := self.scan(dataset)) is not None:
+                parts.append(number_lines(scanned).withColumn("dataset", F.lit(dataset)))
+        lines = stack(parts)
+        # A file that comes in pieces has its header in each.
+        headers = lines.where("line_no = 1").groupBy(*CSV_LINE.columns).agg(F.min("source_file").alias("source_file"))
+        return headers.unionByName(lines.where("line_no > 1"))
 
 
 def read_inferred(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
@@ -69,8 +82,9 @@ def with_dense_ids(records: DataFrame, table: Table, after: int = 0) -> DataFram
 def with_ids(records: DataFrame, table: Table, *, dense: bool = False) -> DataFrame:
     """Give accepted records unique ids that follow delivery order and are the same on a rerun.
 
-    Supplied ids are kept. Otherwise an id is made of the record's file and line, which needs no
-    shuffle; ``dense`` ids run from 1 without gaps, at the price of a sort.
+    Supplied ids are kept. Otherwise an id is made of the low 32 bits of the record's file id and of
+    its line, so it needs no shuffle and depends on no other file. ``dense`` ids run from 1 without
+    gaps, at the price of a sort.
     """
     if not table.surrogate:
         return records
@@ -78,6 +92,6 @@ def with_ids(records: DataFrame, table: Table, *, dense: bool = False) -> DataFr
         supplied = F.col(table.key).isNotNull()
         fresh = with_dense_ids(records.where(~supplied).drop(table.key), table, highest_id(records, table))
         return records.where(supplied).unionByName(fresh)
-    if dense or records.agg(F.bool_or(~F.col("file_id").between(0, _IDS_PER_FILE))).first()[0]:
+    if dense:
         return with_dense_ids(records, table)
-    return records.withColumn(table.key, F.col("file_id") * _IDS_PER_FILE + F.col("line_no"))
+    return records.withColumn(table.key, short_file_id() * _IDS_PER_FILE + F.col("line_no"))

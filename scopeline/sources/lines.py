@@ -13,6 +13,8 @@ them. A file may come in pieces, ``file_id=<n>/line_offset=<k>/``, that each rep
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scopeline.functions.columns import ColumnOrName
+from scopeline.functions.fields import split_records
 from scopeline.operators.joins import lookup
 from scopeline.operators.ordering import numbered
 from scopeline.scratch import materialize
@@ -21,9 +23,6 @@ from scopeline.sources.parquet import file_stream
 
 _PIECE = ("file_id", "line_offset")
 
-# A line whose quoted parts may hold line breaks, after the byte order mark that a file may have.
-_QUOTED_LINE = r'(?:\A\uFEFF)?+((?:"[^"]*+"|[^\r\n])*+)(?:\r\n?|\n|\z)'
-
 
 def is_record() -> Column:
     """True for the lines after the header that are neither null nor empty."""
@@ -55,7 +54,7 @@ def scan_files(spark: SparkSession, path: str, *, multiline: bool = False) -> Da
     with session_defaults(spark, listing_settings(spark)):
         lines = _with_origin(spark.read.text(path, wholetext=multiline))
         if multiline:
-            lines = lines.withColumn("line", F.explode(F.regexp_extract_all("line", F.lit(_QUOTED_LINE), 1)))
+            lines = lines.withColumn("line", F.explode(split_records("line")))
         lines = with_read_order(lines)
         if "file_id" not in lines.columns:
             lines = _numbered_by_path(lines, path)
@@ -78,25 +77,36 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     A stream cannot know a path's place among files yet to come, so a file that no folder
     numbers gets a hash of its path for an id.
     """
+    with session_defaults(spark, listing_settings(spark)):
+        lines = file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return _numbered_by_folders(_with_origin(lines))
 
-    def folder_number(name: str) -> Column:
-        return F.regexp_extract("source_file", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
+def pieces_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` and ``line_offset`` under which a stream knows each file in ``folder``."""
     with session_defaults(spark, listing_settings(spark)):
-        lines = _with_origin(file_stream(spark, files_per_batch).text(folder, recursiveFileLookup=True))
-    return lines.withColumns(
-        {
-            "file_id": F.coalesce(folder_number("file_id"), F.xxhash64("source_file")),
-            "line_offset": F.coalesce(folder_number("line_offset"), F.lit(0)),
-        }
-    )
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _numbered_by_folders(files.selectExpr("_metadata.file_path AS source_file")).select(*_PIECE)
+
+
+def _numbered_by_folders(files: DataFrame) -> DataFrame:
+    def number(name: str, otherwise: Column) -> Column:
+        return F.coalesce(F.regexp_extract("source_file", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint"), otherwise)
+
+    file_id, line_offset = number("file_id", F.xxhash64("source_file")), number("line_offset", F.lit(0))
+    return files.withColumns({"file_id": file_id, "line_offset": line_offset})
+
+
+def short_file_id() -> Column:
+    """The low 32 bits of a file's id, which go into the ids of its records."""
+    return F.col("file_id").bitwiseAND(2**32 - 1)
 
 
-def first_lines(scanned: DataFrame, plausible: Column) -> DataFrame:
+def first_lines(scanned: DataFrame, plausible: Column, file_number: ColumnOrName) -> DataFrame:
     """Each scanned piece's first ``line``, or null if that is not ``plausible`` as a header.
 
     Blanking all other lines first lets a hash aggregate do the work, with no sort of the text.
-    Two files under one number would garble each other's line numbers, so they fail the job.
+    Two files under one ``file_number`` would garble each other's line numbers or ids, so they fail the job.
     """
     clash = F.raise_error(F.concat(F.lit("another file has the same number as "), F.min("source_file")))
     header = F.when(F.min("source_file") == F.max("source_file"), F.min_by("line", "first")).otherwise(clash)
@@ -104,8 +114,9 @@ def first_lines(scanned: DataFrame, plausible: Column) -> DataFrame:
         scanned.where(F.col("_split") == 0)
         .groupBy(*_PIECE, "source_file", F.when(plausible, F.col("line")).alias("line"))
         .agg(F.min("_read_order").alias("first"))
-        .groupBy(*_PIECE)
-        .agg(header.alias("line"))
+        .groupBy(file_number, "line_offset")
+        .agg(F.min("file_id").alias("_file_id"), header.alias("line"))
+        .selectExpr("_file_id AS file_id", "line_offset", "line")
     )
 
 

@@ -22,12 +22,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.functions.columns import any_of, first_that_holds
+from scopeline.functions.columns import ColumnOrName, any_of, first_that_holds
 from scopeline.functions.fields import field_text, split_fields, typed_value
 from scopeline.operators.joins import lookup
 from scopeline.scratch import materialize
 from scopeline.sources.archive import dataset_lines
-from scopeline.sources.lines import first_lines, is_record, number_lines
+from scopeline.sources.lines import first_lines, is_record, number_lines, short_file_id
 from scopeline.tables import Table
 
 POSITION = ("file_id", "line_no")
@@ -43,16 +43,19 @@ def screen_archive(archive: DataFrame, table: Table, rules: Rules | None = None)
     return _refuse_repeated_keys(materialize(screened), table)
 
 
-def screen_lines(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
+def screen_lines(
+    scanned: DataFrame, table: Table, rules: Rules | None = None, file_number: ColumnOrName = "file_id"
+) -> DataFrame:
     """Every scanned line, screened on its own; ``is_record`` is false for headers and blanks."""
-    headers = first_lines(scanned, _names_only(table.content))
+    headers = first_lines(scanned, _names_only(table.content), file_number)
     screened = _screen(scanned.withColumn("_filled", F.col("line") != ""), headers, table, rules)
     return number_lines(screened).withColumn("is_record", F.col("_filled") & (F.col("line_no") > 1)).drop("_filled")
 
 
 def screen_files(scanned: DataFrame, table: Table, rules: Rules | None = None) -> DataFrame:
     """The screened records of scanned files; refused ones also name their ``source_file``."""
-    return _refuse_repeated_keys(screen_lines(scanned, table, rules).where("is_record").drop("is_record"), table)
+    records = screen_lines(scanned, table, rules, short_file_id()).where("is_record").drop("is_record")
+    return _refuse_repeated_keys(records, table)
 
 
 def accepted(screened: DataFrame) -> DataFrame:

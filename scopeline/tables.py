@@ -1,7 +1,7 @@
 """Declared schemas: the star schema around ``company`` and the raw inputs that feed it."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,10 @@ class Table:
         """Every column but a surrogate key."""
         return [name for name in self.columns if not (self.surrogate and name == self.key)]
 
+    def with_own_ids(self, *, required: bool = False) -> "Table":
+        """The table as it is delivered by senders who give, or must give, their rows' ids."""
+        return replace(self, surrogate=False, required=(self.key, *self.required) if required else self.required)
+
 
 COMPANY = Table(
     "company",
@@ -197,9 +201,12 @@ CSV_LINE = Table(
     required=("file_id", "dataset", "line_no"),
 )
 
+# An archive like ``csv_line``, of files that bring their own ids.
+LINKED_CSV_LINE = replace(CSV_LINE, name="linked_csv_line")
+
 FACT_TABLES = (PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT, RISK_MATRIX, OPPORTUNITY)
 BATCH_TABLES = (COMPANY, PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT)
 STAR_SCHEMA = (COMPANY, *FACT_TABLES, SASB_WEIGHTS)
-ALL_TABLES = (*STAR_SCHEMA, RISK_CELLS, RISK_REGISTER, DISCLOSURE_FEED, UNIT_FACTOR, CSV_LINE)
+ALL_TABLES = (*STAR_SCHEMA, RISK_CELLS, RISK_REGISTER, DISCLOSURE_FEED, UNIT_FACTOR, CSV_LINE, LINKED_CSV_LINE)
 
 COMPANY_YEAR = ("ticker", "reporting_year")

@@ -106,7 +106,8 @@ def write_awkward_tables(data_dir, seed: int = 1) -> str:
         (tables.RISK_REGISTER, with_ids(entry, 80)),
         (tables.DISCLOSURE_FEED, _disclosures(rng)),
         (tables.UNIT_FACTOR, [("Mt", 1.0), ("MT", 0.125), ("t CO₂e", 0.5), ("none", 0.0), ("minus", -1.0)]),
-        (tables.CSV_LINE, _csv_lines(rng)),
+        (tables.CSV_LINE, _csv_lines(rng, tables.BATCH_TABLES)),
+        (tables.LINKED_CSV_LINE, _csv_lines(rng, [table.with_own_ids() for table in tables.FACT_TABLES[-2:]])),
     ]
     for table, rows in contents:
         rng.shuffle(rows)
@@ -131,7 +132,7 @@ def _disclosures(rng: random.Random) -> list[tuple]:
     return rows + rows[:1] * 150 + rows[1:20]
 
 
-def _csv_lines(rng: random.Random) -> list[tuple]:
+def _csv_lines(rng: random.Random, delivered) -> list[tuple]:
     pick = rng.choice
 
     def field(table, name):
@@ -142,10 +143,11 @@ def _csv_lines(rng: random.Random) -> list[tuple]:
         if table.columns.get(name, "string") == "string":
             return pick(_FIELDS)
         usual = {"reporting_year": [2014, 2023, 2024, 2024, 2025, 2025], "scope": [1, 2, 3, 1, 2, 3, 4]}
+        usual |= {"risk_id": [7] * 30 + [2**63, *range(2**40, 2**40 + 60)], "opp_id": [2**63 - 1, *range(-9, 200)]}
         return pick(_NUMBERS) if rng.random() < 0.08 else str(pick(usual.get(name, [0, 1, 2, 5])))
 
     files = []
-    for table in tables.BATCH_TABLES:
+    for table in delivered:
         names = table.content
         layouts = [(names, 90), (rng.sample(names, len(names)), 30), (names[:-1], 20), (names[2:], 3), (names, 0)]
         layouts += [([*names, extra], 2) for extra in ("remarks", names[0], table.key, "", " ticker")]

@@ -1,6 +1,8 @@
 """Reading deliveries and storing results. The corrupted CSV text is made up for these tests."""
 
 import csv
+import io
+from contextlib import ExitStack
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scopeline.functions.fields import field_text, split_fields, typed_value
 from scopeline.scratch import materialize, scratch_folder, scratch_scope
-from scopeline.session import concurrently
+from scopeline.session import concurrently, session_defaults
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery, read_inferred, with_ids
 from scopeline.sources.exports import read_csv_export, write_csv
@@ -113,8 +115,20 @@ def test_supplied_ids_and_quoted_line_breaks_are_kept_on_request(spark, tmp_path
     assert tuples(rejected(screened), "line_no", "reason") == [(5, "repeated_key")]
 
 
-def test_two_files_under_one_number_are_refused(spark, tmp_path):
-    folder = write_files(tmp_path, {f"company/file_id=1/{name}.csv": "ticker,name\nA,Acme\n" for name in "ab"})
+def test_no_file_changes_the_ids_of_another(spark, tmp_path):
+    def ids(file_id):
+        write_files(tmp_path, {f"opportunity/file_id={file_id}/a.csv": "opp_name\nx\n"})
+        loaded = with_ids(accepted(Delivery(spark, str(tmp_path)).screen(OPPORTUNITY)), OPPORTUNITY)
+        return dict(tuples(loaded, "file_id", "opp_id"))
+
+    alone, _, together = ids(1), ids(-1), ids(2**62)
+    assert together[1] == alone[1] and len(set(together.values())) == 3
+
+
+@pytest.mark.parametrize("second", [1, 2**32 + 1])
+def test_two_files_under_one_number_are_refused(spark, tmp_path, second):
+    names = ["company/file_id=1/a.csv", f"company/file_id={second}/b.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "ticker,name\nA,Acme\n"))
     with pytest.raises(Exception, match="another file has the same number"):
         Delivery(spark, folder).screen(COMPANY)
 
@@ -155,6 +169,11 @@ def test_a_long_archived_file_is_unpacked_in_pieces_with_its_header(spark, tmp_p
     }
 
 
+def _as_other_tools_read(parts) -> list[tuple]:
+    texts = (io.StringIO(part.read_bytes().decode(), newline="") for part in parts)
+    return [tuple(row.values()) for text in texts for row in csv.DictReader(text, strict=True)]
+
+
 def test_csv_export_round_trip(spark, tmp_path):
     texts = [" padded ", 'say "when"', "a,b", "lf\n", "cr\r\nlf", "\rcr\r", '"\r"', "slash\\", '\\"', "#1", "🌱", None]
     rows = frame(spark, "text string, n int", [(text, number) for number, text in enumerate([*texts, ""])])
@@ -166,14 +185,13 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert len(parts) > 3
     assert all(part.read_bytes().startswith(b"text,n\r\n") and part.suffix == ".csv" for part in parts)
     assert b"\r\n,11\r\n" in b"".join(part.read_bytes() for part in parts)
-    in_file_order = [row["n"] for part in parts for row in csv.DictReader(part.open(newline="", encoding="utf-8"))]
-    assert in_file_order == [str(number) for number in range(13)]
+    assert _as_other_tools_read(parts) == [(text or "", str(number)) for number, text in enumerate([*texts, ""])]
 
 
 def test_every_short_text_survives_an_export_in_any_column(spark, tmp_path):
-    rows = [(text, text, text) for text in _all_texts('a ,"\\\n\r\t#', 4)]
+    rows = [(text, text, text) for text in _all_texts('a ,"\\\n\r\t#\0', 4)]
     exported = frame(spark, "first string, middle string, last string", rows)
-    write_csv(exported, str(tmp_path))
+    assert sorted(_as_other_tools_read(part_files(write_csv(exported, str(tmp_path))))) == sorted(rows)
     assert sorted(tuples(read_csv_export(spark, str(tmp_path), exported.schema)), key=str) == sorted(rows, key=str)
 
 
@@ -214,6 +232,15 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
     assert tuples(lasting) == [(0,)]
 
 
+def test_a_default_setting_lasts_as_long_as_any_block_needs_it(spark):
+    first, second = (session_defaults(spark, {"spark.scopeline.example": "on"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get("spark.scopeline.example") == "on"
+    assert spark.conf.get("spark.scopeline.example", None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -242,6 +269,27 @@ def test_years_that_share_a_folder_are_not_replaced_singly(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).replace_years(SCOPE_EMISSIONS, frame(spark, SCOPE_EMISSIONS, []), [0])
 
 
+@pytest.mark.parametrize("merged", [False, True], ids=["as_loaded", "after_a_merge"])
+def test_a_query_for_one_year_opens_no_other_years_files(spark, tmp_path, merged):
+    def lines(*years):
+        return frame(spark, SCOPE_EMISSIONS, [(year, "A", year, 3, 1.0) for year in years])
+
+    warehouse = Warehouse(spark, f"{tmp_path}/100% ours").create()
+    warehouse.replace(SCOPE_EMISSIONS, lines(0, 2021, 2022, 2023))
+    if merged:
+        warehouse.replace_years(SCOPE_EMISSIONS, lines(2022, 2023), [2022, 2023])
+    readers = [warehouse.read(SCOPE_EMISSIONS), spark.table(warehouse.sql_name("scope_emissions"))]
+    assert all(tuples(rows.where("reporting_year = 0"), "em_id") == [(0,)] for rows in readers)
+    assert len(spark.catalog.listTables(warehouse.database, "scope_emissions*")) == 2
+
+    # The other years' files are corrupted on purpose, so that opening one would fail.
+    for part in tmp_path.glob("*/scope_emissions/*/year=*/part-*"):
+        if part.parent.name != "year=2023":
+            part.write_bytes(b"?" * part.stat().st_size)
+    for rows in (*readers, spark.table(warehouse.sql_name("v_scope3_share"))):
+        assert tuples(rows.where("reporting_year = 2023"), "ticker", "reporting_year") == [("A", 2023)]
+
+
 def test_views_follow_reloads_and_outlive_the_catalog(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "first_life").create()
     assert spark.table("first_life.v_scope3_share").isEmpty()
