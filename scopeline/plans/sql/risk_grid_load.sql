@@ -3,7 +3,7 @@ WITH parts AS (
 )
 SELECT file_id, line_no, nullif(part[1], '') AS stage, nullif(part[2], '') AS risk_type,
        try_cast(part[3] AS INTEGER) AS likelihood, try_cast(part[4] AS INTEGER) AS impact,
-       try_cast(likelihood::BIGINT * impact AS INTEGER) AS inherent_score,
+       likelihood::BIGINT * impact AS inherent_score,
        nullif(array_to_string(part[6:], ','), '') AS narrative
 FROM parts
 WHERE len(part) >= 6

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scopeline.functions.columns import any_of, first_that_holds
 from scopeline.functions.fields import typed_value
-from scopeline.functions.scoring import inherent_score
+from scopeline.functions.scoring import exact_inherent_score
 from scopeline.sources.lines import is_record, number_lines
 from scopeline.sources.records import POSITION, screen_files
 from scopeline.tables import RISK_CELLS, Table
@@ -31,7 +31,7 @@ def screen_grid_files(scanned: DataFrame, *, quoted: bool = False) -> DataFrame:
     keeps its commas and quotes. ``quoted`` files are proper CSV and are read by header name.
     """
     records = screen_files(scanned, GRID_FILE) if quoted else _screen_by_position(scanned)
-    rescored = records.withColumn("inherent_score", inherent_score())
+    rescored = records.withColumn("inherent_score", exact_inherent_score())
     return rescored.select("source_file", *POSITION, *GRID_FILE.columns, "reason", "line")
 
 
