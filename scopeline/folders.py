@@ -39,12 +39,13 @@ def holds_files(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and search(location)
 
 
-def subfolders(spark: SparkSession, path: str, holding: str | None = None) -> Iterator[str]:
+def subfolders(spark: SparkSession, path: str, holding: str | None = None, named: str = "*") -> Iterator[str]:
     """The names of the folders in ``path``, last first; with ``holding``, of those that have that file.
 
-    Folders are looked into one at a time, so taking only the first few is cheap however many there are.
+    ``named`` is a pattern for the names. Folders are looked into one at a time, so taking only the
+    first few is cheap however many there are.
     """
-    file_system, pattern = resolve(spark, f"{path}/*")
+    file_system, pattern = resolve(spark, f"{path}/{named}")
     for entry in reversed(file_system.globStatus(pattern) or ()):
         folder = entry.getPath()
         if entry.isDirectory() and (holding is None or file_system.exists(folder.suffix(f"/{holding}"))):

@@ -12,7 +12,7 @@ from scopeline.functions.scoring import PILLARS
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
 from scopeline.streaming.runtime import RunningJob, start
-from scopeline.streaming.sinks import AppendedTable, RegroupedTable, SummedTable, UpsertedTable
+from scopeline.streaming.sinks import AppendedTable, BucketedSums, RegroupedTable, UpsertedTable
 from scopeline.tables import COMPANY_YEAR
 
 _FACT_KINDS = ("emissions", "score", "audit")
@@ -45,12 +45,14 @@ def refresh_master(
     audits: DataFrame,
     location: str,
     every: str | None = None,
+    buckets: int = 64,
 ) -> RunningJob:
     """Keep the master table current from three fact streams and a static company table.
 
     Streams cannot be outer-joined without a watermark, and a rating may come years before its
     emissions. So each batch is added to a table of facts, with its emission lines summed, and
-    the master rows are rebuilt for just the companies that the batch mentions.
+    the master rows are rebuilt for just the companies that the batch mentions. The facts are kept
+    in ``buckets`` by ticker, a number that is fixed at the first start, and a batch reads only its own.
     """
     spark = company.sparkSession
     streams = (
@@ -60,7 +62,7 @@ def refresh_master(
     )
     arrivals = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(_FACT_KINDS, streams, strict=True))
     identity = [name for name in arrivals.columns if name != AMOUNT]
-    facts = SummedTable(spark, f"{location}/facts", arrivals.schema, identity)
+    facts = BucketedSums(spark, f"{location}/facts", arrivals.schema, identity, buckets)
     master = RegroupedTable(spark, f"{location}/master", StructType.fromDDL(MASTER.ddl), ["ticker"])
 
     def rebuild(companies: DataFrame, known: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def refresh_master(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         facts.write(batch.groupBy(*identity).agg(F.sum(AMOUNT).alias(AMOUNT)), batch_id)
-        companies, known = company, facts.read_unmerged()
+        companies, known = company, facts.read_touched_buckets()
         # The first batch also gives the companies without facts their rows.
         if batch_id > 0:
             mentioned = facts.read_last_batch().select("ticker").distinct()

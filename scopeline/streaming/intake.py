@@ -9,7 +9,7 @@ from scopeline.functions.emissions import AMOUNT, contract_breaks
 from scopeline.operators.unions import stack
 from scopeline.sources.delivery import with_dense_ids
 from scopeline.sources.lines import stream_files, with_read_order
-from scopeline.sources.records import accepted, screen_lines, rejected
+from scopeline.sources.records import accepted, rejected, screen_lines
 from scopeline.streaming.runtime import RunningJob, start
 from scopeline.streaming.sinks import AppendedTable, SummedTable
 from scopeline.tables import SCOPE_EMISSIONS

@@ -4,10 +4,14 @@ Tables and checkpoints are kept under ``output_dir``, by default a fresh scratch
 again with the same folder, a job takes up only the files that were added to its input since.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from scopeline.folders import make_folder
 from scopeline.scratch import scratch_folder
 from scopeline.sources.archive import unpack
+from scopeline.sources.lines import pieces_in
 from scopeline.sources.parquet import read_table, stream_table
 from scopeline.streaming import alerts, disclosures, emissions
 from scopeline.streaming.intake import EmissionsIntake
@@ -27,10 +31,13 @@ def _location(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "stream")
 
 
-def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archived emissions files through a new intake and return its ledger."""
-    landing = unpack(read_table(spark, data_dir, CSV_LINE), [SCOPE_EMISSIONS.name], scratch_folder(spark, "landing"))
-    return EmissionsIntake(spark, scratch_folder(spark, "stream")).start(landing).finish()
+def stream_csv_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the archived emissions files that have not landed yet, load them, and return the ledger."""
+    location = _location(spark, output_dir)
+    make_folder(spark, landing := f"{location}/landing")
+    archive, landed = read_table(spark, data_dir, CSV_LINE), pieces_in(spark, landing)
+    unpack(archive, [SCOPE_EMISSIONS.name], f"{landing}/{uuid4().hex}", without=landed)
+    return EmissionsIntake(spark, location).start(landing).finish()
 
 
 def stream_scope3_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

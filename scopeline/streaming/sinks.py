@@ -6,10 +6,11 @@ again; it then finds its version complete and writes nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from scopeline.folders import subfolders
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import last_per_key
 from scopeline.scratch import materialize
@@ -57,13 +58,19 @@ class AppendedTable:
         return rows.select(*self._schema.names, F.lit(batch_id).cast("bigint").alias(_BATCH))
 
     def _store(self, rows: DataFrame, batch_id: int, label: str | None = None) -> None:
-        self._folder.add(self._tagged(rows, batch_id).write.format("parquet"), number=batch_id, label=label)
+        self._folder.add(self._writer(self._tagged(rows, batch_id)), number=batch_id, label=label)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan_folders([version.path for version in versions])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self._schema, StructField(_BATCH, LongType())])
-        if not versions:
+        if not folders:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class UpsertedTable(AppendedTable):
@@ -86,10 +93,6 @@ class UpsertedTable(AppendedTable):
             return self._scan(live).drop(_BATCH)
         return self._apply(self._scan(live[:1]), self._scan(live[1:]))
 
-    def read_unmerged(self) -> DataFrame:
-        """The last snapshot and the changes since, for a reader that merges them itself."""
-        return self._scan(self._live_versions()).drop(_BATCH)
-
     def _add(self, rows: DataFrame, batch_id: int) -> None:
         live = self._live_versions()
         if len(live) < self._snapshot_every:
@@ -127,3 +130,27 @@ class SummedTable(UpsertedTable):
     def _merge(self, rows: DataFrame) -> DataFrame:
         counters = [name for name in self._schema.names if name not in self._keys]
         return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in counters))
+
+
+class BucketedSums(SummedTable):
+    """A ``SummedTable`` whose versions have a folder for each hash bucket of its first key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int):
+        super().__init__(spark, path, schema, keys)
+        self._buckets, self._bucket_column = buckets, f"bucket_of_{buckets}"
+        stored = next((name for version in self._live_versions() for name in subfolders(spark, version.path)), None)
+        if stored and not stored.startswith(f"{self._bucket_column}="):
+            raise ValueError(f"{path} was begun with another number of buckets than {buckets}")
+
+    def read_touched_buckets(self) -> DataFrame:
+        """The unmerged rows of just those buckets that the last batch wrote to."""
+        live = self._live_versions()
+        touched = ",".join(subfolders(self._spark, live[-1].path))
+        paths = [version.path for version in live] if touched else []
+        return self._scan_folders(
+            [f"{path}/{name}" for path in paths for name in subfolders(self._spark, path, named=f"{{{touched}}}")]
+        )
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        placed = rows.withColumn(self._bucket_column, F.pmod(F.xxhash64(self._keys[0]), self._buckets))
+        return placed.hint("rebalance", self._bucket_column).write.format("parquet").partitionBy(self._bucket_column)

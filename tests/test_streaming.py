@@ -15,8 +15,8 @@ from scopeline.sources.versions import VersionedFolder
 from scopeline.streaming.disclosures import track_current_figures
 from scopeline.streaming.emissions import refresh_master, track_scope3_share
 from scopeline.streaming.intake import EmissionsIntake
-from scopeline.streaming.sinks import RegroupedTable, SummedTable, UpsertedTable
-from scopeline.tables import COMPANY, DISCLOSURE_FEED, PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT
+from scopeline.streaming.sinks import BucketedSums, RegroupedTable, SummedTable, UpsertedTable
+from scopeline.tables import COMPANY, CSV_LINE, DISCLOSURE_FEED, PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT
 from tests.awkward import write_awkward_tables
 from tests.support import add_file, assert_matches_plain_sql, assert_same_rows, frame, settings, tuples, write_files
 
@@ -135,6 +135,38 @@ def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, monkeypatch):
     assert_same_rows(tuples(intake.quarantine.read(), "line_no", "reason"), [(3, "bad_scope"), (4, "bad_number")])
 
 
+def test_the_archive_intake_resumes_and_keeps_its_tables(spark, tmp_path, monkeypatch):
+    def deliver(file_id):
+        lines = ["reporting_year,scope,co2e_mt_million", f"2023,3,{file_id}"]
+        add_file(tmp_path, CSV_LINE, [(file_id, "scope_emissions", n, line) for n, line in enumerate(lines, start=1)])
+
+    def run():
+        return tuples(QUERIES["stream_csv_intake"](spark, str(tmp_path), f"{tmp_path}/out"))
+
+    deliver(5)
+    assert run() == [(5, 1, 0, 0, 1, 5.0)]
+    deliver(3)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        _crash_after_storing(patch, batch_id=1)
+        run()
+    assert_same_rows(run(), [(5, 1, 0, 0, 1, 5.0), (3, 1, 0, 0, 1, 3.0)])
+    stored = EmissionsIntake(spark, f"{tmp_path}/out").emissions.read()
+    assert_same_rows(tuples(stored, "em_id", "file_id"), [(1, 5), (2, 3)])
+
+
+def test_a_batch_about_one_company_reads_only_its_bucket(spark, tmp_path):
+    schema = "ticker string, n bigint"
+    table = BucketedSums(spark, str(tmp_path), StructType.fromDDL(schema), ["ticker"], buckets=8)
+    table.write(frame(spark, schema, [(f"T{number}", 1) for number in range(80)]), 0)
+    table.write(frame(spark, schema, [("T7", 2)]), 1)
+    touched = table.read_touched_buckets()
+    assert len({Path(file).parent.name for file in touched.inputFiles()}) == 1
+    assert_same_rows(touched.where("ticker = 'T7'"), [("T7", 1), ("T7", 2)])
+    assert table.read().count() == 80
+    with pytest.raises(ValueError, match="another number of buckets"):
+        BucketedSums(spark, str(tmp_path), StructType.fromDDL(schema), ["ticker"], buckets=9)
+
+
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
