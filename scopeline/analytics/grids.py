@@ -21,7 +21,6 @@ from scopeline.scratch import materialize
 
 # The supply-chain stages that get a heat-map column by default, sorted by name.
 STAGES = ("Bulk Synthesis", "Chilled Freight", "Dose Making", "Feedstock Buying", "Fill & Pack", "Final Handover")
-MAX_STAGE_COLUMNS = 1000
 
 # The score at the top of the colour scale, and the score from which a label is emphasised.
 FULL_INTENSITY_SCORE = 25
@@ -51,18 +50,16 @@ def repeated_cells(cells: DataFrame) -> DataFrame:
     return placed.groupBy(*_CELL).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def _drawable_cells(cells: DataFrame) -> DataFrame:
-    refused = repeated_cells(cells).select("grid_id").distinct()
-    placed = scored(cells).where(all_present("stage", "risk_type")).select(*_CELL, "cell_no", "inherent_score")
-    return lookup(placed, refused, ["grid_id"], "left_anti").drop("cell_no")
-
+def drawable_cells(cells: DataFrame, repeats: DataFrame | None = None, *, strict: bool = False) -> DataFrame:
+    """The heat maps in long form: the score of every stage and risk type in each grid that is not refused.
 
-def stages_in(cells: DataFrame) -> list[str]:
-    """The stages that the grids use, sorted, as columns for ``risk_heatmap``."""
-    found = cells.select("stage").dropna().distinct().take(MAX_STAGE_COLUMNS + 1)
-    if len(found) > MAX_STAGE_COLUMNS:
-        raise ValueError(f"more than {MAX_STAGE_COLUMNS} stages cannot be columns; use heatmap_cells instead")
-    return sorted(row.stage for row in found)
+    ``repeats`` are the ``repeated_cells``, if the caller has them already. With ``strict`` any is an error.
+    """
+    repeats = repeated_cells(cells) if repeats is None else repeats
+    if strict and (count := repeats.count()):
+        raise ContractViolation("one cell per stage and risk type", count)
+    placed = scored(cells).where(all_present("stage", "risk_type")).select(*_CELL, "cell_no", "inherent_score")
+    return lookup(placed, repeats.select("grid_id").distinct(), ["grid_id"], "left_anti").drop("cell_no")
 
 
 def _column_names(stages: Sequence[str]) -> list[str]:
@@ -83,21 +80,23 @@ def risk_heatmap(cells: DataFrame, stages: Sequence[str] = STAGES, *, strict: bo
 
     Refused grids give no rows; with ``strict`` they are an error.
     """
-    if strict and (repeats := repeated_cells(cells).count()):
-        raise ContractViolation("one cell per stage and risk type", repeats)
+    return pivot_stages(drawable_cells(cells, strict=strict), stages)
+
+
+def pivot_stages(drawable: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """Lay ``drawable_cells`` out with a column for each of ``stages``."""
     columns = [
         F.max(F.when(F.col("stage") == stage, F.col("inherent_score"))).alias(name)
         for stage, name in zip(stages, _column_names(stages), strict=True)
     ]
-    drawable = _drawable_cells(cells)
     if not columns:
         return drawable.select("grid_id", "risk_type").distinct()
     return drawable.groupBy("grid_id", "risk_type").agg(*columns)
 
 
-def heatmap_cells(cells: DataFrame) -> DataFrame:
+def heatmap_cells(cells: DataFrame, *, strict: bool = False) -> DataFrame:
     """Every square of every heat map, empty ones included, with its place, colour and emphasis."""
-    drawable = materialize(_drawable_cells(cells))
+    drawable = materialize(drawable_cells(cells, strict=strict))
     labels = drawable.unpivot("grid_id", ["risk_type", "stage"], "axis", "label").distinct()
     ticks = materialize(scan_in_order(labels, ["grid_id", "axis"], ["label"], running={"place": F.lit(1)}))
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from scopeline.analytics.risks import COMPANY_CELL, hotspots
 from scopeline.functions.figures import stated_dollar_range, stated_percentage
-from scopeline.functions.scoring import HOTSPOT_THRESHOLD
-from scopeline.operators.joins import attach_many
+from scopeline.functions.scoring import HOTSPOT_THRESHOLD, exact_inherent_score
+from scopeline.operators.joins import attach_many, lookup
 from scopeline.operators.selection import in_latest_year, top_per_group
 from scopeline.operators.subtotals import subtotals
+from scopeline.operators.unions import stack
 from scopeline.tables import COMPANY_YEAR
 
 _PORTFOLIO_LEVELS = {
@@ -35,6 +36,25 @@ def risk_opportunities(risks: DataFrame, opportunities: DataFrame, threshold: in
     return attach_many(critical, [measures], ["risk_id"])
 
 
+def risk_links(risks: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Every opportunity with its risk, and every risk that has none.
+
+    ``link`` is ``paired``, ``no_risk`` (none is named), ``unknown_risk`` or ``no_opportunity``. This is
+    two joins rather than one full outer join, in which a much discussed risk could not be split.
+    """
+    rating = ["likelihood", "impact", exact_inherent_score().alias("inherent_score"), "residual_score"]
+    assessed = risks.select("risk_id", *COMPANY_YEAR, "stage", "risk_type", *rating, "narrative")
+    measures = opportunities.withColumnRenamed("ticker", "opp_ticker")
+    unpaired = F.when(F.isnull("risk_id"), "no_risk").otherwise("unknown_risk")
+    linked = lookup(measures, assessed.withColumn("link", F.lit("paired")), ["risk_id"], "left")
+    neglected = assessed.join(measures.select("risk_id").distinct(), "risk_id", "left_anti")
+    parts = [
+        linked.withColumn("link", F.coalesce("link", unpaired)),
+        neglected.withColumn("link", F.lit("no_opportunity")),
+    ]
+    return stack(parts).select("risk_id", "link", *assessed.columns[1:], *measures.drop("risk_id").columns)
+
+
 def top_opportunities(
     risks: DataFrame, opportunities: DataFrame, count: int = 3, threshold: int = HOTSPOT_THRESHOLD
 ) -> DataFrame:

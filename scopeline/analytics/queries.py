@@ -1,5 +1,7 @@
 """The reports, run on a folder of stored tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scopeline.analytics import (
@@ -15,6 +17,7 @@ from scopeline.analytics import (
     suppliers,
     trends,
 )
+from scopeline.functions.scoring import HOTSPOT_THRESHOLD
 from scopeline.sources.parquet import read_table, read_tables
 from scopeline.tables import (
     COMPANY,
@@ -35,14 +38,14 @@ def scope3_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.scope3_share(read_table(spark, data_dir, SCOPE_EMISSIONS))
 
 
-def latest_scope_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_scope_breakdown(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The latest year's emissions with one column per scope, highest Scope 3 share first."""
-    return shares.latest_scope_breakdown(read_table(spark, data_dir, SCOPE_EMISSIONS))
+    return shares.latest_scope_breakdown(read_table(spark, data_dir, SCOPE_EMISSIONS), strict=strict)
 
 
-def cluster_scope3_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_scope3_average(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The plain mean of companies' Scope 3 shares in the latest year."""
-    return shares.cluster_scope3_average(read_table(spark, data_dir, SCOPE_EMISSIONS))
+    return shares.cluster_scope3_average(read_table(spark, data_dir, SCOPE_EMISSIONS), strict=strict)
 
 
 def cluster_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +152,18 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.metric_correlations(*read_tables(spark, data_dir, *tables))
 
 
-def top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hotspots(spark: SparkSession, data_dir: str, *, min_score: int = HOTSPOT_THRESHOLD) -> DataFrame:
     """Every critical company risk, worst first."""
-    return risks.top_hotspots(read_table(spark, data_dir, RISK_MATRIX))
+    return risks.top_hotspots(read_table(spark, data_dir, RISK_MATRIX), min_score)
 
 
-def dashboard_risk_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elevated risks of the companies that have no validated climate target."""
+def dashboard_risk_filter(
+    spark: SparkSession, data_dir: str, *, tickers: Collection[str] | None = None, min_score: int | None = 15
+) -> DataFrame:
+    """The elevated risks of chosen companies, by default of those without a validated climate target."""
     assessed, company = read_tables(spark, data_dir, RISK_MATRIX, COMPANY)
-    return risks.filter_risks(assessed, company.where("sbti_validated IS DISTINCT FROM 1"), min_score=15)
+    chosen = company.where("sbti_validated IS DISTINCT FROM 1") if tickers is None else tickers
+    return risks.filter_risks(assessed, chosen, min_score)
 
 
 def hotspot_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,14 +196,14 @@ def hotspot_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return risks.hotspot_streaks(read_table(spark, data_dir, RISK_MATRIX))
 
 
-def cluster_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_hotspots(spark: SparkSession, data_dir: str, *, min_score: int = HOTSPOT_THRESHOLD) -> DataFrame:
     """The critical cells of each cluster-wide grid, worst first."""
-    return grids.cluster_hotspots(read_table(spark, data_dir, RISK_CELLS))
+    return grids.cluster_hotspots(read_table(spark, data_dir, RISK_CELLS), min_score)
 
 
-def risk_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_heatmap_cells(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The drawing data of each heat map."""
-    return grids.heatmap_cells(read_table(spark, data_dir, RISK_CELLS))
+    return grids.heatmap_cells(read_table(spark, data_dir, RISK_CELLS), strict=strict)
 
 
 def risk_grid_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,20 +33,22 @@ def top_hotspots(risks: DataFrame, threshold: int = HOTSPOT_THRESHOLD) -> DataFr
     return ordered.select(*COMPANY_CELL, "inherent_score", "narrative")
 
 
-def filter_risks(
-    risks: DataFrame, tickers: DataFrame | Collection[str] | None = None, min_score: int | None = None
-) -> DataFrame:
-    """The risk list for chosen companies and a least score; ``None`` leaves a filter off.
+def of_companies(rows: DataFrame, tickers: DataFrame | Collection[str] | None) -> DataFrame:
+    """The rows of the chosen companies, or all rows for ``None``.
 
     ``tickers`` is a short list or, for a set of any size, a frame with a ``ticker`` column.
     """
-    columns = ["risk_id", *COMPANY_YEAR, "stage", "risk_type", "inherent_score", "residual_score", "narrative"]
-    chosen = (scored(risks) if min_score is None else hotspots(risks, min_score)).select(*columns)
-    if tickers is None:
-        return chosen
     if isinstance(tickers, DataFrame):
-        return lookup(chosen, tickers.select("ticker").distinct(), ["ticker"], "left_semi").select(*columns)
-    return chosen.where(F.col("ticker").isin(list(tickers)))
+        return lookup(rows, tickers.select("ticker").distinct(), ["ticker"], "left_semi").select(*rows.columns)
+    return rows if tickers is None else rows.where(F.col("ticker").isin(list(tickers)))
+
+
+def filter_risks(
+    risks: DataFrame, tickers: DataFrame | Collection[str] | None = None, min_score: int | None = None
+) -> DataFrame:
+    """The risk list for chosen companies and a least score; ``None`` leaves a filter off."""
+    columns = ["risk_id", *COMPANY_YEAR, "stage", "risk_type", "inherent_score", "residual_score", "narrative"]
+    return of_companies((scored(risks) if min_score is None else hotspots(risks, min_score)).select(*columns), tickers)
 
 
 def hotspot_concentration(risks: DataFrame, count: int = 3) -> DataFrame:

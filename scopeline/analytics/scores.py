@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scopeline.functions.columns import all_present
 from scopeline.functions.scoring import PILLAR_WEIGHTS, PILLARS, Weights, weighted_composite
 from scopeline.operators.joins import lookup
-from scopeline.operators.ordering import with_rank
+from scopeline.operators.ordering import scan_in_order, with_rank
 from scopeline.operators.pareto import with_pareto_tier
 from scopeline.operators.selection import in_latest_year, last_per_key
 from scopeline.scratch import materialize
@@ -53,12 +53,14 @@ def peer_benchmark(company: DataFrame, scores: DataFrame) -> DataFrame:
     standing = materialize(
         last_per_key(rated, COMPANY_YEAR, ["score_id"]).join(company.select("ticker", "naics_code"), "ticker")
     )
-    industries = standing.groupBy(*peer_group).agg(
-        F.count("*").alias("peers"), F.avg("composite").alias("industry_avg")
-    )
-    years = standing.groupBy("reporting_year").agg(F.avg("composite").alias("overall_avg"))
-    ranked = with_rank(standing, peer_group, "composite", "industry_rank")
-    return lookup(ranked, industries.join(years, "reporting_year"), peer_group, null_safe=True).select(
+    levels = standing.groupBy(*peer_group, "composite").agg(F.count("*").alias("tied"))
+    points = F.col("tied") * F.col("composite")
+    ranked = scan_in_order(
+        levels, peer_group, [F.desc("composite")], running={"reached": "tied"}, totals={"peers": "tied", "sum": points}
+    ).withColumns({"industry_rank": F.expr("reached - tied + 1"), "industry_avg": F.expr("sum / peers")})
+    years = ranked.groupBy("reporting_year").agg((F.sum(points) / F.sum("tied")).alias("overall_avg"))
+    benchmarks = lookup(ranked, years, ["reporting_year"])
+    return lookup(standing, benchmarks, [*peer_group, "composite"], null_safe=True).select(
         *COMPANY_YEAR, "naics_code", "composite", "peers", "industry_rank", "industry_avg", "overall_avg"
     )
 

@@ -41,7 +41,7 @@ def scope_cells(emissions: DataFrame) -> DataFrame:
     return emissions.groupBy(*COMPANY_YEAR, "scope").agg(F.sum(AMOUNT).alias(AMOUNT), F.count("*").alias("lines"))
 
 
-def _latest_breakdown(emissions: DataFrame) -> DataFrame:
+def _latest_breakdown(emissions: DataFrame, strict: bool) -> DataFrame:
     # Added in a fixed order, so that the share, which rows are sorted by, is the same on a retry.
     other_scopes = F.sum(F.when(valid_scope(), 0.0).otherwise(F.col(AMOUNT)))
     total = sum(map(scope_sum_or_zero, SCOPES)) + other_scopes
@@ -51,26 +51,26 @@ def _latest_breakdown(emissions: DataFrame) -> DataFrame:
         .agg(*scope_columns(), total.alias("total"), (F.max("lines") > 1).alias("refused"))
         .withColumn("scope3_pct", percent("scope3", "total"))
     )
+    if strict and (refused := pivot.where("refused").count()):
+        raise ContractViolation("one line per ticker and scope", refused)
     figures = ("scope1", "scope2", "scope3", "total", "scope3_pct")
     shown = [F.when(~F.col("refused"), F.col(name)).alias(name) for name in figures]
     return pivot.select(*COMPANY_YEAR, *shown, "refused")
 
 
-def latest_scope_breakdown(emissions: DataFrame, *, strict: bool = False) -> DataFrame:
+def latest_scope_breakdown(emissions: DataFrame, *, strict: bool = False, with_year: bool = False) -> DataFrame:
     """The latest year with one column per scope, highest Scope 3 share first.
 
     A ticker that gives a scope twice is ``refused`` and gets no figures, because a second line
     may be another site or a copy. With ``strict``, any such ticker is an error.
     """
-    breakdown = _latest_breakdown(emissions).drop("reporting_year")
-    if strict and (refused := breakdown.where("refused").count()):
-        raise ContractViolation("one line per ticker and scope", refused)
-    return breakdown.orderBy(F.desc_nulls_last("scope3_pct"), "ticker")
+    breakdown = _latest_breakdown(emissions, strict).orderBy(F.desc_nulls_last("scope3_pct"), "ticker")
+    return breakdown if with_year else breakdown.drop("reporting_year")
 
 
-def cluster_scope3_average(emissions: DataFrame) -> DataFrame:
+def cluster_scope3_average(emissions: DataFrame, *, strict: bool = False) -> DataFrame:
     """The plain mean of the latest year's shares, in which a company's size does not matter."""
-    return _latest_breakdown(emissions).agg(
+    return _latest_breakdown(emissions, strict).agg(
         F.max("reporting_year").alias("reporting_year"),
         F.count("scope3_pct").alias("companies"),
         F.count_if("refused").alias("refused"),
@@ -97,12 +97,10 @@ def scope3_concentration_curve(emissions: DataFrame) -> DataFrame:
         .agg(F.sum(AMOUNT).alias("scope3"))
         .where(F.col("scope3") > 0)
     )
-    # Equal amounts can sum to different last bits. At twelve digits they tie, and the ticker decides.
-    size = F.format_string("%.11e", "scope3").cast("double")
     curve = scan_in_order(
-        tonnage.withColumn("size", size),
+        tonnage,
         by=[],
-        order=[F.desc("size"), "ticker"],
+        order=[F.desc("scope3"), "ticker"],
         running={"position": F.lit(1), "so_far": "scope3"},
         totals={"total": "scope3"},
     )

@@ -7,17 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from scopeline.analytics.grids import STAGES
 from scopeline.catalog import QUERIES
+from scopeline.errors import ContractViolation
+from scopeline.operators.sizes import stored_rows
 from scopeline.plans.batch import BatchJob, Validation
+from scopeline.plans.preflight import check_delivery
 from scopeline.plans.publishing import read_summary
 from scopeline.plans.risk_scoring import score_delivery
 from scopeline.session import build_session
 from scopeline.sources.delivery import Delivery
-from scopeline.sources.versions import publish
+from scopeline.sources.parquet import tables_by_name
+from scopeline.sources.versions import VersionedFolder, publish
 from scopeline.sources.warehouse import Warehouse
 from scopeline.tables import BATCH_TABLES, STAR_SCHEMA
 
 _SHOWN_LINES = 20
+# The keyword arguments that some queries take, and their flags.
+_QUERY_OPTIONS = {"strict": "--strict", "tickers": "--ticker", "min_score": "--min-score", "stages": "--stage"}
 
 
 def _session() -> SparkSession:
@@ -36,22 +43,41 @@ def _batch(args: argparse.Namespace) -> int:
     result.report.orderBy("step_no").show(truncate=False)
     if any(step.status == "failed" for step in result.steps):
         return 1
-    leaders = read_summary(_session(), args.output).dropna(subset="line").orderBy("position").take(_SHOWN_LINES)
-    print("Highest Scope 3 shares in the latest year:", *(row.line for row in leaders), sep="\n")
+    lines = read_summary(_session(), args.output).dropna(subset="line")
+    leaders = [row.line for row in lines.orderBy("position").take(_SHOWN_LINES)]
+    report = VersionedFolder(_session(), f"{args.output}/scope3_report").current_path()
+    print(f"Highest Scope 3 shares in the latest year, {len(leaders)} of {lines.count()} in {report}:")
+    print(*leaders, sep="\n")
     return 0
 
 
+def _preflight(args: argparse.Namespace) -> int:
+    """Check delivered CSV files against stored tables without loading them."""
+    delivery = Delivery(_session(), args.input, dict(args.file), multiline=args.multiline)
+    verdicts = check_delivery(delivery, tables_by_name(_session(), args.tables, BATCH_TABLES), args.output)
+    verdicts.groupBy("dataset", "verdict").count().orderBy("dataset", "verdict").show()
+    return 0 if verdicts.where("verdict IN ('refused', 'faulty')").isEmpty() else 1
+
+
 def _risk_scoring(args: argparse.Namespace) -> int:
     """Write hotspots, heat maps, composites, the scope breakdown and the register from CSV files."""
-    score_delivery(_delivery(args), args.output, quoted_grids=args.quoted_grids).show(vertical=True)
+    headline = score_delivery(_delivery(args), args.output, args.stages or STAGES, quoted_grids=args.quoted_grids)
+    headline.show(vertical=True)
     return 0
 
 
 def _query(args: argparse.Namespace) -> int:
     """Run one query on a folder of Parquet tables and publish its result."""
-    query = QUERIES[args.name]
-    extra = {"output_dir": args.output} if "output_dir" in inspect.signature(query).parameters else {}
-    publish(query(_session(), args.tables, **extra), f"{args.output}/results/{args.name}").show()
+    query, folder = QUERIES[args.name], f"{args.output}/results/{args.name}"
+    accepted = inspect.signature(query).parameters
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name) is not None}
+    if refused := [_QUERY_OPTIONS[name] for name in options if name not in accepted]:
+        raise SystemExit(f"{args.name} does not take {' or '.join(refused)}")
+    if "output_dir" in accepted:
+        options["output_dir"] = args.output
+    result = publish(query(_session(), args.tables, **options), folder)
+    result.show(_SHOWN_LINES)
+    print(f"All {stored_rows(result)} rows are in {folder}")
     return 0
 
 
@@ -72,16 +98,22 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     batch, scoring, query = command("batch", _batch), command("risk-scoring", _risk_scoring), command("query", _query)
+    preflight = command("preflight", _preflight)
     command("list", _list)
-    for job in (batch, scoring, query):
+    for job in (batch, preflight, scoring, query):
         job.add_argument("--output", required=True, help="folder for what the job publishes")
-    for job in (batch, scoring):
+    for job in (batch, preflight, scoring):
         job.add_argument("--input", required=True, help="folder with <table>.csv files or <table> subfolders")
         job.add_argument(
             "--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="a differently named input"
         )
-        job.add_argument("--supplied-ids", action="store_true", help="let files give their rows' ids")
         job.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    for job in (batch, scoring):
+        job.add_argument("--supplied-ids", action="store_true", help="let files give their rows' ids")
+    for job in (preflight, query):
+        job.add_argument("--tables", required=True, help="a warehouse, or a folder with <table>.parquet inputs")
+    for job in (scoring, query):
+        job.add_argument("--stage", dest="stages", action="append", help="a heat-map column; may be repeated")
     batch.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     batch.add_argument("--database", help="the warehouse's name in Spark's catalog")
     batch.add_argument("--validation", type=Validation, choices=list(Validation), default=Validation.QUARANTINE)
@@ -89,13 +121,19 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--all-tables", action="store_true", help="also load risks, opportunities and weights")
     scoring.add_argument("--quoted-grids", action="store_true", help="read risk grids as proper CSV, by header name")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--tables", required=True, help="folder with <table>.parquet inputs")
+    query.add_argument("--strict", action="store_true", default=None, help="fail rather than set rows aside")
+    query.add_argument("--ticker", dest="tickers", action="append", help="a company to show; may be repeated")
+    query.add_argument("--min-score", type=int, help="the least inherent score of the risks to show")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command; the exit status is 1 if a strict batch run was stopped by its checks."""
+    """Run a command; the exit status is 1 if a strict run was stopped by its checks or a preflight found faults."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("scopeline").setLevel(logging.INFO)
-    return args.action(args)
+    try:
+        return args.action(args)
+    except ContractViolation as violation:
+        logging.getLogger("scopeline").error("%s", violation)
+        return 1

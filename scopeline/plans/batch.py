@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from scopeline.errors import ContractViolation
 from scopeline.functions.emissions import contract_breaks
+from scopeline.operators.sizes import stored_rows
 from scopeline.plans.loads import store_records
 from scopeline.plans.publishing import export_master, publish_summary
 from scopeline.quality.gate import gate_report
@@ -84,7 +85,10 @@ class BatchJob:
     def _steps(self, tables: Sequence[Table], to_the_end: bool) -> list[Step]:
         spark = self.warehouse.create().spark
         due = [table for table in tables if not self._already_stands(table)]
-        screened = dict(zip((table.name for table in due), concurrently(spark, self._screen, due), strict=True))
+        # A strict run looks at the delivered emissions even if it is to stop before it loads them.
+        gated = [SCOPE_EMISSIONS] if self.validation == Validation.STRICT else []
+        needed = [table for table in self.tables if table in due or table in gated and not self._already_stands(table)]
+        screened = dict(zip((table.name for table in needed), concurrently(spark, self._screen, needed), strict=True))
         checks = self._check(screened.get(SCOPE_EMISSIONS.name))
         passed = all(check.status != "failed" for check in checks)
 
@@ -124,7 +128,7 @@ class BatchJob:
         company, scores, emissions, audits = map(self.warehouse.read, BATCH_TABLES)
         outputs = {
             "export": lambda: export_master(company, emissions, scores, audits, self.output_dir),
-            "summary": lambda: publish_summary(emissions, self.output_dir).count(),
+            "summary": lambda: stored_rows(publish_summary(emissions, self.output_dir)),
         }
         return concurrently(self.warehouse.spark, lambda name: Step(name, "ok", outputs[name]()), outputs)
 

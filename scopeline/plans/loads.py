@@ -2,10 +2,13 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scopeline.operators.joins import lookup
+from scopeline.operators.sizes import stored_rows
 from scopeline.operators.unions import stack
 from scopeline.scratch import scratch_scope
 from scopeline.session import concurrently
@@ -15,7 +18,7 @@ from scopeline.sources.records import accepted, rejected
 from scopeline.sources.versions import publish
 from scopeline.sources.views import VIEWS
 from scopeline.sources.warehouse import Warehouse
-from scopeline.tables import RISK_CELLS, STAR_SCHEMA, Table
+from scopeline.tables import OPPORTUNITY, RISK_CELLS, RISK_MATRIX, STAR_SCHEMA, Table
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +67,12 @@ def store_records(
         log.warning("%s: no file was delivered, so the table is left as it is", table.name)
         return None
     warehouse.quarantine(table, rejected(screened))
-    loaded = warehouse.replace(table, with_ids(accepted(screened), table, dense=dense_ids), run_id).count()
+    if table == RISK_MATRIX:
+        # Senders who give no ids refer to a risk by its place among their records, refused ones included.
+        records = accepted(with_ids(screened, table, dense=True))
+    else:
+        records = with_ids(accepted(screened), table, dense=dense_ids)
+    loaded = stored_rows(warehouse.replace(table, records, run_id))
     log.info("%s: loaded %d rows", table.name, loaded)
     return loaded
 
@@ -75,6 +83,27 @@ def load_table(warehouse: Warehouse, delivery: Delivery, table: Table, *, dense_
         return store_records(warehouse, table, delivery.screen(table), dense_ids=dense_ids)
 
 
+class LinkedLoad(NamedTuple):
+    """The load counts, ``None`` for a table without files, and the opportunities whose risk is unknown."""
+
+    risks: int | None
+    opportunities: int | None
+    unknown_risks: int
+
+
+def load_linked_risks(warehouse: Warehouse, delivery: Delivery) -> LinkedLoad:
+    """Replace risks and opportunities under the ids that their files give, so that links outlast a reload.
+
+    A record without an id is quarantined, and so is one whose id an earlier valid record has.
+    """
+    tables = [table.with_own_ids(required=True) for table in (RISK_MATRIX, OPPORTUNITY)]
+    counts = concurrently(warehouse.spark, lambda table: load_table(warehouse, delivery, table), tables)
+    links = warehouse.read(OPPORTUNITY).select("opp_id", "risk_id").dropna(subset="risk_id")
+    unknown = lookup(links, warehouse.read(RISK_MATRIX).select("risk_id"), ["risk_id"], "left_anti").count()
+    log.info("%s: %d rows name an unknown risk", OPPORTUNITY.name, unknown)
+    return LinkedLoad(*counts, unknown)
+
+
 def full_reload(warehouse: Warehouse, delivery: Delivery, tables: Sequence[Table] = STAR_SCHEMA) -> DataFrame:
     """Replace every table that has delivered files, and report on each table as it then stands."""
 
@@ -109,5 +138,5 @@ def load_risk_grids(delivery: Delivery, output_dir: str, *, quoted: bool = False
     grids = accepted(screened).withColumnsRenamed({"file_id": "grid_id", "line_no": "cell_no"})
     # Grid files are tiny and many, which the stored table should not inherit.
     cells = publish(grids.hint("rebalance"), f"{output_dir}/{RISK_CELLS.name}")
-    log.info("%s: loaded %d cells", RISK_CELLS.name, cells.count())
+    log.info("%s: loaded %d cells", RISK_CELLS.name, stored_rows(cells))
     return cells

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scopeline.analytics.master import MASTER, master_table
 from scopeline.analytics.shares import scope3_ranking
+from scopeline.operators.sizes import stored_rows
 from scopeline.scratch import materialize
 from scopeline.sources.exports import read_csv_export, write_csv, write_text
 from scopeline.sources.versions import publish, read_published
@@ -24,7 +25,7 @@ def export_master(
     # The ids fix the order of a company-year's rows and let the sort split a very large one.
     ordered = master.orderBy(*COMPANY_YEAR, "score_id", "audit_id").select(*MASTER.columns)
     log.info("master export: %s", write_csv(ordered, f"{output_dir}/master"))
-    return master.count()
+    return stored_rows(master)
 
 
 def read_master_export(spark: SparkSession, output_dir: str) -> DataFrame:

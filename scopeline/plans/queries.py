@@ -4,18 +4,19 @@ Each job writes under ``output_dir``, by default a fresh scratch folder, and ret
 as read back from there. Jobs that load CSV files take them from the ``csv_line`` archive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scopeline.analytics import disclosures, grids
-from scopeline.analytics.opportunities import quantify_register
-from scopeline.analytics.risks import scored
-from scopeline.plans import ingest, loads, merges, publishing
+from scopeline.analytics.opportunities import quantify_register, risk_links
+from scopeline.functions.scoring import HOTSPOT_THRESHOLD
+from scopeline.plans import dashboard, ingest, loads, merges, preflight, publishing
 from scopeline.plans.batch import BatchJob, Validation
 from scopeline.plans.risk_scoring import run_risk_scoring, score_delivery
-from scopeline.quality.deliveries import reject_report
+from scopeline.quality.deliveries import reject_report, screen_all
+from scopeline.quality.provenance import backing_rows, source_trail
 from scopeline.scratch import scratch_folder
 from scopeline.sources.archive import unpack
 from scopeline.sources.delivery import Delivery
@@ -31,6 +32,8 @@ from scopeline.tables import (
     CSV_LINE,
     DISCLOSURE_FEED,
     FACT_TABLES,
+    LINKED_CSV_LINE,
+    OPPORTUNITY,
     PILLAR_SCORE,
     RISK_CELLS,
     RISK_MATRIX,
@@ -51,8 +54,8 @@ def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, f"{_output(spark, output_dir)}/warehouse")
 
 
-def _delivery(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> Delivery:
-    archive = read_table(spark, data_dir, CSV_LINE)
+def _delivery(spark: SparkSession, data_dir: str, tables: Sequence[Table], lines: Table = CSV_LINE) -> Delivery:
+    archive = read_table(spark, data_dir, lines)
     return Delivery(spark, unpack(archive, [table.name for table in tables], scratch_folder(spark, "delivery")))
 
 
@@ -109,9 +112,22 @@ def csv_load_company(spark: SparkSession, data_dir: str, output_dir: str | None
     return warehouse.read(COMPANY)
 
 
+def csv_load_linked_risks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load risks and opportunities under their senders' ids, and return them with their links."""
+    warehouse, tables = _warehouse(spark, output_dir), (RISK_MATRIX, OPPORTUNITY)
+    loads.load_linked_risks(warehouse, _delivery(spark, data_dir, tables, LINKED_CSV_LINE))
+    return risk_links(*map(warehouse.read, tables))
+
+
+def delivery_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the delivered files against the stored tables, loading nothing, and return a verdict on each."""
+    delivery, stored = _delivery(spark, data_dir, BATCH_TABLES), tables_by_name(spark, data_dir, BATCH_TABLES)
+    return preflight.check_delivery(delivery, stored, _output(spark, output_dir))
+
+
 def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine and return every delivered record that breaks its table's schema."""
-    report = reject_report(read_table(spark, data_dir, CSV_LINE), BATCH_TABLES)
+    report = reject_report(screen_all(read_table(spark, data_dir, CSV_LINE), BATCH_TABLES))
     return publish(report, f"{_output(spark, output_dir)}/quarantine/{CSV_LINE.name}")
 
 
@@ -119,7 +135,7 @@ def risk_grid_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the hand-edited risk grid files and return each rescored cell with its file and line."""
     cells = loads.load_risk_grids(_delivery(spark, data_dir, [RISK_CELLS]), _output(spark, output_dir))
     if cells is None:
-        cells = scored(no_rows(spark, RISK_CELLS.ddl))
+        cells = no_rows(spark, f"{RISK_CELLS.ddl}, inherent_score bigint")
     return cells.selectExpr("grid_id AS file_id", "cell_no AS line_no", *GRID_FILE.columns)
 
 
@@ -144,6 +160,28 @@ def master_table_export(spark: SparkSession, data_dir: str, output_dir: str | No
     return publishing.read_master_export(spark, output)
 
 
+def master_source_trail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace the master table's figures to the sources they cite, and publish the rows behind each."""
+    backing = backing_rows(*read_tables(spark, data_dir, COMPANY, SCOPE_EMISSIONS, PILLAR_SCORE))
+    return source_trail(publish(backing, f"{_output(spark, output_dir)}/backing_rows"))
+
+
+def dashboard_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tickers: Collection[str] | None = None,
+    min_score: int | None = HOTSPOT_THRESHOLD,
+    strict: bool = False,
+) -> DataFrame:
+    """Publish each company's dashboard charts as a JSON document, and return their points."""
+    output = _output(spark, output_dir)
+    tables = read_tables(spark, data_dir, COMPANY, SCOPE_EMISSIONS, PILLAR_SCORE, SUPPLIER_AUDIT, RISK_MATRIX)
+    dashboard.publish_dashboard(*tables, output, tickers=tickers, min_score=min_score, strict=strict)
+    return dashboard.read_dashboard(spark, output)
+
+
 def scope3_ranking_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the latest year's Scope 3 ranking as a text report and return it."""
     ranking = publishing.publish_summary(read_table(spark, data_dir, SCOPE_EMISSIONS), _output(spark, output_dir))
@@ -191,8 +229,15 @@ def restatement_history(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish(history, f"{_output(spark, output_dir)}/restatement_history")
 
 
-def risk_heatmap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def risk_heatmap(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stages: Sequence[str] = grids.STAGES,
+    strict: bool = False,
+) -> DataFrame:
     """Lay out each grid as risk types by stages, and report the grids refused for a repeated cell."""
     cells = read_table(spark, data_dir, RISK_CELLS)
-    publish(grids.repeated_cells(cells), f"{_output(spark, output_dir)}/refused_grids")
-    return grids.risk_heatmap(cells)
+    repeats = publish(grids.repeated_cells(cells), f"{_output(spark, output_dir)}/refused_grids")
+    return grids.pivot_stages(grids.drawable_cells(cells, repeats, strict=strict), stages)

@@ -1,21 +1,23 @@
 """The risk-scoring analysis: every table that quarterly risk planning works from."""
 
 from collections.abc import Sequence
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.analytics.grids import STAGES, cluster_hotspots, repeated_cells, risk_heatmap, stages_in
+from scopeline.analytics.grids import STAGES, cluster_hotspots, drawable_cells, pivot_stages, repeated_cells
 from scopeline.analytics.opportunities import quantify_register
 from scopeline.analytics.scores import composite_check
 from scopeline.analytics.shares import latest_scope_breakdown
+from scopeline.operators.sizes import stored_rows
 from scopeline.operators.unions import stack
 from scopeline.plans.loads import load_risk_grids
 from scopeline.session import concurrently
 from scopeline.sources.delivery import Delivery, with_ids
 from scopeline.sources.literals import no_rows
 from scopeline.sources.records import accepted, rejected
-from scopeline.sources.versions import publish, publish_all
+from scopeline.sources.versions import publish
 from scopeline.tables import PILLAR_SCORE, RISK_CELLS, RISK_REGISTER, SCOPE_EMISSIONS, Table
 
 
@@ -29,47 +31,60 @@ def run_risk_scoring(
 ) -> DataFrame:
     """Publish the analysis under ``output_dir`` and return its one row of headline figures.
 
-    The outputs are ``hotspots``, ``heatmap``, ``composites``, ``scope_breakdown``, ``register``
-    and ``headline``. What was left out for repeated cells is listed in ``refused_grids`` and
-    ``refused_tickers``. The headline is computed from the outputs as written.
+    The outputs are ``hotspots``, ``heatmap_scores`` (a row per cell, whatever its stage), ``heatmap``
+    (a column for each of ``stages``), ``composites``, ``scope_breakdown``, ``register`` and ``headline``.
+    What was left out for repeated cells is listed in ``refused_grids`` and ``refused_tickers``. The
+    headline is computed from the outputs as written.
     """
-    spark = cells.sparkSession
-    analysis = {
-        "hotspots": cluster_hotspots(cells),
-        "heatmap": risk_heatmap(cells, stages),
-        "refused_grids": repeated_cells(cells),
-        "composites": composite_check(scores),
-        "scope_breakdown": latest_scope_breakdown(emissions),
-        "register": quantify_register(register),
-    }
-    written = publish_all(spark, analysis, output_dir)
-    breakdown = written["scope_breakdown"]
+    written: dict[str, DataFrame] = {}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        written[name] = publish(rows, f"{output_dir}/{name}")
+        return written[name]
+
+    def heat_maps() -> None:
+        drawable = drawable_cells(cells, write("refused_grids", repeated_cells(cells)))
+        write("heatmap", pivot_stages(write("heatmap_scores", drawable), stages))
+
+    def breakdown() -> None:
+        shares = write("scope_breakdown", latest_scope_breakdown(emissions, with_year=True))
+        write("refused_tickers", shares.where("refused").select("ticker"))
+
+    parts = [
+        heat_maps,
+        breakdown,
+        lambda: write("hotspots", cluster_hotspots(cells)),
+        lambda: write("composites", composite_check(scores)),
+        lambda: write("register", quantify_register(register)),
+    ]
+    concurrently(cells.sparkSession, call, parts)
+
+    def size(name: str) -> Column:
+        return F.lit(stored_rows(written[name])).cast("bigint")
 
     figures = stack(
         [
-            cells.agg(F.count("*").alias("cells")),
-            written["hotspots"].agg(F.count("*").alias("hotspots")),
-            written["heatmap"].agg(F.count("*").alias("heatmap_rows")),
+            cells.agg(
+                F.count("*").alias("cells"), size("hotspots").alias("hotspots"), size("heatmap").alias("heatmap_rows")
+            ),
             written["composites"].agg(
                 F.count("composite_check").alias("composites"), F.avg("composite_check").alias("avg_composite")
             ),
-            emissions.agg(F.max("reporting_year").alias("latest_year")),
-            breakdown.agg(F.avg("scope3_pct").alias("avg_scope3_pct")),
-            written["register"].agg(F.count("*").alias("register_entries")),
+            written["scope_breakdown"].agg(
+                F.max("reporting_year").alias("latest_year"), F.avg("scope3_pct").alias("avg_scope3_pct")
+            ),
         ]
     )
-    summaries = {
-        "refused_tickers": breakdown.where("refused").select("ticker"),
-        "headline": figures.agg(*(F.max(name).alias(name) for name in figures.columns)),
-    }
-    return publish_all(spark, summaries, output_dir)["headline"]
+    headline = figures.agg(*(F.max(name).alias(name) for name in figures.columns))
+    return write("headline", headline.withColumn("register_entries", size("register")))
 
 
-def score_delivery(delivery: Delivery, output_dir: str, *, quoted_grids: bool = False) -> DataFrame:
+def score_delivery(
+    delivery: Delivery, output_dir: str, stages: Sequence[str] = STAGES, *, quoted_grids: bool = False
+) -> DataFrame:
     """Run the analysis straight from delivered CSV files, with no warehouse in between.
 
-    The heat map gets a column for every stage that the grids use. A dataset without files
-    counts as empty, and refused records go to ``quarantine``.
+    A dataset without files counts as empty, and refused records go to ``quarantine``.
     """
     spark = delivery.spark
 
@@ -87,4 +102,4 @@ def score_delivery(delivery: Delivery, output_dir: str, *, quoted_grids: bool =
         return no_rows(spark, table.ddl) if rows is None else rows.select(*table.columns)
 
     cells, *others = concurrently(spark, read, (RISK_CELLS, PILLAR_SCORE, SCOPE_EMISSIONS, RISK_REGISTER))
-    return run_risk_scoring(cells, *others, output_dir, stages_in(cells))
+    return run_risk_scoring(cells, *others, output_dir, stages)

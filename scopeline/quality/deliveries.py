@@ -1,4 +1,4 @@
-"""Looking at an archived delivery before it is loaded."""
+"""Looking at a delivery before it is loaded. ``Delivery.lines`` turns a folder of files into an archive."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,20 +11,22 @@ from scopeline.operators.unions import stack
 from scopeline.session import concurrently
 from scopeline.sources.archive import dataset_lines
 from scopeline.sources.lines import is_record
-from scopeline.sources.records import accepted, screen_archive, rejected
+from scopeline.sources.records import accepted, rejected, screen_archive
 from scopeline.tables import STAR_SCHEMA, Table
 
 # From narrowest to widest: a column takes the widest type among its fields.
 _INFERRED_TYPES = ("unknown", "integer", "double", "string")
 
 
-def reject_report(archive: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Every record that loading would refuse, with its reason and its text."""
+def screen_all(archive: DataFrame, tables: Sequence[Table]) -> dict[str, DataFrame]:
+    """The screened records of each table, by its name."""
+    screened = concurrently(archive.sparkSession, lambda table: screen_archive(archive, table), tables)
+    return {table.name: records for table, records in zip(tables, screened, strict=True)}
 
-    def refused(table: Table) -> DataFrame:
-        return rejected(screen_archive(archive, table)).select(F.lit(table.name).alias("dataset"), "*")
 
-    return stack(concurrently(archive.sparkSession, refused, tables))
+def reject_report(screened: Mapping[str, DataFrame]) -> DataFrame:
+    """Every record that loading would refuse, with its reason and its text."""
+    return stack(rejected(records).select(F.lit(name).alias("dataset"), "*") for name, records in screened.items())
 
 
 def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame:
@@ -47,12 +49,13 @@ def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame
             F.max(breadth.otherwise(3)).alias("breadth"),
             F.count(text).alias("filled_fields"),
             F.count_if(text.isNull()).alias("empty_fields"),
+            (F.count(text) - F.count(typed_value("text", "double"))).alias("text_fields"),
         )
     )
     return (
         headers.select(*file, F.posexplode(split_fields("line")).alias("place", "name"))
         .join(observed, [*file, "place"], "left")
-        .fillna(0, ["breadth", "filled_fields", "empty_fields"])
+        .fillna(0, ["breadth", "filled_fields", "empty_fields", "text_fields"])
         .select(
             *file,
             (F.col("place") + 1).alias("column_no"),
@@ -60,12 +63,13 @@ def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame
             F.get(F.lit(list(_INFERRED_TYPES)), "breadth").alias("inferred_type"),
             "filled_fields",
             "empty_fields",
+            "text_fields",
         )
     )
 
 
-def reload_diff(archive: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """How many rows of each stored yearly table a full reload would keep, lose and gain, per year.
+def reload_diff(archive: DataFrame, screened: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows of each ``screened`` yearly table a full reload would keep, lose and gain, per year.
 
     Rows are compared as multisets on everything but their id. A table without a file would not
     be reloaded, so it does not appear.
@@ -74,7 +78,7 @@ def reload_diff(archive: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
     def compare(table: Table) -> DataFrame:
         is_delivered = dataset_lines(archive, table.name).exists()
         before = stored[table.name].where(is_delivered).select(*table.content, F.lit(True).alias("is_stored"))
-        after = accepted(screen_archive(archive, table)).select(*table.content, F.lit(False).alias("is_stored"))
+        after = accepted(screened[table.name]).select(*table.content, F.lit(False).alias("is_stored"))
         unchanged = F.least("stored", "delivered")
         return (
             before.unionByName(after)
@@ -88,4 +92,4 @@ def reload_diff(archive: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
             )
         )
 
-    return stack(concurrently(archive.sparkSession, compare, [table for table in STAR_SCHEMA if table.name in stored]))
+    return stack(compare(table) for table in STAR_SCHEMA if table.name in screened)

@@ -17,9 +17,12 @@ from scopeline.tables import (
 )
 
 
-def emissions_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored emissions against the scope and year rules, naming the one that blocks publication."""
-    return gate.gate_report(read_table(spark, data_dir, SCOPE_EMISSIONS))
+def emissions_validation_gate(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Stored emissions against the scope and year rules, naming the one that blocks publication.
+
+    With ``strict``, a rule that blocks is raised as an error.
+    """
+    return gate.gate_report(gate.pass_gate(read_table(spark, data_dir, SCOPE_EMISSIONS), enabled=strict))
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +73,12 @@ def scope3_share_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each delivered file's values suggest."""
-    return deliveries.infer_file_schemas(read_table(spark, data_dir, CSV_LINE), [table.name for table in BATCH_TABLES])
+    archive = read_table(spark, data_dir, CSV_LINE)
+    return deliveries.infer_file_schemas(archive, [table.name for table in BATCH_TABLES]).drop("text_fields")
 
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored fact rows a full reload would keep, lose and gain in each year."""
-    stored = tables_by_name(spark, data_dir, (PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT))
-    return deliveries.reload_diff(read_table(spark, data_dir, CSV_LINE), stored)
+    archive, yearly = read_table(spark, data_dir, CSV_LINE), (PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT)
+    stored = tables_by_name(spark, data_dir, yearly)
+    return deliveries.reload_diff(archive, deliveries.screen_all(archive, yearly), stored)

@@ -18,63 +18,30 @@ declared(dataset, col, kind, required) AS (VALUES
     ('supplier_audit', 'suppliers_remediated', 'int', false)
 ),
 -- include: split_lines
-header_faults AS (
-    SELECT dataset, file_id, count(*) AS width, count(*) <> count(DISTINCT col) AS is_bad
-    FROM (SELECT dataset, file_id, d.col FROM line_fields f LEFT JOIN (SELECT dataset AS ds, col FROM declared) d
-          ON d.ds = f.dataset AND d.col = f.field WHERE line_no = 1)
-    GROUP BY ALL
-),
-named_fields AS (
-    SELECT r.dataset, r.file_id, r.line_no, h.field AS col, r.field, d.required,
-           r.field IS NOT NULL AND NOT coalesce(CASE d.kind
-               WHEN 'int' THEN r.is_integer AND try_cast(r.field AS INTEGER) IS NOT NULL
-               WHEN 'double' THEN r.is_decimal
-           END, true) AS is_bad
-    FROM line_fields r
-    JOIN line_fields h ON (h.dataset, h.file_id, h.place) = (r.dataset, r.file_id, r.place) AND h.line_no = 1
-    JOIN header_faults x ON (x.dataset, x.file_id) = (r.dataset, r.file_id) AND NOT x.is_bad
-    JOIN declared d ON d.dataset = r.dataset AND d.col = h.field
-    WHERE r.line_no > 1
-),
-record_values AS (
-    SELECT dataset, file_id, line_no, map(list(col), list(field)) AS v, bool_or(is_bad) AS bad_number,
-           count(field) FILTER (WHERE required) AS required_values
-    FROM named_fields GROUP BY ALL
-),
-screened_alone AS (
-    SELECT dataset, file_id, line_no, line, v,
-           CASE WHEN coalesce(h.is_bad, true) THEN 'bad_header'
-                WHEN len(fields) IS DISTINCT FROM h.width THEN 'ragged'
-                WHEN bad_number THEN 'bad_number'
-                WHEN required_values < (SELECT count(*) FROM declared d WHERE d.dataset = l.dataset AND required)
-                    THEN 'missing_value'
-           END AS reason
-    FROM split_lines l
-    LEFT JOIN header_faults h USING (dataset, file_id)
-    LEFT JOIN record_values USING (dataset, file_id, line_no)
-    WHERE line_no > 1
-),
+-- include: screened_alone
 screened AS (
     SELECT * REPLACE (coalesce(reason, CASE WHEN dataset = 'company'
         AND row_number() OVER (PARTITION BY dataset, reason, v['ticker'] ORDER BY file_id, line_no) > 1
         THEN 'repeated_key' END) AS reason)
     FROM screened_alone
 ),
-new_company AS (
-    SELECT v['ticker'] AS ticker, v['name'] AS name, v['hq_city'] AS hq_city, v['hq_state'] AS hq_state,
+filed_company AS (
+    SELECT file_id, v['ticker'] AS ticker, v['name'] AS name, v['hq_city'] AS hq_city, v['hq_state'] AS hq_state,
            v['naics_code'] AS naics_code,
            if(map_contains(v, 'sbti_validated'), try_cast(v['sbti_validated'] AS INTEGER), 0) AS sbti_validated,
            try_cast(v['revenue_usd_bn'] AS DOUBLE) AS revenue_usd_bn, try_cast(v['employees'] AS INTEGER) AS employees,
            if(map_contains(v, 'public_listed'), try_cast(v['public_listed'] AS INTEGER), 1) AS public_listed
     FROM screened WHERE dataset = 'company' AND reason IS NULL
 ),
-new_scores AS (
-    SELECT v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
+new_company AS (SELECT * EXCLUDE (file_id) FROM filed_company),
+filed_scores AS (
+    SELECT file_id, v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
            try_cast(v['pillar_e'] AS DOUBLE) AS pillar_e, try_cast(v['pillar_s'] AS DOUBLE) AS pillar_s,
            try_cast(v['pillar_g'] AS DOUBLE) AS pillar_g, try_cast(v['composite'] AS DOUBLE) AS composite,
            v['source'] AS source, v['assurance'] AS assurance
     FROM screened WHERE dataset = 'pillar_score' AND reason IS NULL
 ),
+new_scores AS (SELECT * EXCLUDE (file_id) FROM filed_scores),
 new_emissions AS (
     SELECT file_id, line_no, v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
            try_cast(v['scope'] AS INTEGER) AS scope, try_cast(v['co2e_mt_million'] AS DOUBLE) AS co2e_mt_million,
@@ -84,11 +51,12 @@ new_emissions AS (
     FROM screened WHERE dataset = 'scope_emissions' AND reason IS NULL
 ),
 valid_emissions AS (FROM new_emissions WHERE scope BETWEEN 1 AND 3 AND reporting_year BETWEEN 2015 AND 2030),
-new_audits AS (
-    SELECT v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
+filed_audits AS (
+    SELECT file_id, v['ticker'] AS ticker, try_cast(v['reporting_year'] AS INTEGER) AS reporting_year,
            try_cast(v['pass_rate_pct'] AS DOUBLE) AS pass_rate_pct,
            try_cast(v['suppliers_total'] AS INTEGER) AS suppliers_total,
            try_cast(v['suppliers_flagged_high_risk'] AS INTEGER) AS suppliers_flagged_high_risk,
            try_cast(v['suppliers_remediated'] AS INTEGER) AS suppliers_remediated
     FROM screened WHERE dataset = 'supplier_audit' AND reason IS NULL
 ),
+new_audits AS (SELECT * EXCLUDE (file_id) FROM filed_audits),

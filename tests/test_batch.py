@@ -10,11 +10,12 @@ from scopeline.errors import ContractViolation
 from scopeline.plans.batch import BatchJob, Step, Validation
 from scopeline.plans.loads import full_reload, set_up
 from scopeline.plans.publishing import read_master_export, read_summary
+from scopeline.plans.risk_scoring import score_delivery
 from scopeline.sources.delivery import Delivery
 from scopeline.sources.versions import VersionedFolder, read_published
 from scopeline.sources.warehouse import Warehouse
-from scopeline.tables import BATCH_TABLES, COMPANY, PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT
-from tests.support import assert_matches_plain_sql, assert_same_rows, frame, part_files, tuples, write_files
+from scopeline.tables import BATCH_TABLES, COMPANY, PILLAR_SCORE, RISK_MATRIX, SCOPE_EMISSIONS, SUPPLIER_AUDIT
+from tests.support import add_file, assert_matches_plain_sql, assert_same_rows, frame, part_files, tuples, write_files
 
 EMISSIONS = "ticker,reporting_year,scope,co2e_mt_million\nB,2023,3,4\nA,2023,1,1\nA,2023,2,1\nA,2023,3,6\nA,2022,3,5\n"
 BAD_SCOPE, BAD_YEAR = "A,2023,4,8\n", "A,2031,3,1\n"
@@ -104,6 +105,12 @@ def test_a_strict_run_publishes_only_what_keeps_the_contract(spark, tmp_path):
     assert _text(spark, tmp_path / "out" / "master").splitlines() == EXPORT
 
 
+def test_a_strict_run_checks_the_delivery_even_if_it_stops_early(spark, tmp_path):
+    job = _job(spark, tmp_path, FILES | {"scope_emissions.csv": EMISSIONS + BAD_SCOPE}, validation=Validation.STRICT)
+    assert Step("check_scope", "failed", 1) in job.run(stop_after=2).steps
+    assert _writes(job) == [0, 0, 0, 0]
+
+
 def test_the_command_line_can_switch_validation(spark, tmp_path, capsys):
     folder = write_files(tmp_path / "in", {"carbon.csv": EMISSIONS + BAD_SCOPE})
     command = ["batch", "--input", folder, "--file", "scope_emissions", "carbon.csv"]
@@ -111,7 +118,8 @@ def test_the_command_line_can_switch_validation(spark, tmp_path, capsys):
     assert main([*command, "strict"]) == 1
     assert "failed" in capsys.readouterr().out
     assert main([*command, "off"]) == 0
-    assert capsys.readouterr().out.endswith("  B      100.0%\n  A       37.5%\n")
+    printed = capsys.readouterr().out
+    assert printed.endswith("  B      100.0%\n  A       37.5%\n") and f"2 of 2 in {tmp_path}/out/scope3_report" in printed
     assert_same_rows(
         tuples(read_summary(spark, str(tmp_path / "out")), "ticker", "pct_scope3"), [("A", 37.5), ("B", 100.0)]
     )
@@ -145,7 +153,8 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
         "risk_register.csv": 'risk,quantified_value\nDust,"−8% waste, $2–3M"\n',
     }
     output = str(tmp_path / "out")
-    assert main(["risk-scoring", "--input", write_files(tmp_path / "in", files), "--output", output]) == 0
+    stages = ["--stage", "Mix & Mill", "--stage", "Shipping"]
+    assert main(["risk-scoring", "--input", write_files(tmp_path / "in", files), "--output", output, *stages]) == 0
 
     def published(name):
         return read_published(spark, f"{output}/{name}")
@@ -161,6 +170,30 @@ def test_risk_scoring_from_hand_edited_files(spark, tmp_path):
     assert tuples(published("quarantine/risk_cells"), "line", "reason") == [("cut,short", "ragged")]
 
 
+def test_no_number_of_stages_costs_a_cell(spark, tmp_path):
+    grid = "header\n" + "".join(f"Stage {number},Carbon,5,5,,\n" for number in range(1500))
+    headline = score_delivery(Delivery(spark, write_files(tmp_path, {"risk_cells.csv": grid})), f"{tmp_path}/out")
+    assert tuples(headline, "cells", "hotspots") == [(1500, 1500)]
+    assert read_published(spark, f"{tmp_path}/out/heatmap_scores").select("stage").distinct().count() == 1500
+
+
+def test_queries_take_their_switches_from_the_command_line(spark, tmp_path):
+    add_file(tmp_path, COMPANY, [])
+    add_file(tmp_path, SCOPE_EMISSIONS, [(1, "A", 2023, 4, 1.0), (2, "A", 2023, 4, 1.0)])
+    add_file(tmp_path, RISK_MATRIX, [(n, ticker, 2023, "s", "op", n, 1) for n, ticker in enumerate("AABC", start=1)])
+
+    def query(name, *switches):
+        return main(["query", name, "--tables", str(tmp_path), "--output", f"{tmp_path}/out", *switches])
+
+    for name in ("emissions_validation_gate", "latest_scope_breakdown"):
+        assert (query(name), query(name, "--strict")) == (0, 1)
+    assert query("dashboard_risk_filter", "--ticker", "A", "--ticker", "B", "--min-score", "2") == 0
+    shown = read_published(spark, f"{tmp_path}/out/results/dashboard_risk_filter")
+    assert_same_rows(tuples(shown, "risk_id"), [(2,), (3,)])
+    with pytest.raises(SystemExit, match="does not take --strict"):
+        query("scope3_share", "--strict")
+
+
 def test_any_listed_query_can_be_published_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

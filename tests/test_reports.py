@@ -80,8 +80,8 @@ def test_mean_of_shares_is_not_the_share_of_sums(spark):
     assert tuples(shares.cluster_footprint(lines), "scope3_pct", "total_text") == [(99.75, "2,000.00")]
 
 
-def test_equal_tonnages_tie_however_they_were_summed(spark):
-    amounts = [("B", 0.1), ("B", 0.2), ("A", 0.3), ("C", 0.3000000001)]
+def test_tonnages_are_ordered_to_their_last_digit_and_then_by_ticker(spark):
+    amounts = [("B", 1000.000000001), ("A", 1000.000000001), ("C", 1000.000000004)]
     lines = numbered_frame(spark, SCOPE_EMISSIONS, [(ticker, 2023, 3, amount) for ticker, amount in amounts])
     curve = shares.scope3_concentration_curve(lines)
     assert_same_rows(tuples(curve, "position", "ticker"), [(1, "C"), (2, "A"), (3, "B")])
@@ -164,7 +164,7 @@ def test_a_heat_map_refuses_a_grid_with_a_repeated_cell(spark):
         (1, 1, "Fill & Pack", "Carbon", 4, 5), (1, 2, "fill pack", "Carbon", 5, 5), (1, 3, "fill pack", "Social", 1, 2)
     ]
     cells = frame(spark, RISK_CELLS, [*rows, (0, 1, "fill pack", "Social", 4, 5), (0, 2, "fill pack", "Social", 4, 5)])
-    heatmap = grids.risk_heatmap(cells, grids.stages_in(cells))
+    heatmap = grids.risk_heatmap(cells, ["Fill & Pack", "fill pack"])
     assert heatmap.columns == ["grid_id", "risk_type", "fill_pack", "fill_pack_2"]
     assert_same_rows(heatmap, [(1, "Carbon", 20, 25), (1, "Social", None, 2)])
     with pytest.raises(ContractViolation):
