@@ -8,10 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from scopeline.session import ROWS_PER_TASK
 from scopeline.statements import plain_sql
-from scopeline.tables import ALL_TABLES, Table
+from scopeline.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -130,17 +132,29 @@ def assert_scalable(rows) -> None:
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
 
+@contextmanager
+def only_scalable_writes():
+    """Hold every plan that is written anywhere, scratch space included, to ``assert_scalable``."""
+    writer_of = DataFrame.write.fget
+
+    def checked_writer(rows):
+        assert_scalable(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked_writer))
+        yield
+
+
 def open_tables(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(data_dir, f"{table.name}.parquet")
-        if path.exists():
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
-def _with_plain_instants(rows) -> list[tuple]:
+def with_plain_instants(rows) -> list[tuple]:
     return [tuple(str(value.timestamp()) if hasattr(value, "timestamp") else value for value in row) for row in rows]
 
 
@@ -149,4 +163,4 @@ def assert_matches_plain_sql(result, name: str, data_dir) -> None:
     expected = open_tables(data_dir).sql(plain_sql(name))
     assert result.columns == list(expected.columns)
     assert [kind for _, kind in result.dtypes] == [_SPARK_TYPES[str(kind)] for kind in expected.types]
-    assert_same_rows(_with_plain_instants(result.collect()), _with_plain_instants(expected.fetchall()))
+    assert_same_rows(with_plain_instants(result.collect()), with_plain_instants(expected.fetchall()))

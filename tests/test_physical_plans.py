@@ -5,7 +5,8 @@ import re
 import pytest
 
 from scopeline.catalog import QUERIES
-from tests.support import physical_plan
+from scopeline.scratch import materialize
+from tests.support import only_scalable_writes, physical_plan
 
 
 @pytest.fixture
@@ -53,3 +54,8 @@ def test_each_table_is_scanned_once(plan, name, tables):
 @pytest.mark.parametrize("name", ["company_scorecard", "company_top_risks", "hotspot_streaks", "verification_sample"])
 def test_long_texts_are_not_read_unless_they_are_shown(plan, name):
     assert not re.search("narrative|source_disclosure", plan(name))
+
+
+def test_the_plan_check_sees_what_is_only_stored_on_the_way(spark):
+    with only_scalable_writes(), pytest.raises(AssertionError):
+        materialize(spark.range(3).join(spark.range(3).toDF("other")))

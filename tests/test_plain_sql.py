@@ -10,7 +10,7 @@ from scopeline.sources.views import VIEWS, register_views
 from scopeline.statements import has_plain_sql
 from scopeline.tables import ALL_TABLES, STAR_SCHEMA
 from tests.awkward import write_awkward_tables
-from tests.support import add_file, as_if_huge, assert_matches_plain_sql, assert_scalable
+from tests.support import add_file, as_if_huge, assert_matches_plain_sql, assert_scalable, only_scalable_writes
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
 
@@ -38,7 +38,7 @@ def on_sample(request, spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward(request, spark, tmp_path_factory):
-    with as_if_huge(spark, rows_per_task=20):
+    with as_if_huge(spark, rows_per_task=20), only_scalable_writes():
         return _compare_selected(request, spark, write_awkward_tables(tmp_path_factory.mktemp("awkward")))
 
 
