@@ -52,8 +52,8 @@ def fit_consensus(scores: DataFrame) -> Consensus:
         return scores.sparkSession.createDataFrame(pa.table({"source": sources["source"], name: values}))
 
     panels = _panels(lookup(ratings, per_source("rater", np.arange(len(sources), dtype=np.int32)), ["source"]))
-    noise = _ROUNDING * np.linalg.norm(sources["magnitude"].to_numpy())
-    solution = conjugate_gradients(lambda vector: _laplacian_times(panels, vector), sources["leaning"].to_numpy(), noise)
+    leaning, noise = sources["leaning"].to_numpy(), _ROUNDING * np.linalg.norm(sources["magnitude"].to_numpy())
+    solution = conjugate_gradients(lambda vector: _laplacian_times(panels, vector), leaning, noise)
     offsets, count = per_source("offset", solution), F.sum("ratings")
     levels = (
         lookup(ratings, offsets, ["source"])

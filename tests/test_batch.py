@@ -119,7 +119,8 @@ def test_the_command_line_can_switch_validation(spark, tmp_path, capsys):
     assert "failed" in capsys.readouterr().out
     assert main([*command, "off"]) == 0
     printed = capsys.readouterr().out
-    assert printed.endswith("  B      100.0%\n  A       37.5%\n") and f"2 of 2 in {tmp_path}/out/scope3_report" in printed
+    assert printed.endswith("  B      100.0%\n  A       37.5%\n")
+    assert f"2 of 2 in {tmp_path}/out/scope3_report" in printed
     assert_same_rows(
         tuples(read_summary(spark, str(tmp_path / "out")), "ticker", "pct_scope3"), [("A", 37.5), ("B", 100.0)]
     )

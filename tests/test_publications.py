@@ -23,7 +23,8 @@ def _links(warehouse):
 
 
 def test_supplied_ids_and_their_links_outlast_a_reload(spark, tmp_path):
-    risks = "risk_id,reporting_year,stage,risk_type\n7,soon,a,op\n007,2023,b,op\n+7,2023,c,op\n,2023,d,op\n9,2023,e,op\n"
+    risks = "risk_id,reporting_year,stage,risk_type\n"
+    risks += "7,soon,a,op\n007,2023,b,op\n+7,2023,c,op\n,2023,d,op\n9,2023,e,op\n"
     measures = "opp_id,risk_id,opp_name\n9223372036854775807, 7 ,x\n2,8,y\n3,,z\n9223372036854775808,7,too long\n"
     delivery = Delivery(spark, write_files(tmp_path, {"risk_matrix.csv": risks, "opportunity.csv": measures}))
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
@@ -100,7 +101,7 @@ def test_the_source_trail_names_the_rows_behind_each_figure(spark, tmp_path):
     lines += [("A", 2022, 4, 1.0, "Report", 1), ("Z", 2023, 3, 1.0, "Report", 1)]
     add_file(tmp_path, SCOPE_EMISSIONS, [(number, *line) for number, line in enumerate(lines, start=1)])
     rated = [(2022, 70.0), (2021, 70.0), (2023, None)]
-    add_file(tmp_path, PILLAR_SCORE, [(year, "A", year, 1, 1, 1, points, "R", " THIRD-party") for year, points in rated])
+    add_file(tmp_path, PILLAR_SCORE, [(year, "A", year, 1, 1, 1, n, "R", " THIRD-party") for year, n in rated])
     assert_same_rows(
         QUERIES["master_source_trail"](spark, str(tmp_path), f"{tmp_path}/out").drop("ticker"),
         [(2023, "scope3", "Report", 1, 1, 1.0, 1), (2023, "scope3", None, 2, 0, 6.0, 1)]

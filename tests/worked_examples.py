@@ -164,7 +164,8 @@ example(
 example(
     "emissions_rollup",
     company=[("A", "a", N, N, "01"), ("B", "b", N, N, N)],
-    scope_emissions=[("A", 2023, 1, 1, N, 1), ("A", 2023, 3, 3), ("B", 2023, 2, 0), ("a", 2023, 1, 9), ("A", 2023, 4, 9)],
+    scope_emissions=[("A", 2023, 1, 1, N, 1), ("A", 2023, 3, 3), ("B", 2023, 2, 0)]
+    + [("a", 2023, 1, 9), ("A", 2023, 4, 9)],
     gives=[
         ("year", 2023, N, N, 2, 1.0, 0.0, 3.0, 4.0, 25.0),
         ("state", 2023, N, N, 2, 1.0, 0.0, 3.0, 4.0, 25.0),
@@ -308,8 +309,13 @@ example(
     company=[("A", "a")],
     scope_emissions=[(N, 2023, 4, 1), ("a", 2023, 4, 1), ("A", 2023, 4, 1)],
     pillar_score=[("A", 2023), ("A", 2023), ("A", 2022)],
-    gives=[("scope_emissions", 2023, *row) for row in (("no_ticker", 1, 0), ("no_company", 1, 1), ("other_scope", 1, 1))]
-    + [("pillar_score", 2023, "used", 2, 1), ("pillar_score", 2022, "no_emissions_year", 1, 1)],
+    gives=[
+        ("scope_emissions", 2023, "no_ticker", 1, 0),
+        ("scope_emissions", 2023, "no_company", 1, 1),
+        ("scope_emissions", 2023, "other_scope", 1, 1),
+        ("pillar_score", 2023, "used", 2, 1),
+        ("pillar_score", 2022, "no_emissions_year", 1, 1),
+    ],
 )
 example(
     "reporting_gaps",
@@ -331,7 +337,9 @@ example(
     "reload_diff",
     supplier_audit=[(N, 2023, 90)] * 3 + [("", 2022, 90), ("A", 2021)],
     pillar_score=[("not delivered", 2023)],
-    csv_line=file(1, "supplier_audit", "ticker,reporting_year,pass_rate_pct", ",2023,9e1", ",2022,90", *["A,2021,"] * 2),
+    csv_line=file(
+        1, "supplier_audit", "ticker,reporting_year,pass_rate_pct", ",2023,9e1", ",2022,90", "A,2021,", "A,2021,"
+    ),
     gives=[("supplier_audit", 2023, 1, 2, 0), ("supplier_audit", 2022, 0, 1, 1), ("supplier_audit", 2021, 1, 0, 1)],
 )
 example(
