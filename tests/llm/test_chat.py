@@ -50,11 +50,12 @@ def test_chats_read_back_as_their_source(spark, part_bytes):
     rng = random.Random(13)
     texts = [*ODD_TEXTS, *("".join(rng.choices(HOSTILE, k=6)) for _ in range(400))]
     roles = ["user", "assistant", "assistant", None, "odd\nrole"]
-    rows = [(rng.choice([0] * 20 + [None, *range(20)]), rng.choice([None, *range(9)]), rng.choice(roles), t) for t in texts]
+    conv_ids, numbers = [0] * 20 + [None, *range(20)], [None, *range(9)]
+    rows = [(*map(rng.choice, (conv_ids, numbers, roles)), text) for text in texts]
     rows += rows[-30:]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
+        turns = sorted((n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id)
         spelled = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         learned = "".join(text for *_, role, text in turns if role == "assistant")
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, learned)]

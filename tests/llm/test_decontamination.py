@@ -30,7 +30,8 @@ def test_suffixes_are_sorted(symbols, scale):
 def test_the_index_locates_every_occurrence(symbols, length):
     text = [*symbols, 1, 2, 3, 4, 5]
     phrases = np.random.default_rng(0).integers(1, 6, (30, length))
-    expected = [(n, at) for n, p in enumerate(phrases.tolist()) for at in range(len(text)) if text[at : at + length] == p]
+    windows = list(enumerate(text[at : at + length] for at in range(len(text))))
+    expected = [(n, at) for n, phrase in enumerate(phrases.tolist()) for at, window in windows if window == phrase]
     assert sorted(zip(*FmIndex(np.array(text)).occurrences(phrases), strict=True)) == expected
 
 

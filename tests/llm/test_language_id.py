@@ -36,7 +36,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
 def test_the_whole_text_decides_in_any_case_and_script(spark, filters):
     rng = random.Random(16)
     texts = [speak(rng, alphabet, 20).upper() for alphabet in ALPHABETS]
-    found = by_id(identify_languages(documents(spark, [*texts, speak(rng, "abc", 3000) + speak(rng, "ghi", 5000)]), filters))
+    mixed = speak(rng, "abc", 3000) + speak(rng, "ghi", 5000)
+    found = by_id(identify_languages(documents(spark, [*texts, mixed]), filters))
     assert [row.lang_pred for row in found] == [*ALPHABETS, "ghi"]
     assert min(row.score for row in found[:-1]) > 0.9 and found[-1].score == pytest.approx(5 / 8, abs=0.03)
 
@@ -49,8 +50,8 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest(spa
 
 def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     rng = random.Random(17)
-    known = speak(rng, "xyz", 4)
-    crowded = learn_languages(labelled(spark, [(speak(rng, "abcdefghij", 800), "wide"), (known, "narrow")]), cell_bits=12)
+    known, varied = speak(rng, "xyz", 4), speak(rng, "abcdefghij", 800)
+    crowded = learn_languages(labelled(spark, [(varied, "wide"), (known, "narrow")]), cell_bits=12)
     assert np.max(crowded.false_positive_rates()) > 0.7
     text = f"{known} " * 200 + speak(rng, "klmnopqrst", 800)
     ((language, score),) = tuples(identify_languages(documents(spark, [text]), crowded), "lang_pred", "score")

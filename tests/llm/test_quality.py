@@ -42,7 +42,8 @@ def test_labellers_vote_on_what_they_see():
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir, model):
-    judged = score_quality(read_corpus(spark, sample_dir), model).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    docs, labels = (read_corpus(spark, sample_dir, table) for table in ("documents", "labels"))
+    judged = score_quality(docs, model).join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.1
 
