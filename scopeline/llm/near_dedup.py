@@ -5,11 +5,12 @@ proposes edges only from a centre to its other members, never among all of them:
 
 1. Every node tries one edge, to the best connected centre of its buckets. For a group of copies
    of any size this is usually all the work there is.
-2. A bucket whose members now lie in one component is settled. In the others, a member is let go
-   once counting shows that it shares too few shingles with other components to link to any.
-3. What remains gets further stars, whose centres then leave the bucket, until all are settled.
+2. A bucket whose members now lie in one component is settled. The others are split by their
+   members' rarest shingles, one of which any two similar sets must share (prefix filtering).
+3. These far smaller buckets get further stars, whose centres then leave, until all are settled.
 
-So no link within a bucket is lost to the stars, and every link is confirmed on the full sets.
+So no link within a bucket is lost to the stars, and every link is confirmed on the full sets. Only
+many texts that all just fail to link, and have nothing rare to tell them apart, take many stars.
 """
 
 import hashlib
@@ -76,16 +77,12 @@ def _reaches(threshold_pct: int, common: Column, size: Column, other_size: Colum
     return 100 * common.cast("long") >= threshold_pct * (size.cast("long") + other_size - common)
 
 
-def _sets_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    return sets.join(shortlist(nodes.toDF("node").distinct()), "node", "left_semi")
-
-
 def _confirmed(edges: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """The edges from a ``node`` to a ``centre`` whose full sets are similar enough."""
-    edges = materialize(edges)
-    rays, hubs = _sets_of(sets, edges.select("node")), _sets_of(sets, edges.select("centre"))
-    # Both joins come straight from a shuffle, so adaptive execution splits the star of a hot centre.
-    paired = edges.join(rays, "node").join(hubs.toDF("centre", "others"), "centre")
+    edges = shortlist(edges)
+    hubs = sets.toDF("centre", "others").join(shortlist(edges.select("centre").distinct()), "centre")
+    # Both sides of the second join come straight from a shuffle, so adaptive execution splits a hot star.
+    paired = sets.join(edges, "node").join(hubs, "centre")
     common = F.size(F.array_intersect("shingles", "others"))
     similar = _reaches(threshold_pct, common, F.size("shingles"), F.size("others"))
     return materialize(paired.select("node", "centre", similar.alias("similar"))).where("similar").drop("similar")
@@ -114,13 +111,19 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return lookup(members.drop("smallest"), buckets.where("mixed").drop("mixed"), ["bucket"])
 
 
-def _with_shared(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count each node's shingles that occur in other components: no link to one can have more in common."""
-    components = shortlist(members.select("node", "component").distinct())
-    shingles = sets.join(components, "node").select("node", "component", F.explode("shingles").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg(_spans_components()).where("mixed").select("shingle")
-    shared = lookup(shingles.drop("component"), crossing, ["shingle"]).groupBy("node").agg(F.count("*").alias("shared"))
-    return members.join(shared, "node")
+def _by_shingle(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Put each node into a new bucket for each of its shingles that occurs in another component too.
+
+    ``shared`` counts that shingle and the node's commoner ones of this kind. Two sets cannot have more
+    in common than that in the bucket of their rarest common shingle, so most rows can be let go at once.
+    """
+    nodes = members.groupBy("node", "size", "pull", "component", "weight").agg(F.min("smallest").alias("smallest"))
+    nodes = shortlist(nodes)
+    shingles = sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("bucket"))
+    crossing = shingles.groupBy("bucket").agg(_spans_components(), F.count("*").alias("uses")).where("mixed")
+    shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
+    ranked = lookup(shingles.drop("component"), crossing.drop("mixed"), ["bucket"])
+    return ranked.select("bucket", "node", shared.alias("shared")).join(nodes, "node")
 
 
 def _star_edges(members: DataFrame, centres: DataFrame, threshold_pct: int) -> DataFrame:
@@ -133,7 +136,7 @@ def _star_edges(members: DataFrame, centres: DataFrame, threshold_pct: int) -> D
 def _components(members: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """The component of every node that has a link."""
     labels = connected_components(_confirmed(_likeliest_edges(members), sets, threshold_pct))
-    members = _with_shared(materialize(_unsettled(materialize(_labelled(members, labels)))), sets)
+    members = _by_shingle(materialize(_unsettled(materialize(_labelled(members, labels)))), sets)
     could_link = _reaches(threshold_pct, F.col("shared"), F.col("size"), F.col("smallest"))
     stars = 1
     while not (members := materialize(_unsettled(materialize(members.where(could_link))))).isEmpty():

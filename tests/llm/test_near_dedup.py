@@ -25,7 +25,8 @@ def brute_force(texts) -> list[tuple]:
     worded = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))} for words in worded]
     pairs = combinations(enumerate(sets), 2)
-    least = least_reachable(range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b) > 0])
+    links = [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b) > 0]
+    least = least_reachable(range(len(sets)), links)
     return [(n, len(sets[n]), least[n], least[n] == n) for n in least]
 
 
@@ -68,7 +69,8 @@ def test_groups_match_brute_force_around_the_threshold(spark):
     passage = invented_words(rng, 60)
     corpus += [passage + invented_words(rng, rng.randint(5, 30)) for _ in range(60)]
     # Three of four shingles are just enough, and two of three are not.
-    edge_cases = ["a b c d e f g h", "A\tb c d e\nf g", "p q r s t u v", "p q r s t u", "Hi there", "hi  THERE", "É", "é"]
+    edge_cases = ["a b c d e f g h", "A\tb c d e\nf g", "p q r s t u v", "p q r s t u"]
+    edge_cases += ["Hi there", "hi  THERE", "É", "é"]
     texts = [*map(" ".join, corpus), *edge_cases, *ODD_TEXTS, *ODD_TEXTS]
     rng.shuffle(texts)
     assert grouped(spark, texts) == brute_force(texts)
@@ -85,14 +87,33 @@ def test_links_between_the_rays_of_a_star_are_not_lost(spark):
         assert grouped(spark, texts) == expected
 
 
-def test_the_edges_of_a_hot_group_grow_with_its_size_not_its_square(spark, monkeypatch):
-    rng, tried, confirm = random.Random(6), [], near_dedup._confirmed
+@pytest.fixture
+def tried(monkeypatch):
+    """How many edges each pass has held against the full sets."""
+    counts, confirm = [], near_dedup._confirmed
 
     def counting(edges, *rest):
-        tried.append(edges.count())
+        counts.append(edges.count())
         return confirm(edges, *rest)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    return counts
+
+
+def test_near_misses_are_not_compared_with_a_whole_group(spark, tried):
+    # Edits come from a small stock, so a copy with one too many shares some of them with other copies.
+    rng = random.Random(19)
+    original = invented_words(rng, 150)
+    texts = [" ".join(original)]
+    for edits in [3] * 300 + [5] * 100:
+        places = rng.sample(range(4, 146), edits)
+        texts.append(" ".join(rng.choice("abcdefgh") if n in places else word for n, word in enumerate(original)))
+    assert grouped(spark, texts) == brute_force(texts)
+    assert sum(tried) < 5 * len(texts)
+
+
+def test_the_edges_of_a_hot_group_grow_with_its_size_not_its_square(spark, tried):
+    rng = random.Random(6)
     original, passage = invented_words(rng, 200), invented_words(rng, 60)
     copies = [original] + [edited(rng, original, 3) for _ in range(600)]
     quoters = [passage + invented_words(rng, 25) for _ in range(600)]
