@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.operators.sizes import fits_broadcast, fits_one_task, task_count
+from scopeline.operators.sizes import fits_broadcast, fits_one_task, is_stored, task_count
 from scopeline.operators.unions import stack
 from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
@@ -42,7 +42,7 @@ def lookup(
     """
     if not fits_one_task(many) and not fits_broadcast(one):
         # The estimate for a filter or an aggregate is far too high; storing it gives the true size.
-        one = materialize(one)
+        one = one if is_stored(one) else materialize(one)
         if not fits_broadcast(one) and (hot := _hot_keys([many], keys)) is not None:
             spread, copied = _salted(many, hot, keys, side=0), _salted(one, hot, keys)
             return join_on(spread, copied, [*keys, "_salt0"], how, null_safe=null_safe).drop("_salt0")

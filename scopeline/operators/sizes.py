@@ -48,6 +48,11 @@ def stored_rows(stored: DataFrame) -> int:
     return sum(_rows_of(stored.sparkSession, *leaf) for leaf in _leaves(stored))
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read just as they lie, so that their size is known."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` are computed from is one task's worth, in bytes and in rows."""
     spark, leaves, limit = rows.sparkSession, _leaves(rows), rows_per_task(rows.sparkSession)
