@@ -15,7 +15,7 @@ MEGABYTE = 1 << 20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 128
 # The most distinct keys that a task counts before it hands them on.
-_TALLY_KEYS = 2_000_000
+_TALLY_KEYS = 800_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -33,6 +33,8 @@ def map_partitions(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # The worker lives on for other tasks and should not sit on this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
@@ -96,7 +98,7 @@ def tally(docs: DataFrame, label: Column, units_of: Callable[[pa.Array], pa.Arra
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         held = []
-        for block in text_blocks(batches, 4 * MEGABYTE):
+        for block in text_blocks(batches, 2 * MEGABYTE):
             for value in block["label"].unique():
                 units, counts = units_of(block["text"].filter(pc.equal(block["label"], value))).value_counts().flatten()
                 held.append(pa.table({"label": pa.repeat(value, len(units)), "unit": units, "n": counts}))

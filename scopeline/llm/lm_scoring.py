@@ -9,13 +9,14 @@ priced by a join, in which no frequent unit is left to make a hot key.
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.llm.arrays import as_lists, as_strings, bounds_of, byte_windows, flat_bytes, sum_each
-from scopeline.llm.blocks import MEGABYTE, map_texts, tally
+from scopeline.llm.blocks import map_texts, tally
 from scopeline.llm.context_tree import DEPTHS, price_grams
 from scopeline.llm.words import SPACE, Words, wrapped
 from scopeline.scratch import materialize
@@ -44,23 +45,36 @@ def _counts(docs: DataFrame, held_out: Column, units_of: Callable[[pa.Array], pa
     return materialize(partial.groupBy("unit").agg(F.sum(in_training).alias("count"), F.sum("n").alias("uses")))
 
 
-def _head(prices: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` of the most used units, chosen from a histogram rather than by sorting them."""
+def _head(prices: DataFrame, size: int, keys_of: Callable[[pa.Array], np.ndarray]) -> dict:
+    """At most ``size`` of the most used units, chosen from a histogram rather than by sorting them.
+
+    They are indexed by an integer key. The figures have one more entry, for a unit that is not among them.
+    """
     level = F.floor(4 * F.log2("uses"))
     histogram = sorted(prices.groupBy(level).count().collect(), reverse=True)
     reached = np.cumsum([units for _, units in histogram])
     levels = [row[0] for row, total in zip(histogram, reached, strict=True) if total <= size]
-    return prices.where(level.isin(levels)).select("unit", "log10", (F.col("count") > 0).alias("known")).toArrow()
+    head = prices.where(level.isin(levels)).select("unit", "log10", "count").toArrow()
+    keys, firsts = np.unique(keys_of(head["unit"].combine_chunks()), return_index=True)
+    head = head.take(firsts)
+    return {
+        "index": pd.Index(keys),
+        "units": head["unit"].combine_chunks(),
+        "log10": np.append(head["log10"].to_numpy(), 0.0),
+        "known": np.append(head["count"].to_numpy() > 0, False),
+    }
 
 
-def _priced_by_head(units: pa.Array, bounds: np.ndarray, head: pa.Table) -> pa.StructArray:
+def _priced_by_head(units: pa.Array, keys: np.ndarray, bounds: np.ndarray, head: dict) -> pa.StructArray:
     """Per text: what its units in the ``head`` add up to, and the ``rest`` of its units."""
-    places = pc.index_in(units, head["unit"].cast(units.type)).fill_null(-1).to_numpy()
-    missing = np.flatnonzero(places < 0)
+    places = head["index"].get_indexer(keys)
+    is_same = pc.equal(units, head["units"].take(pa.array(places, mask=places < 0)).cast(units.type))
+    missing = pc.indices_nonzero(pc.invert(is_same.fill_null(False))).to_numpy().view(np.int64)
+    places[missing] = -1
     fields = {
         "units": np.diff(bounds),
-        "log10": sum_each(np.append(head["log10"].to_numpy(), 0.0)[places], bounds),
-        "known": sum_each(np.append(head["known"].to_numpy(), False)[places], bounds),
+        "log10": sum_each(head["log10"][places], bounds),
+        "known": sum_each(head["known"][places], bounds),
         "rest": as_lists(units.take(missing), np.searchsorted(missing, bounds)),
     }
     return pa.record_batch(fields).to_struct_array()
@@ -108,16 +122,18 @@ def score_documents(
 
     word_prices = vocabulary.withColumn("log10", unigram(F.col("count")))
     short_words = word_prices.where(F.length("unit") <= _LONGEST_HEAD_WORD)
-    heads = docs.sparkSession.sparkContext.broadcast((_head(short_words, head_size), _head(gram_prices, head_size)))
+    word_head = _head(short_words, head_size, lambda units: Words.split(units).hashes())
+    heads = docs.sparkSession.sparkContext.broadcast((word_head, _head(gram_prices, head_size, pa.Array.to_numpy)))
 
     def score(texts: pa.Array) -> Sequence:
-        words, (word_head, gram_head) = Words.split(texts), heads.value
-        by_word = _priced_by_head(words.strings(), words.bounds, word_head)
-        return by_word, _priced_by_head(*_byte_grams(words, depth), gram_head)
+        words = Words.split(texts)
+        byte_grams, bounds = _byte_grams(words, depth)
+        by_word = _priced_by_head(words.strings(), words.hashes(), words.bounds, heads.value[0])
+        return by_word, _priced_by_head(byte_grams, byte_grams.to_numpy(), bounds, heads.value[1])
 
     sums = "struct<units long, log10 double, known long, rest array<{}>>".format
     columns, carry = f"words {sums('binary')}, grams {sums('long')}", ["doc_id", held_out.alias("held_out")]
-    partial = map_texts(docs, score, columns, carry, block_bytes=4 * MEGABYTE)
+    partial = map_texts(docs, score, columns, carry)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     totals = _totals(partial, "words", word_prices).join(_totals(partial, "grams", gram_prices), "row")
     return partial.join(totals, "row").select(
