@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training.
 
-Operators take a frame with ``doc_id`` and ``text``. Unless one says otherwise:
+Operators take a frame with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - It reads only the columns it names, so others cannot clash with its own, and filters pass them on.
 - A null text counts as empty, and bytes that are not UTF-8 count as U+FFFD.

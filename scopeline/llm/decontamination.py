@@ -5,19 +5,18 @@ locates them and merges them into spans. The corpus is never shuffled. The bench
 in blocks of checked size, and each further block costs one more pass over the corpus.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scopeline.llm.arrays import as_lists, distinct, sum_each
+from scopeline.llm.arrays import as_lists, bounds_of, distinct, ranges, sum_each
 from scopeline.llm.blocks import MEGABYTE, map_partitions, text_blocks, whole_text
 from scopeline.llm.fm_index import FmIndex
 from scopeline.llm.words import AT_ASCII_PUNCTUATION, Words
@@ -47,15 +46,16 @@ class _Phrases:
     def of(cls, benchmark: pa.Table, window: int) -> "_Phrases":
         words = Words.split(benchmark["text"].combine_chunks(), AT_ASCII_PUNCTUATION)
         coded = words.strings().dictionary_encode()
-        codes = coded.indices.to_numpy()
-        found = defaultdict(lambda: defaultdict(list))
-        for item, (first, end) in enumerate(pairwise(words.bounds.tolist())):
-            if length := min(window, end - first):
-                for start in range(first, end - length + 1):
-                    found[length][codes[start : start + length].tobytes()].append(item)
-        matrices = [np.frombuffer(b"".join(same), codes.dtype).reshape(-1, length) for length, same in found.items()]
-        items = pa.array(chain.from_iterable(same.values() for same in found.values()), pa.list_(pa.int32()))
-        return cls(coded.dictionary, matrices, items, benchmark["item_id"].combine_chunks())
+        lengths = np.minimum(words.counts, window)
+        matrices, item_lists = [], [pa.array([], pa.list_(pa.int64()))]
+        for length in distinct(lengths[lengths > 0]):
+            items = np.flatnonzero(lengths == length)
+            counts = words.counts[items] - length + 1
+            windows = sliding_window_view(coded.indices.to_numpy(), length)[ranges(words.bounds[items], counts)]
+            matrix, rows, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
+            matrices.append(matrix)
+            item_lists.append(as_lists(np.repeat(items, counts)[np.argsort(rows.ravel())], bounds_of(uses)))
+        return cls(coded.dictionary, matrices, pa.concat_arrays(item_lists), benchmark["item_id"].combine_chunks())
 
 
 def _occurrences(words: Words, phrases: _Phrases) -> np.ndarray:
