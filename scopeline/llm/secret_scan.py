@@ -48,23 +48,26 @@ def _pattern_spans(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, start, end
 
 
-def _confirmed_kind(encoding: str, candidate: str) -> str | None:
+def _confirmed_kind(candidate: re.Match, verdicts: dict[bytes, str | None]) -> str | None:
+    """``verdicts`` spares a second look at the same bytes, which nested encodings would double at each level."""
+    encoding, text = candidate.lastgroup, candidate[candidate.lastgroup]
     if encoding == "token":
-        return "signed_token" if is_signed_token(candidate) else None
+        return "signed_token" if is_signed_token(text) else None
     try:
-        data = bytes.fromhex(candidate) if encoding == "hex" else from_base64(_LAYOUT.sub("", candidate))
-        # Decoding shortens the text by a quarter or more, so the nesting soon ends.
-        return private_key_kind(data) or next((kind for kind, _, _ in _confirmed_spans(data.decode())), None)
+        data = bytes.fromhex(text) if encoding == "hex" else from_base64(_LAYOUT.sub("", text))
+        if data not in verdicts:
+            verdicts[data] = private_key_kind(data) or next((span[0] for span in _confirmed_spans(data.decode())), None)
     except ValueError:
         return None
+    return verdicts[data]
 
 
 def _confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    taken = np.zeros(len(text), bool)
+    taken, verdicts = np.zeros(len(text), bool), {}
     for pattern in _CANDIDATES:
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            if not taken[start:end].any() and (kind := _confirmed_kind(match.lastgroup, match[match.lastgroup])):
+        for candidate in pattern.finditer(text):
+            start, end = candidate.span()
+            if not taken[start:end].any() and (kind := _confirmed_kind(candidate, verdicts)):
                 taken[start:end] = True
                 yield kind, start, end
 

@@ -6,6 +6,7 @@ import json
 import random
 import re
 import textwrap
+from functools import reduce
 
 import pytest
 from hypothesis import given
@@ -86,6 +87,7 @@ def test_only_candidates_that_parse_are_reported(spark):
         ("rsa_key", RSA.hex().upper()),
     ]
     decoys = [b64(noise(300)), armoured(PUBLIC_KEY), armoured(RSA[:-1]), token({"alg": "HS256"}, 40), *ODD_TEXTS]
+    decoys.append(reduce(lambda text, _: b64(text.encode()), range(30), "nothing to see " * 4))
     found = by_id(find_secrets(documents(spark, [*(f"😀 é: {text} end" for _, text in secrets), *decoys])))
     confirmed = [[tuple(span) for span in row.secrets if span.kind not in PATTERN_KINDS] for row in found]
     assert confirmed == [[(kind, 5, 5 + len(text))] for kind, text in secrets] + [[]] * len(decoys)
