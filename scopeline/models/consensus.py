@@ -8,7 +8,7 @@ the solutions, the one whose offsets add up to zero over each set of linked sour
 
 ``L`` depends only on who rated together, so the ratings are reduced once to weighted panels of
 raters. Each step of the solver is one aggregate over those. As in Spark's own linear models,
-the driver holds just the coefficients, here one per source.
+only the coefficients are collected, here one per source.
 """
 
 import json

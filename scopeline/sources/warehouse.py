@@ -9,7 +9,6 @@ import hashlib
 import re
 from collections.abc import Collection
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +48,10 @@ def _stored_ddl(table: Table) -> str:
     return Table(table.name, _stored_columns(table)).ddl
 
 
+def _short_hash(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:12]
+
+
 def _is_yearly(table: Table) -> bool:
     return "reporting_year" in table.columns
 
@@ -75,7 +78,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = qualified(spark, location)
-        self.database = database or f"esg_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self.database = database or f"esg_{_short_hash(self.location)}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"a database name may hold only ASCII letters, digits and '_': {database!r}")
         if spark.catalog.databaseExists(self.database):
@@ -182,26 +185,30 @@ class Warehouse:
         name, current = self.sql_name(table.name), self._folder(table).current()
         if current is None:
             make_folder(self.spark, self._empty_folder(table))
-        path = {"path": current.path if current else self._empty_folder(table)}
+        path = current.path if current else self._empty_folder(table)
         if _is_yearly(table):
             self._register_years(table, path)
         elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", path)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
         else:
-            self.spark.sql(f"CREATE TABLE {name} ({_stored_ddl(table)}) USING parquet LOCATION :path", path)
-
-    def _register_years(self, table: Table, path: dict[str, str]) -> None:
-        sql, prefix = self.spark.sql, f"{table.name}_by_year_"
-        superseded = sql(f"SHOW TABLES IN {self.database} LIKE '{prefix}*'").collect()
-        store = self.sql_name(prefix + uuid4().hex[:8])
+            self.spark.sql(f"CREATE TABLE {name} ({_stored_ddl(table)}) USING parquet LOCATION :path", {"path": path})
+
+    def _register_years(self, table: Table, path: str) -> None:
+        sql, view, prefix = self.spark.sql, self.sql_name(table.name), f"{table.name}_by_year_"
+        store = self.sql_name(prefix + _short_hash(path))
+        listed = sql(f"SHOW TABLES IN {self.database} LIKE '{table.name}|{prefix}*'").collect()
+        existing = {self.sql_name(row.tableName) for row in listed if not row.isTemporary}
+        if existing == {view, store}:
+            return
         layout = f"({_stored_ddl(table)}, year string) USING parquet PARTITIONED BY (year)"
-        sql(f"CREATE TABLE {store} {layout} LOCATION :path", path)
+        sql(f"CREATE TABLE IF NOT EXISTS {store} {layout} LOCATION :path", {"path": path})
         if years := self._year_versions(table):
             partitions = " ".join(f"PARTITION (year = '{year}') LOCATION :at_{year}" for year in years)
-            sql(f"ALTER TABLE {store} ADD {partitions}", {f"at_{year}": f"{years[year]}/year={year}" for year in years})
+            folders = {f"at_{year}": f"{version}/year={year}" for year, version in years.items()}
+            sql(f"ALTER TABLE {store} ADD IF NOT EXISTS {partitions}", folders)
         branches = _yearly_branches(_stored_columns(table))
         query = " UNION ALL ".join(f"SELECT {', '.join(shown)} FROM {store} WHERE {rule}" for shown, rule in branches)
-        sql(f"CREATE OR REPLACE VIEW {self.sql_name(table.name)} AS {query}")
+        sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         # These tables are external, so dropping them touches no file.
-        for earlier in superseded:
-            sql(f"DROP TABLE {self.sql_name(earlier.tableName)}")
+        for superseded in existing - {view, store}:
+            sql(f"DROP TABLE {superseded}")
