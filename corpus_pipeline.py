@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-Its result is written as Parquet to the shared scratch folder and read back for the next one, so a
-lost executor never costs more than part of one stage.
+Its result is written as Parquet and read back for the next one, so a lost executor never costs
+more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scopeline.llm.decontamination import drop_contaminated
@@ -14,7 +16,9 @@ from scopeline.llm.near_dedup import drop_near_copies
 from scopeline.llm.packing import pack
 from scopeline.llm.queries import END_ID, PACKING_TOKENIZER, read_corpus, sequence_manifest
 from scopeline.llm.vocabularies import TokenizerFile
-from scopeline.scratch import materialize
+from scopeline.scratch import scratch_folder, scratch_scope
+from scopeline.session import build_session
+from scopeline.sources.versions import VersionedFolder, publish, read_published
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``. An empty table gives no sequences."""
-    rows = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``. An empty table gives no sequences.
+
+    Each stage is published under its name in ``output_dir``, by default a fresh scratch folder. Given
+    the same folder again, a run goes on after the last stage that stands there.
+    """
+    output_dir, rows = output_dir or scratch_folder(spark, "corpus"), read_corpus(spark, sf_dir)
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        if VersionedFolder(spark, folder).current() is None:
+            with scratch_scope(spark):
+                publish(stage(spark, rows, sf_dir), folder)
+        rows = read_published(spark, folder)
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
