@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from scopeline.llm import queries
 from tests.llm.samples import ODD_TEXTS, cluttered, invented_words, survivors
-from tests.support import assert_matches_plain_sql, assert_scalable, frame
+from tests.support import assert_matches_plain_sql, assert_scalable, frame, only_scalable_writes
 
 REPORTS = [
     queries.exact_duplicates,
@@ -41,13 +41,18 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert kept == [[0, 0, 3, 4, 5, 6, 7], [0, 4, 5, 6, 7], [0, 4, 5, 7], [0, 4, 5]]
 
 
-def test_odd_rows_get_through_the_whole_run(spark, tmp_path):
+def test_odd_rows_get_through_a_run_whose_stages_are_not_done_twice(spark, tmp_path, monkeypatch):
     rows = [(doc_id, text, "xx") for doc_id, text in enumerate(ODD_TEXTS)] + [(None, "one x", None)]
-    sequences = corpus_pipeline.run(spark, store(spark, tmp_path, rows * 2, [(None, None)])).collect()
+    data_dir = store(spark, tmp_path, rows * 2, [(None, None)])
+    with only_scalable_writes():
+        sequences = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect()
     assert {row.doc_id for row in sequences} == {3, 5, 6, 7, 9, None}
     assert sum(row.start == 0 for row in sequences) == 6
     assert all(row.ids_crc32 == zlib.crc32(row.ids) and row.offset == 0 for row in sequences)
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect() == sequences
+
 
 @pytest.mark.parametrize("job", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
