@@ -43,7 +43,7 @@ def _pieces(sizes: np.ndarray, length: int, max_length: int) -> tuple[np.ndarray
 
 
 def pack(
-    docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length: int = 1024, block_bytes: int = 32 * MEGABYTE
+    docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length: int = 1024, block_bytes: int = 16 * MEGABYTE
 ) -> DataFrame:
     """One row per sequence: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``bucket``, ``sequence_id``, ``ids``.
 
