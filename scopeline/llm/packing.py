@@ -9,7 +9,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +19,9 @@ from scopeline.llm.words import wrapped
 
 ID_TYPE = np.dtype("<u4")
 
-_PIECE = "doc_id long, start long, length long, doc_tokens long, bucket int, sequence_id long, ids binary"
-# A sequence id is its bucket, its task and its number in both, at these bit positions.
-_BUCKET_SHIFT, _TASK_SHIFT = 58, 32
+_PIECE = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
+# A sequence id has its bucket from this bit on, above its partition and its number there.
+_BUCKET_SHIFT = 58
 
 
 def _token_ids(vocabulary: Vocabulary, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +44,7 @@ def _pieces(sizes: np.ndarray, length: int, max_length: int) -> tuple[np.ndarray
 def pack(
     docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length: int = 1024, block_bytes: int = 16 * MEGABYTE
 ) -> DataFrame:
-    """One row per sequence: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``bucket``, ``sequence_id``, ``ids``.
+    """One row per sequence: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``bucket``, ``ids``, ``sequence_id``.
 
     ``length`` is two to the power ``bucket``, and ``ids`` are bytes for ``np.frombuffer(ids, ID_TYPE)``.
     Every document ends in ``end_id``, so a null or empty text gives one sequence of length 1.
@@ -54,26 +53,23 @@ def pack(
     """
     if max_length.bit_count() != 1 or not 0 < max_length <= 1 << 28:
         raise ValueError("max_length must be a power of two, at most 2 ** 28")
-    buckets = range(max_length.bit_length())
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        vocabulary, task = None, TaskContext.get().partitionId()
-        next_ids = [bucket << _BUCKET_SHIFT | task << _TASK_SHIFT for bucket in buckets]
+        vocabulary = None
         for block in text_blocks(batches, block_bytes):
             vocabulary = vocabulary or tokenizer.load()
             data, bounds = _token_ids(vocabulary, block["text"], end_id)
             sizes = np.diff(bounds)
-            for bucket in buckets:
+            for bucket in range(max_length.bit_length()):
                 rows, starts = _pieces(sizes, length := 1 << bucket, max_length)
                 if count := len(rows):
                     edges = np.add.outer(bounds[rows] + starts, [0, length]).ravel() * ID_TYPE.itemsize
                     ids = as_strings(data, edges).take(np.arange(count) * 2)
-                    numbers = np.arange(count) + next_ids[bucket]
-                    next_ids[bucket] += count
                     doc_ids = block["doc_id"].take(rows)
-                    yield [doc_ids, starts, np.full(count, length), sizes[rows], np.full(count, bucket), numbers, ids]
+                    yield [doc_ids, starts, np.full(count, length), sizes[rows], np.full(count, bucket), ids]
 
-    return map_partitions(docs.select(F.col("doc_id").cast("long"), whole_text()), decompose, _PIECE)
+    pieces = map_partitions(docs.select(F.col("doc_id").cast("long"), whole_text()), decompose, _PIECE)
+    return pieces.withColumn("sequence_id", F.col("bucket") * 2**_BUCKET_SHIFT + F.monotonically_increasing_id())
 
 
 def write_buckets(sequences: DataFrame, location: str) -> None:

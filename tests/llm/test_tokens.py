@@ -80,7 +80,7 @@ def test_sequences_put_together_give_each_document_back(spark, name, max_length)
     texts = [*ODD_TEXTS, " a" * 1023, " a" * 1024, *(" ".join(invented_words(rng, n)) for n in range(0, 900, 7))]
     sequences = pack(documents(spark, texts), TokenizerFile.read(name), 7, max_length, block_bytes=50_000)
     assert "Exchange" not in physical_plan(sequences).split("MapInArrow")[0]
-    rows, pieces = sequences.collect(), defaultdict(list)
+    rows, pieces = sequences.coalesce(2).collect(), defaultdict(list)
     assert len({row.sequence_id for row in rows}) == len(rows)
     for row in sorted(rows, key=lambda row: row.start):
         assert row.length == 2**row.bucket <= max_length
