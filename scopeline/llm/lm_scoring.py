@@ -24,7 +24,8 @@ from scopeline.scratch import materialize
 # Neither byte can be part of a word. The first fills the context before a text begins.
 START, END = b"\t", b"\n"
 
-_LONGEST_HEAD_WORD = 64
+# In a head, a longer word takes another place for every so many bytes.
+_BYTES_PER_PLACE = 64
 
 
 def _byte_grams(words: Words, depth: int) -> tuple[pa.Array, np.ndarray]:
@@ -51,8 +52,9 @@ def _head(prices: DataFrame, size: int, keys_of: Callable[[pa.Array], np.ndarray
     They are indexed by an integer key. The figures have one more entry, for a unit that is not among them.
     """
     level = F.floor(4 * F.log2("uses"))
-    histogram = sorted(prices.groupBy(level).count().collect(), reverse=True)
-    reached = np.cumsum([units for _, units in histogram])
+    places = F.sum(F.floor(F.length("unit") / _BYTES_PER_PLACE) + 1)
+    histogram = sorted(prices.groupBy(level).agg(places).collect(), reverse=True)
+    reached = np.cumsum([taken for _, taken in histogram])
     levels = [row[0] for row, total in zip(histogram, reached, strict=True) if total <= size]
     head = prices.where(level.isin(levels)).select("unit", "log10", "count").toArrow()
     keys, firsts = np.unique(keys_of(head["unit"].combine_chunks()), return_index=True)
@@ -121,8 +123,7 @@ def score_documents(
         return F.log10((count + smoothing) / (train_tokens + smoothing * (distinct_tokens + 1)))
 
     word_prices = vocabulary.withColumn("log10", unigram(F.col("count")))
-    short_words = word_prices.where(F.length("unit") <= _LONGEST_HEAD_WORD)
-    word_head = _head(short_words, head_size, lambda units: Words.split(units).hashes())
+    word_head = _head(word_prices, head_size, lambda units: Words.split(units).hashes())
     heads = docs.sparkSession.sparkContext.broadcast((word_head, _head(gram_prices, head_size, pa.Array.to_numpy)))
 
     def score(texts: pa.Array) -> Sequence:
