@@ -147,9 +147,8 @@ class BucketedSums(SummedTable):
         live = self._live_versions()
         touched = ",".join(subfolders(self._spark, live[-1].path))
         paths = [version.path for version in live] if touched else []
-        return self._scan_folders(
-            [f"{path}/{name}" for path in paths for name in subfolders(self._spark, path, named=f"{{{touched}}}")]
-        )
+        folders = [f"{path}/{name}" for path in paths for name in subfolders(self._spark, path, named=f"{{{touched}}}")]
+        return self._scan_folders(folders).drop(_BATCH)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         placed = rows.withColumn(self._bucket_column, F.pmod(F.xxhash64(self._keys[0]), self._buckets))
