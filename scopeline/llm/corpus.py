@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scopeline.operators.sizes import stored_rows
 from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
 
@@ -24,7 +25,7 @@ def row_key(hashed_text: Column | str = "text_hash") -> Column:
 def shortlist(keys: DataFrame) -> DataFrame:
     """Store rows of fixed width for a join. They are broadcast if there is at most one task's worth."""
     stored = materialize(keys)
-    return F.broadcast(stored) if stored.count() <= rows_per_task(keys.sparkSession) else stored
+    return F.broadcast(stored) if stored_rows(stored) <= rows_per_task(keys.sparkSession) else stored
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

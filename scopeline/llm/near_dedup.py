@@ -35,6 +35,11 @@ _DEFAULT_SKETCH = MinHash()
 _STAR_GROWTH, _MOST_STARS = 8, 512
 
 
+def _attach(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
+    """Join on a key that may be hot. With ``one`` stored, even keys too small to be salted can be split."""
+    return lookup(many, materialize(one), [key])
+
+
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     def sketch(texts: pa.Array) -> Sequence:
         sets = minhash.shingle_sets(texts)
@@ -58,7 +63,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     pull = F.sum("crowd").over(Window.partitionBy("node"))
-    return lookup(members, crowds, ["bucket"]).select("bucket", "node", "size", pull.alias("pull"))
+    return _attach(members, crowds, "bucket").select("bucket", "node", "size", pull.alias("pull"))
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -81,8 +86,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
     """The edges from a ``node`` to a ``centre`` whose full sets are similar enough."""
     edges = shortlist(edges)
     hubs = sets.toDF("centre", "others").join(shortlist(edges.select("centre").distinct()), "centre")
-    # Both sides of the second join come straight from a shuffle, so adaptive execution splits a hot star.
-    paired = sets.join(edges, "node").join(hubs, "centre")
+    paired = _attach(sets.join(edges, "node"), hubs, "centre")
     common = F.size(F.array_intersect("shingles", "others"))
     similar = _reaches(threshold_pct, common, F.size("shingles"), F.size("others"))
     return materialize(paired.select("node", "centre", similar.alias("similar"))).where("similar").drop("similar")
@@ -90,13 +94,13 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
 
 def _likeliest_edges(members: DataFrame) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.max(F.struct("pull", "node")).alias("best"))
-    best = lookup(members, centres, ["bucket"]).groupBy("node").agg(F.max("best")["node"].alias("centre"))
+    best = _attach(members, centres, "bucket").groupBy("node").agg(F.max("best")["node"].alias("centre"))
     return best.where("node != centre")
 
 
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Give members their ``component`` and its ``weight`` in nodes."""
-    weighed = lookup(labels, labels.groupBy("component").agg(F.count("*").alias("weight")), ["component"])
+    weighed = _attach(labels, labels.groupBy("component").agg(F.count("*").alias("weight")), "component")
     joined = members.drop("component", "weight").join(weighed, "node", "left")
     return joined.withColumns({"component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1))})
 
@@ -108,7 +112,7 @@ def _spans_components() -> Column:
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span components, with the size of the bucket's ``smallest`` set."""
     buckets = members.groupBy("bucket").agg(_spans_components(), F.min("size").alias("smallest"))
-    return lookup(members.drop("smallest"), buckets.where("mixed").drop("mixed"), ["bucket"])
+    return _attach(members.drop("smallest"), buckets.where("mixed").drop("mixed"), "bucket")
 
 
 def _by_shingle(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def _by_shingle(members: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = sets.join(nodes, "node").select("node", "component", F.explode("shingles").alias("bucket"))
     crossing = shingles.groupBy("bucket").agg(_spans_components(), F.count("*").alias("uses")).where("mixed")
     shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
-    ranked = lookup(shingles.drop("component"), crossing.drop("mixed"), ["bucket"])
+    ranked = _attach(shingles.drop("component"), crossing.drop("mixed"), "bucket")
     return ranked.select("bucket", "node", shared.alias("shared")).join(nodes, "node")
 
 
@@ -168,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 75, minhash: Min
     linked = nodes.select("node", "fingerprint", "first_id").join(labels, "node", "left")
     linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
     least_ids = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_set = lookup(linked, least_ids, ["component"]).select("fingerprint", "component_id")
+    by_set = _attach(linked, least_ids, "component").select("fingerprint", "component_id")
     rows = sketches.select("row_key.*", F.col("size").alias("n_shingles"), "fingerprint")
     wordless = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     grouped = lookup(rows.where("n_shingles > 0"), by_set, ["fingerprint"]).unionByName(wordless)
