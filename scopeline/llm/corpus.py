@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopeline.operators.sizes import stored_rows
+from scopeline.operators.sizes import fits_one_task, stored_rows
 from scopeline.scratch import materialize
 from scopeline.session import rows_per_task
 
@@ -22,9 +22,15 @@ def row_key(hashed_text: Column | str = "text_hash") -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), hashed_text).alias("row_key")
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """``materialize``, but a small table gets a file per core instead of one per shuffle partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.repartition(cores) if fits_one_task(rows) else rows)
+
+
 def shortlist(keys: DataFrame) -> DataFrame:
     """Store rows of fixed width for a join. They are broadcast if there is at most one task's worth."""
-    stored = materialize(keys)
+    stored = store(keys)
     return F.broadcast(stored) if stored_rows(stored) <= rows_per_task(keys.sparkSession) else stored
 
 

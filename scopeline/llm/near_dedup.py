@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from scopeline.llm.arrays import as_lists, bounds_of
 from scopeline.llm.blocks import map_texts
 from scopeline.llm.components import connected_components
-from scopeline.llm.corpus import keep_documents, row_key, shortlist, text_hash
+from scopeline.llm.corpus import keep_documents, row_key, shortlist, store, text_hash
 from scopeline.llm.minhash import MinHash
 from scopeline.operators.joins import lookup
 from scopeline.operators.selection import top_per_group
+from scopeline.operators.sizes import stored_rows
 from scopeline.scratch import materialize
 
 _DEFAULT_SKETCH = MinHash()
@@ -37,7 +38,7 @@ _STAR_GROWTH, _MOST_STARS = 8, 512
 
 def _attach(many: DataFrame, one: DataFrame, key: str) -> DataFrame:
     """Join on a key that may be hot. With ``one`` stored, even keys too small to be salted can be split."""
-    return lookup(many, materialize(one), [key])
+    return lookup(many, store(one), [key])
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -89,7 +90,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFra
     paired = _attach(sets.join(edges, "node"), hubs, "centre")
     common = F.size(F.array_intersect("shingles", "others"))
     similar = _reaches(threshold_pct, common, F.size("shingles"), F.size("others"))
-    return materialize(paired.select("node", "centre", similar.alias("similar"))).where("similar").drop("similar")
+    return store(paired.select("node", "centre", similar.alias("similar"))).where("similar").drop("similar")
 
 
 def _likeliest_edges(members: DataFrame) -> DataFrame:
@@ -140,13 +141,13 @@ def _star_edges(members: DataFrame, centres: DataFrame, threshold_pct: int) -> D
 def _components(members: DataFrame, sets: DataFrame, threshold_pct: int) -> DataFrame:
     """The component of every node that has a link."""
     labels = connected_components(_confirmed(_likeliest_edges(members), sets, threshold_pct))
-    members = _by_shingle(materialize(_unsettled(materialize(_labelled(members, labels)))), sets)
+    members = _by_shingle(store(_unsettled(store(_labelled(members, labels)))), sets)
     could_link = _reaches(threshold_pct, F.col("shared"), F.col("size"), F.col("smallest"))
     stars = 1
-    while not (members := materialize(_unsettled(materialize(members.where(could_link))))).isEmpty():
+    while stored_rows(members := store(_unsettled(store(members.where(could_link))))):
         stars = min(stars * _STAR_GROWTH, _MOST_STARS)
         # Outsiders go first: once they have left, the members of one large component need no comparing.
-        centres = materialize(top_per_group(members, ["bucket"], ["weight", F.desc("pull"), "node"], stars))
+        centres = store(top_per_group(members, ["bucket"], ["weight", F.desc("pull"), "node"], stars))
         links = _confirmed(_star_edges(members, centres, threshold_pct), sets, threshold_pct)
         members = members.join(centres, ["bucket", "node"], "left_anti")
         if not links.isEmpty():
@@ -166,11 +167,11 @@ def near_duplicate_groups(docs: DataFrame, threshold_pct: int = 75, minhash: Min
     """
     sketches = materialize(_sketches(docs, minhash))
     nodes = materialize(_nodes(sketches))
-    members = materialize(_bucket_members(nodes))
-    labels = _components(members, materialize(_full_sets(docs, nodes, members, minhash)), threshold_pct)
+    members = store(_bucket_members(nodes))
+    labels = _components(members, store(_full_sets(docs, nodes, members, minhash)), threshold_pct)
 
     linked = nodes.select("node", "fingerprint", "first_id").join(labels, "node", "left")
-    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    linked = store(linked.withColumn("component", F.coalesce("component", "node")))
     least_ids = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_set = _attach(linked, least_ids, "component").select("fingerprint", "component_id")
     rows = sketches.select("row_key.*", F.col("size").alias("n_shingles"), "fingerprint")
