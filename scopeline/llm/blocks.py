@@ -16,6 +16,8 @@ MEGABYTE = 1 << 20
 _ROW_BYTES = 128
 # The most distinct keys that a task counts before it hands them on.
 _TALLY_KEYS = 800_000
+# Spark's default is 64 MB, and a task holds several copies of a batch outside the JVM's heap.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -26,7 +28,13 @@ def whole_text(column: str = "text") -> Column:
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for ``work`` that yields plain lists of columns, which are cast to ``schema``."""
+    """``mapInArrow`` for ``work`` that yields plain lists of columns, which are cast to ``schema``.
+
+    A session that has not set ``ARROW_BATCH_BYTES`` gets batches of a megabyte from here on. The
+    setting has to outlast the call, since Spark reads it only when the result is computed.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, str(MEGABYTE))
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

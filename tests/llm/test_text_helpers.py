@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scopeline.llm import blocks
 from scopeline.llm.arrays import ranges, sum_each
-from scopeline.llm.blocks import map_texts, tally, text_blocks, whole_groups
+from scopeline.llm.blocks import ARROW_BATCH_BYTES, MEGABYTE, map_partitions, map_texts, tally, text_blocks, whole_groups
 from scopeline.llm.corpus import in_fold
 from scopeline.llm.words import AT_ASCII_PUNCTUATION, AT_WHITE_SPACE, Words
 from tests.llm.samples import documents
@@ -45,6 +45,18 @@ def test_blocks_are_bounded_and_keep_every_row():
     assert all(sum(map(len, block[:-1])) < 1000 for block in regrouped)
 
 
+@pytest.mark.parametrize("chosen, limit", [(None, MEGABYTE), ("3m", 3 * MEGABYTE)])
+def test_workers_get_small_batches_unless_the_session_says_otherwise(spark, chosen, limit):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(ARROW_BATCH_BYTES, chosen)
+    texts = session.range(800, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    batches = map_partitions(texts, lambda batches: ([[len(batch)]] for batch in batches), "rows long")
+    sizes = [rows for (rows,) in batches.collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) == pytest.approx(limit / 10_000, abs=2)
+
+
 def test_groups_are_not_cut():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2, 2], [2, 3, 4], [4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1], [2, 2, 2, 2, 3], [4, 4]]
