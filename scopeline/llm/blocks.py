@@ -1,5 +1,7 @@
 """Running Arrow code over the rows of each partition, in blocks of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -25,6 +27,13 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
+def _release_memory() -> None:
+    """Hand back what a task has freed, as its worker lives on. NumPy and tokenizers leave theirs with ``malloc``."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
@@ -41,8 +50,7 @@ def map_partitions(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
-        # The worker lives on for other tasks and should not sit on this one's memory.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(typed, schema)
 
