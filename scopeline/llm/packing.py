@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +23,34 @@ ID_TYPE = np.dtype("<u4")
 _PIECE = "doc_id long, start long, length long, doc_tokens long, bucket int, ids binary"
 # A sequence id has its bucket from this bit on, above its partition and its number there.
 _BUCKET_SHIFT = 58
+# The most that a task remembers of pre-tokens and their ids. Others are encoded anew in each block.
+_MEMO_BYTES = 8 * MEGABYTE
 
 
-def _token_ids(vocabulary: Vocabulary, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts as bytes, each text's followed by ``end_id``, and their bounds in ids."""
-    pre_tokens, text_bounds = vocabulary.pre_tokens(texts)
-    ids, id_bounds = vocabulary.encode(pre_tokens.dictionary)
-    encoded = as_strings(ids.astype(ID_TYPE), id_bounds * ID_TYPE.itemsize)
-    data, bounds = flat_bytes(encoded.take(pre_tokens.indices))
-    data, bounds = flat_bytes(wrapped(as_strings(data, bounds[text_bounds]), b"", np.array(end_id, ID_TYPE).tobytes()))
-    return data, bounds // ID_TYPE.itemsize
+class _Encoder:
+    """Encodes a task's blocks. It remembers the pre-tokens that it meets first, which include the frequent ones."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._known = self._known_ids = pa.array([], pa.large_binary())
+
+    def _ids_of(self, pre_tokens: pa.Array) -> pa.LargeBinaryArray:
+        places = np.array(pc.index_in(pre_tokens, self._known).fill_null(-1))
+        new = pre_tokens.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids, bounds = self._vocabulary.encode(new)
+        encoded = pa.concat_arrays([self._known_ids, as_strings(ids.astype(ID_TYPE), bounds * ID_TYPE.itemsize)])
+        if self._known.nbytes + new.nbytes + encoded.nbytes <= _MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), encoded
+        return encoded.take(places)
+
+    def token_ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts as bytes, each text's followed by ``end_id``, and their bounds in ids."""
+        pre_tokens, text_bounds = self._vocabulary.pre_tokens(texts)
+        data, bounds = flat_bytes(self._ids_of(pre_tokens.dictionary).take(pre_tokens.indices))
+        end = np.array(end_id, ID_TYPE).tobytes()
+        data, bounds = flat_bytes(wrapped(as_strings(data, bounds[text_bounds]), b"", end))
+        return data, bounds // ID_TYPE.itemsize
 
 
 def _pieces(sizes: np.ndarray, length: int, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +61,7 @@ def _pieces(sizes: np.ndarray, length: int, max_length: int) -> tuple[np.ndarray
 
 
 def pack(
-    docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length: int = 1024, block_bytes: int = 16 * MEGABYTE
+    docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length: int = 1024, block_bytes: int = 2 * MEGABYTE
 ) -> DataFrame:
     """One row per sequence: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``bucket``, ``ids``, ``sequence_id``.
 
@@ -55,10 +74,10 @@ def pack(
         raise ValueError("max_length must be a power of two, at most 2 ** 28")
 
     def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        vocabulary = None
+        encoder = None
         for block in text_blocks(batches, block_bytes):
-            vocabulary = vocabulary or tokenizer.load()
-            data, bounds = _token_ids(vocabulary, block["text"], end_id)
+            encoder = encoder or _Encoder(tokenizer.load())
+            data, bounds = encoder.token_ids(block["text"], end_id)
             sizes = np.diff(bounds)
             for bucket in range(max_length.bit_length()):
                 rows, starts = _pieces(sizes, length := 1 << bucket, max_length)

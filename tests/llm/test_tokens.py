@@ -11,6 +11,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from scopeline.llm import packing
 from scopeline.llm.packing import ID_TYPE, pack, write_buckets
 from scopeline.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, read_corpus
 from scopeline.llm.token_counts import count_tokens, whole_tokens
@@ -93,6 +94,18 @@ def test_sequences_put_together_give_each_document_back(spark, name, max_length)
         assert len(pieces[doc_id]) == len(ids) // max_length + (len(ids) % max_length).bit_count()
 
 
+@BOTH
+@pytest.mark.parametrize("memo_bytes", [0, 5_000, 1 << 23], ids=["nothing", "some", "everything"])
+def test_ids_do_not_depend_on_how_much_a_task_remembers(monkeypatch, name, memo_bytes):
+    monkeypatch.setattr(packing, "_MEMO_BYTES", memo_bytes)
+    rng, encoder = random.Random(11), packing._Encoder(TokenizerFile.read(name).load())
+    words = invented_words(rng, 300)
+    texts = [" ".join(rng.choices(words, k=count)) for count in (0, 40, 0, 200, 3, 200)]
+    for text in texts * 2:
+        data, _ = encoder.token_ids(pa.array([text]), 7)
+        assert data.view(ID_TYPE).tolist() == [*library_encoder(name)(text), 7]
+
+
 def test_buckets_are_stored_by_length(spark, tmp_path):
     docs, tokenizer = cluttered(spark, [(1, "a b"), (1, "a b"), (None, None)]), TokenizerFile.read(PACKING_TOKENIZER)
     write_buckets(pack(docs, tokenizer, 0), f"{tmp_path}/packed")
