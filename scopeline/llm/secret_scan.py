@@ -40,12 +40,12 @@ _CANDIDATES = [
 _LAYOUT = re.compile(r"\\+[nr]|[\s\\]")
 
 
-def _pattern_spans(kind: str, text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(kind: str, text: str, whole_matches: bool) -> Iterator[tuple[str, int, int]]:
     pattern, least_length = PATTERN_KINDS[kind]
     for match in re.finditer(pattern, text, re.ASCII):
         start, end = match.span(match.lastindex)
         if end - start >= least_length:
-            yield kind, start, end
+            yield kind, match.start() if whole_matches else start, end
 
 
 def _confirmed_kind(candidate: re.Match, verdicts: dict[bytes, str | None]) -> str | None:
@@ -72,7 +72,7 @@ def _confirmed_spans(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, start, end
 
 
-def _spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+def _spans(texts: pa.Array, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
     def holding(pattern: str) -> Iterator[tuple[int, str]]:
         """Arrow's automaton rules out most texts, so Python sees only the rest."""
         rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
@@ -81,20 +81,22 @@ def _spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, _) in PATTERN_KINDS.items():
         for row, text in holding(pattern):
-            found[row] += _pattern_spans(kind, text)
+            found[row] += _pattern_spans(kind, text, whole_matches)
     for row, text in holding(_ENCODED_RUN):
         found[row] += _confirmed_spans(text)
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and its ``secrets``, each with ``kind``, ``start`` and ``end``.
 
-    Positions count code points from 0, without the end. An assignment's span is its value. Spans of
+    Positions count code points from 0, without the end. An assignment's span is its value, or with
+    ``whole_matches`` runs from its keyword, such as ``password``, to the end of the value. Spans of
     different kinds may overlap; they are ordered by start, then as in ``PATTERN_KINDS``, with
     confirmed keys and tokens last. A null or empty text has an empty list.
     """
-    return map_texts(docs, lambda texts: [_spans(texts)], "secrets array<struct<kind string, start long, end long>>")
+    columns = "secrets array<struct<kind string, start long, end long>>"
+    return map_texts(docs, lambda texts: [_spans(texts, whole_matches)], columns)
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:

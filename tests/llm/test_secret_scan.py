@@ -107,13 +107,31 @@ def test_the_report_matches_plain_patterns(spark, tmp_path):
     report = by_id(secret_report(spark, str(tmp_path)))
     for text, row in zip(texts, report, strict=True):
         matches = [(kind, match, least) for kind, rule, least in patterns for match in re.finditer(rule, text or "")]
-        spans = sorted(((kind, *m.span(1)) for kind, m, least in matches if len(m[1]) >= least), key=lambda s: s[1])
+        spans = sorted(((kind, *m.span()) for kind, m, least in matches if len(m[1]) >= least), key=lambda s: s[1])
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
         assert list(row[1:4]) == [row.spans.count(kind) for kind in PATTERN_KINDS]
     assert all(any(row[f"n_{kind}"] for row in report) for kind in PATTERN_KINDS)
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        'é😀 Token = "0123456789abcdef"': (1, 0, 1, "assign:3:28,hex:12:28"),
+        "my_api_key:AKIAQQQQQQQQQQQQQQ": (1, 1, 0, "assign:3:29,access:11:29"),
+        "000000000000000apikey=xxxxxxxxxxxx": (1, 0, 1, "hex:0:16,assign:15:34"),
+        "password=xxxxxxxxxxx passwd=xxxxxxxxxxxx": (1, 0, 0, "assign:21:40"),
+    }
+    documents(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[1:] for row in by_id(secret_report(spark, str(tmp_path)))] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected.values()
+    ]
+
+
+def test_an_assignments_secret_is_its_value_by_default(spark):
+    (row,) = find_secrets(documents(spark, ["token=0123456789abcdef"])).collect()
+    assert [tuple(span) for span in row.secrets] == [("assign", 6, 22), ("hex", 6, 22)]
+
+
 def test_redaction_merges_overlapping_secrets(spark):
     leaky = f'é token = "{"ab12" * 8}" and {armoured(RSA)}!'
     docs = cluttered(spark, [(1, leaky), (1, leaky), (None, "clean"), (2, None)])
