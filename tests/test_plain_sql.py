@@ -65,7 +65,16 @@ def test_empty_tables(name, on_empty):
     on_empty[name].result()
 
 
+@pytest.fixture
+def sample_views(spark, sample_dir):
+    """The views are dropped afterwards, since the shared session would list them in every database."""
+    tables = tables_by_name(spark, sample_dir, STAR_SCHEMA)
+    register_views(spark, tables)
+    yield
+    for name in (*VIEWS, *tables):
+        spark.catalog.dropTempView(name)
+
+
 @pytest.mark.parametrize("view", VIEWS)
-def test_each_view_returns_what_the_query_of_its_name_does(spark, sample_dir, view):
-    register_views(spark, tables_by_name(spark, sample_dir, STAR_SCHEMA))
+def test_each_view_returns_what_the_query_of_its_name_does(spark, sample_dir, sample_views, view):
     assert_matches_plain_sql(spark.table(view), view.removeprefix("v_"), sample_dir)
