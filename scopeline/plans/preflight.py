delivery_preflight: store the delivered lines once

Symptom: delivery_preflight read the whole delivery again whenever a step needed the file headers.
Evidence: Headers and line numbers were derived anew in every plan. On 0.06 GB the run had read 20.9M rows and planned 58 broadcasts when it went over 1,500 MB of Spark driver memory, unfinished.
Fix: Write the numbered lines to scratch space once, with the headers in a small table of their own. This costs one more scratch copy of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1182 s, shuffle 5.35 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.59 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6358 -> 4711 s, shuffle 31.58 -> 20.31 GB, spill 5.31 -> 2.58 GB, read 30.71 -> 15.73 GB, longest task 41 -> 51 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1637 -> 1250 s, shuffle 5.30 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 2.66 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,7 +10,7 @@ from scopeline.functions.emissions import contract_breaks
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
 from scopeline.quality.deliveries import infer_file_schemas, reject_report, reload_diff, screen_all
-from scopeline.scratch import scratch_scope
+from scopeline.scratch import materialize, scratch_scope
 from scopeline.sources.delivery import Delivery
 from scopeline.sources.records import accepted
 from scopeline.sources.versions import publish, publish_all
@@ -20,6 +20,13 @@ _FILE = ("dataset", "file_id")
 _COUNTS = ("records", "rejected", "out_of_contract", "changed", "text_columns")
 
 
+def _store_lines(lines: DataFrame) -> DataFrame:
+    """Store the lines for all the checks, with the headers apart, so that asking for them reads no record."""
+    lines = materialize(lines)
+    headers = materialize(lines.where("line_no = 1"))
+    return headers.unionByName(lines.where("line_no > 1"))
+
+
 def _record_counts(table: Table, screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Partial counts for each of one table's files."""
     breaks = contract_breaks().values() if table == SCOPE_EMISSIONS else ()
@@ -44,7 +51,7 @@ def check_delivery(delivery: Delivery, stored: Mapping[str, DataFrame], output_d
     """
     spark, datasets = delivery.spark, [table.name for table in BATCH_TABLES]
     with scratch_scope(spark):
-        lines = delivery.lines(datasets)
+        lines = _store_lines(delivery.lines(datasets))
         screened = screen_all(lines, BATCH_TABLES)
         yearly = {name: records for name, records in screened.items() if name != COMPANY.name}
         findings = {
