@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopeline.functions.fields import field_text, is_integer, split_fields, typed_value
@@ -68,11 +68,13 @@ def infer_file_schemas(archive: DataFrame, datasets: Sequence[str]) -> DataFrame
     )
 
 
-def reload_diff(archive: DataFrame, screened: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
-    """How many rows of each ``screened`` yearly table a full reload would keep, lose and gain, per year.
+def compare_all(
+    archive: DataFrame, screened: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Each ``screened`` table's distinct rows, with the copies of each that a full reload would keep, lose and gain.
 
-    Rows are compared as multisets on everything but their id. A table without a file would not
-    be reloaded, so it does not appear.
+    Rows are compared as multisets on everything but their id; one ``is_new`` if it equals no stored
+    row. A table without a file would not be reloaded, so it has no rows here.
     """
 
     def compare(table: Table) -> DataFrame:
@@ -84,12 +86,31 @@ def reload_diff(archive: DataFrame, screened: Mapping[str, DataFrame], stored: M
             before.unionByName(after)
             .groupBy(*table.content)
             .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("delivered"))
-            .groupBy(F.lit(table.name).alias("table_name"), "reporting_year")
-            .agg(
-                F.sum(unchanged).alias("unchanged"),
-                F.sum(F.col("stored") - unchanged).alias("removed"),
-                F.sum(F.col("delivered") - unchanged).alias("added"),
+            .select(
+                *table.content,
+                (F.col("stored") == 0).alias("is_new"),
+                unchanged.alias("unchanged"),
+                (F.col("stored") - unchanged).alias("removed"),
+                (F.col("delivered") - unchanged).alias("added"),
             )
         )
 
-    return stack(compare(table) for table in STAR_SCHEMA if table.name in screened)
+    return {table.name: compare(table) for table in STAR_SCHEMA if table.name in screened}
+
+
+def condense(table: Table, compared: DataFrame) -> DataFrame:
+    """One of ``compare_all``'s results with only its new rows spelled out. The others are summed per year."""
+    details = {name: F.when(F.col("is_new"), F.col(name)) for name in table.content if name != "reporting_year"}
+    return compared.withColumns(details).groupBy(*table.content, "is_new").agg(*_reload_sums())
+
+
+def reload_diff(compared: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows of each ``compared`` yearly table a full reload would keep, lose and gain, per year."""
+    return stack(
+        rows.groupBy(F.lit(name).alias("table_name"), "reporting_year").agg(*_reload_sums())
+        for name, rows in compared.items()
+    )
+
+
+def _reload_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("unchanged", "removed", "added")]

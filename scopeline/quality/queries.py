@@ -81,4 +81,4 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored fact rows a full reload would keep, lose and gain in each year."""
     archive, yearly = read_table(spark, data_dir, CSV_LINE), (PILLAR_SCORE, SCOPE_EMISSIONS, SUPPLIER_AUDIT)
     stored = tables_by_name(spark, data_dir, yearly)
-    return deliveries.reload_diff(archive, deliveries.screen_all(archive, yearly), stored)
+    return deliveries.reload_diff(deliveries.compare_all(archive, deliveries.screen_all(archive, yearly), stored))

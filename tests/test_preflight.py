@@ -84,3 +84,12 @@ def test_a_file_in_pieces_is_one_file_with_running_line_numbers(preflight):
 
 def test_lines_are_numbered_once_for_all_checks(preflight):
     assert sum(bool(re.search(r"_read_order#\w+ \+ _shift", plan)) for plan in preflight.plans) == 1
+
+
+@pytest.mark.parametrize("name", [table.name for table in BATCH_TABLES])
+def test_a_stored_table_is_scanned_once_for_preview_and_verdicts(preflight, name):
+    assert sum(plan.count(f"/{name}.parquet]") for plan in preflight.plans) == 1
+
+
+def test_repeated_tickers_are_looked_for_once(preflight):
+    assert sum("repeated_key" in plan for plan in preflight.plans) == 1
