repeated_grains: shuffle each table once instead of twice

Symptom: repeated_grains shuffled 296 MB for 0.06 GB of input.
Evidence: Counting distinct versions took two shuffles per table, 211 and 85 MB in all. Few rows are copies, so aggregating first hardly shrank them.
Fix: Shuffle once by grain and count the versions in sorted order. A count over the grain's columns first finds the partitions that a hot key would crowd; only their rows keep the two-step aggregate.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 465 -> 401 s, shuffle 3.20 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.12 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 1832 -> 1208 s, shuffle 20.13 -> 10.66 GB, spill 5.09 -> 0.00 GB, read 3.85 -> 6.70 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 872 -> 386 MB; with hot keys, at 1 GB of input CPU 386 -> 376 s, shuffle 3.06 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.33 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scopeline.functions.columns import fan_out
 from scopeline.functions.vocabulary import fold
 from scopeline.operators.joins import lookup
 from scopeline.operators.unions import stack
+from scopeline.session import concurrently
 from scopeline.tables import (
     COMPANY,
     COMPANY_YEAR,
@@ -33,6 +34,9 @@ GRAINS = (
     (RISK_MATRIX, (*COMPANY_YEAR, "stage", "risk_type")),
 )
 
+# A shuffle partition is crowded if it would get more than this many times an even share of the rows.
+_CROWDED_SHARE = 1.5
+
 
 def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count what a database would have refused: nulls in required columns and repeated keys.
@@ -106,23 +110,62 @@ def ticker_repairs(tables: Mapping[str, DataFrame]) -> DataFrame:
     return repairs.select("table_name", "ticker", "row_count", "candidates", "suggested_ticker")
 
 
+def _in_crowded_partition(rows: DataFrame, grain: Sequence[str]) -> Column | None:
+    """True for the rows that a shuffle by ``grain`` would send to a crowded partition, or ``None`` if it has none.
+
+    Finding out runs a job, which reads only the grain's columns and collects one count per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*grain), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = _CROWDED_SHARE * sum(sizes.values()) / partitions
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return partition.isin(crowded) if crowded else None
+
+
+def _repeats_by_sorting(rows: DataFrame, table: Table, grain: Sequence[str]) -> DataFrame:
+    """One shuffle, which brings all rows of a grain value to one task. The last one's rank counts the versions."""
+    in_order = Window.partitionBy(*grain).orderBy(*(name for name in table.content if name not in grain))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.select(
+        *grain,
+        F.count("*").over(whole).alias("row_count"),
+        F.dense_rank().over(in_order).cast("bigint").alias("versions"),
+        F.min(table.key).over(whole).alias("first_id"),
+        F.max(table.key).over(whole).alias("last_id"),
+        F.row_number().over(in_order).alias("place"),
+    )
+    return ranked.where("row_count > 1 AND place = row_count").drop("place")
+
+
+def _repeats_by_aggregating(rows: DataFrame, table: Table, grain: Sequence[str]) -> DataFrame:
+    """Two shuffles, which merge a grain value's copies early and spread its versions over all tasks."""
+    counted = rows.groupBy(*grain).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(F.struct(*(name for name in table.content if name not in grain))).alias("versions"),
+        F.min(table.key).alias("first_id"),
+        F.max(table.key).alias("last_id"),
+    )
+    return counted.where("row_count > 1")
+
+
 def repeated_grains(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Grain values held by several rows. ``versions`` is 1 where the rows are plain copies."""
+    """Grain values held by several rows. ``versions`` is 1 where the rows are plain copies.
 
-    def repeats(table: Table, grain: tuple[str, ...]) -> DataFrame:
-        return (
-            tables[table.name]
-            .groupBy(*grain)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(F.struct(*(name for name in table.content if name not in grain))).alias("versions"),
-                F.min(table.key).alias("first_id"),
-                F.max(table.key).alias("last_id"),
-            )
-            .where(F.col("row_count") > 1)
-            .withColumn("table_name", F.lit(table.name))
-        )
+    Aggregating hardly shrinks a table that mostly keeps its grain, so it is left to the partitions
+    that a hot value would crowd. All other rows are sorted, which takes one shuffle less.
+    """
 
-    return stack(repeats(table, grain) for table, grain in GRAINS).select(
+    def repeats(table: Table, grain: tuple[str, ...]) -> DataFrame:
+        rows = tables[table.name]
+        if (crowded := _in_crowded_partition(rows, grain)) is None:
+            found = _repeats_by_sorting(rows, table, grain)
+        else:
+            found = _repeats_by_sorting(rows.where(~crowded), table, grain)
+            found = found.unionByName(_repeats_by_aggregating(rows.where(crowded), table, grain))
+        return found.withColumn("table_name", F.lit(table.name))
+
+    spark = tables[SCOPE_EMISSIONS.name].sparkSession
+    return stack(concurrently(spark, lambda pair: repeats(*pair), GRAINS)).select(
         "table_name", *COMPANY_YEAR, "scope", "stage", "risk_type", "row_count", "versions", "first_id", "last_id"
     )
